@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,5 +24,5 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [call.result() for call in calls]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import as_lookup
+from tillhouse.operators.skew import skew_join
 from tillhouse.workspace import materialize
 
 
@@ -24,19 +24,21 @@ def connected_components(edges: DataFrame, ends: tuple[str, str]) -> DataFrame:
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return as_lookup(links.groupBy("high").agg(F.min("low").alias("smallest")))
+    return links.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
     smallest = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    around = skew_join(links, smallest, "low", "left")
+    return around.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_smallest_neighbours(links), "high").select(moved, "smallest").toDF("high", "low").distinct()
+    around = skew_join(links, _smallest_neighbours(links), "high")
+    return around.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:

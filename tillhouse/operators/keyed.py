@@ -9,34 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_match
+from tillhouse.operators.skew import skew_join
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def as_lookup(summary: DataFrame) -> DataFrame:
-    """Prepare the result of a grouping or join for being joined to rows that may have a hot key.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A side
-    that is already partitioned by the key gets no shuffle of its own, and would pin all rows of the
-    hot key to one task. Rebalancing that side first lets the join be split.
-    """
-    return summary.hint("rebalance")
-
-
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `rows` whose key occurs in `others`, which may repeat a key any number of times."""
-    return rows.join(as_lookup(others.select(*key).distinct()), list(key), "left_semi").select(*rows.columns)
-
-
-def rows_named_by(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large `table` that a `batch` names, ready to be joined back to the batch.
+    """The `rows` whose key occurs in `others`. Either side may repeat a key any number of times.
 
-    An outer join cannot broadcast the side it preserves, so joining a small batch directly would
-    shuffle the whole table. This way the table is only scanned, as long as the batch is small.
+    Use it to narrow a large table before a batch is outer-joined to it. An outer join cannot
+    broadcast the side it preserves, so it would shuffle the whole table; this only scans it, as
+    long as the batch is small.
     """
-    return as_lookup(matching(table, batch, key))
+    return skew_join(rows, others.select(*key).distinct(), key, "left_semi").select(*rows.columns)
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -55,13 +42,13 @@ def missing_parents(children: DataFrame, parents: DataFrame, column: str) -> Dat
 def flag_matches(rows: DataFrame, unique_keys: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether `unique_keys`, which holds no key twice, has the row's key."""
     marked = unique_keys.select(*key, F.lit(True).alias(flag))
-    return rows.join(marked, list(key), "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return skew_join(rows, marked, key, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def flag_duplicates(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether another row has the same non-null key."""
     repeated = rows.groupBy(*key).count().filter(F.col("count") > 1)
-    return flag_matches(rows, as_lookup(repeated), key, flag)
+    return flag_matches(rows, repeated, key, flag)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Ordered lists per key, printed as text, without gathering a hot key's entries in one task.
 
-`entries` always has the key column, a bigint `position` that orders a key's entries and is unique
-among them, and the entry's `text`. Keys are counted first, and each list is built in one of three ways:
+Keys are counted first, and each list is then built in one of three ways:
 
 - A short list is collected and sorted in one step.
 - A hot list is first printed in runs of neighbouring positions, all over the cluster. Only the
   finished runs are then put end to end.
-- A list too long for one value stays in its runs, which callers store or write one after another.
+- A list too long for one value is cut into parts of equal length, which callers store or write
+  one after another.
+
+Entries are printed after they have been shuffled, so only their compact, typed columns travel.
 """
 
 from __future__ import annotations
@@ -14,118 +16,161 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
-from tillhouse.operators.running import number_rows
+from tillhouse.operators.running import number_rows, running_totals
+from tillhouse.operators.skew import GROUP_ROWS, Limit, find_hot_keys
 from tillhouse.workspace import materialize
 
-# Session settings, with their defaults: the most entries sorted in one group, and held in one value.
-GROUP_ENTRIES = ("spark.tillhouse.lists.maxGroupEntries", 50_000)
-VALUE_ENTRIES = ("spark.tillhouse.lists.maxValueEntries", 2_000_000)
+# At about 150 bytes per entry, this keeps a printed list well below Spark's 2 GB limit for one value.
+VALUE_ENTRIES = Limit("spark.tillhouse.maxValueEntries", 2_000_000)
 
 
 @dataclass(frozen=True)
-class Lists:
-    """Printed lists: `whole` has one row per key, and `parts` the runs of the keys in `split`."""
+class Entries:
+    """What to list.
+
+    Each of `rows` is one entry of the list of its `key`. The integer column `position` orders a list
+    and is unique within it, unless `repeats` allows whole rows to recur. `text` prints an entry.
+    `sized_by` is a table that is cheap to scan and has at least as many rows per key.
+    The columns in `sums` are totalled per list. `sort_first` names columns that depend on the key
+    alone and come before it when the lists themselves are put in order.
+    """
 
+    rows: DataFrame
     key: str
-    whole: DataFrame
-    split: DataFrame | None = None
-    parts: DataFrame | None = None
+    position: str
+    text: Column
+    sized_by: DataFrame
+    separator: str = ","
+    repeats: bool = False
+    sums: Sequence[str] = ()
+    sort_first: Sequence[str] = ()
 
-    def of(self, owners: DataFrame) -> DataFrame:
-        """Every owner with its list's `n_entries` and `text`, which is empty if it has no entries.
+    @property
+    def list_order(self) -> list[str]:
+        return [*self.sort_first, self.key]
 
-        An owner has one row, with a null `part_no`, unless its list was split. Then it has one row
-        per part, in `part_no` order. `opens` and `closes` mark a list's first and last row.
-        """
-        unsplit = owners if self.split is None else owners.join(self.split, self.key, "left_anti")
-        rows = unsplit.join(self.whole, self.key, "left").select(
-            *owners.columns,
-            F.lit(None).cast("bigint").alias("part_no"),
-            F.lit(True).alias("opens"),
-            F.lit(True).alias("closes"),
-            or_zero("n_entries").alias("n_entries"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
-        if self.split is None:
-            return rows
-        parts = self.parts.join(materialize(owners.join(self.split, self.key)), self.key).select(
-            *owners.columns,
-            F.col("position").alias("part_no"),
-            (F.col("position") == F.col("first_part")).alias("opens"),
-            (F.col("position") == F.col("last_part")).alias("closes"),
-            "n_entries",
-            "text",
-        )
-        return rows.unionByName(parts)
-
-
-def print_lists(
-    entries: DataFrame,
-    key: str,
-    separator: str,
-    *,
-    sized_by: DataFrame,
-    distinct: bool = False,
-    sums: Sequence[str] = (),
-    may_split: bool = False,
-) -> Lists:
-    """Join each key's entries with `separator`, in `position` order.
-
-    `sized_by` is a table that is cheap to scan and has at least as many rows per key as `entries`.
-    With `distinct`, repeats of an entry count once. The columns in `sums` are totalled per list.
-    Lists are split only with `may_split`; without it each is one value, however long.
-    """
-    entries = entries.select(key, "position", "text", F.lit(1).cast("bigint").alias("n_entries"), *sums)
-    group_entries = _setting(entries.sparkSession, *GROUP_ENTRIES)
-    value_entries = _setting(entries.sparkSession, *VALUE_ENTRIES)
 
-    def printed(pieces: DataFrame, *within: Column) -> DataFrame:
-        return join_pieces(pieces, [key, *within], separator, distinct, sums).select(*entries.columns)
+@dataclass(frozen=True)
+class Lists:
+    """Lists that are ready to be printed.
 
-    hot = sized_by.groupBy(key).count().filter(F.col("count") > group_entries)
-    longest = hot.agg(F.max("count")).first()[0]
-    if longest is None:
-        return Lists(key, printed(entries))
+    `pieces` holds the entries and runs of the lists that fit into one value. If there are others,
+    `split` holds their keys with `n_parts`, and `parts` their printed parts.
+    """
 
-    hot = materialize(hot)
-    short = entries.join(hot, key, "left_anti")
-    runs = printed(entries.join(hot, key, "left_semi"), F.expr(f"position div {group_entries}"))
-    if not may_split or longest <= value_entries:
-        return Lists(key, printed(short.unionByName(runs)))
+    entries: Entries
+    pieces: DataFrame
+    split: DataFrame | None = None
+    parts: DataFrame | None = None
+
+    def whole(self, owners: DataFrame, in_order: bool = False) -> DataFrame:
+        """Every owner whose list is not split, with the list's `n_entries`, `text` and sums, even if it is empty.
 
-    runs = materialize(runs)
-    too_long = hot.filter(F.col("count") > value_entries)
-    parts = runs.join(too_long, key, "left_semi")
-    split = parts.groupBy(key).agg(F.min("position").alias("first_part"), F.max("position").alias("last_part"))
-    return Lists(key, printed(short.unionByName(runs.join(too_long, key, "left_anti"))), materialize(split), parts)
+        With `in_order` the result is sorted, at no extra shuffle: the lists are gathered by range.
+        """
+        entries, by = self.entries, self.entries.list_order
+        if self.split is not None:
+            owners = owners.join(self.split, entries.key, "left_anti")
+        rows = _with_owners(self.pieces, owners, by)
+        gathered = rows.repartitionByRange(*by) if in_order else rows.repartition(*by)
+        lists = _print(entries, gathered, by, F.any_value("owner", True).alias("owner")).dropna(subset="owner")
+        details = (F.col("owner")[name].alias(name) for name in owners.columns if name not in by)
+        lists = lists.select(*by, *details, "n_entries", "text", *entries.sums)
+        return lists.orderBy(*by) if in_order else lists
+
+    def in_parts(self, owners: DataFrame) -> DataFrame:
+        """Every owner whose list is split, once for each part: `part_no` from 1, `n_parts`, `n_entries`, `text`."""
+        key = self.entries.key
+        return self.parts.join(materialize(owners.join(self.split, key)), key)
+
+
+def prepare_lists(entries: Entries, may_split: bool = False) -> Lists:
+    """Find the hot lists and deal with them. Without `may_split` every list is one value, however long."""
+    key, spark = entries.key, entries.rows.sparkSession
+    pieces = _as_pieces(entries)
+    hot = find_hot_keys(entries.sized_by, [key])
+    if hot is None:
+        return Lists(entries, pieces)
+
+    short, long = hot.partition(pieces)
+    if entries.repeats:
+        long = long.distinct()
+    split = parts = None
+    if may_split and hot.largest > VALUE_ENTRIES.of(spark):
+        long, too_long = hot.above(VALUE_ENTRIES.of(spark)).partition(long)
+        parts = materialize(_print_parts(entries, too_long, GROUP_ROWS.of(spark)))
+        split = materialize(parts.groupBy(key).agg(F.max("part_no").alias("n_parts")))
+    runs = _print_runs(entries, long, GROUP_ROWS.of(spark))
+    return Lists(entries, short.unionByName(runs, allowMissingColumns=True), split, parts)
+
+
+def _print_runs(entries: Entries, pieces: DataFrame, group_rows: int) -> DataFrame:
+    """Positions are unique, so a run that spans a fraction of `group_rows` positions has no more entries than that."""
+    run = F.shiftright("position", max(group_rows.bit_length() - 3, 0))
+    by = [*entries.list_order, "run"]
+    return _print(entries, pieces.withColumn("run", run).repartition(*by), by).drop("run")
+
+
+def _print_parts(entries: Entries, pieces: DataFrame, part_size: int) -> DataFrame:
+    numbered = number_rows(pieces, ["position"], "entry_no", per=[entries.key])
+    by = [entries.key, "part_no"]
+    parts = _print(entries, numbered.withColumn("part_no", _page_of_entry(part_size)).repartition(*by), by)
+    return parts.select(*by, "n_entries", "text")
+
+
+def _page_of_entry(page_size: int) -> Column:
+    return F.expr(f"greatest(entry_no - 1, 0) div {page_size} + 1").cast("int")
+
+
+def print_pages(entries: Entries, owners: DataFrame, page_size: int) -> DataFrame:
+    """Each owner's list in pages of `page_size`, sorted: the key, `page_no`, `n_entries` and `text`.
+
+    An owner without entries gets one empty page.
+    """
+    key, pieces = entries.key, _as_pieces(entries)
+    rows = _with_owners(pieces.distinct() if entries.repeats else pieces, owners.select(key), [key])
+    # An owner's row has no position, so it comes first and tells all its entries that they are owned.
+    counts = {"entry_no": F.col("n_entries"), "owned": F.col("owner").isNotNull().cast("int")}
+    numbered = running_totals(rows, ["position"], counts, per=[key], sized_by=entries.sized_by)
+    paged = numbered.filter(F.col("owned") > 0).withColumn("page_no", _page_of_entry(page_size))
+    by = [key, "page_no"]
+    return _print(entries, paged.repartitionByRange(*by), by).select(*by, "n_entries", "text").orderBy(*by)
 
 
 def join_pieces(
-    pieces: DataFrame, by: Sequence[Column | str], separator: str, distinct: bool = False, sums: Sequence[str] = ()
+    pieces: DataFrame, by: Sequence[str], separator: str, *also: Column, repeats: bool = False
 ) -> DataFrame:
-    """Put each group's pieces (`position`, `text`, `n_entries`) end to end, giving one such piece."""
-    collect = F.collect_set if distinct else F.collect_list
-    in_order = F.sort_array(collect(F.struct("position", "text", "n_entries")))
-    grouped = pieces.groupBy(*by).agg(in_order.alias("pieces"), *(F.sum(name).alias(name) for name in sums))
+    """Put each group's pieces (`position`, `text`, `n_entries`) end to end, giving one such piece.
+
+    `also` are further aggregates to compute per group.
+    """
+    collect = F.collect_set if repeats else F.collect_list
+    piece = F.when(F.col("position").isNotNull(), F.struct("position", "text", "n_entries"))
     joined = {
-        "position": F.col("pieces")[0]["position"],
-        "text": F.array_join("pieces.text", separator),
+        "position": F.get("pieces.position", 0),
+        "text": F.concat_ws(separator, "pieces.text"),
         "n_entries": F.aggregate("pieces.n_entries", F.lit(0).cast("bigint"), lambda total, n: total + n),
     }
+    grouped = pieces.groupBy(*by).agg(F.sort_array(collect(piece)).alias("pieces"), *also)
     return grouped.withColumns(joined).drop("pieces")
 
 
-def print_pages(entries: DataFrame, key: str, separator: str, page_size: int) -> DataFrame:
-    """Cut each key's list into pages of `page_size` entries: the key, `page_no`, `n_entries` and `text`."""
-    numbered = number_rows(entries.select(key, "position", "text"), ["position"], "entry_no", per=[key])
-    page_no = F.expr(f"(entry_no - 1) div {page_size} + 1").cast("int")
-    paged = numbered.withColumns({"page_no": page_no, "n_entries": F.lit(1)})
-    return join_pieces(paged, [key, "page_no"], separator).drop("position")
+def _as_pieces(entries: Entries) -> DataFrame:
+    """Each entry as a piece of length one that is not printed yet."""
+    unprinted = F.lit(None).cast("string")
+    return entries.rows.withColumns({"position": F.col(entries.position), "text": unprinted, "n_entries": F.lit(1)})
+
+
+def _with_owners(pieces: DataFrame, owners: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add one row per owner, so that owners meet their pieces in the shuffle that gathers those."""
+    return pieces.unionByName(owners.select(*by, F.struct("*").alias("owner")), allowMissingColumns=True)
 
 
-def _setting(spark: SparkSession, name: str, default: int) -> int:
-    return int(spark.conf.get(name, str(default)))
+def _print(entries: Entries, pieces: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+    sums = (or_zero(F.sum(name)).alias(name) for name in entries.sums)
+    printed = pieces.withColumn("text", F.coalesce("text", entries.text))
+    return join_pieces(printed, by, entries.separator, *sums, *also, repeats=entries.repeats)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
-from tillhouse.operators.keyed import as_lookup, union_all
+from tillhouse.operators.keyed import union_all
+from tillhouse.operators.skew import skew_join
 from tillhouse.workspace import materialize
 
 # Groups with more items than this are wide: they are set aside where possible, and tiled otherwise.
@@ -44,7 +45,7 @@ def overlapping_pairs(
         return (shared >= min_shared) & (shared * min_jaccard.denominator >= either * min_jaccard.numerator)
 
     items = members.groupBy("item").agg(F.count("*").alias("n"))
-    eligible = members.join(materialize(items.filter(F.col("n") >= max(min_groups, min_shared))), "item")
+    eligible = skew_join(members, materialize(items.filter(F.col("n") >= max(min_groups, min_shared))), "item")
     share = F.expr(f"(n * {min_jaccard.numerator} + {min_jaccard.denominator - 1}) div {min_jaccard.denominator}")
     marked = materialize(_set_aside_widest(eligible, F.greatest(share, F.lit(min_shared)), narrow_group))
 
@@ -70,9 +71,9 @@ def _set_aside_widest(members: DataFrame, must_share: Column, narrow_group: int)
     ranked = members.join(wide, "group").withColumn("rank", F.row_number().over(widest_first))
     aside = materialize(ranked.filter(F.col("rank") <= MAX_SET_ASIDE).filter(F.col("rank") < must_share))
     return (
-        members.join(wide, "group", "left")
+        skew_join(members, aside.groupBy("item").count(), "item", "left")
+        .join(wide, "group", "left")
         .join(aside.select("group", "item", "rank"), ["group", "item"], "left")
-        .join(as_lookup(aside.groupBy("item").count()), "item", "left")
         .select(
             "group",
             "item",

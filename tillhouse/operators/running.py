@@ -1,78 +1,130 @@
-"""Row numbers, running totals and previous values that never put a whole group in one task.
+"""Row numbers, running totals and previous values that never put a large group in one task.
 
-A plain window sends all rows of a group to one task. Here the rows are cut into slices of about
-equal size along the sort order, so a large group covers many slices. Windows run inside a slice,
-and each slice is handed a summary of the group's earlier slices.
+A plain window sends all rows of a group to one task, so only groups that were counted and found
+small get one. Hot groups, and a table taken as a whole, are cut into slices of about equal size along
+the sort order. Windows run inside a slice, and each slice is handed a summary of the slices before it.
 
 `order` names columns that sort ascending with nulls first and identify a row within its group.
-`per` names the columns that form the groups, which must not be null.
+`per` names the columns that form the groups, which must not be null. `sized_by` is counted in place
+of `rows` if given: a table that is cheaper to scan and has about as many rows per group, or more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.workspace import materialize
 
 _SLICE = "_slice"
+_CARRIED = "_carried"
 _WHOLE_TABLE = "_whole_table"
 
 
+@dataclass(frozen=True)
+class _Accumulation:
+    """How values accumulate: over a window that ends at `last_row`, over a whole slice, and onto a carry."""
+
+    last_row: int
+    over_window: Callable[[str], Column]
+    over_slice: Callable[[str, Sequence[str]], Column]
+    onto_carry: Callable[[Column, Column], Column]
+
+
+_SUM = _Accumulation(
+    last_row=Window.currentRow,
+    over_window=F.sum,
+    over_slice=lambda name, order: F.sum(name),
+    onto_carry=lambda value, carry: or_zero(value) + or_zero(carry),
+)
+_PREVIOUS = _Accumulation(
+    last_row=-1,
+    over_window=lambda name: F.last(name, ignorenulls=True),
+    over_slice=lambda name, order: F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))),
+    onto_carry=F.coalesce,
+)
+
+
 def running_totals(
-    rows: DataFrame, order: Sequence[str], totals: Mapping[str, Column], per: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    per: Sequence[str] = (),
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column for each of `totals`: its sum over the group's rows up to and including this one."""
-    group = list(per) or [_WHOLE_TABLE]
-    sliced = _slice(rows.withColumns({**totals, _WHOLE_TABLE: F.lit(True)}), group, order)
-    carried = _carry_forward(sliced, group, {name: F.sum(name) for name in totals}, F.sum)
-    so_far = _inside_slice(group, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = ((or_zero(f"_carried.{name}") + or_zero(F.sum(name).over(so_far))).alias(name) for name in totals)
-    return carried.select(*rows.columns, *sums)
+    return _accumulate(_SUM, rows, order, totals, per, sized_by)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, per: Sequence[str] = ()) -> DataFrame:
-    """Add the bigint column `name`: the row's position in its group, from 1 and without gaps."""
-    return running_totals(rows, order, {name: F.lit(1)}, per)
+    """Add the bigint column `name`: the row's position from 1, in the table or in groups that are all large."""
+    return _in_slices(_SUM, rows, order, {name: F.lit(1)}, per)
 
 
-def with_previous(rows: DataFrame, order: Sequence[str], value: Column, name: str, per: Sequence[str]) -> DataFrame:
-    """Add the column `name`: the last non-null `value` among the group's earlier rows."""
+def with_previous(
+    rows: DataFrame,
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    per: Sequence[str] = (),
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add one column for each of `values`: the last one that is not null among the group's earlier rows."""
+    return _accumulate(_PREVIOUS, rows, order, values, per, sized_by)
 
-    def last_known(column: str) -> Column:
-        return F.last(column, ignorenulls=True)
 
-    sliced = _slice(rows.withColumn(name, value), per, order)
-    closing_value = F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
-    carried = _carry_forward(sliced, per, {name: closing_value}, last_known)
-    earlier = _inside_slice(per, order).rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.coalesce(last_known(name).over(earlier), f"_carried.{name}")
-    return carried.select(*rows.columns, previous.alias(name))
+def _accumulate(
+    how: _Accumulation,
+    rows: DataFrame,
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    per: Sequence[str],
+    sized_by: DataFrame | None,
+) -> DataFrame:
+    if not per:
+        return _in_slices(how, rows, order, values, per)
 
+    def at_once(small_groups: DataFrame) -> DataFrame:
+        return small_groups.withColumns(dict(values)).withColumns(_windowed(how, values, per, order))
 
-def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Label rows with their range partition, written down so that every reader and retry sees one cut."""
-    return materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+    hot = find_hot_keys(rows if sized_by is None else sized_by, per)
+    if hot is None:
+        return at_once(rows)
+    small_groups, hot_groups = hot.partition(rows)
+    return at_once(small_groups).unionByName(_in_slices(how, hot_groups, order, values, per))
 
 
-def _inside_slice(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*group, _SLICE).orderBy(*order)
+def _windowed(
+    how: _Accumulation, names: Iterable[str], group: Sequence[str], order: Sequence[str], carried: Column | None = None
+) -> dict[str, Column]:
+    window = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, how.last_row)
+    return {
+        name: how.onto_carry(how.over_window(name).over(window), F.lit(None) if carried is None else carried[name])
+        for name in names
+    }
 
 
-def _carry_forward(
-    sliced: DataFrame, group: Sequence[str], summaries: Mapping[str, Column], combine: Callable[[str], Column]
+def _in_slices(
+    how: _Accumulation, rows: DataFrame, order: Sequence[str], values: Mapping[str, Column], per: Sequence[str]
 ) -> DataFrame:
-    """Add the struct `_carried`: the `summaries` of the group's earlier slices, combined."""
-    per_slice = sliced.groupBy(*group, _SLICE).agg(*(value.alias(name) for name, value in summaries.items()))
+    group = list(per) or [_WHOLE_TABLE]
+    ranged = rows.withColumns(dict(values)).repartitionByRange(*per, *order)
+    # The cut rests on a sample, so it is written down: every reader and every retry must see the same one.
+    sliced = materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _WHOLE_TABLE: F.lit(True)}))
+
+    summaries = sliced.groupBy(*group, _SLICE).agg(*(how.over_slice(name, order).alias(name) for name in values))
     earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carries = per_slice.select(
+    carries = summaries.select(
         *group,
         _SLICE,
-        F.struct(*(combine(name).over(earlier).alias(name) for name in summaries)).alias("_carried"),
+        F.struct(*(how.over_window(name).over(earlier).alias(name) for name in values)).alias(_CARRIED),
         (F.count("*").over(earlier) > 0).alias("_continues"),
     )
     # Only the first group of a slice can have begun earlier, so this is at most one row per slice.
-    return sliced.join(F.broadcast(carries.filter("_continues")), [*group, _SLICE], "left")
+    carried = sliced.join(F.broadcast(carries.filter("_continues")), [*group, _SLICE], "left")
+    results = _windowed(how, values, [*group, _SLICE], order, F.col(_CARRIED))
+    return carried.withColumns(results).select(*rows.columns, *values)

@@ -3,8 +3,8 @@
 Every decision depends on the earlier ones, yet most can be made in parallel. An order is certain to
 be filled if the stock suffices even when all open orders before it are filled too, and certain to
 fail if one of its lines exceeds the stock. Each pass settles those orders, which tightens both
-bounds for the rest. Where that stalls, on a long chain of orders that each hinge on the one before,
-a stretch of fixed length at the head of the queue is walked in order.
+bounds for the rest. The last few orders are walked through one by one, and so is a stretch of fixed
+length at the head of the queue whenever a pass stalls on orders that each hinge on the one before.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
-from tillhouse.operators.keyed import as_lookup, union_all
+from tillhouse.operators.keyed import union_all
 from tillhouse.operators.running import number_rows, running_totals
+from tillhouse.operators.skew import skew_join
 from tillhouse.plans.reports import facts
 from tillhouse.sources.tables import Shop
 from tillhouse.workspace import materialize
 
 # The most order lines that one task ever walks through.
-WALK_LINES = 100_000
+WALK_LINES = 20_000
 
 _QUEUE_ORDER = ["date_placed", "order_id"]
 
@@ -37,15 +38,15 @@ def fill_oldest_first(shop: Shop, walk_lines: int = WALK_LINES) -> DataFrame:
     lines = materialize(lines.select(*_QUEUE_ORDER, "product_id", "quantity", stock))
 
     verdicts = [orders.select("order_id", F.lit(True).alias("filled")).limit(0)]
-    open_lines, n_open, stalled = lines, lines.count(), False
+    open_lines, n_open, walk = lines, lines.count(), False
     while n_open:
-        settled = _walk_head(open_lines, n_open, walk_lines) if stalled else _certain_verdicts(open_lines)
+        settled = _walk_head(open_lines, n_open, walk_lines) if walk else _certain_verdicts(open_lines)
         verdicts.append(materialize(settled))
-        if stalled and n_open <= walk_lines:
+        if walk and n_open <= walk_lines:
             break
         open_lines = materialize(_still_open(open_lines, verdicts[-1]))
         n_before, n_open = n_open, open_lines.count()
-        stalled = not stalled and n_before - n_open < walk_lines
+        walk = n_open <= walk_lines or (not walk and n_before - n_open < walk_lines)
 
     units = lines.groupBy("order_id").agg(F.sum("quantity").alias("units"))
     decided = orders.join(units, "order_id", "left").join(union_all(verdicts), "order_id", "left")
@@ -53,10 +54,11 @@ def fill_oldest_first(shop: Shop, walk_lines: int = WALK_LINES) -> DataFrame:
 
 
 def _certain_verdicts(open_lines: DataFrame) -> DataFrame:
-    claims = running_totals(open_lines, _QUEUE_ORDER, {"claimed": F.col("quantity")}, per=["product_id"])
-    fails = F.bool_or(F.col("quantity") > F.col("stock"))
-    fits = F.bool_and(F.col("claimed") <= F.col("stock"))
-    return claims.groupBy("order_id").agg(F.when(fails, False).when(fits, True).alias("filled")).dropna()
+    failed = open_lines.filter(F.col("quantity") > F.col("stock")).select("order_id").distinct()
+    hopeful = skew_join(open_lines, failed, "order_id", "left_anti")
+    claims = running_totals(hopeful, _QUEUE_ORDER, {"claimed": F.col("quantity")}, ["product_id"], open_lines)
+    covered = claims.groupBy("order_id").agg(F.bool_and(F.col("claimed") <= F.col("stock")).alias("filled"))
+    return covered.filter("filled").unionByName(failed.withColumn("filled", F.lit(False)))
 
 
 def _still_open(open_lines: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def _still_open(open_lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     filled = open_lines.join(verdicts.filter("filled"), "order_id", "left_semi")
     taken = filled.groupBy("product_id").agg(F.sum("quantity").alias("taken"))
-    undecided = open_lines.join(verdicts, "order_id", "left_anti").join(as_lookup(taken), "product_id", "left")
+    undecided = skew_join(open_lines.join(verdicts, "order_id", "left_anti"), taken, "product_id", "left")
     return undecided.withColumn("stock", F.col("stock") - or_zero("taken")).drop("taken")
 
 

@@ -4,7 +4,8 @@ WITH steps AS (
   SELECT b.product_id, b.valid_from AS change_date, a.price AS old_price, b.price AS new_price
   FROM price_intervals a JOIN price_intervals b ON b.product_id = a.product_id AND b.version_no = a.version_no + 1
 ), sold AS (
-  SELECT product_id, date_placed, sum(quantity) AS units FROM shop_orderline JOIN shop_order USING (order_id) GROUP BY ALL
+  SELECT product_id, date_placed, sum(quantity) AS units
+  FROM shop_orderline JOIN shop_order USING (order_id) GROUP BY ALL
 )
 SELECT product_id, change_date, old_price, new_price,
        coalesce(sum(units) FILTER (date_placed - change_date BETWEEN -28 AND -1), 0)::BIGINT AS units_before,

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.printing import JSON_LIST_END, json_head, json_object, record
 from tillhouse.functions.values import money
-from tillhouse.operators.lists import Lists, print_lists
+from tillhouse.operators.lists import Entries, prepare_lists
 from tillhouse.plans.reports import facts
-from tillhouse.plans.reports.buyers import buyer_lists
+from tillhouse.plans.reports.buyers import buyer_entries
 from tillhouse.schema import MONEY, PRICE
-from tillhouse.sources.json_lines import ENTRY_SEPARATOR, Documents
+from tillhouse.sources.json_lines import Documents
 from tillhouse.sources.tables import Shop
+from tillhouse.workspace import materialize
 
 # The JSON keys of each kind of list entry, in order, and the columns that they print.
 BUYER_ENTRY = {"CustomerID": "customer_id", "CustomerName": "customer_name"}
@@ -35,8 +35,12 @@ def product_catalog(shop: Shop) -> Documents:
     """Every product with its distinct buyers."""
     fields = {"ProductID": "product_id", "currentPrice": "current_price", "productName": "product_name"}
     heads = shop.product.select("product_id", json_head(fields, "customers").alias("head"))
-    buyers = buyer_lists(shop, json_object(BUYER_ENTRY), ENTRY_SEPARATOR, may_split=True)
-    return Documents(heads, buyers, ["product_id"])
+    return Documents(heads, catalog_buyers(shop))
+
+
+def catalog_buyers(shop: Shop) -> Entries:
+    """Each product's distinct buyers, by customer id."""
+    return buyer_entries(shop, json_object(BUYER_ENTRY), ",")
 
 
 def customer_histories(shop: Shop) -> Documents:
@@ -48,18 +52,19 @@ def customer_histories(shop: Shop) -> Documents:
         "printed_address_2": "line_2",
     }
     heads = facts.mailing_labels(shop).select("customer_id", json_head(fields, "orders").alias("head"))
-    orders = print_lists(order_entries(shop), "customer_id", ENTRY_SEPARATOR, sized_by=shop.order, may_split=True)
-    return Documents(heads, orders, ["customer_id"])
+    return Documents(heads, customer_orders(shop))
 
 
-def order_entries(shop: Shop) -> DataFrame:
-    """Each order with its total and items as a JSON object: one entry of its customer's list."""
-    items = facts.priced_lines(shop).withColumns({"position": F.col("product_id"), "text": json_object(ITEM_ENTRY)})
-    item_lists = print_lists(items, "order_id", ENTRY_SEPARATOR, sized_by=shop.orderline, sums=["line_total"]).whole
+def customer_orders(shop: Shop) -> Entries:
+    """Each customer's orders with their totals and items, by order id, which is not printed."""
+    lines = facts.priced_lines(shop)
+    items = Entries(lines, "order_id", "product_id", json_object(ITEM_ENTRY), shop.orderline, sums=["line_total"])
+    orders = prepare_lists(items).whole(shop.order).filter(F.col("n_entries") > 0)
+    # The next level reads its entries more than once, and these are costly to build.
+    orders = materialize(orders.withColumnRenamed("text", "items"))
     fields = {"Order Total": money(F.col("line_total")), "Order Date": "date_placed", "Shipping Date": "date_shipped"}
-    text = F.concat(json_head(fields, "Items"), "text", F.lit(JSON_LIST_END))
-    orders = shop.order.join(item_lists, "order_id")
-    return orders.select("customer_id", F.col("order_id").alias("position"), text.alias("text"))
+    text = F.concat(json_head(fields, "Items"), "items", F.lit(JSON_LIST_END))
+    return Entries(orders, "customer_id", "order_id", text, shop.order)
 
 
 def shipment_manifest(shop: Shop) -> Documents:
@@ -72,15 +77,14 @@ def shipment_manifest(shop: Shop) -> Documents:
     }
     fields = {"OrderID": "order_id", "OrderDate": "date_placed", "ShipTo": record(label)}
     heads = facts.pending_orders(shop).select("order_id", "date_placed", json_head(fields, "pull_list").alias("head"))
-    return Documents(heads, pull_lists(shop, may_split=True), ["date_placed", "order_id"])
+    return Documents(heads, pull_list_items(shop))
 
 
-def pull_lists(shop: Shop, may_split: bool) -> Lists:
-    """The items of unshipped orders, with their summed `quantity`. Shipped orders' lines are dropped first."""
-    waiting = shop.orderline.join(facts.unshipped_orders(shop), "order_id", "left_semi")
-    items = waiting.join(shop.product, "product_id")
-    items = items.withColumns({"position": F.col("product_id"), "text": json_object(PULL_ENTRY)})
-    return print_lists(items, "order_id", ENTRY_SEPARATOR, sized_by=waiting, sums=["quantity"], may_split=may_split)
+def pull_list_items(shop: Shop) -> Entries:
+    """Each unshipped order's items, by product id. Shipped orders' lines are dropped before anything is built."""
+    waiting = shop.orderline.join(facts.unshipped_orders(shop), "order_id")
+    items, text = waiting.join(shop.product, "product_id"), json_object(PULL_ENTRY)
+    return Entries(items, "order_id", "product_id", text, waiting, sums=["quantity"], sort_first=["date_placed"])
 
 
 def sales_report(shop: Shop) -> Documents:
@@ -93,14 +97,12 @@ def sales_report(shop: Shop) -> Documents:
         "revenue_summary": F.struct("total_orders", "total_units_sold", "total_revenue"),
     }
     heads = facts.product_sales(shop).select("product_id", json_head(fields, "order_history").alias("head"))
-    history = print_lists(history_entries(shop), "product_id", ENTRY_SEPARATOR, sized_by=shop.orderline, may_split=True)
-    return Documents(heads, history, ["product_id"])
+    return Documents(heads, order_history(shop))
 
 
-def history_entries(shop: Shop) -> DataFrame:
-    """Each purchase as a JSON object: one entry of its product's order history."""
-    position, text = F.col("order_id").alias("position"), json_object(HISTORY_ENTRY).alias("text")
-    return facts.purchases(shop).select("product_id", position, text)
+def order_history(shop: Shop) -> Entries:
+    """Each product's purchases, by order id."""
+    return Entries(facts.purchases(shop), "product_id", "order_id", json_object(HISTORY_ENTRY), shop.orderline)
 
 
 @dataclass(frozen=True)

@@ -8,15 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.printing import JSON_LIST_END, json_head, json_object
-from tillhouse.operators.lists import print_pages
-from tillhouse.plans.exports.documents import BUYER_ENTRY, history_entries, order_entries
+from tillhouse.functions.printing import JSON_LIST_END, json_head
+from tillhouse.operators.lists import Entries, print_pages
+from tillhouse.plans.exports.documents import catalog_buyers, customer_orders, order_history
 from tillhouse.plans.exports.writing import leading_number
-from tillhouse.plans.reports import facts
 from tillhouse.schema import CUSTOMER, PRODUCT, Table
-from tillhouse.sources.json_lines import ENTRY_SEPARATOR, read_lines, write_lines
+from tillhouse.sources.json_lines import read_lines, write_lines
 from tillhouse.sources.tables import Shop
-from tillhouse.workspace import Files
+from tillhouse.workspace import Files, scratch_scope
 
 PAGE_SIZE = 250
 
@@ -26,30 +25,24 @@ class PagedList:
     """A list that each row of `owner` has, and the JSON keys of the owner's id and of the list."""
 
     owner: Table
-    entries: Callable[[Shop], DataFrame]
+    entries: Callable[[Shop], Entries]
     id_key: str
     list_key: str
 
 
-def _buyer_entries(shop: Shop) -> DataFrame:
-    position, text = F.col("customer_id").alias("position"), json_object(BUYER_ENTRY).alias("text")
-    return facts.product_customers(shop).select("product_id", position, text)
-
-
-ORDER_HISTORY = PagedList(PRODUCT, history_entries, "ProductID", "order_history")
-PRODUCT_BUYERS = PagedList(PRODUCT, _buyer_entries, "ProductID", "customers")
-CUSTOMER_ORDERS = PagedList(CUSTOMER, order_entries, "CustomerID", "orders")
+ORDER_HISTORY = PagedList(PRODUCT, order_history, "ProductID", "order_history")
+PRODUCT_BUYERS = PagedList(PRODUCT, catalog_buyers, "ProductID", "customers")
+CUSTOMER_ORDERS = PagedList(CUSTOMER, customer_orders, "CustomerID", "orders")
 
 
 def export_pages(shop: Shop, paged: PagedList, target: str, page_size: int = PAGE_SIZE) -> None:
     """Write one line per owner and page, in that order. An owner without entries gets one empty page."""
     owners, key = shop.table(paged.owner), paged.owner.key[0]
     Files(owners.sparkSession).require_absent(target)
-    pages = print_pages(paged.entries(shop).join(owners, key, "left_semi"), key, ENTRY_SEPARATOR, page_size)
-    first_pages = owners.select(key, F.lit(1).alias("page_no"))
-    pages = pages.join(first_pages, [key, "page_no"], "full").fillna({"n_entries": 0, "text": ""})
     head = json_head({paged.id_key: key, "page_no": "page_no", "n_entries": "n_entries"}, paged.list_key)
-    write_lines(pages.withColumn("line", F.concat(head, "text", F.lit(JSON_LIST_END))), target, [key, "page_no"])
+    with scratch_scope(owners.sparkSession):
+        pages = print_pages(paged.entries(shop), owners, page_size)
+        write_lines(pages.withColumn("line", F.concat(head, "text", F.lit(JSON_LIST_END))), target)
 
 
 def read_pages(spark: SparkSession, paged: PagedList, export: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- The catalog lines that differ once both feeds have been applied.
 -- uses: apply_price_updates, buyers_after_changes, buyer_changes, export_product_catalog
 WITH lists AS (
-  SELECT product_id, to_json(list({CustomerID: customer_id, CustomerName: customer_name} ORDER BY customer_id)) AS buyers
+  SELECT product_id,
+         to_json(list({CustomerID: customer_id, CustomerName: customer_name} ORDER BY customer_id)) AS buyers
   FROM buyers_after_changes GROUP BY product_id
 ), documents AS (
   SELECT product_id, n.current_price <> s.current_price AS price_changed,

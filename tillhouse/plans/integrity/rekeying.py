@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_match, or_zero
 from tillhouse.operators.graph import chain_ends
-from tillhouse.operators.keyed import (
-    duplicate_keys,
-    flag_duplicates,
-    flag_matches,
-    latest_per_key,
-    rows_named_by,
-    union_all,
-)
+from tillhouse.operators.keyed import duplicate_keys, flag_duplicates, flag_matches, latest_per_key, matching, union_all
 from tillhouse.operators.running import with_previous
 from tillhouse.schema import CUSTOMER, ID, SHOP_TABLES, UPDATE_KEY, Table
 from tillhouse.sources.snapshots import REASON, Replace, Snapshot
@@ -39,7 +32,7 @@ def judge_moves(moves: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Each old key's last request, with the `reason` for refusing it, if there is one."""
     judged = flag_duplicates(latest_per_key(moves, ["old_key"], "seq"), ["new_key"], "contested")
     for column, flag in (("old_key", "known"), ("new_key", "taken")):
-        judged = flag_matches(judged, rows_named_by(moves, stored_keys.toDF(column), [column]), [column], flag)
+        judged = flag_matches(judged, matching(stored_keys.toDF(column), moves, [column]), [column], flag)
     refusals = {"unknown_key": ~F.col("known"), "key_taken": F.col("taken"), "key_contested": F.col("contested")}
     return judged.select(*moves.columns, first_match(refusals).alias(REASON))
 
@@ -112,5 +105,5 @@ def _following_moves(moves: DataFrame) -> DataFrame:
     # move from an id to itself does not follow itself.
     events = departures.unionByName(arrivals).withColumn("backwards", F.bitwise_not("seq"))
     departure = F.when(F.col("departs"), F.col("seq"))
-    linked = with_previous(events, ["backwards", "departs"], departure, "next", per=["id"])
+    linked = with_previous(events, ["backwards", "departs"], {"next": departure}, per=["id"])
     return linked.filter(~F.col("departs")).select(F.col("seq").alias("node"), "next")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import first_match
 from tillhouse.plans.loading import cleaning
 from tillhouse.plans.loading.screening import REJECTED_UNITS, quarantine_of, screen
-from tillhouse.plans.maintenance.prices import as_history
+from tillhouse.plans.maintenance.prices import as_history, retire_history_ids
 from tillhouse.schema import CITY, CUSTOMER, ORDER, ORDERLINE, PRICE_HISTORY, PRODUCT, Table
 from tillhouse.sources.snapshots import DELETED, REASON, Append, Patch, Replace, Snapshot
 from tillhouse.sources.tables import Delivery, Shop
@@ -35,8 +35,8 @@ def merge_products(snapshot: Snapshot, raw_products: DataFrame, run_time: dateti
 
     repriced = logged.table(merge_log_of(PRODUCT)).filter(F.col("old_price").isNotNull())
     changes = repriced.withColumns({"new_price": F.col("current_price"), "ts": F.lit(None).cast("timestamp_ntz")})
-    history = as_history(changes, "product_id", shop.price_history, run_time)
-    return logged.stage({PRODUCT.name: _changed_rows(logged, PRODUCT), PRICE_HISTORY.name: Append(history)})
+    history = Append(as_history(changes, "product_id", snapshot, run_time))
+    return retire_history_ids(logged.stage({PRODUCT.name: _changed_rows(logged, PRODUCT), PRICE_HISTORY.name: history}))
 
 
 def merge_customers(snapshot: Snapshot, raw_customers: DataFrame) -> Snapshot:

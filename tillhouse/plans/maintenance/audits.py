@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import as_lookup, union_all
+from tillhouse.operators.keyed import union_all
+from tillhouse.operators.skew import skew_join
 from tillhouse.plans.maintenance.batches import earlier_batch_peaks
 from tillhouse.plans.maintenance.derived import BUYERS
 from tillhouse.plans.reports.buyers import stored_buyers
@@ -22,7 +23,7 @@ def audit_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
     changes = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return (
-        changes.join(as_lookup(earlier_batch_peaks(rows, "feed")), ["feed", "batch_no"])
+        skew_join(changes, earlier_batch_peaks(rows, "feed"), ["feed", "batch_no"])
         .groupBy("feed", "batch_no")
         .agg(
             F.sum("copies").alias("n_rows"),

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_match
-from tillhouse.operators.keyed import as_lookup, latest_per_key, matching, rows_named_by, union_all
+from tillhouse.operators.keyed import latest_per_key, matching, union_all
+from tillhouse.operators.skew import skew_join
 from tillhouse.plans.maintenance import lines, prices
 from tillhouse.plans.maintenance.derived import Derived, derived_in
 from tillhouse.plans.maintenance.lines import LINE_KEY
@@ -65,17 +66,18 @@ def apply_changes(
         applied = logged.last_written(APPLIED_PRICE_UPDATES)
         repriced = prices.at_latest_price(shop.product, applied)
         writes[PRODUCT.name] = Patch(repriced.filter(F.col("last_seq").isNotNull()).drop("old_price"), PRODUCT.key)
-        writes[PRICE_HISTORY.name] = partial(_log_prices, applied, shop.price_history, run_time)
+        writes[PRICE_HISTORY.name] = partial(_log_prices, applied, snapshot, run_time)
         after = after.using(product=repriced.select(*PRODUCT.columns))
         for table, causes in touched.items():
             if table.shows_prices:
                 causes.append(applied)
     writes |= {table.name: partial(_refresh, table, after, causes) for table, causes in touched.items() if causes}
-    return logged.stage(writes)
+    staged = logged.stage(writes)
+    return staged if price_updates is None else prices.retire_history_ids(staged)
 
 
-def _log_prices(applied: DataFrame, history: DataFrame, run_time: datetime | None) -> Append:
-    return Append(prices.as_history(prices.real_changes(applied), "seq", history, run_time))
+def _log_prices(applied: DataFrame, snapshot: Snapshot, run_time: datetime | None) -> Append:
+    return Append(prices.as_history(prices.real_changes(applied), "seq", snapshot, run_time))
 
 
 def _refresh(table: Derived, shop: Shop, causes: list[DataFrame]) -> Patch:
@@ -93,10 +95,10 @@ def _screen_line_changes(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
     fresh = latest_per_key(judged, [*LINE_KEY, "contest"], "seq")
     if APPLIED_LINE_CHANGES in snapshot:
         logged = _everything_logged(snapshot, APPLIED_LINE_CHANGES, REJECTED_LINE_CHANGES)
-        logged = rows_named_by(changes, logged, LINE_KEY).withColumn("contest", contest).alias("logged")
+        logged = matching(logged, changes, LINE_KEY).withColumn("contest", contest).alias("logged")
         same_contest = [F.col(f"new.{name}").eqNullSafe(F.col(f"logged.{name}")) for name in (*LINE_KEY, "contest")]
         fresh = fresh.alias("new").join(logged, [*same_contest, F.col("new.seq") <= F.col("logged.seq")], "left_anti")
-    old_lines = rows_named_by(changes, shop.orderline, LINE_KEY).withColumnRenamed("quantity", "old_quantity")
+    old_lines = matching(shop.orderline, changes, LINE_KEY).withColumnRenamed("quantity", "old_quantity")
     return fresh.join(old_lines, LINE_KEY, "left").select(*LINE_CHANGES.columns, "old_quantity", REASON)
 
 
@@ -111,11 +113,11 @@ def _screen_price_updates(snapshot: Snapshot, updates: DataFrame, history_in_seq
     newest = logged.filter(F.col(REASON).isNull()).groupBy("product_id").agg(F.max("seq").alias("applied_seq"))
     stored = matching(Shop.of(snapshot).product, updates, PRODUCT.key)
     stored = stored.join(matching(newest, updates, PRODUCT.key), "product_id", "left")
-    judged = fresh.join(as_lookup(stored), "product_id", "left")
+    judged = skew_join(fresh, stored, "product_id", "left")
     late = F.col("seq") < F.col("applied_seq")
     if history_in_seq_order:
         arrivals = union_all(rows.select("batch_no", "seq") for rows in (logged, updates))
-        judged = judged.join(as_lookup(earlier_batch_peaks(arrivals)), "batch_no")
+        judged = skew_join(judged, earlier_batch_peaks(arrivals), "batch_no")
         late |= F.col("seq") < F.col("earlier_peak")
     reason = first_match({"unknown_product": F.col("current_price").isNull(), "late": late})
     return judged.select(*PRICE_UPDATES.columns, F.col("current_price").alias("stored_price"), reason.alias(REASON))

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.exports.documents import pull_lists
+from tillhouse.operators.lists import prepare_lists
+from tillhouse.plans.exports.documents import pull_list_items
 from tillhouse.plans.reports import buyers, facts
 from tillhouse.sources.snapshots import DELETED, Patch, Replace, Snapshot
 from tillhouse.sources.tables import Shop
@@ -35,8 +37,7 @@ class Derived:
 
 
 def _pull_list_table(shop: Shop) -> DataFrame:
-    lists = pull_lists(shop, may_split=False).whole
-    orders = facts.unshipped_orders(shop).join(lists, "order_id", "left").fillna({"text": "", "quantity": 0})
+    orders = prepare_lists(pull_list_items(shop)).whole(facts.unshipped_orders(shop))
     pull_list = F.concat(F.lit("["), "text", F.lit("]"))
     return orders.select("order_id", pull_list.alias("pull_list"), F.col("quantity").alias("units"))
 
@@ -88,3 +89,8 @@ def repair(snapshot: Snapshot, table: Derived) -> Snapshot:
     gone = stale.join(live, table.key, "left_anti").withColumn(DELETED, F.lit(True))
     fixes = live.join(stale, table.key, "left_semi").unionByName(gone, allowMissingColumns=True)
     return snapshot.stage({table.name: Patch(fixes, [table.key])})
+
+
+def repair_all(snapshot: Snapshot) -> Snapshot:
+    """Repair every derived table that the snapshot holds."""
+    return reduce(repair, derived_in(snapshot), snapshot)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_match
-from tillhouse.operators.keyed import flag_matches, latest_per_key, rows_named_by
+from tillhouse.operators.keyed import flag_matches, latest_per_key, matching
 from tillhouse.operators.running import with_previous
 from tillhouse.schema import DELETE, INSERT, ORDERLINE
 from tillhouse.sources.snapshots import REASON
@@ -23,7 +23,7 @@ def judge_changes(changes: DataFrame, shop: Shop) -> DataFrame:
     """Add `reason`: why a change does not count, or null if it does."""
     judged = changes
     for parents, column in ((shop.order, "order_id"), (shop.product, "product_id")):
-        known = rows_named_by(changes, parents.select(column), [column])
+        known = matching(parents.select(column), changes, [column])
         judged = flag_matches(judged, known, [column], f"has_{column}")
     inserts = F.col("op") == INSERT
     faults = {
@@ -69,9 +69,10 @@ def contradictory_changes(changes: DataFrame, shop: Shop) -> DataFrame:
     already. The state before a change therefore follows from the previous counting change alone.
     """
     judged = judge_changes(changes, shop).select("seq", "op", *LINE_KEY, REASON).distinct()
-    judged = flag_matches(judged, rows_named_by(changes, shop.orderline, LINE_KEY), LINE_KEY, "stored")
+    judged = flag_matches(judged, matching(shop.orderline, changes, LINE_KEY), LINE_KEY, "stored")
     inserts = F.col("op") == INSERT
-    replayed = with_previous(judged, ["seq"], F.when(F.col(REASON).isNull(), inserts), "left_present", per=LINE_KEY)
+    leaves_present = F.when(F.col(REASON).isNull(), inserts)
+    replayed = with_previous(judged, ["seq"], {"left_present": leaves_present}, per=LINE_KEY, sized_by=changes)
     present = F.coalesce("left_present", "stored")
     clash = first_match({"duplicate_key": inserts & present, "absent_line": ~inserts & ~present})
     return replayed.select("seq", *LINE_KEY, F.coalesce(REASON, clash).alias("problem")).dropna(subset="problem")

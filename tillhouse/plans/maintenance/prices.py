@@ -7,14 +7,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import or_zero
 from tillhouse.operators.keyed import latest_per_key
 from tillhouse.operators.running import number_rows, with_previous
 from tillhouse.schema import PRICE_HISTORY, PRODUCT
+from tillhouse.sources.snapshots import Snapshot
 
 # The run time that jobs on a data folder assume unless told otherwise, so that reruns give equal rows.
 FIXED_RUN_TIME = datetime(2025, 2, 1)
 
+LAST_HISTORY_ID = "last_history_id"
+
 
 def at_latest_price(products: DataFrame, updates: DataFrame) -> DataFrame:
     """`products` at the price of their update with the greatest `seq`, with `last_seq` and `old_price`."""
@@ -34,13 +36,13 @@ def real_changes(updates: DataFrame) -> DataFrame:
     `updates` holds each `seq` once, and the price before all of them as `stored_price`. Going from
     one price to another and back is two changes.
     """
-    chained = with_previous(updates, ["seq"], F.col("new_price"), "old_price", per=["product_id"])
+    chained = with_previous(updates, ["seq"], {"old_price": F.col("new_price")}, per=["product_id"])
     chained = chained.withColumn("old_price", F.coalesce("old_price", "stored_price"))
     return chained.filter(F.col("old_price") != F.col("new_price"))
 
 
-def as_history(changes: DataFrame, order: str, history: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Price changes as rows to append to `history`, with ids that continue it without gaps, in `order`.
+def as_history(changes: DataFrame, order: str, snapshot: Snapshot, run_time: datetime | None = None) -> DataFrame:
+    """Price changes as rows to append to the snapshot's history, with the next free ids, in `order`.
 
     Changes without a `ts` get `run_time`, by default the present. A time without a zone means UTC.
     """
@@ -49,7 +51,13 @@ def as_history(changes: DataFrame, order: str, history: DataFrame, run_time: dat
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
     numbered = number_rows(changes.select(F.col(order).alias("turn"), *PRICE_HISTORY.columns[1:]), ["turn"], "row_no")
     generated = {
-        "history_id": F.col("row_no") + history.agg(or_zero(F.max("history_id"))).scalar(),
+        "history_id": F.col("row_no") + snapshot.progress.get(LAST_HISTORY_ID, 0),
         "ts": F.coalesce("ts", F.lit(moment.isoformat()).cast("timestamp_ntz")),
     }
     return numbered.withColumns(generated).select(*PRICE_HISTORY.columns)
+
+
+def retire_history_ids(snapshot: Snapshot) -> Snapshot:
+    """Note the ids that were just appended, so that none is given out again, even if its row is deleted."""
+    appended = snapshot.last_written(PRICE_HISTORY.name).count()
+    return snapshot.having_reached(LAST_HISTORY_ID, snapshot.progress.get(LAST_HISTORY_ID, 0) + appended)

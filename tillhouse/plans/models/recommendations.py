@@ -12,9 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import as_lookup, flag_matches, union_all
+from tillhouse.operators.keyed import flag_matches, union_all
 from tillhouse.operators.overlaps import overlapping_pairs
 from tillhouse.operators.running import number_rows
+from tillhouse.operators.skew import skew_join
 from tillhouse.plans.analytics.baskets import as_baskets
 from tillhouse.plans.reports import facts
 from tillhouse.sources.tables import Shop
@@ -48,7 +49,7 @@ def rank_new_products(lines: DataFrame, how_many: int) -> DataFrame:
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("n_owned"), F.sum("times").alias("n_lines"))
     popularity = materialize(_popularity(lines))
 
-    taste = owned.join(as_lookup(customers), "customer_id").join(materialize(_companions(lines)), "product_id")
+    taste = skew_join(owned, customers, "customer_id").join(materialize(_companions(lines)), "product_id")
     affinity = F.col("times") / F.col("n_lines") * F.col("confidence")
     linked = taste.select("customer_id", F.col("companion").alias("product_id"), affinity.alias("affinity"))
     popular = _leading_products(customers, popularity, how_many).withColumn("affinity", F.lit(0.0))

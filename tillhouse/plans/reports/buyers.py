@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lists import Lists, join_pieces, print_lists
+from tillhouse.operators.lists import Entries, join_pieces, prepare_lists
 from tillhouse.plans.reports.facts import purchases
 from tillhouse.sources.snapshots import Snapshot
 from tillhouse.sources.tables import Shop
@@ -14,27 +14,29 @@ VIEW_NAME = "product_buyers"
 TABLE_NAME = "mv_product_buyers"
 BUYER_SEPARATOR = ", "
 
+_PRODUCT_COLUMNS = ["product_id", "product_name"]
 
-def buyer_lists(shop: Shop, label: Column, separator: str, may_split: bool) -> Lists:
+
+def buyer_entries(shop: Shop, label: Column, separator: str) -> Entries:
     """Each product's distinct buyers by numeric id. `label` prints `customer_id` and `customer_name`."""
-    entries = purchases(shop).select("product_id", F.col("customer_id").alias("position"), label.alias("text"))
-    return print_lists(entries, "product_id", separator, sized_by=shop.orderline, distinct=True, may_split=may_split)
+    buyers = purchases(shop).select("product_id", "customer_id", "customer_name")
+    return Entries(buyers, "product_id", "customer_id", label, shop.orderline, separator, repeats=True)
 
 
-def _listed_buyers(shop: Shop, may_split: bool) -> DataFrame:
+def _labelled_buyers(shop: Shop) -> Entries:
     label = F.concat(F.col("customer_id").cast("string"), F.lit(" "), "customer_name")
-    rows = buyer_lists(shop, label, BUYER_SEPARATOR, may_split).of(shop.product.select("product_id", "product_name"))
-    return rows.withColumnsRenamed({"n_entries": "n_buyers", "text": "customers"})
+    return buyer_entries(shop, label, BUYER_SEPARATOR)
 
 
 def buyers_view(shop: Shop) -> DataFrame:
-    """Every product with its buyers as one string, such as `2 Ada Moss, 10 Bo Reyes`; empty if unsold."""
-    return _listed_buyers(shop, may_split=False).select("product_id", "product_name", "customers")
+    """Every product by id, with its buyers as one string such as `2 Ada Moss, 10 Bo Reyes`; empty if unsold."""
+    lists = prepare_lists(_labelled_buyers(shop)).whole(shop.product.select(*_PRODUCT_COLUMNS), in_order=True)
+    return lists.select(*_PRODUCT_COLUMNS, F.col("text").alias("customers"))
 
 
 def register_buyers_view(shop: Shop) -> DataFrame:
-    """Make the view available to SQL as `product_buyers`, sorted by product id."""
-    view = buyers_view(shop).orderBy("product_id")
+    """Make the view available to SQL as `product_buyers`."""
+    view = buyers_view(shop)
     view.createOrReplaceTempView(VIEW_NAME)
     return view.sparkSession.table(VIEW_NAME)
 
@@ -44,8 +46,11 @@ def buyers_table(shop: Shop) -> DataFrame:
 
     `part_no` is null, except where a list is too long for one value and continues over several rows.
     """
-    rows = _listed_buyers(shop, may_split=True).sortWithinPartitions("product_id")
-    return rows.select("product_id", "product_name", "customers", "n_buyers", "part_no")
+    lists, products = prepare_lists(_labelled_buyers(shop), may_split=True), shop.product.select(*_PRODUCT_COLUMNS)
+    rows = lists.whole(products).withColumn("part_no", F.lit(None).cast("int"))
+    if lists.split is not None:
+        rows = rows.unionByName(lists.in_parts(products).select(*rows.columns))
+    return rows.withColumnsRenamed({"n_entries": "n_buyers", "text": "customers"}).sortWithinPartitions("product_id")
 
 
 def stored_buyers(snapshot: Snapshot) -> DataFrame:
@@ -53,6 +58,6 @@ def stored_buyers(snapshot: Snapshot) -> DataFrame:
     rows = snapshot.table(TABLE_NAME)
     as_pieces = {"part_no": "position", "customers": "text", "n_buyers": "n_entries"}
     parts = rows.filter(F.col("part_no").isNotNull()).withColumnsRenamed(as_pieces)
-    joined = join_pieces(parts, ["product_id", "product_name"], BUYER_SEPARATOR)
+    joined = join_pieces(parts, _PRODUCT_COLUMNS, BUYER_SEPARATOR)
     rejoined = joined.withColumnsRenamed({piece: column for column, piece in as_pieces.items()})
     return rows.filter(F.col("part_no").isNull()).unionByName(rejoined).drop("part_no")

@@ -77,7 +77,7 @@ class _Folders:
 class Snapshot:
     """One consistent state of a store's tables. Every method that changes it returns a new one.
 
-    `progress` holds the last batch that each stream has published, so that a replay is recognized.
+    `progress` holds counters that are published with the tables, such as each stream's last batch.
     """
 
     spark: SparkSession
@@ -126,11 +126,11 @@ class Snapshot:
         return replace(self, tables={**self.tables, name: _Folders(columns, [path])})
 
     def emptied(self) -> Snapshot:
-        """Drop all tables, for a job that replaces everything. Earlier versions keep their files."""
-        return replace(self, tables={})
+        """Drop all tables and counters, for a job that replaces everything. Earlier versions keep their files."""
+        return replace(self, tables={}, progress={})
 
-    def having_reached(self, stream: str, batch: int) -> Snapshot:
-        return replace(self, progress={**self.progress, stream: batch})
+    def having_reached(self, counter: str, value: int) -> Snapshot:
+        return replace(self, progress={**self.progress, counter: value})
 
     def stage(self, writes: Mapping[str, Write | Callable[[], Write]]) -> Snapshot:
         """Carry out `writes` side by side. Only the returned snapshot sees them until it is published.

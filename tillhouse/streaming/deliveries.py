@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.values import first_match
-from tillhouse.operators.keyed import add_up, flag_matches, matching, rows_named_by, union_all
+from tillhouse.operators.keyed import add_up, flag_matches, matching, union_all
 from tillhouse.plans.loading.cleaning import clean_orders, roll_up_units, unusable_units
 from tillhouse.plans.loading.screening import REJECTED_UNITS
 from tillhouse.schema import ORDER, ORDERLINE
@@ -35,7 +35,7 @@ def ingest_orders(raw_orders: DataFrame, known_customers: DataFrame, sink: Store
         arrived = materialize(clean_orders(batch).distinct()).select("*", whole_row)
         earlier = union_all(stored_table(snapshot, table) for table in (ACCEPTED_ORDERS, REJECTED_ORDERS))
         fresh = arrived.join(matching(earlier.select(whole_row), arrived, ["row"]), "row", "left_anti")
-        known = rows_named_by(arrived, customer_ids, ["customer_id"])
+        known = matching(customer_ids, arrived, ["customer_id"])
         faults = {
             "bad_id": F.col("order_id").isNull() | F.col("customer_id").isNull(),
             "unknown_customer": ~F.col("known"),

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schema import Table
 from tillhouse.sources.snapshots import Snapshot
+from tillhouse.workspace import scratch_scope
 
 
 def read_feed_stream(spark: SparkSession, folder: str, feed: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -47,7 +48,8 @@ class StoreSink:
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             snapshot = Snapshot.latest(spark, self.store)
             if batch_id > snapshot.progress.get(stream_id, -1):
-                update(snapshot, batch).having_reached(stream_id, batch_id).publish()
+                with scratch_scope(spark):
+                    update(snapshot, batch).having_reached(stream_id, batch_id).publish()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", self.checkpoint)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Rows holding long lists are megabytes wide, so Parquet must check its buffers from the first row on.
 PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 
+_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
+_application_scratch: dict[tuple[str, str], str] = {}
+
 
 class Files:
     """The few file operations that jobs need, on any file system that Spark can write to."""
@@ -70,6 +74,11 @@ class Files:
         if not system.rename(located, self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename many files, several at a time, since each rename waits for the file system."""
+        with ThreadPoolExecutor(1 + min(len(targets) // 100, 31)) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     @contextmanager
     def staging_beside(self, target: str) -> Iterator[str]:
         """A new hidden folder next to `target`. Whatever is still in it afterwards is removed."""
@@ -105,9 +114,24 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-@functools.cache
-def _scratch_folder(application_id: str, parent: str) -> str:
-    return Files(SparkSession.active()).temporary_folder(f"{parent}/{application_id}")
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` writes inside this block when the block ends."""
+    with Files(spark).staging_beside(f"{shared_folder(spark)}/scratch") as folder:
+        outer = _scoped_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_scratch.reset(outer)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    if scoped := _scoped_scratch.get():
+        return scoped
+    place = spark.sparkContext.applicationId, shared_folder(spark)
+    if place not in _application_scratch:
+        _application_scratch[place] = Files(spark).temporary_folder(shared_folder(spark))
+    return _application_scratch[place]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -120,8 +144,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     The result has no lineage, survives the loss of any executor and tells Spark its true size, so
-    joins broadcast it exactly when it is small enough. It lasts until the application ends.
+    joins broadcast it exactly when it is small enough. It lasts until the surrounding
+    `scratch_scope` ends, or else the application.
     """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark.sparkContext.applicationId, shared_folder(spark))}/{uuid.uuid4().hex}"
-    return write_table(rows, path)
+    return write_table(rows, f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
