@@ -15,7 +15,7 @@ from tillhouse import schema
 from tillhouse.schema import Table
 
 TEXTS = ("Ada", "ada", " Bo ", "", " ", 'say "hi"', "a,b", "back\\slash", "tab\there", "two\nlines", "Åsa", "åsa",
-         "😀  ", "\x1f\x7f", "[x]}", "a|b", "x" * 29 + " é😀z")
+         "😀 \u2028", "\x1f\x7f", "[x]}", "a|b", "x" * 29 + " é😀z")
 JUNK_IDS = (None, "", " ", "-3", "+4", "1.0", "abc", "١٢", "5\n", "9223372036854775808", "9223372036854775807.5", "-0")
 NUMBERS = (None, "", " ", "12.7", "-12.5", "+3", ".75", "5.", ".", "1,150", "$ 1,299.005", "9999.994", "9999.995",
            "-$10,000", "1e3", "ten", "7 each", "9" * 50, "-" + "9" * 50, "0." + "0" * 45 + "1", "2147483648",

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import replace
+import shutil
 from pathlib import Path
 
 import pytest
@@ -65,5 +65,4 @@ def small_run(spark, tmp_path_factory) -> Path:
 @pytest.fixture
 def small_store(spark, small_run, tmp_path) -> Snapshot:
     """A store of the test's own, with the small delivery's tables and the buyers table."""
-    loaded = Snapshot.latest(spark, str(small_run / "out" / "store"))
-    return replace(loaded, store=str(tmp_path / "store"), version=0).publish()
+    return Snapshot.latest(spark, str(shutil.copytree(small_run / "out" / "store", tmp_path / "store")))

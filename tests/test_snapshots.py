@@ -13,7 +13,7 @@ def pairs(spark):
 
 @pytest.fixture
 def first(spark, tmp_path, pairs):
-    return Snapshot.latest(spark, str(tmp_path)).stage({"t": Replace(pairs((1, "a"), (2, "b")))}).publish()
+    return Snapshot.latest(spark, str(tmp_path / "store")).stage({"t": Replace(pairs((1, "a"), (2, "b")))}).publish()
 
 
 def test_staged_writes_are_invisible_until_published(spark, first, pairs):
@@ -24,6 +24,13 @@ def test_staged_writes_are_invisible_until_published(spark, first, pairs):
     assert contents(first) == {"t": [(1, "a"), (2, "b")]}
 
 
+def test_a_store_can_be_moved_and_knows_which_folders_it_uses(spark, first, pairs, tmp_path):
+    first.stage({"t": Replace(pairs((3, "c")))}).publish()
+    moved = Snapshot.latest(spark, str((tmp_path / "store").rename(tmp_path / "moved")))
+    assert contents(moved) == {"t": [(3, "c")]}
+    assert moved.folders_in_use() == {str(max((tmp_path / "moved" / "tables" / "t").iterdir()))}
+
+
 def test_a_failed_write_leaves_all_tables_as_they_were(spark, first, pairs):
     broken = spark.range(1).select(F.raise_error("executor lost").cast("int").alias("k"))
     with pytest.raises(Exception, match="executor lost"):
@@ -49,7 +56,7 @@ def test_patches_apply_in_order_and_are_folded_in_when_there_are_many(spark, fir
         Snapshot.latest(spark, first.store).stage({"t": write}).publish()
         latest = Snapshot.latest(spark, first.store)
         assert rows(latest.table("t")) == expected
-    assert len(latest.tables["t"].patches) == 1
+    assert (len(latest.tables["t"].base), len(latest.tables["t"].patches)) == (2, 0)
     assert rows(latest.last_written("t")) == [(2, "new")]
 
 

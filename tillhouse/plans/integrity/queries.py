@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.keyed import union_all
 from tillhouse.plans.integrity import checks, deletes, rekeying
 from tillhouse.plans.loading.cleaning import clean_delivery
-from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, store_derived
-from tillhouse.plans.maintenance.prices import FIXED_RUN_TIME
+from tillhouse.plans.maintenance.prices import FIXED_RUN_TIME, backfill_history
 from tillhouse.plans.reports.buyers import stored_buyers
 from tillhouse.schema import (
     CITY,
@@ -60,7 +59,7 @@ def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the price updates, then carry out the delete requests. Returns the key of every remaining row."""
+    """Carry out the delete requests, with their cascades. Returns the key of every remaining row."""
     requests = deletes.delete_requests(read_table(spark, data_dir, KEY_CHANGES))
     shop = Shop.of(deletes.delete_rows(_with_price_history(spark, data_dir, out_dir), requests).publish())
     return union_all(
@@ -92,7 +91,7 @@ def rekey_zips_and_customers(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def rekey_orders_and_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the price updates, then change order and product ids. Returns each line's old and new key."""
+    """Change order and product ids, also in lines and price history. Returns each line's old and new key."""
     key_changes = read_table(spark, data_dir, KEY_CHANGES)
     after = rekeying.rekey(_with_price_history(spark, data_dir, out_dir), key_changes, [ORDER, PRODUCT]).publish()
     return after.table(ORDERLINE.name).select("old_order_id", "old_product_id", *ORDERLINE.columns)
@@ -104,5 +103,8 @@ def resolve_customer_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_price_history(spark: SparkSession, data_dir: str, out_dir: str | None) -> Snapshot:
-    updates = read_table(spark, data_dir, PRICE_UPDATES)
-    return apply_changes(open_store(spark, data_dir, out_dir), price_updates=updates, run_time=FIXED_RUN_TIME).publish()
+    """A data folder holds no history table, so a new store gets the history that its price feed describes."""
+    snapshot = open_store(spark, data_dir, out_dir)
+    if PRICE_HISTORY.name in snapshot:
+        return snapshot
+    return backfill_history(snapshot, read_table(spark, data_dir, PRICE_UPDATES), FIXED_RUN_TIME).publish()

@@ -16,11 +16,11 @@ from tillhouse.functions.values import first_match
 from tillhouse.operators.keyed import latest_per_key, matching, union_all
 from tillhouse.operators.skew import skew_join
 from tillhouse.plans.maintenance import lines, prices
-from tillhouse.plans.maintenance.derived import Derived, derived_in
+from tillhouse.plans.maintenance.derived import Batch, Derived, derived_in
 from tillhouse.plans.maintenance.lines import LINE_KEY
-from tillhouse.schema import DELETE, INSERT, LINE_CHANGES, ORDERLINE, PRICE_HISTORY, PRICE_UPDATES, PRODUCT
+from tillhouse.schema import INSERT, LINE_CHANGES, ORDERLINE, PRICE_HISTORY, PRICE_UPDATES, PRODUCT
 from tillhouse.sources.snapshots import DELETED, REASON, Append, Patch, Snapshot
-from tillhouse.sources.tables import Shop
+from tillhouse.sources.tables import Shop, empty_table
 
 APPLIED_LINE_CHANGES = "applied_line_changes"
 REJECTED_LINE_CHANGES = "rejected_line_changes"
@@ -51,38 +51,39 @@ def apply_changes(
         logs[APPLIED_PRICE_UPDATES] = Append(screened, REJECTED_PRICE_UPDATES)
     logged = snapshot.stage(logs)
 
-    shop = after = Shop.of(snapshot)
+    changed_lines = empty_table(snapshot.spark, LINE_CHANGES).withColumn("old_quantity", F.col("quantity"))
+    repriced = empty_table(snapshot.spark, PRODUCT)
     writes = {}
-    touched: dict[Derived, list[DataFrame]] = {table: [] for table in derived_in(snapshot)}
     if line_changes is not None:
-        applied = logged.last_written(APPLIED_LINE_CHANGES)
-        effective = applied.filter((F.col("op") == INSERT) | F.col("old_quantity").isNotNull())
-        marks = F.col("seq").alias("last_seq"), (F.col("op") == DELETE).alias(DELETED)
-        writes[ORDERLINE.name] = Patch(effective.select(*ORDERLINE.columns, *marks), LINE_KEY)
-        after = after.using(orderline=lines.after_changes(shop.orderline, effective))
-        for causes in touched.values():
-            causes.append(effective)
+        changed_lines = _with_effect(logged.last_written(APPLIED_LINE_CHANGES))
+        marks = F.col("seq").alias("last_seq"), F.col("quantity").isNull().alias(DELETED)
+        writes[ORDERLINE.name] = Patch(changed_lines.select(*ORDERLINE.columns, *marks), LINE_KEY)
     if price_updates is not None:
         applied = logged.last_written(APPLIED_PRICE_UPDATES)
-        repriced = prices.at_latest_price(shop.product, applied)
-        writes[PRODUCT.name] = Patch(repriced.filter(F.col("last_seq").isNotNull()).drop("old_price"), PRODUCT.key)
+        repriced = prices.at_latest_price(Shop.of(snapshot).product, applied).filter(F.col("last_seq").isNotNull())
+        writes[PRODUCT.name] = Patch(repriced.drop("old_price"), PRODUCT.key)
         writes[PRICE_HISTORY.name] = partial(_log_prices, applied, snapshot, run_time)
-        after = after.using(product=repriced.select(*PRODUCT.columns))
-        for table, causes in touched.items():
-            if table.shows_prices:
-                causes.append(applied)
-    writes |= {table.name: partial(_refresh, table, after, causes) for table, causes in touched.items() if causes}
+
+    for table in derived_in(snapshot):
+        if line_changes is not None or table.shows_prices:
+            writes[table.name] = partial(_refresh, table, snapshot, Batch(changed_lines, repriced))
     staged = logged.stage(writes)
     return staged if price_updates is None else prices.retire_history_ids(staged)
 
 
+def _with_effect(applied: DataFrame) -> DataFrame:
+    """Deciding changes other than deletes of absent lines. `quantity` is null where the line goes."""
+    inserts = F.col("op") == INSERT
+    effective = applied.filter(inserts | F.col("old_quantity").isNotNull())
+    return effective.withColumn("quantity", F.when(inserts, F.col("quantity")))
+
+
 def _log_prices(applied: DataFrame, snapshot: Snapshot, run_time: datetime | None) -> Append:
     return Append(prices.as_history(prices.real_changes(applied), "seq", snapshot, run_time))
 
 
-def _refresh(table: Derived, shop: Shop, causes: list[DataFrame]) -> Patch:
-    keys = union_all(rows.select(table.key) for rows in causes)
-    return Patch(table.rows_for(shop, keys), [table.key])
+def _refresh(table: Derived, snapshot: Snapshot, batch: Batch) -> Patch:
+    return Patch(table.changed_rows(snapshot, batch), [table.key])
 
 
 def _screen_line_changes(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
@@ -94,8 +95,8 @@ def _screen_line_changes(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
     judged = lines.judge_changes(changes, shop).withColumn("contest", contest)
     fresh = latest_per_key(judged, [*LINE_KEY, "contest"], "seq")
     if APPLIED_LINE_CHANGES in snapshot:
-        logged = _everything_logged(snapshot, APPLIED_LINE_CHANGES, REJECTED_LINE_CHANGES)
-        logged = matching(logged, changes, LINE_KEY).withColumn("contest", contest).alias("logged")
+        logged = _logged_since(changes, snapshot, APPLIED_LINE_CHANGES, REJECTED_LINE_CHANGES)
+        logged = logged.withColumn("contest", contest).alias("logged")
         same_contest = [F.col(f"new.{name}").eqNullSafe(F.col(f"logged.{name}")) for name in (*LINE_KEY, "contest")]
         fresh = fresh.alias("new").join(logged, [*same_contest, F.col("new.seq") <= F.col("logged.seq")], "left_anti")
     old_lines = matching(shop.orderline, changes, LINE_KEY).withColumnRenamed("quantity", "old_quantity")
@@ -107,12 +108,11 @@ def _screen_price_updates(snapshot: Snapshot, updates: DataFrame, history_in_seq
     updates = updates.select(*PRICE_UPDATES.columns)
     logged = updates.limit(0).withColumn(REASON, F.lit(None))
     if APPLIED_PRICE_UPDATES in snapshot:
-        logged = _everything_logged(snapshot, APPLIED_PRICE_UPDATES, REJECTED_PRICE_UPDATES)
-    fresh = updates.distinct().join(matching(logged, updates, ["seq"]), "seq", "left_anti")
+        logged = _logged_since(updates, snapshot, APPLIED_PRICE_UPDATES, REJECTED_PRICE_UPDATES)
+    fresh = updates.distinct().join(logged, "seq", "left_anti")
 
     newest = logged.filter(F.col(REASON).isNull()).groupBy("product_id").agg(F.max("seq").alias("applied_seq"))
-    stored = matching(Shop.of(snapshot).product, updates, PRODUCT.key)
-    stored = stored.join(matching(newest, updates, PRODUCT.key), "product_id", "left")
+    stored = matching(Shop.of(snapshot).product, updates, PRODUCT.key).join(newest, "product_id", "left")
     judged = skew_join(fresh, stored, "product_id", "left")
     late = F.col("seq") < F.col("applied_seq")
     if history_in_seq_order:
@@ -123,8 +123,17 @@ def _screen_price_updates(snapshot: Snapshot, updates: DataFrame, history_in_seq
     return judged.select(*PRICE_UPDATES.columns, F.col("current_price").alias("stored_price"), reason.alias(REASON))
 
 
-def _everything_logged(snapshot: Snapshot, applied: str, rejected: str) -> DataFrame:
-    return snapshot.table(applied).unionByName(snapshot.table(rejected), allowMissingColumns=True)
+def _logged_since(batch: DataFrame, snapshot: Snapshot, applied: str, rejected: str) -> DataFrame:
+    log = snapshot.table(applied).unionByName(snapshot.table(rejected), allowMissingColumns=True)
+    return not_older_than(batch, log)
+
+
+def not_older_than(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows of a `log` from the batch's smallest `seq` on. Older ones can neither repeat nor overtake it.
+
+    Parquet skips them by its statistics, so the work for a batch does not grow with the log.
+    """
+    return log.filter(F.col("seq") >= F.lit(batch.agg(F.min("seq")).first()[0]))
 
 
 def earlier_batch_peaks(feed: DataFrame, *per: str) -> DataFrame:

@@ -13,17 +13,31 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import or_zero, worth
 from tillhouse.operators.lists import prepare_lists
 from tillhouse.plans.exports.documents import pull_list_items
+from tillhouse.plans.maintenance.lines import after_changes
 from tillhouse.plans.reports import buyers, facts
 from tillhouse.sources.snapshots import DELETED, Patch, Replace, Snapshot
 from tillhouse.sources.tables import Shop
 from tillhouse.workspace import materialize
 
 
+@dataclass(frozen=True)
+class Batch:
+    """What one batch has changed.
+
+    `lines` holds the changed lines with `quantity` and `old_quantity`, each null where the line is
+    absent. `prices` holds the repriced products.
+    """
+
+    lines: DataFrame
+    prices: DataFrame
+
+
 @dataclass(frozen=True)
 class Derived:
-    """A table whose rows for one `key` depend only on the lines with that key."""
+    """A table whose rows for one `key` depend only on the lines with that key, and perhaps on prices."""
 
     name: str
     key: str
@@ -31,9 +45,36 @@ class Derived:
     shows_prices: bool = False
 
     def rows_for(self, shop: Shop, keys: DataFrame) -> DataFrame:
-        """Just the rows for `keys`, computed from their lines alone."""
+        """Just the rows for `keys`. Their lines are picked out once, since building reads them several times."""
         narrowed = shop.only_products(keys) if self.key == "product_id" else shop.only_orders(keys)
-        return self.build(narrowed)
+        return self.build(narrowed.using(orderline=materialize(narrowed.orderline)))
+
+    def changed_rows(self, before: Snapshot, batch: Batch) -> DataFrame:
+        """The new rows of the keys that a batch affects.
+
+        They are computed afresh: a deleted line cannot simply be taken out of a list of buyers,
+        because another order of the same customer may still hold the product.
+        """
+        shop = Shop.of(before)
+        return self.rows_for(shop.using(orderline=after_changes(shop.orderline, batch.lines)), batch.lines)
+
+
+class _SalesSummary(Derived):
+    def changed_rows(self, before: Snapshot, batch: Batch) -> DataFrame:
+        """Sums can be adjusted, so no order line is read. A new price revalues all of a product's sales."""
+        differences = batch.lines.groupBy("product_id").agg(
+            (F.count("quantity") - F.count("old_quantity")).alias("more_orders"),
+            (or_zero(F.sum("quantity")) - or_zero(F.sum("old_quantity"))).alias("more_units"),
+        )
+        prices = batch.prices.select("product_id", F.col("current_price").alias("new_price"))
+        affected = before.table(self.name).join(differences.join(prices, "product_id", "full"), "product_id")
+        adjusted = affected.select(
+            "product_id",
+            F.coalesce("new_price", "current_price").alias("current_price"),
+            (F.col("total_orders") + or_zero("more_orders")).alias("total_orders"),
+            (F.col("total_units_sold") + or_zero("more_units")).alias("total_units_sold"),
+        )
+        return adjusted.withColumn("total_revenue", worth("total_units_sold"))
 
 
 def _pull_list_table(shop: Shop) -> DataFrame:
@@ -48,7 +89,7 @@ def _sales_summary_table(shop: Shop) -> DataFrame:
 
 BUYERS = Derived(buyers.TABLE_NAME, "product_id", buyers.buyers_table)
 PULL_LISTS = Derived("pull_lists", "order_id", _pull_list_table)
-SALES_SUMMARY = Derived("sales_summary", "product_id", _sales_summary_table, shows_prices=True)
+SALES_SUMMARY = _SalesSummary("sales_summary", "product_id", _sales_summary_table, shows_prices=True)
 DERIVED_TABLES = (BUYERS, PULL_LISTS, SALES_SUMMARY)
 
 

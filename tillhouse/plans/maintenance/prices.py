@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.keyed import latest_per_key
 from tillhouse.operators.running import number_rows, with_previous
 from tillhouse.schema import PRICE_HISTORY, PRODUCT
-from tillhouse.sources.snapshots import Snapshot
+from tillhouse.sources.snapshots import Append, Snapshot
+from tillhouse.sources.tables import Shop
 
 # The run time that jobs on a data folder assume unless told otherwise, so that reruns give equal rows.
 FIXED_RUN_TIME = datetime(2025, 2, 1)
@@ -30,13 +31,14 @@ def at_latest_price(products: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.select(*PRODUCT.columns, "last_seq", "old_price")
 
 
-def real_changes(updates: DataFrame) -> DataFrame:
+def real_changes(updates: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """The updates that change their product's price, with the `old_price` that held just before.
 
     `updates` holds each `seq` once, and the price before all of them as `stored_price`. Going from
     one price to another and back is two changes.
     """
-    chained = with_previous(updates, ["seq"], {"old_price": F.col("new_price")}, per=["product_id"])
+    updates = updates.select("seq", "product_id", "new_price", "ts", "stored_price")
+    chained = with_previous(updates, ["seq"], {"old_price": F.col("new_price")}, ["product_id"], sized_by)
     chained = chained.withColumn("old_price", F.coalesce("old_price", "stored_price"))
     return chained.filter(F.col("old_price") != F.col("new_price"))
 
@@ -61,3 +63,11 @@ def retire_history_ids(snapshot: Snapshot) -> Snapshot:
     """Note the ids that were just appended, so that none is given out again, even if its row is deleted."""
     appended = snapshot.last_written(PRICE_HISTORY.name).count()
     return snapshot.having_reached(LAST_HISTORY_ID, snapshot.progress.get(LAST_HISTORY_ID, 0) + appended)
+
+
+def backfill_history(snapshot: Snapshot, updates: DataFrame, run_time: datetime | None = None) -> Snapshot:
+    """Stage the history that `updates` describe, counted from the stored prices, and leave those prices alone."""
+    stored = Shop.of(snapshot).product.select("product_id", F.col("current_price").alias("stored_price"))
+    changes = real_changes(updates.distinct().join(stored, "product_id"), sized_by=updates)
+    history = Append(as_history(changes, "seq", snapshot, run_time))
+    return retire_history_ids(snapshot.stage({PRICE_HISTORY.name: history}))

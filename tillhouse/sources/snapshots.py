@@ -25,8 +25,9 @@ from tillhouse.workspace import PARQUET_OPTIONS, Files
 REASON = "reason"
 DELETED = "_deleted"
 
-# A table with this many patches is rewritten before it takes another, which keeps reading it cheap.
+# A table with this many patches, or appended folders, is rewritten before it takes more. That keeps reading it cheap.
 MAX_PATCHES = 16
+MAX_APPENDS = 256
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,10 @@ Write = Replace | Append | Patch
 
 @dataclass(frozen=True)
 class _Folders:
-    """A table's line in the manifest. Later patches override earlier ones, and all override `base`."""
+    """A table's entry in the manifest. Later patches override earlier ones, and all override `base`.
+
+    The store's own folders are named relative to it, so that a store can be moved.
+    """
 
     columns: Mapping[str, str]
     base: Sequence[str]
@@ -103,6 +107,10 @@ class Snapshot:
     def tables_with(self, column: str) -> list[str]:
         return [name for name, folders in self.tables.items() if column in folders.columns]
 
+    def folders_in_use(self) -> set[str]:
+        """Every folder that this snapshot reads. Once no reader needs an older one, the rest can be retired."""
+        return {self._path(name) for folders in self.tables.values() for name in (*folders.base, *folders.patches)}
+
     def table(self, name: str) -> DataFrame:
         folders = self.tables[name]
         if not folders.patches:
@@ -123,7 +131,7 @@ class Snapshot:
 
     def pointing_to(self, name: str, path: str, columns: Mapping[str, str]) -> Snapshot:
         """Take existing Parquet files as a table, without copying them."""
-        return replace(self, tables={**self.tables, name: _Folders(columns, [path])})
+        return replace(self, tables={**self.tables, name: _Folders(columns, [Files(self.spark).absolute(path)])})
 
     def emptied(self) -> Snapshot:
         """Drop all tables and counters, for a job that replaces everything. Earlier versions keep their files."""
@@ -161,36 +169,40 @@ class Snapshot:
             files.move(f"{staging}/manifest.json", target)
         return published
 
-    def _read(self, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
+    def _path(self, folder: str) -> str:
+        return f"{self.store}/{folder}" if folder.startswith("tables/") else folder
+
+    def _read(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
         ddl = ", ".join(f"{column} {sql_type}" for column, sql_type in columns.items())
-        return self.spark.read.schema(ddl).parquet(*paths)
+        return self.spark.read.schema(ddl).parquet(*map(self._path, folders))
 
     def _write(self, name: str, write: Write) -> dict[str, _Folders]:
-        path = f"{self.store}/tables/{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
+        folder = f"tables/{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
         if isinstance(write, Patch) or not write.quarantine:
-            write.rows.write.options(**PARQUET_OPTIONS).parquet(path)
-            return {name: self._with_folder(name, write, path, write.rows.drop(DELETED))}
+            write.rows.write.options(**PARQUET_OPTIONS).parquet(self._path(folder))
+            return {name: self._with_folder(name, write, folder, write.rows.drop(DELETED))}
 
         # One pass over the rows fills both tables.
         sorted_out = write.rows.withColumn("rejected", F.col(REASON).isNotNull())
-        sorted_out.write.options(**PARQUET_OPTIONS).partitionBy("rejected").parquet(path)
-        accepted, rejected = f"{path}/rejected=false", f"{path}/rejected=true"
-        for folder in (accepted, rejected):
-            Files(self.spark).make_folder(folder)
+        sorted_out.write.options(**PARQUET_OPTIONS).partitionBy("rejected").parquet(self._path(folder))
+        accepted, rejected = f"{folder}/rejected=false", f"{folder}/rejected=true"
+        for share in (accepted, rejected):
+            Files(self.spark).make_folder(self._path(share))
         return {
             name: self._with_folder(name, write, accepted, write.rows.drop(REASON)),
             write.quarantine: self._with_folder(write.quarantine, write, rejected, write.rows),
         }
 
-    def _with_folder(self, name: str, write: Write, path: str, rows: DataFrame) -> _Folders:
-        """The table once `path` is part of it. Columns that some of its files lack are null there."""
+    def _with_folder(self, name: str, write: Write, folder: str, rows: DataFrame) -> _Folders:
+        """The table once `folder` is part of it. Columns that some of its files lack are null there."""
         if isinstance(write, Replace):
-            return _Folders(dict(rows.dtypes), [path])
+            return _Folders(dict(rows.dtypes), [folder])
         old = self.tables.get(name, _Folders({}, []))
         columns = {**old.columns, **dict(rows.dtypes)}
+        if len(old.patches) >= MAX_PATCHES or len(old.base) >= MAX_APPENDS:
+            old = self._write(name, Replace(self.table(name)))[name]
         if isinstance(write, Append) and not old.patches:
-            return _Folders(columns, [*old.base, path])
+            return _Folders(columns, [*old.base, folder])
+        # Rows appended after a patch must not be overridden by it, so they count as a patch themselves.
         key = write.key if isinstance(write, Patch) else old.key
-        if len(old.patches) >= MAX_PATCHES:
-            old = self._write(name, Replace(self.table(name)))[name]
-        return _Folders(columns, old.base, [*old.patches, path], list(key))
+        return _Folders(columns, old.base, [*old.patches, folder], list(key))

@@ -58,6 +58,11 @@ class Shop:
     def of(cls, snapshot: Snapshot) -> Shop:
         return cls(functools.partial(stored_table, snapshot))
 
+    def register_views(self) -> None:
+        """Make the tables available to SQL as `shop_city`, `shop_customer` and so on."""
+        for table in schema.SHOP_TABLES:
+            self.table(table).createOrReplaceTempView(f"shop_{table.name}")
+
     def using(self, **tables: DataFrame) -> Shop:
         """The same shop with the named tables swapped for the given rows."""
         return Shop(lambda table: tables[table.name] if table.name in tables else self.table(table))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.values import or_zero
-from tillhouse.operators.keyed import add_up, matching
+from tillhouse.operators.keyed import add_up
+from tillhouse.plans.maintenance.batches import not_older_than
 from tillhouse.schema import DELETE, ID, INSERT, Field, Table
 from tillhouse.sources.snapshots import Append, Patch, Snapshot
 from tillhouse.sources.tables import stored_table
@@ -37,7 +38,7 @@ def count_line_activity(line_changes: DataFrame, sink: StoreSink) -> StreamingQu
 def _count_new_events(snapshot: Snapshot, events: DataFrame) -> Snapshot:
     fresh = events.distinct()
     if COUNTED_CHANGES in snapshot:
-        fresh = fresh.join(matching(snapshot.table(COUNTED_CHANGES), events, ["seq"]), "seq", "left_anti")
+        fresh = fresh.join(not_older_than(events, snapshot.table(COUNTED_CHANGES)), "seq", "left_anti")
     snapshot = snapshot.stage({COUNTED_CHANGES: Append(fresh)})
 
     inserts, key = F.col("op") == INSERT, DAILY_ACTIVITY.key

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Rows holding long lists are megabytes wide, so Parquet must check its buffers from the first row on.
-PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+PARQUET_OPTIONS = {
+    # Rows holding long lists are megabytes wide, so Parquet must check its buffers from the first row on.
+    "parquet.page.size.row.check.min": "1",
+    # Nobody learns of these folders before they are complete, so they need no marker file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _application_scratch: dict[tuple[str, str], str] = {}
@@ -31,6 +35,10 @@ class Files:
         located = self._path(path)
         return located.getFileSystem(self._settings), located
 
+    def absolute(self, path: str) -> str:
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)
