@@ -36,7 +36,7 @@ def test_hot_keys_are_found_whether_few_or_many(event_rows, monkeypatch):
     for inline_keys in (1, 10):
         monkeypatch.setattr(skew, "_INLINE_KEYS", inline_keys)
         hot = skew.find_hot_keys(event_rows, ["key"])
-        assert (rows(hot.keys), hot.largest) == ([(0, 120), (1, 20)], 120)
+        assert (rows(hot.keys), hot.largest, hot.total) == ([(0, 120), (1, 20)], 120, 140)
     assert skew.find_hot_keys(event_rows, ["place"]) is None
 
 
@@ -88,18 +88,21 @@ def listing(huge_spark, event_rows, events):
     return entries, huge_spark.createDataFrame([(key,) for key in lists], "key bigint"), lists
 
 
-def test_lists_are_whole_and_in_numeric_order(listing):
+@pytest.mark.parametrize("value_entries", [24, 1000], ids=["printed_apart", "gathered_together"])
+def test_lists_are_whole_and_in_numeric_order(listing, monkeypatch, value_entries):
+    monkeypatch.setattr("tillhouse.operators.lists.VALUE_ENTRIES", skew.Limit("spark.unset", value_entries))
     entries, owners, lists = listing
-    printed = prepare_lists(entries).whole(owners, in_order=True)
+    printed = prepare_lists(entries).of(owners, in_order=True).select("key", "n_entries", "text")
     assert list(map(tuple, printed.collect())) == [(key, len(texts), ";".join(texts)) for key, texts in lists.items()]
 
 
 def test_a_list_too_long_for_one_value_comes_in_equal_parts(listing):
     entries, owners, lists = listing
-    prepared = prepare_lists(entries, may_split=True)
-    assert rows(prepared.whole(owners)) == [(key, len(texts), ";".join(texts)) for key, texts in lists.items() if key]
-    parts = rows(prepared.in_parts(owners).select("key", "part_no", "n_parts", "n_entries", "text"))
-    assert parts == [(0, n + 1, 15, 8, ";".join(lists[0][n * 8 : n * 8 + 8])) for n in range(15)]
+    printed = prepare_lists(entries, may_split=True).of(owners).select("key", "part_no", "n_parts", "n_entries", "text")
+    assert rows(printed) == [
+        *((0, n + 1, 15, 8, ";".join(lists[0][n * 8 : n * 8 + 8])) for n in range(15)),
+        *((key, 1, 1, len(texts), ";".join(texts)) for key, texts in lists.items() if key),
+    ]
 
 
 def test_pages(listing):

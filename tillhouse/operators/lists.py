@@ -34,9 +34,9 @@ class Entries:
 
     Each of `rows` is one entry of the list of its `key`. The integer column `position` orders a list
     and is unique within it, unless `repeats` allows whole rows to recur. `text` prints an entry.
-    `sized_by` is a table that is cheap to scan and has at least as many rows per key.
-    The columns in `sums` are totalled per list. `sort_first` names columns that depend on the key
-    alone and come before it when the lists themselves are put in order.
+    `sized_by` is a table that is cheap to scan and has at least as many rows per key, each of which
+    counts `weight` times if that column is named. The columns in `sums` are totalled per list.
+    `sort_first` names columns that depend on the key alone and come before it in the lists' own order.
     """
 
     rows: DataFrame
@@ -46,6 +46,7 @@ class Entries:
     sized_by: DataFrame
     separator: str = ","
     repeats: bool = False
+    weight: str | None = None
     sums: Sequence[str] = ()
     sort_first: Sequence[str] = ()
 
@@ -56,70 +57,88 @@ class Entries:
 
 @dataclass(frozen=True)
 class Lists:
-    """Lists that are ready to be printed.
+    """Lists that are ready to be handed to their owners, which are rows with the columns of `list_order`.
 
-    `pieces` holds the entries and runs of the lists that fit into one value. If there are others,
-    `split` holds their keys with `n_parts`, and `parts` their printed parts.
+    `short` holds what the ordinary lists are made of. If hot lists were printed apart from those,
+    `parts` holds them, and `hot` their keys with `n_parts`.
     """
 
     entries: Entries
-    pieces: DataFrame
-    split: DataFrame | None = None
+    short: DataFrame
+    hot: DataFrame | None = None
     parts: DataFrame | None = None
 
-    def whole(self, owners: DataFrame, in_order: bool = False) -> DataFrame:
-        """Every owner whose list is not split, with the list's `n_entries`, `text` and sums, even if it is empty.
-
-        With `in_order` the result is sorted, at no extra shuffle: the lists are gathered by range.
-        """
+    def of(self, owners: DataFrame, in_order: bool = False) -> DataFrame:
+        """Every owner with its list: `part_no` from 1, `n_parts`, `n_entries`, `text` and the sums."""
+        lists = self.of_ordinary(owners, in_order and self.hot is None)
+        lists = lists.withColumns({"part_no": F.lit(1), "n_parts": F.lit(1)})
+        if self.hot is None:
+            return lists
+        lists = lists.unionByName(self.of_hot(owners))
+        return lists.orderBy(*self.entries.list_order, "part_no") if in_order else lists
+
+    def of_ordinary(self, owners: DataFrame, in_order: bool) -> DataFrame:
+        """The owners of short and empty lists, one row each. Sorting is free: the lists are then gathered by range."""
         entries, by = self.entries, self.entries.list_order
-        if self.split is not None:
-            owners = owners.join(self.split, entries.key, "left_anti")
-        rows = _with_owners(self.pieces, owners, by)
+        if self.hot is not None:
+            owners = owners.join(self.hot, entries.key, "left_anti")
+        # Owners travel as extra rows, so they meet their entries in the one shuffle that gathers those.
+        rows = self.short.unionByName(owners.select(*by, F.struct("*").alias("owner")), allowMissingColumns=True)
         gathered = rows.repartitionByRange(*by) if in_order else rows.repartition(*by)
         lists = _print(entries, gathered, by, F.any_value("owner", True).alias("owner")).dropna(subset="owner")
         details = (F.col("owner")[name].alias(name) for name in owners.columns if name not in by)
         lists = lists.select(*by, *details, "n_entries", "text", *entries.sums)
         return lists.orderBy(*by) if in_order else lists
 
-    def in_parts(self, owners: DataFrame) -> DataFrame:
-        """Every owner whose list is split, once for each part: `part_no` from 1, `n_parts`, `n_entries`, `text`."""
-        key = self.entries.key
-        return self.parts.join(materialize(owners.join(self.split, key)), key)
+    def of_hot(self, owners: DataFrame) -> DataFrame:
+        """The owners of hot lists, one row for each part."""
+        return self.parts.join(materialize(owners.join(self.hot, self.entries.key)), self.entries.key)
 
 
 def prepare_lists(entries: Entries, may_split: bool = False) -> Lists:
-    """Find the hot lists and deal with them. Without `may_split` every list is one value, however long."""
-    key, spark = entries.key, entries.rows.sparkSession
-    pieces = _as_pieces(entries)
-    hot = find_hot_keys(entries.sized_by, [key])
+    """Find the hot lists and print them. Without `may_split` every list is one part, however long."""
+    hot = find_hot_keys(entries.sized_by, [entries.key], entries.weight)
     if hot is None:
-        return Lists(entries, pieces)
+        return Lists(entries, entries.rows)
 
-    short, long = hot.partition(pieces)
+    short, long = hot.partition(entries.rows)
     if entries.repeats:
         long = long.distinct()
-    split = parts = None
-    if may_split and hot.largest > VALUE_ENTRIES.of(spark):
-        long, too_long = hot.above(VALUE_ENTRIES.of(spark)).partition(long)
-        parts = materialize(_print_parts(entries, too_long, GROUP_ROWS.of(spark)))
-        split = materialize(parts.groupBy(key).agg(F.max("part_no").alias("n_parts")))
-    runs = _print_runs(entries, long, GROUP_ROWS.of(spark))
-    return Lists(entries, short.unionByName(runs, allowMissingColumns=True), split, parts)
-
-
-def _print_runs(entries: Entries, pieces: DataFrame, group_rows: int) -> DataFrame:
-    """Positions are unique, so a run that spans a fraction of `group_rows` positions has no more entries than that."""
-    run = F.shiftright("position", max(group_rows.bit_length() - 3, 0))
+    value_entries = VALUE_ENTRIES.of(long.sparkSession)
+    if hot.total <= value_entries:
+        # Even if all these runs met in one task it could hold them, so they travel with the short lists.
+        return Lists(entries, short.unionByName(_print_runs(entries, long), allowMissingColumns=True))
+
+    if may_split and hot.largest > value_entries:
+        long, too_long = hot.partition(long, above=value_entries)
+        parts = _print_whole(entries, long).unionByName(_print_in_parts(entries, too_long))
+    else:
+        parts = _print_whole(entries, long)
+    parts = materialize(parts.drop("position"))
+    return Lists(entries, short, materialize(parts.groupBy(entries.key).agg(F.max("part_no").alias("n_parts"))), parts)
+
+
+def _piece_length(rows: DataFrame) -> int:
+    """The entries in a run or part: fewer than a group may have, because a task holds many of them at once."""
+    return max(GROUP_ROWS.of(rows.sparkSession) // 10, 8)
+
+
+def _print_runs(entries: Entries, rows: DataFrame) -> DataFrame:
+    """Positions are unique, so a run has no more entries than it spans positions; fewer if they have gaps."""
+    run = F.expr(f"{entries.position} div {_piece_length(rows)}")
     by = [*entries.list_order, "run"]
-    return _print(entries, pieces.withColumn("run", run).repartition(*by), by).drop("run")
+    return _print(entries, rows.withColumn("run", run).repartition(*by), by).drop("run")
+
+
+def _print_whole(entries: Entries, rows: DataFrame) -> DataFrame:
+    lists = join_pieces(_print_runs(entries, rows), [entries.key], entries.separator, *_sums(entries))
+    return lists.withColumn("part_no", F.lit(1))
 
 
-def _print_parts(entries: Entries, pieces: DataFrame, part_size: int) -> DataFrame:
-    numbered = number_rows(pieces, ["position"], "entry_no", per=[entries.key])
-    by = [entries.key, "part_no"]
-    parts = _print(entries, numbered.withColumn("part_no", _page_of_entry(part_size)).repartition(*by), by)
-    return parts.select(*by, "n_entries", "text")
+def _print_in_parts(entries: Entries, rows: DataFrame) -> DataFrame:
+    numbered = number_rows(rows, [entries.position], "entry_no", per=[entries.key])
+    part_no, by = _page_of_entry(_piece_length(rows)), [entries.key, "part_no"]
+    return _print(entries, numbered.withColumn("part_no", part_no).repartition(*by), by)
 
 
 def _page_of_entry(page_size: int) -> Column:
@@ -131,11 +150,12 @@ def print_pages(entries: Entries, owners: DataFrame, page_size: int) -> DataFram
 
     An owner without entries gets one empty page.
     """
-    key, pieces = entries.key, _as_pieces(entries)
-    rows = _with_owners(pieces.distinct() if entries.repeats else pieces, owners.select(key), [key])
+    key, position = entries.key, entries.position
+    rows = entries.rows.distinct() if entries.repeats else entries.rows
+    rows = rows.unionByName(owners.select(key), allowMissingColumns=True)
     # An owner's row has no position, so it comes first and tells all its entries that they are owned.
-    counts = {"entry_no": F.col("n_entries"), "owned": F.col("owner").isNotNull().cast("int")}
-    numbered = running_totals(rows, ["position"], counts, per=[key], sized_by=entries.sized_by)
+    counts = {"entry_no": F.col(position).isNotNull().cast("int"), "owned": F.col(position).isNull().cast("int")}
+    numbered = running_totals(rows, [position], counts, per=[key], sized_by=entries.sized_by)
     paged = numbered.filter(F.col("owned") > 0).withColumn("page_no", _page_of_entry(page_size))
     by = [key, "page_no"]
     return _print(entries, paged.repartitionByRange(*by), by).select(*by, "n_entries", "text").orderBy(*by)
@@ -159,18 +179,14 @@ def join_pieces(
     return grouped.withColumns(joined).drop("pieces")
 
 
-def _as_pieces(entries: Entries) -> DataFrame:
-    """Each entry as a piece of length one that is not printed yet."""
-    unprinted = F.lit(None).cast("string")
-    return entries.rows.withColumns({"position": F.col(entries.position), "text": unprinted, "n_entries": F.lit(1)})
-
-
-def _with_owners(pieces: DataFrame, owners: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add one row per owner, so that owners meet their pieces in the shuffle that gathers those."""
-    return pieces.unionByName(owners.select(*by, F.struct("*").alias("owner")), allowMissingColumns=True)
+def _print(entries: Entries, rows: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+    """Join each group's entries, and any runs among them, which are pieces already."""
+    piece = {"position": F.col(entries.position), "text": entries.text, "n_entries": F.lit(1)}
+    if "text" in rows.columns:
+        piece = {name: F.coalesce(name, of_entry) for name, of_entry in piece.items()}
+    pieces = rows.withColumns(piece)
+    return join_pieces(pieces, by, entries.separator, *_sums(entries), *also, repeats=entries.repeats)
 
 
-def _print(entries: Entries, pieces: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
-    sums = (or_zero(F.sum(name)).alias(name) for name in entries.sums)
-    printed = pieces.withColumn("text", F.coalesce("text", entries.text))
-    return join_pieces(printed, by, entries.separator, *sums, *also, repeats=entries.repeats)
+def _sums(entries: Entries) -> list[Column]:
+    return [or_zero(F.sum(name)).alias(name) for name in entries.sums]

@@ -32,30 +32,32 @@ GROUP_ROWS = Limit("spark.tillhouse.maxGroupRows", 100_000)
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The `keys` with more rows than `GROUP_ROWS`, each with its `count`, and the `largest` such count."""
+    """The `keys` with more rows than `GROUP_ROWS`, each with its `count`; the `largest` count and their `total`."""
 
     keys: DataFrame
     largest: int
+    total: int
 
-    def above(self, count: int) -> HotKeys:
-        return HotKeys(self.keys.filter(F.col("count") > count), self.largest)
+    def partition(self, rows: DataFrame, above: int = 0) -> tuple[DataFrame, DataFrame]:
+        """The `rows` of all other keys, and those of the hot keys whose count is `above` the given one."""
+        keys = self.keys.filter(F.col("count") > above).drop("count")
+        cold, hot = (skew_join(rows, keys, keys.columns, how) for how in ("left_anti", "left_semi"))
+        return cold.select(*rows.columns), hot.select(*rows.columns)
 
-    def partition(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The `rows` of all other keys, and those of the hot keys."""
-        key = self.keys.drop("count").columns
-        cold, hot = (skew_join(rows, self.keys, key, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
-        return cold, hot
 
-
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
-    """Count the rows of every key, which reads only the key columns. None means that no key is hot."""
+def find_hot_keys(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> HotKeys | None:
+    """Count the rows of every key, or sum their `weight`, reading no other column. None means that no key is hot."""
     spark = rows.sparkSession
-    hot = rows.groupBy(*key).count().filter(F.col("count") > GROUP_ROWS.of(spark))
+    counts = rows.groupBy(*key).agg((F.sum(weight) if weight else F.count("*")).alias("count"))
+    hot = counts.filter(F.col("count") > GROUP_ROWS.of(spark))
     leaders = hot.orderBy(F.desc("count")).limit(_INLINE_KEYS + 1).toArrow()
     if not leaders.num_rows:
         return None
-    keys = spark.createDataFrame(leaders, hot.schema) if leaders.num_rows <= _INLINE_KEYS else materialize(hot)
-    return HotKeys(keys, max(leaders["count"].to_pylist()))
+    if leaders.num_rows <= _INLINE_KEYS:
+        sizes = leaders["count"].to_pylist()
+        return HotKeys(spark.createDataFrame(leaders, hot.schema), max(sizes), sum(sizes))
+    keys = materialize(hot)
+    return HotKeys(keys, *keys.agg(F.max("count"), F.sum("count")).first())
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:

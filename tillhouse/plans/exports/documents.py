@@ -59,12 +59,12 @@ def customer_orders(shop: Shop) -> Entries:
     """Each customer's orders with their totals and items, by order id, which is not printed."""
     lines = facts.priced_lines(shop)
     items = Entries(lines, "order_id", "product_id", json_object(ITEM_ENTRY), shop.orderline, sums=["line_total"])
-    orders = prepare_lists(items).whole(shop.order).filter(F.col("n_entries") > 0)
+    orders = prepare_lists(items).of(shop.order).filter(F.col("n_entries") > 0)
     # The next level reads its entries more than once, and these are costly to build.
-    orders = materialize(orders.withColumnRenamed("text", "items"))
+    orders = materialize(orders.withColumnsRenamed({"n_entries": "n_items", "text": "items"}).drop("part_no"))
     fields = {"Order Total": money(F.col("line_total")), "Order Date": "date_placed", "Shipping Date": "date_shipped"}
     text = F.concat(json_head(fields, "Items"), "items", F.lit(JSON_LIST_END))
-    return Entries(orders, "customer_id", "order_id", text, shop.order)
+    return Entries(orders, "customer_id", "order_id", text, sized_by=orders, weight="n_items")
 
 
 def shipment_manifest(shop: Shop) -> Documents:

@@ -52,7 +52,7 @@ def apply_changes(
     logged = snapshot.stage(logs)
 
     changed_lines = empty_table(snapshot.spark, LINE_CHANGES).withColumn("old_quantity", F.col("quantity"))
-    repriced = empty_table(snapshot.spark, PRODUCT)
+    applied = empty_table(snapshot.spark, PRICE_UPDATES)
     writes = {}
     if line_changes is not None:
         changed_lines = _with_effect(logged.last_written(APPLIED_LINE_CHANGES))
@@ -66,7 +66,7 @@ def apply_changes(
 
     for table in derived_in(snapshot):
         if line_changes is not None or table.shows_prices:
-            writes[table.name] = partial(_refresh, table, snapshot, Batch(changed_lines, repriced))
+            writes[table.name] = partial(_refresh, table, snapshot, Batch(changed_lines, applied))
     staged = logged.stage(writes)
     return staged if price_updates is None else prices.retire_history_ids(staged)
 

@@ -28,11 +28,11 @@ class Batch:
     """What one batch has changed.
 
     `lines` holds the changed lines with `quantity` and `old_quantity`, each null where the line is
-    absent. `prices` holds the repriced products.
+    absent. `price_updates` holds the updates that were applied.
     """
 
     lines: DataFrame
-    prices: DataFrame
+    price_updates: DataFrame
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class _SalesSummary(Derived):
             (F.count("quantity") - F.count("old_quantity")).alias("more_orders"),
             (or_zero(F.sum("quantity")) - or_zero(F.sum("old_quantity"))).alias("more_units"),
         )
-        prices = batch.prices.select("product_id", F.col("current_price").alias("new_price"))
+        prices = batch.price_updates.groupBy("product_id").agg(F.max_by("new_price", "seq").alias("new_price"))
         affected = before.table(self.name).join(differences.join(prices, "product_id", "full"), "product_id")
         adjusted = affected.select(
             "product_id",
@@ -78,7 +78,7 @@ class _SalesSummary(Derived):
 
 
 def _pull_list_table(shop: Shop) -> DataFrame:
-    orders = prepare_lists(pull_list_items(shop)).whole(facts.unshipped_orders(shop))
+    orders = prepare_lists(pull_list_items(shop)).of(facts.unshipped_orders(shop))
     pull_list = F.concat(F.lit("["), "text", F.lit("]"))
     return orders.select("order_id", pull_list.alias("pull_list"), F.col("quantity").alias("units"))
 

@@ -30,7 +30,7 @@ def _labelled_buyers(shop: Shop) -> Entries:
 
 def buyers_view(shop: Shop) -> DataFrame:
     """Every product by id, with its buyers as one string such as `2 Ada Moss, 10 Bo Reyes`; empty if unsold."""
-    lists = prepare_lists(_labelled_buyers(shop)).whole(shop.product.select(*_PRODUCT_COLUMNS), in_order=True)
+    lists = prepare_lists(_labelled_buyers(shop)).of(shop.product.select(*_PRODUCT_COLUMNS), in_order=True)
     return lists.select(*_PRODUCT_COLUMNS, F.col("text").alias("customers"))
 
 
@@ -44,12 +44,9 @@ def register_buyers_view(shop: Shop) -> DataFrame:
 def buyers_table(shop: Shop) -> DataFrame:
     """The view's rows as they are stored, with `n_buyers` and sorted within files for lookups by product.
 
-    `part_no` is null, except where a list is too long for one value and continues over several rows.
+    `n_parts` is 1, except where a list is too long for one value and continues over several rows.
     """
-    lists, products = prepare_lists(_labelled_buyers(shop), may_split=True), shop.product.select(*_PRODUCT_COLUMNS)
-    rows = lists.whole(products).withColumn("part_no", F.lit(None).cast("int"))
-    if lists.split is not None:
-        rows = rows.unionByName(lists.in_parts(products).select(*rows.columns))
+    rows = prepare_lists(_labelled_buyers(shop), may_split=True).of(shop.product.select(*_PRODUCT_COLUMNS))
     return rows.withColumnsRenamed({"n_entries": "n_buyers", "text": "customers"}).sortWithinPartitions("product_id")
 
 
@@ -57,7 +54,7 @@ def stored_buyers(snapshot: Snapshot) -> DataFrame:
     """The stored table with exactly one row per product."""
     rows = snapshot.table(TABLE_NAME)
     as_pieces = {"part_no": "position", "customers": "text", "n_buyers": "n_entries"}
-    parts = rows.filter(F.col("part_no").isNotNull()).withColumnsRenamed(as_pieces)
+    parts = rows.filter(F.col("n_parts") > 1).withColumnsRenamed(as_pieces)
     joined = join_pieces(parts, _PRODUCT_COLUMNS, BUYER_SEPARATOR)
     rejoined = joined.withColumnsRenamed({piece: column for column, piece in as_pieces.items()})
-    return rows.filter(F.col("part_no").isNull()).unionByName(rejoined).drop("part_no")
+    return rows.filter(F.col("n_parts") == 1).drop("n_parts").unionByName(rejoined).drop("part_no")

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a best seller's side of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lists that are being collected cannot spill, so a task should hold only a few at a time.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32",
     # A streaming batch generates more classes than the default cache holds, and would compile all anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

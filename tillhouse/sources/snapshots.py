@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.operators.keyed import union_all
+from tillhouse.operators.skew import skew_join
 from tillhouse.workspace import PARQUET_OPTIONS, Files
 
 REASON = "reason"
 DELETED = "_deleted"
+_PATCH_NO = "_patch_no"
 
 # A table with this many patches, or appended folders, is rewritten before it takes more. That keeps reading it cheap.
 MAX_PATCHES = 16
@@ -76,6 +77,13 @@ class _Folders:
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
 
+    def adding(self, folder: str, rows: DataFrame, patch_key: Sequence[str] = ()) -> _Folders:
+        """The table once `folder` with `rows` is part of it. Columns that some of its files lack are null there."""
+        columns = {**self.columns, **dict(rows.dtypes)}
+        if patch_key:
+            return _Folders(columns, self.base, [*self.patches, folder], list(patch_key))
+        return replace(self, columns=columns, base=[*self.base, folder])
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -113,16 +121,15 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         folders = self.tables[name]
+        base, key = self._read(folders.columns, folders.base), list(folders.key)
         if not folders.patches:
-            return self._read(folders.columns, folders.base)
-        base, *patches = (
-            self._read({**folders.columns, DELETED: "boolean"}, paths).withColumn("_layer", F.lit(layer))
-            for layer, paths in enumerate([folders.base, *([path] for path in folders.patches)])
-        )
-        rows, overrides = union_all([base, *patches]).alias("row"), union_all(patches).alias("override")
-        same_key = [F.col(f"row.{column}") == F.col(f"override.{column}") for column in folders.key]
-        current = rows.join(overrides, [*same_key, F.col("row._layer") < F.col("override._layer")], "left_anti")
-        return current.filter(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, "_layer")
+            return base
+        patches = self._read({**folders.columns, DELETED: "boolean", _PATCH_NO: "int"}, folders.patches)
+        newest = patches.groupBy(*key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
+        current = patches.filter(~F.col(DELETED).eqNullSafe(True))
+        if len(folders.patches) > 1:
+            current = skew_join(current, newest, [*key, _PATCH_NO], "left_semi")
+        return skew_join(base, newest, key, "left_anti").select(*base.columns).union(current.select(*base.columns))
 
     def last_written(self, name: str) -> DataFrame:
         """Just the rows of the latest write to a table, read back from their files."""
@@ -177,32 +184,31 @@ class Snapshot:
         return self.spark.read.schema(ddl).parquet(*map(self._path, folders))
 
     def _write(self, name: str, write: Write) -> dict[str, _Folders]:
+        """Write one new folder, and return the manifest entries of the tables that it belongs to."""
+        old, rows = self._to_build_on(name, write), write.rows
         folder = f"tables/{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
+        # Rows appended after a patch must not be overridden by it, so they count as a patch themselves.
+        key = write.key if isinstance(write, Patch) else old.key
+        numbered = rows.withColumn(_PATCH_NO, F.lit(len(old.patches))) if key else rows
         if isinstance(write, Patch) or not write.quarantine:
-            write.rows.write.options(**PARQUET_OPTIONS).parquet(self._path(folder))
-            return {name: self._with_folder(name, write, folder, write.rows.drop(DELETED))}
+            numbered.write.options(**PARQUET_OPTIONS).parquet(self._path(folder))
+            return {name: old.adding(folder, rows.drop(DELETED), key)}
 
         # One pass over the rows fills both tables.
-        sorted_out = write.rows.withColumn("rejected", F.col(REASON).isNotNull())
+        sorted_out = numbered.withColumn("rejected", F.col(REASON).isNotNull())
         sorted_out.write.options(**PARQUET_OPTIONS).partitionBy("rejected").parquet(self._path(folder))
         accepted, rejected = f"{folder}/rejected=false", f"{folder}/rejected=true"
         for share in (accepted, rejected):
             Files(self.spark).make_folder(self._path(share))
         return {
-            name: self._with_folder(name, write, accepted, write.rows.drop(REASON)),
-            write.quarantine: self._with_folder(write.quarantine, write, rejected, write.rows),
+            name: old.adding(accepted, rows.drop(REASON), key),
+            write.quarantine: self._to_build_on(write.quarantine, write).adding(rejected, rows),
         }
 
-    def _with_folder(self, name: str, write: Write, folder: str, rows: DataFrame) -> _Folders:
-        """The table once `folder` is part of it. Columns that some of its files lack are null there."""
-        if isinstance(write, Replace):
-            return _Folders(dict(rows.dtypes), [folder])
-        old = self.tables.get(name, _Folders({}, []))
-        columns = {**old.columns, **dict(rows.dtypes)}
-        if len(old.patches) >= MAX_PATCHES or len(old.base) >= MAX_APPENDS:
-            old = self._write(name, Replace(self.table(name)))[name]
-        if isinstance(write, Append) and not old.patches:
-            return _Folders(columns, [*old.base, folder])
-        # Rows appended after a patch must not be overridden by it, so they count as a patch themselves.
-        key = write.key if isinstance(write, Patch) else old.key
-        return _Folders(columns, old.base, [*old.patches, folder], list(key))
+    def _to_build_on(self, name: str, write: Write) -> _Folders:
+        if isinstance(write, Replace) or name not in self:
+            return _Folders({}, [])
+        folders = self.tables[name]
+        if len(folders.patches) >= MAX_PATCHES or len(folders.base) >= MAX_APPENDS:
+            return self._write(name, Replace(self.table(name)))[name]
+        return folders

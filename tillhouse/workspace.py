@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 PARQUET_OPTIONS = {
-    # Rows holding long lists are megabytes wide, so Parquet must check its buffers from the first row on.
+    # Rows holding long lists are megabytes wide and compress tenfold, and a reader unpacks thousands of
+    # a row group's rows at once. Row groups are therefore kept small, and their size is checked often.
+    "parquet.block.size": str(8 * 2**20),
     "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "32",
     # Nobody learns of these folders before they are complete, so they need no marker file.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
