@@ -122,8 +122,8 @@ def test_pages_are_written_by_product_and_page(small_store, tmp_path):
 def test_reconciling_notices_a_changed_quantity(small_store, exports):
     for part in (exports / "custom1.json").glob("*.txt"):
         part.write_text(part.read_text().replace('"Quantity":2', '"Quantity":3'))
-    verdicts = dict(rows(reading.reconcile(Shop.of(small_store), str(exports)).select("file_name", "agrees")))
-    assert verdicts == {"prod.json": True, "cust.json": True, "custom1.json": False, "custom2.json": True}
+    decisions = dict(rows(reading.reconcile(Shop.of(small_store), str(exports)).select("file_name", "agrees")))
+    assert decisions == {"prod.json": True, "cust.json": True, "custom1.json": False, "custom2.json": True}
 
 
 def test_a_malformed_line_fails_the_import(spark, exports):

@@ -59,11 +59,14 @@ def test_deletes_cascade_or_are_refused(spark, small_store):
 
 
 def test_no_file_in_use_names_an_erased_customer(spark, small_store):
-    before = store_derived(small_store, *DERIVED_TABLES)
+    warnings = [("raw_customers", "02", "ln", "truncated", "Moss" * 9), ("raw_products", "2", "qoh", "missing", "")]
+    warned = Append(spark.createDataFrame(warnings, small_store.table("load_warnings").schema))
+    before = store_derived(small_store, *DERIVED_TABLES).stage({"load_warnings": warned})
     after = deletes.erase_customers(before, spark.createDataFrame([(2,), (99,)], "customer_id bigint"))
     shop = Shop.of(after)
     assert rows(shop.order.select("order_id")) == [(100,), (103,)]
     assert rows(shop.orderline) == [(100, 1, 1), (100, 2, 2)]
+    assert rows(after.table("load_warnings")) == warnings[1:]
     for table in DERIVED_TABLES:
         assert rows(after.table(table.name)) == rows(table.build(shop))
     for name in after.tables:

@@ -60,6 +60,15 @@ def test_patches_apply_in_order_and_are_folded_in_when_there_are_many(spark, fir
     assert rows(latest.last_written("t")) == [(2, "new")]
 
 
+def test_steps_staged_together_keep_each_others_tables_and_counters(first, pairs):
+    combined = first.having_reached("n", 1).stage_together(
+        lambda before: before.stage({"t": Append(pairs((3, "c")))}).having_reached("n", 2),
+        lambda before: before.stage({"u": Replace(pairs((4, "d")))}),
+    )
+    assert contents(combined) == {"t": [(1, "a"), (2, "b"), (3, "c")], "u": [(4, "d")]}
+    assert combined.progress == {"n": 2}
+
+
 def test_rows_with_a_reason_go_to_the_quarantine(first, pairs):
     def screened(*records):
         return Append(pairs(*records).withColumn("reason", F.when(F.col("k") < 0, "negative")), quarantine="bad")

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.workspace import Files, materialize, shared_folder
+from tillhouse.workspace import Files, materialize, scratch_scope, shared_folder
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_cluster_names(spark):
@@ -11,6 +11,15 @@ def test_scratch_tables_lie_in_the_folder_that_the_cluster_names(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_a_scope_removes_its_own_scratch_tables_also_those_of_its_threads(spark):
+    files, lasting = Files(spark), materialize(spark.range(3))
+    with scratch_scope(spark):
+        written = side_by_side(spark, lambda n: materialize(spark.range(n)).inputFiles()[0], [1, 2])
+        assert all(map(files.exists, written))
+    assert not any(map(files.exists, written))
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_match
@@ -26,6 +26,14 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
     return skew_join(rows, others.select(*key).distinct(), key, "left_semi").select(*rows.columns)
 
 
+def in_span_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the values of `column` from the batch's smallest to its greatest.
+
+    Parquet skips the row groups outside that span, so a batch about recent keys reads little of a large table.
+    """
+    return F.col(column).between(*map(F.lit, batch.agg(F.min(column), F.max(column)).first()))
+
+
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Non-null keys held by several rows, with `n_rows` and how many of those differ, `n_versions`."""
     versions = rows.dropna(subset=list(key)).groupBy(*rows.columns).count()

@@ -124,7 +124,10 @@ def _in_slices(
         F.struct(*(how.over_window(name).over(earlier).alias(name) for name in values)).alias(_CARRIED),
         (F.count("*").over(earlier) > 0).alias("_continues"),
     )
+    # Each slice is one file and gets a task of its own. Hashing would give some tasks several slices.
+    n_tasks = max(len(sliced.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
+    spread = sliced.repartitionById(n_tasks, _SLICE)
     # Only the first group of a slice can have begun earlier, so this is at most one row per slice.
-    carried = sliced.join(F.broadcast(carries.filter("_continues")), [*group, _SLICE], "left")
+    carried = spread.join(F.broadcast(carries.filter("_continues")), [*group, _SLICE], "left")
     results = _windowed(how, values, [*group, _SLICE], order, F.col(_CARRIED))
     return carried.withColumns(results).select(*rows.columns, *values)

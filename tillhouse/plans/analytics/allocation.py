@@ -37,23 +37,23 @@ def fill_oldest_first(shop: Shop, walk_lines: int = WALK_LINES) -> DataFrame:
     stock = F.col("available_quantity").cast("bigint").alias("stock")
     lines = materialize(lines.select(*_QUEUE_ORDER, "product_id", "quantity", stock))
 
-    verdicts = [orders.select("order_id", F.lit(True).alias("filled")).limit(0)]
+    decisions = [orders.select("order_id", F.lit(True).alias("filled")).limit(0)]
     open_lines, n_open, walk = lines, lines.count(), False
     while n_open:
-        settled = _walk_head(open_lines, n_open, walk_lines) if walk else _certain_verdicts(open_lines)
-        verdicts.append(materialize(settled))
+        settled = _walk_head(open_lines, n_open, walk_lines) if walk else _certain_decisions(open_lines)
+        decisions.append(materialize(settled))
         if walk and n_open <= walk_lines:
             break
-        open_lines = materialize(_still_open(open_lines, verdicts[-1]))
+        open_lines = materialize(_still_open(open_lines, decisions[-1]))
         n_before, n_open = n_open, open_lines.count()
         walk = n_open <= walk_lines or (not walk and n_before - n_open < walk_lines)
 
     units = lines.groupBy("order_id").agg(F.sum("quantity").alias("units"))
-    decided = orders.join(units, "order_id", "left").join(union_all(verdicts), "order_id", "left")
+    decided = orders.join(units, "order_id", "left").join(union_all(decisions), "order_id", "left")
     return decided.select("order_id", "units", "filled").fillna({"units": 0, "filled": True})
 
 
-def _certain_verdicts(open_lines: DataFrame) -> DataFrame:
+def _certain_decisions(open_lines: DataFrame) -> DataFrame:
     failed = open_lines.filter(F.col("quantity") > F.col("stock")).select("order_id").distinct()
     hopeful = skew_join(open_lines, failed, "order_id", "left_anti")
     claims = running_totals(hopeful, _QUEUE_ORDER, {"claimed": F.col("quantity")}, ["product_id"], open_lines)
@@ -61,15 +61,15 @@ def _certain_verdicts(open_lines: DataFrame) -> DataFrame:
     return covered.filter("filled").unionByName(failed.withColumn("filled", F.lit(False)))
 
 
-def _still_open(open_lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _still_open(open_lines: DataFrame, decisions: DataFrame) -> DataFrame:
     """The lines of undecided orders, with the stock that the filled orders leave.
 
     A filled order may stand behind undecided ones. Taking its units out early cannot hurt them,
     because it was only filled if the stock covered them as well.
     """
-    filled = open_lines.join(verdicts.filter("filled"), "order_id", "left_semi")
+    filled = open_lines.join(decisions.filter("filled"), "order_id", "left_semi")
     taken = filled.groupBy("product_id").agg(F.sum("quantity").alias("taken"))
-    undecided = skew_join(open_lines.join(verdicts, "order_id", "left_anti"), taken, "product_id", "left")
+    undecided = skew_join(open_lines.join(decisions, "order_id", "left_anti"), taken, "product_id", "left")
     return undecided.withColumn("stock", F.col("stock") - or_zero("taken")).drop("taken")
 
 
@@ -83,15 +83,15 @@ def _walk_head(open_lines: DataFrame, n_open: int, walk_lines: int) -> DataFrame
         head = oldest.join(cut_order, "order_id", "left_anti")
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        left, verdicts = {}, []
+        left, decisions = {}, []
         queue = (line for batch in batches for line in batch.itertuples())
         for order_id, lines in groupby(queue, key=lambda line: line.order_id):
             afterwards = {line.product_id: left.get(line.product_id, line.stock) - line.quantity for line in lines}
             filled = min(afterwards.values()) >= 0
             if filled:
                 left.update(afterwards)
-            verdicts.append((order_id, filled))
-        yield pd.DataFrame(verdicts, columns=["order_id", "filled"])
+            decisions.append((order_id, filled))
+        yield pd.DataFrame(decisions, columns=["order_id", "filled"])
 
     queue = head.repartition(1).sortWithinPartitions(*_QUEUE_ORDER).drop("date_placed")
     return queue.mapInPandas(walk, "order_id bigint, filled boolean")

@@ -9,6 +9,7 @@ from tillhouse.functions.values import first_match, money, month_of, months_from
 from tillhouse.operators.running import running_totals
 from tillhouse.plans.reports import facts
 from tillhouse.sources.tables import Shop
+from tillhouse.workspace import materialize
 
 # The grain of a rollup row, by Spark's grouping id over (state, month).
 _GRAINS = ("state_month", "state", "month", "total")
@@ -45,13 +46,13 @@ def top_products_by_state(shop: Shop, how_many: int = 10) -> DataFrame:
 
 def abc_classes(shop: Shop, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank the catalog by revenue, and class each product by the share that the products above it earn."""
-    revenues = facts.product_sales(shop).select("product_id", F.col("total_revenue").alias("revenue"))
+    revenues = materialize(facts.product_sales(shop).select("product_id", F.col("total_revenue").alias("revenue")))
     totals = {"rank_no": F.lit(1), "cumulative_revenue": F.col("revenue")}
     ranked = running_totals(revenues.withColumn("descending", -F.col("revenue")), ["descending", "product_id"], totals)
     ranked = ranked.withColumn("cumulative_revenue", money(F.col("cumulative_revenue")))
 
     earns = F.col("revenue") > 0
-    total = ranked.filter(earns).agg(money(F.sum("revenue"))).scalar()
+    total = revenues.filter(earns).agg(money(F.sum("revenue"))).scalar()
     above = (F.col("cumulative_revenue") - F.col("revenue")) * 100
     classes = {"A": earns & (above < total * a_percent), "B": earns & (above < total * b_percent), "C": F.lit(True)}
     return ranked.select("product_id", "revenue", *totals, first_match(classes).alias("abc_class"))

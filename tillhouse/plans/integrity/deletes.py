@@ -10,9 +10,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import parse_id
 from tillhouse.operators.keyed import union_all
+from tillhouse.plans.loading.refresh import LOAD_WARNINGS
 from tillhouse.plans.maintenance.derived import rewrite_without_lines
-from tillhouse.schema import DELETE, ID, ORDERLINE, PARENT_TABLES, Table, links_to
+from tillhouse.schema import DELETE, ID, ORDERLINE, PARENT_TABLES, RAW_CUSTOMERS, Table, links_to
 from tillhouse.sources.snapshots import Patch, Replace, Snapshot
 from tillhouse.sources.tables import Shop
 from tillhouse.workspace import materialize
@@ -47,7 +49,7 @@ def blocked_deletes(shop: Shop, requests: Requests) -> DataFrame:
 def delete_rows(snapshot: Snapshot, requests: Requests) -> Snapshot:
     """Delete the requested rows: an order with its lines, and a product with its price history.
 
-    Every request is judged against the state before any deletion. Unknown keys are skipped, and
+    Every request is checked against the state before any deletion. Unknown keys are skipped, and
     blocked ones are listed in `refused_deletes`. Only the deleted keys are written. Derived tables
     are not refreshed; `derived.repair` finds the rows that cascaded deletes have made stale.
     """
@@ -100,4 +102,8 @@ def erase_customers(snapshot: Snapshot, customer_ids: DataFrame) -> Snapshot:
     for name in snapshot.tables_with("customer_id"):
         rows = snapshot.table(name)
         writes[name] = Replace(rows.join(erased, "customer_id", "left_anti").select(*rows.columns))
+    if LOAD_WARNINGS in snapshot:
+        quoted_customer = F.when(F.col("source_table") == RAW_CUSTOMERS.name, parse_id("raw_id"))
+        others = snapshot.table(LOAD_WARNINGS).join(erased, quoted_customer == F.col("customer_id"), "left_anti")
+        writes[LOAD_WARNINGS] = Replace(others)
     return snapshot.stage(writes)

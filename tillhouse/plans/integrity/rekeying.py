@@ -28,13 +28,13 @@ def key_moves(key_changes: DataFrame, table: Table) -> DataFrame:
     return moves.toDF("seq", "old_key", "new_key").dropna()
 
 
-def judge_moves(moves: DataFrame, stored_keys: DataFrame) -> DataFrame:
+def screen_moves(moves: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Each old key's last request, with the `reason` for refusing it, if there is one."""
-    judged = flag_duplicates(latest_per_key(moves, ["old_key"], "seq"), ["new_key"], "contested")
+    checked = flag_duplicates(latest_per_key(moves, ["old_key"], "seq"), ["new_key"], "contested")
     for column, flag in (("old_key", "known"), ("new_key", "taken")):
-        judged = flag_matches(judged, matching(stored_keys.toDF(column), moves, [column]), [column], flag)
+        checked = flag_matches(checked, matching(stored_keys.toDF(column), moves, [column]), [column], flag)
     refusals = {"unknown_key": ~F.col("known"), "key_taken": F.col("taken"), "key_contested": F.col("contested")}
-    return judged.select(*moves.columns, first_match(refusals).alias(REASON))
+    return checked.select(*moves.columns, first_match(refusals).alias(REASON))
 
 
 def rekey(snapshot: Snapshot, key_changes: DataFrame, parents: Sequence[Table]) -> Snapshot:
@@ -44,14 +44,14 @@ def rekey(snapshot: Snapshot, key_changes: DataFrame, parents: Sequence[Table])
     `old_<column>`. Requests end up in `rekeyed_<table>` or, with a reason, in `refused_rekeys_<table>`.
     """
     shop = Shop.of(snapshot)
-    verdicts = {
+    decisions = {
         f"rekeyed_{parent.name}": Replace(
-            judge_moves(key_moves(key_changes, parent), shop.table(parent).select(*parent.key)),
+            screen_moves(key_moves(key_changes, parent), shop.table(parent).select(*parent.key)),
             quarantine=f"refused_rekeys_{parent.name}",
         )
         for parent in parents
     }
-    snapshot = snapshot.stage(verdicts)
+    snapshot = snapshot.stage(decisions)
 
     rewritten: dict[Table, DataFrame] = {}
     for parent in parents:

@@ -78,9 +78,11 @@ def merge_orders(snapshot: Snapshot, raw_orders: DataFrame, raw_orderlines: Data
 
 def merge_delivery(snapshot: Snapshot, delivery: Delivery, run_time: datetime | None = None) -> Snapshot:
     """Merge all four files, parents first, so that new orders may refer to new customers and products."""
-    snapshot = merge_customers(snapshot, delivery.customers)
-    snapshot = merge_products(snapshot, delivery.products, run_time)
-    return merge_orders(snapshot, delivery.orders, delivery.orderlines)
+    with_parents = snapshot.stage_together(
+        lambda before: merge_customers(before, delivery.customers),
+        lambda before: merge_products(before, delivery.products, run_time),
+    )
+    return merge_orders(with_parents, delivery.orders, delivery.orderlines)
 
 
 def rows_with_action(snapshot: Snapshot, table: Table) -> DataFrame:

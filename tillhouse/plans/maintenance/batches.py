@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_match
-from tillhouse.operators.keyed import latest_per_key, matching, union_all
+from tillhouse.operators.keyed import in_span_of, latest_per_key, matching, union_all
 from tillhouse.operators.skew import skew_join
 from tillhouse.plans.maintenance import lines, prices
 from tillhouse.plans.maintenance.derived import Batch, Derived, derived_in
@@ -88,12 +88,13 @@ def _refresh(table: Derived, snapshot: Snapshot, batch: Batch) -> Patch:
 
 def _screen_line_changes(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
     """Each line's deciding change with the line's `old_quantity`, and each faulty change, unless already logged."""
-    shop = Shop.of(snapshot)
+    shop, nearby = Shop.of(snapshot), in_span_of(changes, "order_id")
+    shop = shop.using(order=shop.order.filter(nearby), orderline=shop.orderline.filter(nearby))
     changes = changes.select(*LINE_CHANGES.columns)
     # Counting changes of a line compete with each other. A faulty one only merges with its own copies.
     contest = F.when(F.col(REASON).isNotNull(), F.col("seq"))
-    judged = lines.judge_changes(changes, shop).withColumn("contest", contest)
-    fresh = latest_per_key(judged, [*LINE_KEY, "contest"], "seq")
+    checked = lines.screen_changes(changes, shop).withColumn("contest", contest)
+    fresh = latest_per_key(checked, [*LINE_KEY, "contest"], "seq")
     if APPLIED_LINE_CHANGES in snapshot:
         logged = _logged_since(changes, snapshot, APPLIED_LINE_CHANGES, REJECTED_LINE_CHANGES)
         logged = logged.withColumn("contest", contest).alias("logged")
@@ -113,14 +114,14 @@ def _screen_price_updates(snapshot: Snapshot, updates: DataFrame, history_in_seq
 
     newest = logged.filter(F.col(REASON).isNull()).groupBy("product_id").agg(F.max("seq").alias("applied_seq"))
     stored = matching(Shop.of(snapshot).product, updates, PRODUCT.key).join(newest, "product_id", "left")
-    judged = skew_join(fresh, stored, "product_id", "left")
+    checked = skew_join(fresh, stored, "product_id", "left")
     late = F.col("seq") < F.col("applied_seq")
     if history_in_seq_order:
         arrivals = union_all(rows.select("batch_no", "seq") for rows in (logged, updates))
-        judged = skew_join(judged, earlier_batch_peaks(arrivals), "batch_no")
+        checked = skew_join(checked, earlier_batch_peaks(arrivals), "batch_no")
         late |= F.col("seq") < F.col("earlier_peak")
     reason = first_match({"unknown_product": F.col("current_price").isNull(), "late": late})
-    return judged.select(*PRICE_UPDATES.columns, F.col("current_price").alias("stored_price"), reason.alias(REASON))
+    return checked.select(*PRICE_UPDATES.columns, F.col("current_price").alias("stored_price"), reason.alias(REASON))
 
 
 def _logged_since(batch: DataFrame, snapshot: Snapshot, applied: str, rejected: str) -> DataFrame:

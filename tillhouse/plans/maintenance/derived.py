@@ -100,7 +100,7 @@ def derived_in(snapshot: Snapshot) -> list[Derived]:
 def store_derived(snapshot: Snapshot, *tables: Derived) -> Snapshot:
     """Build derived tables in full. Returns a staged snapshot for the caller to publish."""
     shop = Shop.of(snapshot)
-    return snapshot.stage({table.name: Replace(table.build(shop)) for table in tables})
+    return snapshot.stage({table.name: Replace(table.build(shop), sort_by=[table.key]) for table in tables})
 
 
 def rewrite_without_lines(snapshot: Snapshot, remaining: Shop, affected: Mapping[str, DataFrame]) -> dict[str, Replace]:
@@ -112,7 +112,7 @@ def rewrite_without_lines(snapshot: Snapshot, remaining: Shop, affected: Mapping
     for table in derived_in(snapshot):
         keys = affected[table.key]
         untouched = snapshot.table(table.name).join(keys, table.key, "left_anti")
-        writes[table.name] = Replace(untouched.unionByName(table.rows_for(remaining, keys)))
+        writes[table.name] = Replace(untouched.unionByName(table.rows_for(remaining, keys)), sort_by=[table.key])
     return writes
 
 

@@ -19,12 +19,12 @@ from tillhouse.sources.tables import Shop
 LINE_KEY = list(ORDERLINE.key)
 
 
-def judge_changes(changes: DataFrame, shop: Shop) -> DataFrame:
+def screen_changes(changes: DataFrame, shop: Shop) -> DataFrame:
     """Add `reason`: why a change does not count, or null if it does."""
-    judged = changes
+    checked = changes
     for parents, column in ((shop.order, "order_id"), (shop.product, "product_id")):
         known = matching(parents.select(column), changes, [column])
-        judged = flag_matches(judged, known, [column], f"has_{column}")
+        checked = flag_matches(checked, known, [column], f"has_{column}")
     inserts = F.col("op") == INSERT
     faults = {
         "bad_op": ~F.col("op").isin(INSERT, DELETE),
@@ -32,12 +32,12 @@ def judge_changes(changes: DataFrame, shop: Shop) -> DataFrame:
         "unknown_product": inserts & ~F.col("has_product_id"),
         "no_quantity": inserts & F.col("quantity").isNull(),
     }
-    return judged.select(*changes.columns, first_match(faults).alias(REASON))
+    return checked.select(*changes.columns, first_match(faults).alias(REASON))
 
 
 def deciding_changes(changes: DataFrame, shop: Shop) -> DataFrame:
     """The one change that decides each line that the feed touches."""
-    counting = judge_changes(changes, shop).filter(F.col(REASON).isNull())
+    counting = screen_changes(changes, shop).filter(F.col(REASON).isNull())
     return latest_per_key(counting.select("seq", "op", *ORDERLINE.columns), LINE_KEY, "seq")
 
 
@@ -68,11 +68,11 @@ def contradictory_changes(changes: DataFrame, shop: Shop) -> DataFrame:
     An insert leaves its line present and a delete leaves it absent, even where it found the line so
     already. The state before a change therefore follows from the previous counting change alone.
     """
-    judged = judge_changes(changes, shop).select("seq", "op", *LINE_KEY, REASON).distinct()
-    judged = flag_matches(judged, matching(shop.orderline, changes, LINE_KEY), LINE_KEY, "stored")
+    checked = screen_changes(changes, shop).select("seq", "op", *LINE_KEY, REASON).distinct()
+    checked = flag_matches(checked, matching(shop.orderline, changes, LINE_KEY), LINE_KEY, "stored")
     inserts = F.col("op") == INSERT
     leaves_present = F.when(F.col(REASON).isNull(), inserts)
-    replayed = with_previous(judged, ["seq"], {"left_present": leaves_present}, per=LINE_KEY, sized_by=changes)
+    replayed = with_previous(checked, ["seq"], {"left_present": leaves_present}, per=LINE_KEY, sized_by=changes)
     present = F.coalesce("left_present", "stored")
     clash = first_match({"duplicate_key": inserts & present, "absent_line": ~inserts & ~present})
     return replayed.select("seq", *LINE_KEY, F.coalesce(REASON, clash).alias("problem")).dropna(subset="problem")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.models import demand, identity, recommendations, segments, shipping
 from tillhouse.sources.tables import Delivery, Shop
 
-# Unless told otherwise, models learn from orders placed before this day and are judged on the later ones.
+# Unless told otherwise, models learn from orders placed before this day and are tested on the later ones.
 TRAINING_CUTOFF = date(2024, 7, 1)
 
 

@@ -26,7 +26,7 @@ PERSONAL_WEIGHT = 0.6
 
 # One product suggests another if they share this many orders, which are this share of the first one's.
 MIN_SHARED_ORDERS = 3
-MIN_CONFIDENCE = 0.02
+MIN_CONFIDENCE = 0.05
 
 # Imaginary orders added to every product's count, so that a rare product's few companions weigh less.
 DOUBT_ORDERS = 5

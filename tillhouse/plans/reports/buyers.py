@@ -42,12 +42,12 @@ def register_buyers_view(shop: Shop) -> DataFrame:
 
 
 def buyers_table(shop: Shop) -> DataFrame:
-    """The view's rows as they are stored, with `n_buyers` and sorted within files for lookups by product.
+    """The view's rows as they are stored, with `n_buyers`.
 
     `n_parts` is 1, except where a list is too long for one value and continues over several rows.
     """
     rows = prepare_lists(_labelled_buyers(shop), may_split=True).of(shop.product.select(*_PRODUCT_COLUMNS))
-    return rows.withColumnsRenamed({"n_entries": "n_buyers", "text": "customers"}).sortWithinPartitions("product_id")
+    return rows.withColumnsRenamed({"n_entries": "n_buyers", "text": "customers"})
 
 
 def stored_buyers(snapshot: Snapshot) -> DataFrame:

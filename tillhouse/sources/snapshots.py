@@ -33,10 +33,14 @@ MAX_APPENDS = 256
 
 @dataclass(frozen=True)
 class Replace:
-    """Make `rows` the whole table. With `quarantine`, rows with a `reason` replace that table instead."""
+    """Make `rows` the whole table. With `quarantine`, rows with a `reason` replace that table instead.
+
+    Each file is sorted by `sort_by`, so that Parquet's statistics can serve as an index on those columns.
+    """
 
     rows: DataFrame
     quarantine: str | None = None
+    sort_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -102,10 +106,10 @@ class Snapshot:
     def latest(cls, spark: SparkSession, store: str) -> Snapshot:
         """What readers of `store` see now: version 0, without tables, if nothing was published."""
         files = Files(spark)
-        names = files.sizes(f"{store}/manifests")
-        if not names:
+        newest = files.last_match(f"{store}/manifests/*.json")
+        if newest is None:
             return cls(spark, store)
-        manifest = json.loads(files.read_text(f"{store}/manifests/{max(names)}"))
+        manifest = json.loads(files.read_text(newest))
         tables = {name: _Folders(**folders) for name, folders in manifest["tables"].items()}
         return cls(spark, store, manifest["version"], tables, manifest["progress"])
 
@@ -162,6 +166,14 @@ class Snapshot:
             tables.update(written)
         return replace(self, tables=tables)
 
+    def stage_together(self, *steps: Callable[[Snapshot], Snapshot]) -> Snapshot:
+        """Run independent steps side by side, each from this state, and combine what they stage."""
+        tables, progress = dict(self.tables), dict(self.progress)
+        for staged in side_by_side(self.spark, lambda step: step(self), steps):
+            tables |= {name: folders for name, folders in staged.tables.items() if folders != self.tables.get(name)}
+            progress |= staged.progress.items() - self.progress.items()
+        return replace(self, tables=tables, progress=progress)
+
     def publish(self) -> Snapshot:
         """Make this state the latest. Raises FileExistsError if another job has published meanwhile."""
         published = replace(self, version=self.version + 1)
@@ -190,13 +202,13 @@ class Snapshot:
         # Rows appended after a patch must not be overridden by it, so they count as a patch themselves.
         key = write.key if isinstance(write, Patch) else old.key
         numbered = rows.withColumn(_PATCH_NO, F.lit(len(old.patches))) if key else rows
+        sort_by = write.sort_by if isinstance(write, Replace) else ()
         if isinstance(write, Patch) or not write.quarantine:
-            numbered.write.options(**PARQUET_OPTIONS).parquet(self._path(folder))
+            self._save(numbered, folder, [], sort_by)
             return {name: old.adding(folder, rows.drop(DELETED), key)}
 
         # One pass over the rows fills both tables.
-        sorted_out = numbered.withColumn("rejected", F.col(REASON).isNotNull())
-        sorted_out.write.options(**PARQUET_OPTIONS).partitionBy("rejected").parquet(self._path(folder))
+        self._save(numbered.withColumn("rejected", F.col(REASON).isNotNull()), folder, ["rejected"], sort_by)
         accepted, rejected = f"{folder}/rejected=false", f"{folder}/rejected=true"
         for share in (accepted, rejected):
             Files(self.spark).make_folder(self._path(share))
@@ -205,10 +217,14 @@ class Snapshot:
             write.quarantine: self._to_build_on(write.quarantine, write).adding(rejected, rows),
         }
 
+    def _save(self, rows: DataFrame, folder: str, split_by: Sequence[str], sort_by: Sequence[str]) -> None:
+        in_order = rows.sortWithinPartitions(*split_by, *sort_by) if sort_by else rows
+        in_order.write.options(**PARQUET_OPTIONS).partitionBy(*split_by).parquet(self._path(folder))
+
     def _to_build_on(self, name: str, write: Write) -> _Folders:
         if isinstance(write, Replace) or name not in self:
             return _Folders({}, [])
         folders = self.tables[name]
         if len(folders.patches) >= MAX_PATCHES or len(folders.base) >= MAX_APPENDS:
-            return self._write(name, Replace(self.table(name)))[name]
+            return self._write(name, Replace(self.table(name), sort_by=folders.key))[name]
         return folders

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.values import first_match
-from tillhouse.operators.keyed import add_up, flag_matches, matching, union_all
-from tillhouse.plans.loading.cleaning import clean_orders, roll_up_units, unusable_units
+from tillhouse.operators.keyed import add_up, flag_matches, in_span_of, matching, union_all
+from tillhouse.plans.loading.cleaning import clean_customers, clean_orders, roll_up_units, unusable_units
 from tillhouse.plans.loading.screening import REJECTED_UNITS
 from tillhouse.schema import ORDER, ORDERLINE
 from tillhouse.sources.snapshots import REASON, Append, Patch, Snapshot
-from tillhouse.sources.tables import stored_table
+from tillhouse.sources.tables import Shop, stored_table
 from tillhouse.streaming.publishing import StoreSink
 from tillhouse.workspace import materialize
 
@@ -23,10 +23,16 @@ ACCEPTED_ORDERS = replace(ORDER, name="ingested_orders", key=())
 REJECTED_ORDERS = replace(ORDER, name="rejected_ingested_orders", key=())
 
 
+def stored_or_delivered_customers(shop: Shop, raw_customers: DataFrame) -> DataFrame:
+    """The customers that an arriving order may name: the stored ones and those of the current delivery."""
+    return shop.customer.unionByName(clean_customers(raw_customers))
+
+
 def ingest_orders(raw_orders: DataFrame, known_customers: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Clean arriving orders and append each distinct row once, however far apart its repeats arrive.
 
     Rows with an unusable id, or whose `customer_id` is not in `known_customers`, are quarantined.
+    The known customers are read once, when the stream starts.
     """
     customer_ids = materialize(known_customers.select("customer_id").distinct())
     whole_row = F.struct(*ORDER.columns).alias("row")
@@ -34,15 +40,16 @@ def ingest_orders(raw_orders: DataFrame, known_customers: DataFrame, sink: Store
     def update(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
         arrived = materialize(clean_orders(batch).distinct()).select("*", whole_row)
         earlier = union_all(stored_table(snapshot, table) for table in (ACCEPTED_ORDERS, REJECTED_ORDERS))
-        fresh = arrived.join(matching(earlier.select(whole_row), arrived, ["row"]), "row", "left_anti")
+        nearby = earlier.filter(in_span_of(arrived, "order_id") | F.col("order_id").isNull())
+        fresh = arrived.join(matching(nearby.select(whole_row), arrived, ["row"]), "row", "left_anti")
         known = matching(customer_ids, arrived, ["customer_id"])
         faults = {
             "bad_id": F.col("order_id").isNull() | F.col("customer_id").isNull(),
             "unknown_customer": ~F.col("known"),
         }
-        judged = flag_matches(fresh, known, ["customer_id"], "known")
-        judged = judged.select(*ORDER.columns, first_match(faults).alias(REASON))
-        return snapshot.stage({ACCEPTED_ORDERS.name: Append(judged, quarantine=REJECTED_ORDERS.name)})
+        checked = flag_matches(fresh, known, ["customer_id"], "known")
+        checked = checked.select(*ORDER.columns, first_match(faults).alias(REASON))
+        return snapshot.stage({ACCEPTED_ORDERS.name: Append(checked, quarantine=REJECTED_ORDERS.name)})
 
     return sink.start(raw_orders, update)
 
@@ -61,7 +68,8 @@ def roll_up_arriving_units(raw_orderlines: DataFrame, sink: StoreSink) -> Stream
     def update(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
         def raised_lines() -> Patch:
             added = materialize(roll_up_units(batch))
-            return Patch(add_up(stored_table(snapshot, ORDERLINE), added, ORDERLINE.key), ORDERLINE.key)
+            nearby = stored_table(snapshot, ORDERLINE).filter(in_span_of(added, "order_id"))
+            return Patch(add_up(nearby, added, ORDERLINE.key), ORDERLINE.key)
 
         return snapshot.stage({ORDERLINE.name: raised_lines, REJECTED_UNITS: Append(unusable_units(batch))})
 

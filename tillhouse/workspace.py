@@ -54,6 +54,12 @@ class Files:
         entries = {entry.getPath().getName(): entry for entry in system.listStatus(located)}
         return {name: entry.getLen() for name, entry in entries.items() if not name.startswith(("_", "."))}
 
+    def last_match(self, pattern: str) -> str | None:
+        """The path that sorts last among those that a glob `pattern` matches, if there is any."""
+        system, located = self._locate(pattern)
+        matches = system.globStatus(located)
+        return matches[-1].getPath().toString() if matches else None
+
     def make_folder(self, path: str) -> None:
         system, located = self._locate(path)
         system.mkdirs(located)
