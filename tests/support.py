@@ -70,6 +70,11 @@ def in_order(records: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, records), key=lambda record: [(value is not None, value) for value in record])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as `explain("formatted")` prints it."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def contents(snapshot: Snapshot) -> dict[str, list[tuple]]:
     return {name: rows(snapshot.table(name)) for name in snapshot.tables}
 

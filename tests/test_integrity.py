@@ -5,8 +5,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows
-from tillhouse.plans.integrity import checks, deletes, rekeying
+from tests.support import frame, rows, run_sql
+from tillhouse.plans.integrity import checks, deletes, queries, rekeying
 from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import DERIVED_TABLES, store_derived
 from tillhouse.schema import CUSTOMER, KEY_CHANGES, ORDERLINE, PARENT_TABLES, PRICE_UPDATES, PRODUCT
@@ -43,6 +43,22 @@ def test_every_kind_of_broken_constraint_is_counted(spark, small_store):
     ]
 
 
+def test_the_awkward_shop_breaks_only_its_links(spark, awkward_dir):
+    links = [
+        ("customer", "zip", "city"),
+        ("order", "customer_id", "customer"),
+        ("orderline", "order_id", "order"),
+        ("orderline", "product_id", "product"),
+    ]
+    counts = " UNION ALL ".join(
+        f"SELECT '{child}', '{key}', 'foreign_key', count(*) n FROM shop_{child} ANTI JOIN shop_{parent} USING ({key})"
+        for child, key, parent in links
+    )
+    _, expected = run_sql(awkward_dir, f"FROM ({counts}) WHERE n > 0")
+    assert len(expected) > 2
+    assert rows(queries.check_stored_tables(spark, awkward_dir).filter("n_violations > 0")) == expected
+
+
 def test_deletes_cascade_or_are_refused(spark, small_store):
     asked = [{"zip": 501, "customer_id": 2}, {"customer_id": 12}, {"order_id": 100, "product_id": 2}, {"product_id": 3}]
     after = deletes.delete_rows(repriced(small_store, 1, 3), deletes.delete_requests(requests(spark, "D", *asked)))

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import in_order, rows
+from tests.support import in_order, plan_of, rows
 from tillhouse.operators import skew
 from tillhouse.operators.graph import chain_ends, connected_components
 from tillhouse.operators.keyed import flag_duplicates
@@ -52,7 +52,7 @@ def test_a_join_to_a_grouped_table_is_split_on_its_hot_key(spark):
     skewed = session.range(0, 20_000, 1, 8).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
     regrouped = flag_duplicates(skewed, ["key"], "repeated").groupBy("key", "repeated").agg(F.sum("id"))
     assert len(regrouped.collect()) == 2000
-    assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(regrouped)
 
 
 def test_running_totals_per_key(event_rows, events):

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import contents, rows
+from tests.support import contents, plan_of, rows
+from tillhouse.operators.keyed import in_span_of
 from tillhouse.sources import snapshots
 from tillhouse.sources.snapshots import Append, Patch, Replace, Snapshot
 
@@ -60,6 +61,21 @@ def test_patches_apply_in_order_and_are_folded_in_when_there_are_many(spark, fir
     assert rows(latest.last_written("t")) == [(2, "new")]
 
 
+def test_many_appended_folders_are_folded_into_one(first, pairs, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_APPENDS", 2)
+    grown = first.stage({"t": Append(pairs((3, "c")))}).stage({"t": Append(pairs((3, "d")))})
+    assert rows(grown.table("t")) == [(1, "a"), (2, "b"), (3, "c"), (3, "d")]
+    assert len(grown.folders_in_use()) == 2
+
+
+def test_a_batchs_key_span_reaches_every_scan_of_a_patched_table(first, pairs):
+    patched = first.stage({"t": Patch(pairs((2, "B")), ["k"])}).stage({"t": Patch(pairs((9, "i")), ["k"])})
+    nearby = patched.table("t").filter(in_span_of(pairs((2, None), (5, None)), "k"))
+    scans = [line for line in plan_of(nearby).splitlines() if "PushedFilters" in line]
+    assert scans and all("GreaterThanOrEqual(k,2)" in scan and "LessThanOrEqual(k,5)" in scan for scan in scans)
+    assert rows(nearby) == [(2, "B")]
+
+
 def test_steps_staged_together_keep_each_others_tables_and_counters(first, pairs):
     combined = first.having_reached("n", 1).stage_together(
         lambda before: before.stage({"t": Append(pairs((3, "c")))}).having_reached("n", 2),
