@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.skew import skew_join
-from tillhouse.plans.maintenance.batches import earlier_batch_peaks
 from tillhouse.plans.maintenance.derived import BUYERS
 from tillhouse.plans.reports.buyers import stored_buyers
 from tillhouse.sources.snapshots import Snapshot
+from tillhouse.workspace import materialize
 
 
 def audit_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -22,8 +22,12 @@ def audit_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
         for name, feed in feeds.items()
     )
     changes = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    # The window sees one row per batch. Writing its result down lets Spark see how small that is.
+    peaks = rows.groupBy("feed", "batch_no").agg(F.max("seq").alias("peak"))
+    earlier = Window.partitionBy("feed").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = materialize(peaks.withColumn("earlier_peak", F.max("peak").over(earlier)))
     return (
-        skew_join(changes, earlier_batch_peaks(rows, "feed"), ["feed", "batch_no"])
+        skew_join(changes, peaks, ["feed", "batch_no"])
         .groupBy("feed", "batch_no")
         .agg(
             F.sum("copies").alias("n_rows"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_match
@@ -117,13 +117,20 @@ def _screen_price_updates(snapshot: Snapshot, updates: DataFrame, history_in_seq
     checked = skew_join(fresh, stored, "product_id", "left")
     late = F.col("seq") < F.col("applied_seq")
     if history_in_seq_order:
-        arrivals = union_all(rows.select("batch_no", "seq") for rows in (logged, updates))
-        checked = skew_join(checked, earlier_batch_peaks(arrivals), "batch_no")
-        late |= F.col("seq") < F.col("earlier_peak")
+        checked = _flag_overtaken(checked, union_all(rows.select("batch_no", "seq") for rows in (logged, updates)))
+        late |= F.col("overtaken")
     reason = first_match({"unknown_product": F.col("current_price").isNull(), "late": late})
     return checked.select(*PRICE_UPDATES.columns, F.col("current_price").alias("stored_price"), reason.alias(REASON))
 
 
+def _flag_overtaken(rows: DataFrame, recent: DataFrame) -> DataFrame:
+    """Add `overtaken`: whether a lower `batch_no` holds a greater `seq`. Each `recent` batch counts as one number."""
+    peaks = recent.groupBy("batch_no").agg(F.max("seq").alias("seq"))
+    with_peaks = rows.withColumn("peaks", peaks.agg(F.collect_list(F.struct("batch_no", "seq"))).scalar())
+    overtaken = F.exists("peaks", lambda peak: (peak["batch_no"] < F.col("batch_no")) & (peak["seq"] > F.col("seq")))
+    return with_peaks.withColumn("overtaken", overtaken).drop("peaks")
+
+
 def _logged_since(batch: DataFrame, snapshot: Snapshot, applied: str, rejected: str) -> DataFrame:
     log = snapshot.table(applied).unionByName(snapshot.table(rejected), allowMissingColumns=True)
     return not_older_than(batch, log)
@@ -135,11 +142,3 @@ def not_older_than(batch: DataFrame, log: DataFrame) -> DataFrame:
     Parquet skips them by its statistics, so the work for a batch does not grow with the log.
     """
     return log.filter(F.col("seq") >= F.lit(batch.agg(F.min("seq")).first()[0]))
-
-
-def earlier_batch_peaks(feed: DataFrame, *per: str) -> DataFrame:
-    """For each `batch_no`, the greatest `seq` of any lower one, as `earlier_peak`. Rows below it are late."""
-    peaks = feed.groupBy(*per, "batch_no").agg(F.max("seq").alias("peak"))
-    # The window sees one row per batch, not the feed's rows.
-    earlier = Window.partitionBy(*per).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    return peaks.select(*per, "batch_no", F.max("peak").over(earlier).alias("earlier_peak"))

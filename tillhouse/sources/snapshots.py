@@ -125,15 +125,18 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         folders = self.tables[name]
-        base, key = self._read(folders.columns, folders.base), list(folders.key)
+        columns, key = folders.columns, list(folders.key)
         if not folders.patches:
-            return base
-        patches = self._read({**folders.columns, DELETED: "boolean", _PATCH_NO: "int"}, folders.patches)
+            return self._read(columns, folders.base)
+        patches = self._read({**columns, DELETED: "boolean", _PATCH_NO: "int"}, folders.patches)
         newest = patches.groupBy(*key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
         current = patches.filter(~F.col(DELETED).eqNullSafe(True))
         if len(folders.patches) > 1:
             current = skew_join(current, newest, [*key, _PATCH_NO], "left_semi")
-        return skew_join(base, newest, key, "left_anti").select(*base.columns).union(current.select(*base.columns))
+        if folders.base:
+            unpatched = skew_join(self._read(columns, folders.base), newest, key, "left_anti")
+            current = unpatched.unionByName(current.select(*columns))
+        return current.select(*columns)
 
     def last_written(self, name: str) -> DataFrame:
         """Just the rows of the latest write to a table, read back from their files."""
