@@ -70,7 +70,7 @@ class MinHash:
         return least
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct shingles as 64-bit hashes, and their offsets."""
+        """Each text's distinct shingles as 64-bit hashes in ascending order, and their offsets."""
         words, gap = Words.between_blanks(texts, lower=True), self.shingle_words - 1
         apart = np.insert(words.hashes(), np.repeat(words.offsets[1:], gap), 0)
         counts = np.maximum(words.counts - gap, words.counts > 0)
@@ -120,9 +120,8 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     by its own text, and repeated rows get the same result. Rows without an id link like others and count
     as last. No other column is read.
     """
-    component_id = F.col("first.doc_id")
-    kept = F.col("key.doc_id").eqNullSafe(component_id)
-    return _group(docs, method).select("key.doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
+    groups = _group(docs, method).select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -137,7 +136,8 @@ def _group(docs: DataFrame, method: MinHash) -> DataFrame:
     schema = "key struct<doc_id: bigint, tag: bigint>, n_shingles bigint, digest binary, signature binary"
     sketches = settle(map_texts(texts, method.sketch, schema))
     first_key = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-    sets = sketches.filter(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "signature").agg(first_key.alias("key"))
+    worded = sketches.filter(F.col("n_shingles") > 0)
+    sets = worded.groupBy("digest", "n_shingles", "signature").agg(first_key.alias("key"))
     weight = 1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT
     sets = settle(sets.withColumns({"node": F.monotonically_increasing_id(), "weight": F.round(weight).cast("bigint")}))
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, row_sums, spread, tally
+from tillhouse.llm.minhash import MinHash
 from tillhouse.llm.tasks import Columns, map_texts, settle, with_computed
 from tillhouse.llm.words import Words
 
@@ -65,16 +66,17 @@ def fit_toxicity_model(
     At most `max_examples` labelled ids are used, picked by hash. The vocabulary holds the `vocabulary_size`
     most significant of the words that toxic texts use at least `min_lift` times as often.
 
-    Null ids, labels and texts teach nothing. Copies of a text count once, as toxic if any is marked so.
-    Without examples of both classes, all texts with words get the same score.
+    Null ids, labels and texts teach nothing, and an id with both labels counts as toxic. Copies of a text
+    count once, as do most near copies. Without examples of both classes, all texts with words score alike.
     """
     known = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     labelled = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(chosen, "doc_id")
-    examples = settle(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    examples = settle(_without_near_copies(labelled))
 
     vocabulary = _telling_words(examples, vocabulary_size, min_lift)
-    model = ToxicityModel(vocabulary, np.log(kneser_ney(_count_bigrams(examples, vocabulary), discount), dtype=np.float32))
+    chances = kneser_ney(_count_bigrams(examples, vocabulary), discount)
+    model = ToxicityModel(vocabulary, np.log(chances, dtype=np.float32))
     rated = model.score(examples).select("log_ratio", "toxic").toArrow().sort_by("log_ratio")
     slope, intercept = _fit_curve(_damped(rated["log_ratio"].to_numpy()), rated["toxic"].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
@@ -94,6 +96,17 @@ def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
     return interpolate(counts, interpolate((counts > 0).sum(axis=1, keepdims=True), shared))
 
 
+def _without_near_copies(labelled: DataFrame) -> DataFrame:
+    """One text per class and least shingle hash, or all the words of a much copied text would seem telling."""
+
+    def least_shingles(texts: pa.Array) -> Columns:
+        shingles, offsets = MinHash().shingles(texts)
+        return {"least": np.append(shingles.view(np.int64), 0)[offsets[:-1]] * (np.diff(offsets) > 0)}
+
+    alike = with_computed(labelled, "text", least_shingles, "least bigint").groupBy("toxic", "least")
+    return alike.agg(F.min("text").alias("text")).drop("least")
+
+
 def _bigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's predecessor, the tokens, and their number per text. Every text ends with a boundary."""
     words = Words.of_letters(texts)
