@@ -8,7 +8,6 @@ n-gram travels only once per bundle.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,14 +21,17 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import as_lists, flat, lengths_of, offsets_of, row_sums, scatter, shard_order, tally
 from tillhouse.llm.tasks import Columns, map_batches, map_cogroups, map_groups, map_texts, settle
 from tillhouse.llm.words import Words
+from tillhouse.operators.skew import Limit
 
 _END, _UNKNOWN, _FIRST_WORD = range(3)
 # An n-gram's key holds its order and up to three token ids.
 _ID_BITS = 20
 _MAX_ORDER = 3
 _BUNDLE_BYTES = 2**23
-_TOKENS_PER_SHARD = 2_000_000
 
+SHARD_TOKENS = Limit("spark.tillhouse.maxShardTokens", 2_000_000)
+
+_TOTALS = "bundle bigint, shard int, target array<float>, background array<float>"
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
 
 
@@ -62,12 +64,12 @@ def cross_entropy_difference(
     corpus = settle(_tokenise(docs, shared).withColumn("bundle", F.monotonically_increasing_id()))
     examples = settle(_tokenise(target.select(F.lit(None).alias("doc_id"), "text"), shared))
     n_background, n_target = (table.agg(F.sum("n_tokens")).first()[0] or 0 for table in (corpus, examples))
-    models = _MatchedModels(order, len(vocabulary) + _FIRST_WORD, prior_weight, n_target, n_background)
+    n_shards = 1 + (n_target + n_background) * max(order - 1, 1) // SHARD_TOKENS.of(docs.sparkSession)
+    models = _MatchedModels(order, len(vocabulary) + _FIRST_WORD, prior_weight, n_target, n_background, n_shards)
 
     both = corpus.unionByName(examples, allowMissingColumns=True).drop("doc_ids")
     sent = map_batches(both, models.count, "shard int, bundle bigint, keys array<bigint>, counts array<int>")
-    totals = map_groups(sent, "shard", _add_up, "bundle bigint, shard int, target array<float>, background array<float>")
-    return map_cogroups(corpus, totals, ["bundle"], models.score, _SCORES)
+    return map_cogroups(corpus, map_groups(sent, "shard", _add_up, _TOTALS), ["bundle"], models.score, _SCORES)
 
 
 @dataclass(frozen=True)
@@ -77,10 +79,7 @@ class _MatchedModels:
     prior_weight: float
     n_target: int
     n_background: int
-
-    @property
-    def n_shards(self) -> int:
-        return 1 + math.ceil((self.n_target + self.n_background) * max(self.order - 1, 1) / _TOKENS_PER_SHARD)
+    n_shards: int
 
     def keys(self, tokens: np.ndarray) -> np.ndarray:
         """For each order and token, the key of the n-gram that ends there. None reaches into the text before."""

@@ -71,7 +71,8 @@ class LanguageClassifier:
         added columns replace any of the same name.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        return with_computed(docs, "text", lambda texts: shared.value._classify(texts), "lang_pred string, score double")
+        added = "lang_pred string, score double"
+        return with_computed(docs, "text", lambda texts: shared.value._classify(texts), added)
 
     def _logits(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         features, values, offsets = _tf_idf(points, offsets, self.idf)
@@ -96,8 +97,8 @@ def fit_language_classifier(docs: DataFrame, per_language: int = 3000, learner:
     Rows without a language or without a letter teach nothing, and no rows give a classifier of nothing.
     """
     labelled = docs.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    census = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts"))
-    census = sorted(census.take(MAX_LANGUAGES + 1))
+    counts = F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts")
+    census = sorted(labelled.groupBy("lang").agg(*counts).take(MAX_LANGUAGES + 1))
     if len(census) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
     if not census:
@@ -174,7 +175,8 @@ def _fit_weights(sample: DataFrame, idf: np.ndarray, n_languages: int, learner:
     shares = sample.withColumn("share", F.pmod(F.xxhash64("draw"), F.lit(n_learners)))
     learned = map_groups(shares, "share", learn, "cell int, weight float")
     # Decimals add up to the same total in any order.
-    summed = learned.groupBy("cell").agg(F.sum(F.col("weight").cast("decimal(18,8)")).cast("float").alias("sum")).toArrow()
+    total = F.sum(F.col("weight").cast("decimal(18,8)")).cast("float")
+    summed = learned.groupBy("cell").agg(total.alias("sum")).toArrow()
     weights = np.zeros(_N_FEATURES * n_languages, np.float32)
     weights[summed["cell"].to_numpy()] = summed["sum"].to_numpy() / n_learners
     return np.asfortranarray(weights.reshape(_N_FEATURES, n_languages))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.printing import record
 from tillhouse.llm.tasks import settle
 from tillhouse.operators.skew import Limit, skew_join
 
@@ -24,7 +25,7 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 
     Each gets a struct `crowd` with the `size` of the `bucket`, its total `weight` and its smallest node as `leader`.
     """
-    crowd = F.struct(F.count("*").alias("size"), "bucket", F.sum("weight").alias("weight"), F.min("node").alias("leader"))
+    crowd = record({"size": F.count("*"), "bucket": "bucket", "weight": F.sum("weight"), "leader": F.min("node")})
     crowds = entries.groupBy("bucket").agg(crowd.alias("crowd")).filter(F.col("crowd.size") > 1)
     return settle(skew_join(entries.drop("weight"), crowds, "bucket"))
 
@@ -67,10 +68,11 @@ def seats_for_strangers(members: DataFrame, nodes: DataFrame) -> DataFrame:
     sized = skew_join(guests, guests.groupBy("pair").agg(n_tiles_of("low"), n_tiles_of("high")), "pair")
     is_low = F.col("party") == F.col("pair.low")
     n_own, n_other = (F.when(is_low, F.col(a)).otherwise(F.col(b)) for a, b in (("low", "high"), ("high", "low")))
-    tiled = sized.withColumn("tile", _tile(n_own)).withColumn("other_tile", F.explode(F.sequence(F.lit(0), n_other - 1)))
+    tiled = sized.withColumns({"tile": _tile(n_own), "other_tile": F.explode(F.sequence(F.lit(0), n_other - 1))})
     own, facing = F.array("party", "tile"), F.array("other", "other_tile")
     side = F.when(own < facing, -1).when(own > facing, 1).otherwise(0)
-    return tiled.select(F.concat(F.least(own, facing), F.greatest(own, facing)).alias("meeting"), side.alias("side"), "node")
+    meeting = F.concat(F.least(own, facing), F.greatest(own, facing))
+    return tiled.select(meeting.alias("meeting"), side.alias("side"), "node")
 
 
 def _n_tiles(nodes: DataFrame, weight: Column) -> Column:

@@ -45,14 +45,14 @@ class Mix:
         """Per input row: `doc_id`, `size`, its source's `source_size` and `target`, the words `taken`, and `source`."""
         taken = self.pieces.groupBy("document").agg(F.sum("n_words").alias("taken"))
         rows = skew_join(self.documents.join(taken, "document", "left"), self.sources, "stream")
-        return rows.select("key.doc_id", "size", "source_size", "target", or_zero(F.col("taken")).alias("taken"), "source")
+        return rows.select("key.doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"), "source")
 
 
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     """Give the sources, in code point order with null last, the weights of `cycle` over and over."""
     sources = docs.select("source", F.isnull("source").alias("unnamed")).distinct()
-    place = ((F.col("place") - 1) % len(cycle)).cast("int")
-    return number_rows(sources, ["unnamed", "source"], "place").select("source", F.lit(list(cycle))[place].alias("weight"))
+    weight = F.lit(list(cycle))[((F.col("place") - 1) % len(cycle)).cast("int")]
+    return number_rows(sources, ["unnamed", "source"], "place").select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -73,7 +73,7 @@ def plan_mix(
     empty texts have size 0 and are never taken. Long texts span many blocks. Repeated rows and rows
     without an id each count as a document. Columns other than `doc_id`, `text` and `source` are not read.
     """
-    sized = docs.select(document_key("source").alias("key"), "source", _stream(), word_count(F.col("text")).alias("size"))
+    sized = docs.select(document_key("source").alias("key"), "source", _stream(), word_count("text").alias("size"))
     documents = materialize(sized.withColumn("document", F.monotonically_increasing_id()))
     sizes = documents.groupBy("stream", "source").agg(F.sum("size").alias("source_size"))
     weighed = weights.groupBy(_stream()).agg(F.max("weight").cast("double").alias("weight"))
@@ -146,7 +146,8 @@ def _pack(documents: DataFrame, block_words: int) -> DataFrame:
     filled = documents.filter(F.col("size") > 0).drop("source")
     laid = running_totals(filled, ["key", "document"], {"end": F.col("size")}, per=["stream"])
     laid = laid.withColumn("start", F.col("end") - F.col("size"))
-    return laid.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")))
+    blocks = F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")
+    return laid.withColumn("block", F.explode(blocks))
 
 
 def _assign_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:

@@ -158,9 +158,9 @@ class PieceCodec:
         return PieceCodec, (self.ids, self.scores, self.byte_ids, self.surfaces, self.begin_id, self.end_id)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text. Texts are cut wherever no piece can reach across, and equal chunks share work."""
-        mark = _SPACE_MARK.encode()
-        spaced = [b" " + text.replace(mark, b" ") if text else b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+        """The packed ids of each text. Texts are cut where no piece reaches across, and equal chunks share work."""
+        mark, raw_texts = _SPACE_MARK.encode(), texts.cast(pa.large_binary()).to_pylist()
+        spaced = [b" " + text.replace(mark, b" ") if text else b"" for text in raw_texts]
         data, offsets = bytes_of(pa.array(spaced, pa.large_binary()))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
@@ -205,11 +205,14 @@ class PieceCodec:
         known = {piece: _packed(token) for piece, token in self.ids.items()}
         stray_bytes = dict.fromkeys(range(0xDC80, 0xDD00), _REPLACEMENT)
 
+        def as_bytes(character: str) -> bytes:
+            return _packed(*(self.byte_ids[byte] for byte in character.encode()))
+
         @functools.lru_cache(_REMEMBERED_CHUNKS)
         def encode_chunk(chunk: bytes) -> bytes:
             text = chunk.decode(errors="surrogateescape")
             pieces = split(text if text.isprintable() else text.translate(stray_bytes))
-            return b"".join([known.get(piece) or _packed(*(self.byte_ids[b] for b in piece.encode())) for piece in pieces])
+            return b"".join([known.get(piece) or as_bytes(piece) for piece in pieces])
 
         return encode_chunk
 

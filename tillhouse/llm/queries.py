@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import cross_entropy, language, minhash, mixing, pieces, spherical_caps, substrings, top_k, toxicity, urls
+from tillhouse.llm import (
+    cross_entropy,
+    language,
+    minhash,
+    mixing,
+    pieces,
+    spherical_caps,
+    substrings,
+    top_k,
+    toxicity,
+    urls,
+)
 from tillhouse.llm.words import BLANK
 
 TOKENIZER_FILE = "piece_bpe_32k.model"

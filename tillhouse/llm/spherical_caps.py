@@ -154,7 +154,8 @@ def _find_links(nodes: DataFrame, threshold: float, miss_probability: float, see
     codes = ProductCodes.design(width or 1, n_vectors or 1, threshold, miss_probability, seed)
     n_tasks = max(len(nodes.inputFiles()), nodes.sparkSession.sparkContext.defaultParallelism)
     decoding = nodes.select("node", "weight", "space", "embedding").repartition(n_tasks, "node")
-    members = meetings.shared_buckets(settle(map_batches(decoding, codes.entries, "bucket bigint, node bigint, weight bigint")))
+    entries = settle(map_batches(decoding, codes.entries, "bucket bigint, node bigint, weight bigint"))
+    members = meetings.shared_buckets(entries)
 
     vectors = nodes.select("node", "weight", "space", "copies", "embedding")
     candidates = _with_circles(vectors.join(meetings.homes(members), "node"), vectors, threshold)

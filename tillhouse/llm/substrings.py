@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +100,7 @@ def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
     def send(bundle: pa.RecordBatch) -> Columns:
         bundle = bundle.sort_by("place")
         places = {name: bundle["place"].field(name).to_numpy() for name in _PLACE}
-        names = scramble(sum(scramble(part.view(np.uint64) + GOLDEN) * (2 * n + 1) for n, part in enumerate(places.values())))
+        names = reduce(lambda name, part: scramble(name * GOLDEN + part.view(np.uint64)), places.values(), 1)
         anchors, rows = _anchors(Words.between_blanks(bundle["text"]), window, anchor_words)
         later, first = _repeats(anchors, [rows])
         # A repeat within the bundle is routed at once, as a key that only these two passages have.
@@ -152,9 +152,9 @@ def _segment(window: int, bundle: pa.RecordBatch) -> Columns:
     text, nth = spread(np.maximum((words.counts - window) // _SEGMENT_WINDOWS + 1, 0))
     first = words.offsets[text] + nth * _SEGMENT_WINDOWS
     last = np.minimum(first + _SEGMENT_WINDOWS + window - 1, words.offsets[text + 1]) - 1
-    owners = bundle["place"].take(text)
+    doc_ids, tags, _ = bundle["place"].take(text).flatten()
     return {
-        "place": pa.StructArray.from_arrays([owners.field("doc_id"), owners.field("tag"), nth * _SEGMENT_WINDOWS], _PLACE),
+        "place": pa.StructArray.from_arrays([doc_ids, tags, nth * _SEGMENT_WINDOWS], _PLACE),
         "text": [words.symbols[start:end].tobytes() for start, end in zip(words.starts[first], words.ends[last])],
     }
 

@@ -75,7 +75,8 @@ def map_cogroups(
     layout = _prepare(left.sparkSession, schema)
     # Naming the columns anew keeps the two sides apart when both derive from one table.
     left, right = (side.toDF(*side.columns).groupBy(*key) for side in (left, right))
-    return left.cogroup(right).applyInArrow(lambda one, other: pa.Table.from_pydict(compute(one, other), layout), schema)
+    both = left.cogroup(right)
+    return both.applyInArrow(lambda one, other: pa.Table.from_pydict(compute(one, other), layout), schema)
 
 
 def with_computed(

@@ -88,8 +88,8 @@ def _search_blocks(pairs: pa.RecordBatch, k: int) -> Iterator[Columns]:
         block = _Block(ids.values.to_numpy(), floors.values.to_numpy(), np.hstack([bitmaps, ~bitmaps, nothing]))
         query_ids = queries.values.field("vec_id").to_numpy()
         weights = as_matrix(queries.values.field("vector"), len(floors))
-        step = max(1, _WORDS_AT_ONCE // n_words)
-        found = [block.best(query_ids[at : at + step], weights[at : at + step], k) for at in range(0, len(weights), step)]
+        turns = np.array_split(np.arange(len(weights)), math.ceil(len(weights) / max(1, _WORDS_AT_ONCE // n_words)))
+        found = [block.best(query_ids[turn], weights[turn], k) for turn in turns]
         yield dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))))
 
 
@@ -153,7 +153,7 @@ def _highest(sums: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
         leading = certain | tied & digit
         too_many = np.bitwise_count(leading).sum(axis=1, keepdims=True) > k
         certain, tied = np.where(too_many, certain, leading), tied & np.where(too_many, digit, ~digit)
-    certain, tied = (np.unpackbits(rows.view(np.uint8), axis=1, bitorder="little").view(bool) for rows in (certain, tied))
+    certain, tied = np.unpackbits(np.stack([certain, tied]).view(np.uint8), axis=2, bitorder="little").view(bool)
     return certain | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - certain.sum(axis=1, keepdims=True))
 
 

@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = ord(" ")
 
 
-def word_count(text: Column) -> Column:
+def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
