@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every run of 20 words that occurs earlier. A document that loses all its words goes; one without any stays."""
+    """Cut every run of 20 words that occurs earlier. A document that loses all its words goes."""
     cut = substrings.remove_repeated_passages(docs.select("doc_id", "text", _row_without_text()), window=20)
     left = cut.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return _recounted(unboxed(left, {"text": F.col("text")}))
