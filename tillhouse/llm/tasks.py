@@ -93,14 +93,16 @@ def with_computed(
     replaces one of the same name.
     """
     added = StructType.fromDDL(schema)
-    kept = [field for field in rows.schema if field.name.lower() not in added.names]
+    names, kept = rows.columns, [field for field in rows.schema if field.name.lower() not in added.names]
 
     def extend(batch):
-        for bundle in bundles(batch, source, max_bytes):
+        for bundle in bundles(batch.rename_columns(names), source, max_bytes):
             computed = compute(*(bundle[name] for name in (source, *also)))
             yield {**{field.name: bundle[field.name] for field in kept}, **computed}
 
-    return map_batches(rows, extend, StructType([*kept, *added]))
+    # Spark would take a dot in a name for a path into a struct.
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(names))))
+    return map_batches(numbered, extend, StructType([*kept, *added]))
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic texts and one of ordinary texts.
 
-Both models back off to continuation counts that they share, so an expression that one class has rarely or
+Both models back off to continuation counts that they partly share, so an expression that one class has
 never used is not taken for impossible there. They also share a vocabulary: the words that toxic texts use
 markedly more. Every other word is one common token, or language and subject would drown the few words
 that make a text toxic.
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, row_sums, spread, tally
+from tillhouse.llm.arrays import GOLDEN, offsets_of, row_sums, spread, tally
 from tillhouse.llm.minhash import MinHash
 from tillhouse.llm.tasks import Columns, map_texts, settle, with_computed
 from tillhouse.llm.words import Words
@@ -46,9 +46,9 @@ class ToxicityModel:
         return with_computed(docs, "text", lambda texts: shared.value._rate(texts), "log_ratio double, score double")
 
     def _rate(self, texts: pa.Array) -> Columns:
-        previous, token, lengths = _bigrams(texts, self.vocabulary)
-        offsets, has_words = offsets_of(lengths), lengths > 1
-        ordinary, toxic = (row_sums(table[previous, token], offsets, float) / lengths for table in self.log_chances)
+        _, tokens, lengths = _tokens(texts, self.vocabulary)
+        previous, offsets, has_words = np.roll(tokens, 1), offsets_of(lengths), lengths > 1
+        ordinary, toxic = (row_sums(table[previous, tokens], offsets, float) / lengths for table in self.log_chances)
         ratio = np.where(has_words, toxic - ordinary, 0.0)
         return {"log_ratio": ratio, "score": _logistic(self.slope * _damped(ratio) + self.intercept) * has_words}
 
@@ -60,11 +60,13 @@ def fit_toxicity_model(
     vocabulary_size: int = 1000,
     min_lift: float = 5.0,
     discount: float = 0.75,
+    shared_uses: float = 5.0,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` (`doc_id`, `toxic`) marks as 1 or 0.
 
     At most `max_examples` labelled ids are used, picked by hash. The vocabulary holds the `vocabulary_size`
-    most significant of the words that toxic texts use at least `min_lift` times as often.
+    most significant of the words that toxic texts use at least `min_lift` times as often. Every backoff count
+    gets `shared_uses` more, divided between the classes by their size, so that a rare word proves little.
 
     Null ids, labels and texts teach nothing, and an id with both labels counts as toxic. Copies of a text
     count once, as do most near copies. Without examples of both classes, all texts with words score alike.
@@ -75,25 +77,23 @@ def fit_toxicity_model(
     examples = settle(_without_near_copies(labelled))
 
     vocabulary = _telling_words(examples, vocabulary_size, min_lift)
-    chances = kneser_ney(_count_bigrams(examples, vocabulary), discount)
+    chances = kneser_ney(*_count_bigrams(examples, vocabulary), discount, shared_uses)
     model = ToxicityModel(vocabulary, np.log(chances, dtype=np.float32))
     rated = model.score(examples).select("log_ratio", "toxic").toArrow().sort_by("log_ratio")
     slope, intercept = _fit_curve(_damped(rated["log_ratio"].to_numpy()), rated["toxic"].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
 
 
-def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
-    """Interpolated probabilities from `counts[class, token, next token]`.
+def kneser_ney(counts: np.ndarray, types: np.ndarray, discount: float, shared_uses: float) -> np.ndarray:
+    """Interpolated probabilities by class, token and next token.
 
-    A class's bigrams back off to its continuation counts, these to those of all classes, and these to even odds.
+    Each cell has the `counts` of the word pairs that it stands for, and their number of distinct `types`.
     """
-
-    def interpolate(seen: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
-        kept = np.maximum(seen - discount, 0) / np.maximum(seen.sum(axis=-1, keepdims=True), 1)
-        return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower_order
-
-    shared = interpolate(counts.any(axis=0).sum(axis=0), 1 / counts.shape[-1])
-    return interpolate(counts, interpolate((counts > 0).sum(axis=1, keepdims=True), shared))
+    continuations = types.sum(axis=1, keepdims=True)
+    own_rates = continuations / np.maximum(continuations.sum(axis=2, keepdims=True), 1)
+    backoff = own_rates + shared_uses / max(types.sum(), 1)
+    kept = (counts - discount * types) / np.maximum(counts.sum(axis=2, keepdims=True), 1)
+    return kept + (1 - kept.sum(axis=2, keepdims=True)) * backoff / backoff.sum(axis=2, keepdims=True)
 
 
 def _without_near_copies(labelled: DataFrame) -> DataFrame:
@@ -107,12 +107,13 @@ def _without_near_copies(labelled: DataFrame) -> DataFrame:
     return alike.agg(F.min("text").alias("text")).drop("least")
 
 
-def _bigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's predecessor, the tokens, and their number per text. Every text ends with a boundary."""
+def _tokens(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words, their tokens, and their number per text. Every text ends with a boundary."""
     words = Words.of_letters(texts)
-    places = vocabulary.get_indexer(words.hashes().view(np.int64))
-    tokens = np.insert(np.where(places < 0, _OTHER_WORD, places + _FIRST_WORD), words.offsets[1:], _BOUNDARY)
-    return np.roll(tokens, 1), tokens, words.counts + 1
+    hashes, ends = words.hashes(), words.offsets[1:]
+    places = vocabulary.get_indexer(hashes.view(np.int64))
+    tokens = np.where(places < 0, _OTHER_WORD, places + _FIRST_WORD)
+    return np.insert(hashes, ends, 0), np.insert(tokens, ends, _BOUNDARY), words.counts + 1
 
 
 def _telling_words(examples: DataFrame, how_many: int, min_lift: float) -> pd.Index:
@@ -139,20 +140,22 @@ def _telling_words(examples: DataFrame, how_many: int, min_lift: float) -> pd.In
     return pd.Index(telling.orderBy(F.desc("g"), "word").limit(how_many).toArrow()["word"].to_numpy())
 
 
-def _count_bigrams(examples: DataFrame, vocabulary: pd.Index) -> np.ndarray:
+def _count_bigrams(examples: DataFrame, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The counts and types for `kneser_ney`. Types are counted with a sketch, so that no word pair is shuffled."""
     shape = 2, len(vocabulary) + _FIRST_WORD, len(vocabulary) + _FIRST_WORD
 
-    def count(bundle: pa.RecordBatch) -> Columns:
-        previous, token, lengths = _bigrams(bundle["text"], vocabulary)
-        classes = np.repeat(bundle["toxic"].to_numpy(), lengths)
-        cells, counts = tally(np.ravel_multi_index((classes, previous, token), shape))
-        return {"cell": cells, "count": counts}
-
-    partial = map_texts(examples, count, "cell bigint, count bigint")
-    counted = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(shape)
-    counts.flat[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    return counts
+    def pair_up(bundle: pa.RecordBatch) -> Columns:
+        hashes, tokens, lengths = _tokens(bundle["text"], vocabulary)
+        cells = np.repeat(bundle["toxic"].to_numpy(), lengths), np.roll(tokens, 1), tokens
+        pairs = np.roll(hashes, 1) * GOLDEN + hashes
+        return {"cell": np.ravel_multi_index(cells, shape), "pair": pairs.view(np.int64)}
+
+    per_cell = map_texts(examples, pair_up, "cell bigint, pair bigint").groupBy("cell")
+    counted = per_cell.agg(F.count("*").alias("count"), F.approx_count_distinct("pair").alias("types")).toArrow()
+    counts, types = np.zeros((2, *shape))
+    for table, name in ((counts, "count"), (types, "types")):
+        table.flat[counted["cell"].to_numpy()] = counted[name].to_numpy()
+    return counts, np.minimum(types, counts)
 
 
 def _damped(ratios: np.ndarray) -> np.ndarray:
