@@ -1,8 +1,8 @@
 """Bringing together the nodes that share a hash bucket, without listing pairs and without large groups.
 
 Similar nodes share many buckets, so comparing bucket by bucket would repeat the same work and move each node
-many times. Instead every node belongs to one party. Two parties that share a bucket hold a meeting, which only
-the nodes of their shared buckets attend. A meeting that would be too heavy for a task is held tile by tile.
+many times. Instead, overlapping buckets form a club, and each club holds one meeting of all their nodes.
+A meeting that would be too heavy for a task is held tile by tile.
 
 A seat is a row of `meeting`, `side` and `node`. Two seats are to be compared if their sides add up to 0.
 """
@@ -43,36 +43,40 @@ def seats_with_leaders(nodes: DataFrame) -> DataFrame:
 
 
 def seats_for_strangers(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Seat `nodes` so that any two that share a bucket but not a `circle` face each other exactly once.
+    """Seat `nodes` so that any two that share a bucket but not a `circle` face each other, once in each club.
 
     `nodes` has the columns `node`, `home`, `weight` and `circle`; the nodes of a circle need no comparing.
+    A bucket joins the club of the largest home among its nodes. Each seat lists its node's `earlier_clubs`,
+    so two seats can tell whether they also meet elsewhere.
+    """
+    present = settle(members.select("bucket", "node").join(nodes.select("node", "home", "weight", "circle"), "node"))
+    club = F.when(F.min("circle") != F.max("circle"), F.max("home")["bucket"])
+    clubs = present.groupBy("bucket").agg(club.alias("club")).dropna()
+    joined = skew_join(present, clubs, "bucket").groupBy("node", "weight", "circle")
+    guests = settle(joined.agg(F.collect_set("club").alias("clubs")).withColumn("club", F.explode("clubs")))
+    earlier_clubs = F.filter("clubs", lambda other: other < F.col("club")).alias("earlier_clubs")
+    return _tiled(guests).select("meeting", "side", "node", earlier_clubs)
+
+
+def _tiled(guests: DataFrame) -> DataFrame:
+    """Repeat each guest of a `club` for every `meeting` of its tile with another, and add its `side` there.
+
     A circle heavier than a tile is a party of its own, which never meets itself, so a huge group of near
-    copies is compared only with the strangers around it. All other nodes join the party of their home.
+    copies is compared only with the strangers around it. All others form one party, named like the club.
     """
-    circles = nodes.groupBy("circle").agg((_n_tiles(nodes, F.sum("weight")) > 1).alias("heavy")).filter("heavy")
-    party = F.when(F.col("heavy"), F.col("circle")).otherwise(F.col("home.bucket"))
-    parties = skew_join(nodes, circles, "circle", "left").select("node", "weight", "circle", party.alias("party"))
-    present = settle(members.select("bucket", "node").join(parties, "node"))
-
-    others = present.groupBy("bucket", F.col("party").alias("other")).agg(
-        F.min("circle").alias("lowest"), F.max("circle").alias("highest")
-    )
-    has_stranger = (F.col("lowest") != F.col("circle")) | (F.col("highest") != F.col("circle"))
-    guests = skew_join(present, others, "bucket").filter(has_stranger).select("node", "weight", "party", "other")
-    pair = F.struct(F.least("party", "other").alias("low"), F.greatest("party", "other").alias("high"))
-    guests = settle(guests.distinct().withColumn("pair", pair))
-
-    def n_tiles_of(end: str) -> Column:
-        return _n_tiles(nodes, F.sum(F.when(F.col("party") == F.col("pair")[end], F.col("weight")))).alias(end)
-
-    sized = skew_join(guests, guests.groupBy("pair").agg(n_tiles_of("low"), n_tiles_of("high")), "pair")
-    is_low = F.col("party") == F.col("pair.low")
-    n_own, n_other = (F.when(is_low, F.col(a)).otherwise(F.col(b)) for a, b in (("low", "high"), ("high", "low")))
-    tiled = sized.withColumns({"tile": _tile(n_own), "other_tile": F.explode(F.sequence(F.lit(0), n_other - 1))})
-    own, facing = F.array("party", "tile"), F.array("other", "other_tile")
-    side = F.when(own < facing, -1).when(own > facing, 1).otherwise(0)
-    meeting = F.concat(F.least(own, facing), F.greatest(own, facing))
-    return tiled.select(meeting.alias("meeting"), side.alias("side"), "node")
+    circles = guests.groupBy("club", "circle").agg(F.sum("weight").alias("weight"))
+    party = F.when(_n_tiles(guests, F.col("weight")) > 1, F.col("circle")).otherwise(F.col("club"))
+    parties = circles.groupBy("club", party.alias("party")).agg(_n_tiles(guests, F.sum("weight")).alias("n_tiles"))
+    plans = parties.groupBy("club").agg(F.map_from_entries(F.collect_list(F.struct("party", "n_tiles"))).alias("tiles"))
+
+    party = F.when(F.map_contains_key("tiles", F.col("circle")), F.col("circle")).otherwise(F.col("club"))
+    own = F.array(party, _tile(F.col("tiles")[party])).alias("own")
+    paired = skew_join(guests, plans, "club").select(*guests.columns, own, F.explode("tiles").alias("other", "n_tiles"))
+    paired = paired.filter((F.col("other") != F.col("circle")) | (F.col("other") == F.col("club")))
+    paired = paired.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    own, facing = F.col("own"), F.array("other", "other_tile")
+    meeting = F.concat(F.array("club"), F.least(own, facing), F.greatest(own, facing))
+    return paired.withColumns({"meeting": meeting, "side": F.when(own < facing, -1).when(own > facing, 1).otherwise(0)})
 
 
 def _n_tiles(nodes: DataFrame, weight: Column) -> Column:

@@ -26,7 +26,7 @@ from tillhouse.llm.arrays import GOLDEN, as_binary, bytes_of, changes, offsets_o
 from tillhouse.llm.documents import boxed, document_key, one_per_key, unboxed
 from tillhouse.llm.tasks import Columns, map_groups, map_texts, settle
 from tillhouse.llm.words import Words, run_hashes
-from tillhouse.operators.graph import connected_components
+from tillhouse.operators.graph import chain_ends, connected_components
 from tillhouse.operators.skew import skew_join
 
 # A signature keeps one byte of each minimum, so different minima agree by chance once in 256 times.
@@ -157,24 +157,23 @@ def _components(sets: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame
     candidates = sets.join(meetings.homes(members), "node").join(texts.dropDuplicates(["key"]), "key")
     candidates = settle(candidates.select("node", "weight", "home", "signature", "text"))
 
-    def join_circles(seats: DataFrame, circles: DataFrame) -> DataFrame:
+    def confirm(seats: DataFrame) -> DataFrame:
         attended = skew_join(seats, candidates.select("node", "signature", "text"), "node")
-        links = map_groups(attended, "meeting", functools.partial(_verify, method), "one bigint, other bigint")
-        merged = connected_components(settle(links), ("one", "other")).toDF("circle", "merged")
-        relabelled = skew_join(circles, merged, "circle", "left")
-        return settle(relabelled.withColumn("circle", F.coalesce("merged", "circle")).drop("merged"))
+        return map_groups(attended, "meeting", functools.partial(_verify, method), "node bigint, next bigint")
 
-    alone = candidates.select("node", "weight", "home", F.col("node").alias("circle"))
-    circles = join_circles(meetings.seats_with_leaders(alone).withColumn("circle", F.col("node")), alone)
+    # A leader is the smallest node of its meetings, so every node gets at most one link here, to a smaller one.
+    led = confirm(meetings.seats_with_leaders(candidates).withColumn("circle", F.col("node")))
+    ends = chain_ends(candidates.select("node").join(led, "node", "left")).select("node", F.col("last").alias("circle"))
+    circles = settle(candidates.drop("text").join(ends, "node"))
 
     # Strangers meet with signatures alone first, so texts travel only for those that survive.
-    signed = circles.select("node", "circle").join(candidates.select("node", "signature"), "node")
-    seats = skew_join(meetings.seats_for_strangers(members, circles), signed, "node")
+    seats = meetings.seats_for_strangers(members, circles).drop("earlier_clubs")
+    signed = skew_join(seats, circles.select("node", "circle", "signature"), "node")
     schema = "meeting array<bigint>, side int, node bigint, circle bigint"
-    hopeful = settle(map_groups(seats, "meeting", functools.partial(_prune, method), schema))
-    if not hopeful.isEmpty():
-        circles = join_circles(hopeful, circles)
-    return circles.select("node", F.col("circle").alias("component"))
+    hopeful = settle(map_groups(signed, "meeting", functools.partial(_prune, method), schema))
+    merged = connected_components(settle(confirm(hopeful)), ("node", "next")).toDF("circle", "merged")
+    component = F.coalesce("merged", "circle").alias("component")
+    return skew_join(circles, merged, "circle", "left").select("node", component)
 
 
 class _Meeting:
@@ -200,8 +199,8 @@ def _prune(method: MinHash, seats: pa.Table) -> Columns:
 
 
 def _verify(method: MinHash, seats: pa.Table) -> Columns:
-    """Links between circles that full sets confirm. Circles merge at once, so there are fewer links than seats."""
-    meeting, links = _Meeting(method, seats), {"one": [], "other": []}
+    """Link each circle to the smallest that full sets connect it with. Circles merge at once, which saves checks."""
+    meeting = _Meeting(method, seats)
     shingles, offsets = method.shingles(seats["text"])
     codes, distinct = pd.factorize(shingles)
     sets, sizes, marked = np.split(codes, offsets[1:-1]), np.diff(offsets), np.zeros(len(distinct), bool)
@@ -213,8 +212,9 @@ def _verify(method: MinHash, seats: pa.Table) -> Columns:
         common = np.array([np.count_nonzero(marked[sets[other]]) for other in others])
         marked[sets[seat]] = False
         similar = others[denominator * common >= numerator * (sizes[seat] + sizes[others] - common)]
-        joining = np.unique(meeting.circles[similar])
-        links["one"] += [meeting.circles[seat]] * len(joining)
-        links["other"] += joining.tolist()
-        meeting.circles[np.isin(meeting.circles, joining)] = meeting.circles[seat]
-    return links
+        if len(similar):
+            joining = meeting.circles[[seat, *similar]]
+            meeting.circles[np.isin(meeting.circles, joining)] = joining.min()
+    circles, seat_of = np.unique(seats["circle"].to_numpy(), return_index=True)
+    moved = meeting.circles[seat_of] != circles
+    return {"node": circles[moved], "next": meeting.circles[seat_of][moved]}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
 from tillhouse.llm import meetings
-from tillhouse.llm.arrays import as_matrix, scramble
+from tillhouse.llm.arrays import as_matrix, flat, lengths_of, scramble, spread
 from tillhouse.llm.tasks import Columns, map_batches, map_groups, settle
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.skew import skew_join
@@ -194,6 +194,10 @@ def _verify(threshold: float, seats: pa.Table) -> Columns:
     linked = np.zeros((len(seats), len(seats)), bool)
     linked[np.ix_(left, right)] = vectors[left] @ vectors[right].T >= threshold
     linked = (linked | linked.T) & (circles[:, None] != circles) & (spaces[:, None] == spaces)
+    # A pair is counted in the first club that both attend.
+    clubs, attending = flat(seats["earlier_clubs"]), spread(lengths_of(seats["earlier_clubs"]))[0]
+    for club in np.unique(clubs):
+        linked[np.ix_(attending[clubs == club], attending[clubs == club])] = False
 
     roots, unvisited = np.arange(len(seats)), linked.any(axis=1)
     for root in np.flatnonzero(unvisited):
