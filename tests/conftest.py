@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 import shutil
 from pathlib import Path
 
@@ -9,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_shop import awkward_shop
 from tests.small_shop import write_small_delivery
-from tests.support import AS_IF_HUGE, write_data_folder
+from tests.support import AS_IF_HUGE, sample_folder, write_data_folder
 from tillhouse.plans.loading.nightly import load_and_report
 from tillhouse.session import build_session
 from tillhouse.sources.snapshots import Snapshot
@@ -41,7 +40,7 @@ def huge_spark(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return sample_folder()
 
 
 @pytest.fixture(scope="session")

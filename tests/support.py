@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillhouse import schema
 from tillhouse.operators.lists import VALUE_ENTRIES
@@ -33,6 +35,8 @@ AS_IF_HUGE = {
     VALUE_ENTRIES.setting: 24,
 }
 
+_written: ContextVar[list[DataFrame]] = ContextVar("written")
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -44,6 +48,12 @@ _ARROW_TYPES = {
 }
 
 
+def sample_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def arrow_table(table: Table, records: Iterable[Sequence]) -> pa.Table:
     fields = pa.schema((field.name, _ARROW_TYPES[field.sql_type]) for field in table.fields)
     return pa.Table.from_pylist([dict(zip(table.columns, record, strict=True)) for record in records], fields)
@@ -75,6 +85,38 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def watching_writers() -> Iterator[None]:
+    """Let `writes_noted` work, in any thread, for as long as this block lasts."""
+
+    def noting(write: Callable) -> Callable:
+        def note_and_write(writer: DataFrameWriter, *arguments, **options):
+            _written.get([]).append(writer._df)
+            return write(writer, *arguments, **options)
+
+        return note_and_write
+
+    with pytest.MonkeyPatch.context() as patched:
+        for name in ("parquet", "text"):
+            patched.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+        yield
+
+
+@contextmanager
+def writes_noted() -> Iterator[list[DataFrame]]:
+    """The DataFrames that this block writes, scratch tables and parallel steps included."""
+    outer = _written.set(written := [])
+    try:
+        yield written
+    finally:
+        _written.reset(outer)
+
+
+def assert_scalable(steps: Iterable[DataFrame]) -> None:
+    for plan in map(plan_of, steps):
+        assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+
+
 def contents(snapshot: Snapshot) -> dict[str, list[tuple]]:
     return {name: rows(snapshot.table(name)) for name in snapshot.tables}
 

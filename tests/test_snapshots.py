@@ -57,10 +57,29 @@ def test_patches_apply_in_order_and_are_folded_in_when_there_are_many(spark, fir
         Snapshot.latest(spark, first.store).stage({"t": write}).publish()
         latest = Snapshot.latest(spark, first.store)
         assert rows(latest.table("t")) == expected
-    assert (len(latest.tables["t"].base), len(latest.tables["t"].patches)) == (2, 0)
+    assert not latest.tables["t"].patches
     assert rows(latest.last_written("t")) == [(2, "new")]
 
 
+@pytest.mark.parametrize("folding_share, files_rewritten", [(snapshots.FOLDING_SHARE, 0), (0.01, 1)])
+def test_small_batches_leave_untouched_files_alone(spark, tmp_path, monkeypatch, folding_share, files_rewritten):
+    monkeypatch.setattr(snapshots, "FOLDING_SHARE", folding_share)
+    monkeypatch.setattr(snapshots, "MAX_APPENDS", 8)
+    large = spark.range(0, 80_000, 1, 4).select(F.col("id").alias("k"), F.col("id").alias("v"))
+    snapshot = Snapshot.latest(spark, str(tmp_path)).stage({"t": Replace(large), "log": Replace(large)})
+    files, expected = {name: set(snapshot.table(name).inputFiles()) for name in snapshot.tables}, dict(rows(large))
+    for n in range(40):
+        row = spark.sql(f"SELECT {n * n % 23}L AS k, {-n}L AS v")
+        snapshot = snapshot.stage({"t": Patch(row, ["k"]) if n % 3 else Patch.deleting(row, ["k"]), "log": Append(row)})
+        expected[n * n % 23] = -n if n % 3 else None
+
+    assert rows(snapshot.table("t")) == [(k, v) for k, v in expected.items() if v is not None]
+    assert snapshot.table("log").count() == 80_040
+    assert all(own <= set(snapshot.table(name).inputFiles()) for name, own in files.items())
+    assert len(snapshot.tables["t"].dropped) == files_rewritten
+    assert len(snapshot.tables["t"].patches) <= snapshots.MAX_PATCHES and len(snapshot.tables["log"].base) <= 8
+
+
 def test_many_appended_folders_are_folded_into_one(first, pairs, monkeypatch):
     monkeypatch.setattr(snapshots, "MAX_APPENDS", 2)
     grown = first.stage({"t": Append(pairs((3, "c")))}).stage({"t": Append(pairs((3, "d")))})

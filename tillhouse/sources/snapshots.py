@@ -6,6 +6,9 @@ each table. Readers follow the highest manifest: they see all of a job's writes
 
     store/manifests/0000000007.json
     store/tables/<table>/<folder of one write>/
+
+Small writes are merged with each other as they pile up. They are folded into a table's base only once they
+amount to a share of it, and then only the files that hold a changed key are written anew.
 """
 
 from __future__ import annotations
@@ -20,15 +23,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.operators.skew import skew_join
-from tillhouse.workspace import PARQUET_OPTIONS, Files
+from tillhouse.workspace import Files, parquet_writer
 
 REASON = "reason"
 DELETED = "_deleted"
 _PATCH_NO = "_patch_no"
+_FILE = "_file"
+_REVISED = "r"
 
-# A table with this many patches, or appended folders, is rewritten before it takes more. That keeps reading it cheap.
+# A table with this many patches, or appended folders, has some merged before it takes more, to keep reading cheap.
 MAX_PATCHES = 16
 MAX_APPENDS = 256
+# The share of the base's bytes at which patches are folded into it.
+FOLDING_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -73,19 +80,21 @@ Write = Replace | Append | Patch
 class _Folders:
     """A table's entry in the manifest. Later patches override earlier ones, and all override `base`.
 
-    The store's own folders are named relative to it, so that a store can be moved.
+    The store's own folders are named relative to it, so that a store can be moved. `dropped` names
+    the files of `base` that no longer count, because their rows were written anew.
     """
 
     columns: Mapping[str, str]
     base: Sequence[str]
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    dropped: Sequence[str] = ()
 
     def adding(self, folder: str, rows: DataFrame, patch_key: Sequence[str] = ()) -> _Folders:
         """The table once `folder` with `rows` is part of it. Columns that some of its files lack are null there."""
         columns = {**self.columns, **dict(rows.dtypes)}
         if patch_key:
-            return _Folders(columns, self.base, [*self.patches, folder], list(patch_key))
+            return replace(self, columns=columns, patches=[*self.patches, folder], key=list(patch_key))
         return replace(self, columns=columns, base=[*self.base, folder])
 
 
@@ -105,11 +114,18 @@ class Snapshot:
     @classmethod
     def latest(cls, spark: SparkSession, store: str) -> Snapshot:
         """What readers of `store` see now: version 0, without tables, if nothing was published."""
-        files = Files(spark)
-        newest = files.last_match(f"{store}/manifests/*.json")
-        if newest is None:
-            return cls(spark, store)
-        manifest = json.loads(files.read_text(newest))
+        newest = Files(spark).last_match(f"{store}/manifests/*.json")
+        return cls._from_manifest(spark, store, newest) if newest else cls(spark, store)
+
+    @classmethod
+    def newest(cls, spark: SparkSession, store: str, how_many: int = 0) -> list[Snapshot]:
+        """The last `how_many` published states, or all of them, oldest first."""
+        paths = list(_manifests(Files(spark), store).values())[-how_many:]
+        return [cls._from_manifest(spark, store, path) for path in paths]
+
+    @classmethod
+    def _from_manifest(cls, spark: SparkSession, store: str, path: str) -> Snapshot:
+        manifest = json.loads(Files(spark).read_text(path))
         tables = {name: _Folders(**folders) for name, folders in manifest["tables"].items()}
         return cls(spark, store, manifest["version"], tables, manifest["progress"])
 
@@ -120,23 +136,18 @@ class Snapshot:
         return [name for name, folders in self.tables.items() if column in folders.columns]
 
     def folders_in_use(self) -> set[str]:
-        """Every folder that this snapshot reads. Once no reader needs an older one, the rest can be retired."""
+        """Every folder that this snapshot reads."""
         return {self._path(name) for folders in self.tables.values() for name in (*folders.base, *folders.patches)}
 
     def table(self, name: str) -> DataFrame:
         folders = self.tables[name]
-        columns, key = folders.columns, list(folders.key)
-        if not folders.patches:
-            return self._read(columns, folders.base)
-        patches = self._read({**columns, DELETED: "boolean", _PATCH_NO: "int"}, folders.patches)
-        newest = patches.groupBy(*key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
-        current = patches.filter(~F.col(DELETED).eqNullSafe(True))
-        if len(folders.patches) > 1:
-            current = skew_join(current, newest, [*key, _PATCH_NO], "left_semi")
-        if folders.base:
-            unpatched = skew_join(self._read(columns, folders.base), newest, key, "left_anti")
-            current = unpatched.unionByName(current.select(*columns))
-        return current.select(*columns)
+        return self._patched(folders, self._base(folders))
+
+    def in_any_file(self, name: str) -> DataFrame:
+        """The rows of all files that the store has of a table, in use or not, with the `folder` of each."""
+        paths = [f"tables/{name}"] if Files(self.spark).exists(self._path(f"tables/{name}")) else []
+        rows = self._read(self.tables[name].columns, paths, recursiveFileLookup=True)
+        return rows.withColumn("folder", F.regexp_replace("_metadata.file_path", "[^/]*$", ""))
 
     def last_written(self, name: str) -> DataFrame:
         """Just the rows of the latest write to a table, read back from their files."""
@@ -180,28 +191,67 @@ class Snapshot:
     def publish(self) -> Snapshot:
         """Make this state the latest. Raises FileExistsError if another job has published meanwhile."""
         published = replace(self, version=self.version + 1)
+        Files(self.spark).require_absent(published._manifest_path(_REVISED))
+        return published._write_manifest(published._manifest_path())
+
+    def without_patches(self) -> Snapshot:
+        """Publish this state again, under the same version, in files that hold only the rows that it shows."""
+        patched = [name for name, folders in self.tables.items() if folders.patches]
+        if not patched:
+            return self
+        folded = side_by_side(self.spark, replace(self, version=self.version - 1)._folded, patched)
+        revised = replace(self, tables={**self.tables, **dict(zip(patched, folded))})
+        return revised._write_manifest(self._manifest_path(_REVISED))
+
+    def _manifest_path(self, revision: str = "") -> str:
+        return f"{self.store}/manifests/{self.version:010d}{revision}.json"
+
+    def _write_manifest(self, target: str) -> Snapshot:
         manifest = {
-            "version": published.version,
+            "version": self.version,
             "tables": {name: asdict(folders) for name, folders in self.tables.items()},
             "progress": dict(self.progress),
         }
-        files, target = Files(self.spark), f"{self.store}/manifests/{published.version:010d}.json"
+        files = Files(self.spark)
         with files.staging_beside(target) as staging:
             files.write_text(f"{staging}/manifest.json", json.dumps(manifest, indent=1))
             files.move(f"{staging}/manifest.json", target)
-        return published
+        files.note_as_own(target)
+        return self
 
     def _path(self, folder: str) -> str:
         return f"{self.store}/{folder}" if folder.startswith("tables/") else folder
 
-    def _read(self, columns: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
+    def _new_folder(self, name: str) -> str:
+        return f"tables/{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
+
+    def _read(self, columns: Mapping[str, str], folders: Sequence[str], **options: bool) -> DataFrame:
         ddl = ", ".join(f"{column} {sql_type}" for column, sql_type in columns.items())
-        return self.spark.read.schema(ddl).parquet(*map(self._path, folders))
+        return self.spark.read.schema(ddl).parquet(*map(self._path, folders), **options)
+
+    def _base(self, folders: _Folders) -> DataFrame:
+        rows = self._read(folders.columns, folders.base)
+        return rows.filter(~F.col("_metadata.file_name").isin(folders.dropped)) if folders.dropped else rows
+
+    def _read_patches(self, folders: _Folders, patches: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of `patches` that no later one overrides, deletions included, and all of their keys."""
+        rows = self._read({**folders.columns, DELETED: "boolean", _PATCH_NO: "int"}, patches)
+        newest = rows.groupBy(*folders.key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
+        return skew_join(rows, newest, newest.columns, "left_semi") if len(patches) > 1 else rows, newest
+
+    def _patched(self, folders: _Folders, base: DataFrame) -> DataFrame:
+        if not folders.patches:
+            return base
+        patches, keys = self._read_patches(folders, folders.patches)
+        current = patches.filter(~F.col(DELETED).eqNullSafe(True)).select(*folders.columns)
+        if not folders.base:
+            return current
+        return skew_join(base, keys, folders.key, "left_anti").select(*folders.columns).unionByName(current)
 
     def _write(self, name: str, write: Write) -> dict[str, _Folders]:
         """Write one new folder, and return the manifest entries of the tables that it belongs to."""
         old, rows = self._to_build_on(name, write), write.rows
-        folder = f"tables/{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
+        folder = self._new_folder(name)
         # Rows appended after a patch must not be overridden by it, so they count as a patch themselves.
         key = write.key if isinstance(write, Patch) else old.key
         numbered = rows.withColumn(_PATCH_NO, F.lit(len(old.patches))) if key else rows
@@ -222,12 +272,87 @@ class Snapshot:
 
     def _save(self, rows: DataFrame, folder: str, split_by: Sequence[str], sort_by: Sequence[str]) -> None:
         in_order = rows.sortWithinPartitions(*split_by, *sort_by) if sort_by else rows
-        in_order.write.options(**PARQUET_OPTIONS).partitionBy(*split_by).parquet(self._path(folder))
+        parquet_writer(in_order).partitionBy(*split_by).parquet(self._path(folder))
+        Files(self.spark).note_as_own(self._path(folder))
 
     def _to_build_on(self, name: str, write: Write) -> _Folders:
         if isinstance(write, Replace) or name not in self:
             return _Folders({}, [])
         folders = self.tables[name]
-        if len(folders.patches) >= MAX_PATCHES or len(folders.base) >= MAX_APPENDS:
-            return self._write(name, Replace(self.table(name), sort_by=folders.key))[name]
+        if len(folders.patches) >= MAX_PATCHES:
+            if sum(self._bytes(folders, folders.patches)) >= FOLDING_SHARE * sum(self._bytes(folders, folders.base)):
+                return self._folded(name)
+            older, recent = self._split_off_small(folders, folders.patches)
+            rows = self._read_patches(folders, recent)[0].withColumn(_PATCH_NO, F.lit(len(older)))
+            return replace(folders, patches=[*older, self._save_merged(name, rows, folders.key)])
+        if len(folders.base) >= MAX_APPENDS:
+            older, recent = self._split_off_small(folders, folders.base)
+            rows = self._base(replace(folders, base=recent))
+            return replace(folders, base=[*older, self._save_merged(name, rows, folders.key)])
         return folders
+
+    def _folded(self, name: str) -> _Folders:
+        """The table without patches. Files that hold none of their keys stay as they are."""
+        folders = self.tables[name]
+        base = self._base(folders).withColumn(_FILE, F.col("_metadata.file_name"))
+        hit = skew_join(base, self._read_patches(folders, folders.patches)[1], folders.key, "left_semi")
+        # At most one name per file, all of which Spark has already listed here.
+        touched = [row[_FILE] for row in hit.select(_FILE).distinct().collect()]
+        written = self._save_merged(name, self._patched(folders, base.filter(F.col(_FILE).isin(touched))), folders.key)
+
+        gone, files = {*folders.dropped, *touched}, Files(self.spark)
+        contents = {folder: files.sizes(self._path(folder)).keys() for folder in folders.base}
+        staying = {folder: names for folder, names in contents.items() if names - gone}
+        dropped = sorted(file_name for names in staying.values() for file_name in names & gone)
+        return _Folders(folders.columns, [*staying, written], dropped=dropped)
+
+    def _save_merged(self, name: str, rows: DataFrame, key: Sequence[str]) -> str:
+        """Write `rows` in files that each cover a range of `key`, so that later changes touch few of them."""
+        folder = self._new_folder(name)
+        self._save(rows.repartitionByRange(*key) if key else rows, folder, [], key)
+        return folder
+
+    def _bytes(self, folders: _Folders, names: Sequence[str]) -> list[int]:
+        files, dropped = Files(self.spark), set(folders.dropped)
+        contents = (files.sizes(self._path(folder)) for folder in names)
+        return [sum(size for file_name, size in sizes.items() if file_name not in dropped) for sizes in contents]
+
+    def _split_off_small(self, folders: _Folders, names: Sequence[str]) -> tuple[Sequence[str], Sequence[str]]:
+        """The older folders, and the latest ones back to one that outweighs them all.
+
+        A row is thus rewritten only when its folder about doubles.
+        """
+        sizes, cut = self._bytes(folders, names), max(len(names) - 3, 0)
+        while cut and sizes[cut - 1] <= sum(sizes[cut:]):
+            cut -= 1
+        return names[:cut], names[cut:]
+
+
+def unused_paths(kept: Sequence[Snapshot]) -> list[str]:
+    """The manifests, and then the folders and files, that a store does not need for its newest states `kept`."""
+    if not kept:
+        return []
+    files, store = Files(kept[0].spark), kept[0].store
+    current, manifests = _manifests(files, store), files.sizes(f"{store}/manifests")
+    unused = sorted({f"{store}/manifests/{name}" for name in manifests} - {current[state.version] for state in kept})
+
+    dropped_by_all: dict[str, set[str]] = {}
+    for folders in (folders for state in kept for folders in state.tables.values()):
+        for folder in (*folders.base, *folders.patches):
+            dropped_by_all.setdefault(folder, set(folders.dropped)).intersection_update(folders.dropped)
+    pending = ["tables"]
+    while pending:
+        folder = pending.pop()
+        if folder in dropped_by_all:
+            present = files.sizes(f"{store}/{folder}")
+            unused += [f"{store}/{folder}/{name}" for name in present if name in dropped_by_all[folder]]
+        elif folder.count("/") < 2 or any(used.startswith(f"{folder}/") for used in dropped_by_all):
+            pending += [f"{folder}/{name}" for name in files.sizes(f"{store}/{folder}")]
+        else:
+            unused.append(f"{store}/{folder}")
+    return unused
+
+
+def _manifests(files: Files, store: str) -> dict[int, str]:
+    """The manifest of each version in order. A revision sorts after the manifest that it replaces."""
+    return {int(name[:10]): f"{store}/manifests/{name}" for name in sorted(files.sizes(f"{store}/manifests"))}

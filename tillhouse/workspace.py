@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-PARQUET_OPTIONS = {
-    # Rows holding long lists are megabytes wide and compress tenfold, and a reader unpacks thousands of
-    # a row group's rows at once. Row groups are therefore kept small, and their size is checked often.
+# Rows holding long lists are megabytes wide and compress tenfold, and a reader unpacks thousands of
+# a row group's rows at once. Their row groups are therefore kept small, and their size is checked often.
+_FOR_LONG_VALUES = {
     "parquet.block.size": str(8 * 2**20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "32",
-    # Nobody learns of these folders before they are complete, so they need no marker file.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
 
+_made_in_this_run: set[str] = set()
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _application_scratch: dict[tuple[str, str], str] = {}
 
@@ -31,7 +34,8 @@ class Files:
     """The few file operations that jobs need, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -99,6 +103,34 @@ class Files:
         with ThreadPoolExecutor(1 + min(len(targets) // 100, 31)) as pool:
             list(pool.map(self.move, targets, targets.values()))
 
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Put files of one staging folder end to end as the new file `target`. The parts may be used up.
+
+        HDFS only relinks their blocks. Elsewhere the bytes are streamed through a small buffer.
+        """
+        system, first = self._locate(parts[0])
+        if system.hasPathCapability(first, "fs.capability.paths.concat"):
+            as_paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+            for part in parts[1:]:
+                system.concat(first, as_paths(system.listStatus(self._path(part))))
+            self.move(parts[0], target)
+            return
+        with closing(system.create(self._path(target), False)) as joined:
+            for part in parts:
+                with closing(system.open(self._path(part))) as source:
+                    source.transferTo(joined)
+
+    def note_as_own(self, path: str) -> None:
+        """Remember that this run has just created the file or folder at `path`."""
+        _made_in_this_run.add(self.absolute(path))
+
+    def remove_if_own(self, path: str) -> bool:
+        """Remove what is at `path` if this run created it, and say whether it did. Nothing else is ever removed."""
+        if _made_in_this_run.isdisjoint(accumulate(self.absolute(path).split("/"), "{}/{}".format)):
+            return False
+        system, located = self._locate(path)
+        return system.delete(located, True)
+
     @contextmanager
     def staging_beside(self, target: str) -> Iterator[str]:
         """A new hidden folder next to `target`. Whatever is still in it afterwards is removed."""
@@ -125,8 +157,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on the cluster's shared storage")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{_own_local_folder().name}"
+
+
+@functools.cache
+def _own_local_folder() -> tempfile.TemporaryDirectory:
+    """Made on first use, and removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -154,9 +191,16 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _application_scratch[place]
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a new folder. Nobody learns of it before it is complete, so it needs no marker file."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    narrow = all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema)
+    return writer if narrow else writer.options(**_FOR_LONG_VALUES)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet to `path`, which must be new, and read them back."""
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
