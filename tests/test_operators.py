@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import in_order, plan_of, rows
+from tillhouse.operators import lists as list_operators
 from tillhouse.operators import skew
 from tillhouse.operators.graph import chain_ends, connected_components
 from tillhouse.operators.keyed import flag_duplicates
@@ -105,6 +106,14 @@ def test_a_list_too_long_for_one_value_comes_in_equal_parts(listing):
     ]
 
 
+@pytest.mark.parametrize("gap", [1, 10**12])
+def test_a_hot_list_has_few_runs_however_far_apart_its_positions_are(spark, gap):
+    hot = spark.range(200_000).select(F.lit(7).alias("key"), (F.col("id") * gap).alias("place"))
+    runs = list_operators.describe_lists(Entries(hot, "key", "place", F.lit("x"), hot)).short
+    lengths = [n_entries for (n_entries,) in rows(runs.select("n_entries"))]
+    assert sum(lengths) == 200_000 and max(lengths) == 10_000 and len(lengths) < 30
+
+
 def test_pages(listing):
     entries, owners, lists = listing
     expected = [

@@ -3,7 +3,7 @@
 Keys are counted first, and each list is then built in one of three ways:
 
 - A short list is collected and sorted in one step.
-- A hot list is first printed in runs of neighbouring positions, all over the cluster. Only the
+- A hot list is first printed in runs of neighbouring entries, all over the cluster. Only the
   finished runs are then put end to end.
 - A list too long for one value is cut into parts of equal length, which callers store or write
   one after another.
@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
-from tillhouse.operators.running import number_rows, running_totals
-from tillhouse.operators.skew import GROUP_ROWS, Limit, find_hot_keys
+from tillhouse.operators.running import running_totals
+from tillhouse.operators.skew import GROUP_ROWS, Limit, find_hot_keys, hot_key_counts, split_by_keys
 from tillhouse.workspace import materialize
 
 # At about 150 bytes per entry, this keeps a printed list well below Spark's 2 GB limit for one value.
@@ -32,7 +32,7 @@ VALUE_ENTRIES = Limit("spark.tillhouse.maxValueEntries", 2_000_000)
 class Entries:
     """What to list.
 
-    Each of `rows` is one entry of the list of its `key`. The integer column `position` orders a list
+    Each of `rows` is one entry of the list of its `key`. The column `position` orders a list
     and is unique within it, unless `repeats` allows whole rows to recur. `text` prints an entry.
     `sized_by` is a table that is cheap to scan and has at least as many rows per key, each of which
     counts `weight` times if that column is named. The columns in `sums` are totalled per list.
@@ -118,16 +118,25 @@ def prepare_lists(entries: Entries, may_split: bool = False) -> Lists:
     return Lists(entries, short, materialize(parts.groupBy(entries.key).agg(F.max("part_no").alias("n_parts"))), parts)
 
 
+def describe_lists(entries: Entries) -> Lists:
+    """Lists of one part each, as a plan alone: nothing is counted or written until someone reads them."""
+    hot = hot_key_counts(entries.sized_by, [entries.key], entries.weight)
+    short, long = split_by_keys(entries.rows, hot.drop("count"))
+    runs = _print_runs(entries, long.distinct() if entries.repeats else long)
+    return Lists(entries, short.unionByName(runs, allowMissingColumns=True))
+
+
 def _piece_length(rows: DataFrame) -> int:
     """The entries in a run or part: fewer than a group may have, because a task holds many of them at once."""
     return max(GROUP_ROWS.of(rows.sparkSession) // 10, 8)
 
 
 def _print_runs(entries: Entries, rows: DataFrame) -> DataFrame:
-    """Positions are unique, so a run has no more entries than it spans positions; fewer if they have gaps."""
-    run = F.expr(f"{entries.position} div {_piece_length(rows)}")
-    by = [*entries.list_order, "run"]
-    return _print(entries, rows.withColumn("run", run).repartition(*by), by).drop("run")
+    """Entries are sorted across the cluster and cut by their rank, so gaps between positions do not matter."""
+    order, by = [entries.key, entries.position], [*entries.list_order, "run"]
+    run = F.expr(f"monotonically_increasing_id() div {_piece_length(rows)}")
+    ranked = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("run", run)
+    return _print(entries, ranked.repartition(*by), by).drop("run")
 
 
 def _print_whole(entries: Entries, rows: DataFrame) -> DataFrame:
@@ -136,9 +145,11 @@ def _print_whole(entries: Entries, rows: DataFrame) -> DataFrame:
 
 
 def _print_in_parts(entries: Entries, rows: DataFrame) -> DataFrame:
-    numbered = number_rows(rows, [entries.position], "entry_no", per=[entries.key])
-    part_no, by = _page_of_entry(_piece_length(rows)), [entries.key, "part_no"]
-    return _print(entries, numbered.withColumn("part_no", part_no).repartition(*by), by)
+    """An entry belongs to the part in which it starts, so heavy entries leave gaps in the parts' numbers."""
+    weight, by = F.col(entries.weight) if entries.weight else F.lit(1), [entries.key, "part_no"]
+    summed = running_totals(rows, [entries.position], {"so_far": weight}, [entries.key], entries.sized_by)
+    numbered = summed.withColumn("entry_no", F.col("so_far") - weight + 1)
+    return _print(entries, numbered.withColumn("part_no", _page_of_entry(_piece_length(rows))).repartition(*by), by)
 
 
 def _page_of_entry(page_size: int) -> Column:

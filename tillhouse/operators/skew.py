@@ -40,16 +40,24 @@ class HotKeys:
 
     def partition(self, rows: DataFrame, above: int = 0) -> tuple[DataFrame, DataFrame]:
         """The `rows` of all other keys, and those of the hot keys whose count is `above` the given one."""
-        keys = self.keys.filter(F.col("count") > above).drop("count")
-        cold, hot = (skew_join(rows, keys, keys.columns, how) for how in ("left_anti", "left_semi"))
-        return cold.select(*rows.columns), hot.select(*rows.columns)
+        return split_by_keys(rows, self.keys.filter(F.col("count") > above).drop("count"))
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `rows` without any of the `keys`, and those with one."""
+    without, having = (skew_join(rows, keys, keys.columns, how) for how in ("left_anti", "left_semi"))
+    return without.select(*rows.columns), having.select(*rows.columns)
+
+
+def hot_key_counts(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The keys with more rows than `GROUP_ROWS`, or as much summed `weight`, and that `count`."""
+    counts = rows.groupBy(*key).agg((F.sum(weight) if weight else F.count("*")).alias("count"))
+    return counts.filter(F.col("count") > GROUP_ROWS.of(rows.sparkSession))
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> HotKeys | None:
     """Count the rows of every key, or sum their `weight`, reading no other column. None means that no key is hot."""
-    spark = rows.sparkSession
-    counts = rows.groupBy(*key).agg((F.sum(weight) if weight else F.count("*")).alias("count"))
-    hot = counts.filter(F.col("count") > GROUP_ROWS.of(spark))
+    spark, hot = rows.sparkSession, hot_key_counts(rows, key, weight)
     leaders = hot.orderBy(F.desc("count")).limit(_INLINE_KEYS + 1).toArrow()
     if not leaders.num_rows:
         return None

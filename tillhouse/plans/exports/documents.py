@@ -52,19 +52,29 @@ def customer_histories(shop: Shop) -> Documents:
         "printed_address_2": "line_2",
     }
     heads = facts.mailing_labels(shop).select("customer_id", json_head(fields, "orders").alias("head"))
-    return Documents(heads, customer_orders(shop))
+    return Documents(heads, customer_orders(shop, may_split=True))
 
 
-def customer_orders(shop: Shop) -> Entries:
-    """Each customer's orders with their totals and items, by order id, which is not printed."""
+def customer_orders(shop: Shop, may_split: bool = False) -> Entries:
+    """Each customer's orders with their totals and items, by order id, which is not printed.
+
+    With `may_split`, an order with too many items for one value continues over several entries.
+    """
     lines = facts.priced_lines(shop)
     items = Entries(lines, "order_id", "product_id", json_object(ITEM_ENTRY), shop.orderline, sums=["line_total"])
-    orders = prepare_lists(items).of(shop.order).filter(F.col("n_entries") > 0)
+    lists = prepare_lists(items, may_split)
+    orders = lists.of(shop.order).filter(F.col("n_entries") > 0)
+    if lists.parts is not None:
+        totals = lists.parts.groupBy("order_id").agg(F.sum("line_total").alias("of_all_parts"))
+        orders = orders.join(totals, "order_id", "left")
+        orders = orders.withColumn("line_total", F.coalesce("of_all_parts", "line_total"))
     # The next level reads its entries more than once, and these are costly to build.
-    orders = materialize(orders.withColumnsRenamed({"n_entries": "n_items", "text": "items"}).drop("part_no"))
+    orders = materialize(orders.withColumnsRenamed({"n_entries": "n_items", "text": "items", "part_no": "item_part"}))
     fields = {"Order Total": money(F.col("line_total")), "Order Date": "date_placed", "Shipping Date": "date_shipped"}
-    text = F.concat(json_head(fields, "Items"), "items", F.lit(JSON_LIST_END))
-    return Entries(orders, "customer_id", "order_id", text, sized_by=orders, weight="n_items")
+    opens, closes = F.col("item_part") == 1, F.col("item_part") == F.col("n_parts")
+    text = F.concat_ws("", F.when(opens, json_head(fields, "Items")), "items", F.when(closes, JSON_LIST_END))
+    placed = orders.withColumn("place", F.struct("order_id", "item_part"))
+    return Entries(placed, "customer_id", "place", text, sized_by=orders, weight="n_items")
 
 
 def shipment_manifest(shop: Shop) -> Documents:
