@@ -1,11 +1,13 @@
 """The files that the exports write, byte for byte."""
 
+import json
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import export_text, rows, run_sql
+from tests.support import AS_IF_HUGE, export_text, rows, run_sql
+from tillhouse.operators import lists
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.analytics.queries import regional_pick_lists
 from tillhouse.plans.exports import pages, reading, writing
@@ -74,13 +76,25 @@ def test_reports_of_the_small_delivery(exports, file_name):
     assert export_text(exports / file_name) == "".join(f"{line}\n" for line in EXPECTED[file_name])
 
 
-def test_documents_written_in_fragments_give_the_same_bytes(huge_spark, awkward_dir, tmp_path):
+def test_long_lines_are_published_whole_but_never_built_whole(huge_spark, awkward_dir, tmp_path, monkeypatch):
+    def refusing_long_lists(*arguments, **options):
+        joined = join_pieces(*arguments, **options)
+        n_entries = F.regexp_count("text", F.lit('"CustomerID"|"ProductID"'))
+        return joined.filter(F.assert_true(n_entries <= AS_IF_HUGE[lists.VALUE_ENTRIES.setting]).isNull())
+
+    join_pieces = lists.join_pieces
+    monkeypatch.setattr(lists, "join_pieces", refusing_long_lists)
     writing.export_reports(Shop.read(huge_spark, awkward_dir), str(tmp_path))
     _, lines = run_sql(awkward_dir, plain_sql("export_all_reports"))
     for report in REPORTS:
-        expected = "".join(f"{doc}\n" for file_name, _, doc in lines if file_name == report.file_name)
-        assert export_text(tmp_path / report.file_name) == expected
-        assert list((tmp_path / report.file_name).glob("*.fragment"))
+        export, expected = tmp_path / report.file_name, [doc for name, _, doc in lines if name == report.file_name]
+        texts = [path.read_bytes().decode() for path in sorted(export.glob("part-*"))]
+        assert [line for text in texts for line in text.split("\n")[:-1]] == expected
+        assert export_text(export) == "".join(f"{doc}\n" for doc in expected)
+        assert list(export.glob("*.json"))
+        parsed = huge_spark.read.schema(report.ddl).json(str(export), mode="FAILFAST")
+        lengths = sorted((len(json.loads(doc)[parsed.columns[-1]]),) for doc in expected)
+        assert rows(parsed.select(F.size(parsed.columns[-1]))) == lengths
     assert sorted(path.name for path in tmp_path.iterdir()) == sorted(EXPECTED)
 
 

@@ -7,27 +7,38 @@ from pyspark.sql import functions as F
 
 from tillhouse.workspace import materialize
 
+BLOCK = ["file", "block_start"]
+
 
 def scan_lines(spark: SparkSession, path: str, line_end: str = "\n", pattern: str = "*") -> DataFrame:
-    """Every `line` with its `folder`, `file_name`, `block_start`, and a `row_id` that counts up within the block."""
-    return spark.read.text(path, lineSep=line_end, pathGlobFilter=pattern).select(
-        F.lit(path).alias("folder"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
-    )
+    """Every `line` of the files at `path` that match `pattern`, as `located` gives it."""
+    return located(spark.read.text(path, lineSep=line_end, pathGlobFilter=pattern))
+
+
+def located(text: DataFrame) -> DataFrame:
+    """Each `line` of a text source, batch or streaming, with its `file` and the `block_start` of its task's share."""
+    return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*BLOCK, "line")
+
+
+def with_row_ids(lines: DataFrame) -> DataFrame:
+    """Add a unique `row_id` that counts up within each block, and is the same in every job that reads the result.
+
+    Each job would otherwise cut the files anew, and differently once executors have come or gone. Going through
+    the JVM's RDD fixes the cut without copying a line.
+    """
+    spark, plan = lines.sparkSession, lines._jdf
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), spark)
+    return fixed.withColumn("row_id", F.monotonically_increasing_id())
 
 
-def number_lines(scanned: DataFrame, within: str) -> DataFrame:
-    """`file_name`, `line_no` and `line`, counting from 1 `within` each `file_name` or the whole `folder`.
+def number_lines(lines: DataFrame, across_files: bool) -> DataFrame:
+    """`file`, `line_no` and `line`, counting from 1 in each file, or across a folder's files in name order.
 
     Only the blocks' line counts, one row per block, are brought together to find where each block starts.
     """
-    block = ["file_name", "block_start"]
-    # A second scan could cut the files differently, for example after executors have come or gone.
-    lines = materialize(scanned)
-    blocks = lines.groupBy("folder", *block).agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
-    lines_before = F.sum("n_lines").over(Window.partitionBy(within).orderBy(*block)) - F.col("n_lines")
-    offsets = materialize(blocks.select(*block, (lines_before + 1 - F.col("first_id")).alias("offset")))
-    return lines.join(offsets, block).select("file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line")
+    lines = with_row_ids(lines)
+    blocks = lines.groupBy(*BLOCK).agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
+    scope = F.regexp_replace("file", "[^/]*$", "") if across_files else F.col("file")
+    lines_before = F.sum("n_lines").over(Window.partitionBy(scope).orderBy(*BLOCK)) - F.col("n_lines")
+    offsets = materialize(blocks.select(*BLOCK, (lines_before + 1 - F.col("first_id")).alias("offset")))
+    return lines.join(offsets, BLOCK).select("file", (F.col("row_id") + F.col("offset")).alias("line_no"), "line")

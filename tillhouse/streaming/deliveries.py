@@ -13,6 +13,7 @@ from tillhouse.operators.keyed import add_up, flag_matches, in_span_of, matching
 from tillhouse.plans.loading.cleaning import clean_customers, clean_orders, roll_up_units, unusable_units
 from tillhouse.plans.loading.screening import REJECTED_UNITS
 from tillhouse.schema import ORDER, ORDERLINE
+from tillhouse.sources.csv_files import CsvStream
 from tillhouse.sources.snapshots import REASON, Append, Patch, Snapshot
 from tillhouse.sources.tables import Shop, stored_table
 from tillhouse.streaming.publishing import StoreSink
@@ -28,7 +29,7 @@ def stored_or_delivered_customers(shop: Shop, raw_customers: DataFrame) -> DataF
     return shop.customer.unionByName(clean_customers(raw_customers))
 
 
-def ingest_orders(raw_orders: DataFrame, known_customers: DataFrame, sink: StoreSink) -> StreamingQuery:
+def ingest_orders(raw_orders: CsvStream, known_customers: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Clean arriving orders and append each distinct row once, however far apart its repeats arrive.
 
     Rows with an unusable id, or whose `customer_id` is not in `known_customers`, are quarantined.
@@ -38,7 +39,7 @@ def ingest_orders(raw_orders: DataFrame, known_customers: DataFrame, sink: Store
     whole_row = F.struct(*ORDER.columns).alias("row")
 
     def update(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        arrived = materialize(clean_orders(batch).distinct()).select("*", whole_row)
+        arrived = materialize(clean_orders(raw_orders.records(batch)).distinct()).select("*", whole_row)
         earlier = union_all(stored_table(snapshot, table) for table in (ACCEPTED_ORDERS, REJECTED_ORDERS))
         nearby = earlier.filter(in_span_of(arrived, "order_id") | F.col("order_id").isNull())
         fresh = arrived.join(matching(nearby.select(whole_row), arrived, ["row"]), "row", "left_anti")
@@ -51,7 +52,7 @@ def ingest_orders(raw_orders: DataFrame, known_customers: DataFrame, sink: Store
         checked = checked.select(*ORDER.columns, first_match(faults).alias(REASON))
         return snapshot.stage({ACCEPTED_ORDERS.name: Append(checked, quarantine=REJECTED_ORDERS.name)})
 
-    return sink.start(raw_orders, update)
+    return sink.start(raw_orders.lines, update)
 
 
 def ingested_orders(snapshot: Snapshot) -> DataFrame:
@@ -62,15 +63,17 @@ def ingested_orders(snapshot: Snapshot) -> DataFrame:
     return accepted.unionByName(snapshot.table(REJECTED_ORDERS.name).withColumnRenamed(REASON, "outcome"))
 
 
-def roll_up_arriving_units(raw_orderlines: DataFrame, sink: StoreSink) -> StreamingQuery:
+def roll_up_arriving_units(raw_orderlines: CsvStream, sink: StoreSink) -> StreamingQuery:
     """Add arriving one-row-per-unit sales to the quantities of the stored order lines."""
 
     def update(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
+        units = materialize(raw_orderlines.records(batch))
+
         def raised_lines() -> Patch:
-            added = materialize(roll_up_units(batch))
+            added = materialize(roll_up_units(units))
             nearby = stored_table(snapshot, ORDERLINE).filter(in_span_of(added, "order_id"))
             return Patch(add_up(nearby, added, ORDERLINE.key), ORDERLINE.key)
 
-        return snapshot.stage({ORDERLINE.name: raised_lines, REJECTED_UNITS: Append(unusable_units(batch))})
+        return snapshot.stage({ORDERLINE.name: raised_lines, REJECTED_UNITS: Append(unusable_units(units))})
 
-    return sink.start(raw_orderlines, update)
+    return sink.start(raw_orderlines.lines, update)
