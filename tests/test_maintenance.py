@@ -5,11 +5,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_equals_sql, contents, frame, rows
+from tests.support import assert_equals_sql, contents, frame, plan_of, rows, watching_writers, writes_noted
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, DERIVED_TABLES, repair, store_derived
-from tillhouse.plans.reports.buyers import stored_buyers
+from tillhouse.plans.reports.buyers import open_for_sql, stored_buyers
 from tillhouse.schema import LINE_CHANGES, PRICE_UPDATES, PRODUCT
 from tillhouse.sources.snapshots import Replace
 from tillhouse.sources.tables import Shop, open_store, read_table
@@ -37,6 +37,31 @@ def test_only_affected_products_are_rewritten(small_store):
     assert rows(after.table("rejected_line_changes").select("seq", "reason")) == [(3, "unknown_order")]
 
 
+def test_a_one_row_change_shuffles_no_large_table(spark, samples):
+    session, data_dir = spark.newSession(), samples / "sf0.1"
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 32_000)
+    before = store_derived(open_store(session, str(data_dir)), BUYERS)
+    assert "SortMergeJoin" in plan_of(BUYERS.build(Shop.of(before)))
+    line = Shop.of(before).orderline.filter("product_id > 5000").first()
+    with watching_writers(), writes_noted() as written:
+        after = change_lines(before, (1, "D", line.order_id, line.product_id, None))
+    assert rows(after.last_written(BUYERS.name).select("product_id")) == [(line.product_id,)]
+    for step in written[1:]:
+        assert "SortMergeJoin" not in plan_of(step) and "ShuffledHashJoin" not in plan_of(step)
+
+
+def test_opening_a_store_runs_no_job_and_shows_the_view_beside_its_copy(huge_spark, awkward_dir):
+    store = store_derived(open_store(huge_spark, awkward_dir), BUYERS).publish().store
+    context = huge_spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "opening")
+    try:
+        open_for_sql(huge_spark, store)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows(huge_spark.table("product_buyers")) == rows(huge_spark.table("mv_product_buyers")) != []
+    assert context.statusTracker().getJobIdsForGroup("opening") == []
+
+
 def test_a_buyer_stays_while_another_order_holds_the_product(small_store):
     after = change_lines(small_store, (1, "D", 101, 1, None), (2, "D", 100, 2, None))
     assert buyers(after) == {1: "2 Ada Moss, 10 Bo Reyes", 2: "", 3: ""}

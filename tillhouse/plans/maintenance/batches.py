@@ -34,10 +34,12 @@ def apply_changes(
     price_updates: DataFrame | None = None,
     run_time: datetime | None = None,
     history_in_seq_order: bool = False,
+    refresh_derived: bool = True,
 ) -> Snapshot:
     """Bring order lines, prices, price history and the stored derived tables up to date.
 
-    Returns a staged snapshot for the caller to publish. Only changed rows are written.
+    Returns a staged snapshot for the caller to publish. Only changed rows are written. Without
+    `refresh_derived`, the derived tables stay as they were until they are built again or repaired.
 
     A price update is set aside as late if a newer one of its product has been applied. With
     `history_in_seq_order` it is late as soon as any lower `batch_no` held a greater `seq`, so that
@@ -65,7 +67,7 @@ def apply_changes(
         writes[PRICE_HISTORY.name] = partial(_log_prices, applied, snapshot, run_time)
 
     for table in derived_in(snapshot):
-        if line_changes is not None or table.shows_prices:
+        if refresh_derived and (line_changes is not None or table.shows_prices):
             writes[table.name] = partial(_refresh, table, snapshot, Batch(changed_lines, applied))
     staged = logged.stage(writes)
     return staged if price_updates is None else prices.retire_history_ids(staged)

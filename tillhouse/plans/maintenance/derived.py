@@ -6,14 +6,15 @@ affected rows, and is published together with them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero, worth
+from tillhouse.operators.keyed import union_all
 from tillhouse.operators.lists import prepare_lists
 from tillhouse.plans.exports.documents import pull_list_items
 from tillhouse.plans.maintenance.lines import after_changes
@@ -45,9 +46,8 @@ class Derived:
     shows_prices: bool = False
 
     def rows_for(self, shop: Shop, keys: DataFrame) -> DataFrame:
-        """Just the rows for `keys`. Their lines are picked out once, since building reads them several times."""
-        narrowed = shop.only_products(keys) if self.key == "product_id" else shop.only_orders(keys)
-        return self.build(narrowed.using(orderline=materialize(narrowed.orderline)))
+        """Just the rows for `keys`."""
+        return self.build(shop.only_products(keys) if self.key == "product_id" else shop.only_orders(keys))
 
     def changed_rows(self, before: Snapshot, batch: Batch) -> DataFrame:
         """The new rows of the keys that a batch affects.
@@ -103,6 +103,22 @@ def store_derived(snapshot: Snapshot, *tables: Derived) -> Snapshot:
     return snapshot.stage({table.name: Replace(table.build(shop), sort_by=[table.key]) for table in tables})
 
 
+def refresh_keys(snapshot: Snapshot, affected: Sequence[DataFrame]) -> Snapshot:
+    """Recompute the derived rows of the keys that any of `affected` has a column for. Rows without an owner go."""
+
+    def patch(table: Derived, mentions: list[DataFrame]) -> Patch:
+        keys = materialize(union_all(mentions).distinct())
+        rows, removals = table.rows_for(Shop.of(snapshot), keys), keys.withColumn(DELETED, F.lit(True))
+        return Patch(rows.unionByName(removals, allowMissingColumns=True), [table.key])
+
+    writes = {
+        table.name: partial(patch, table, mentions)
+        for table in derived_in(snapshot)
+        if (mentions := [rows.select(table.key) for rows in affected if table.key in rows.columns])
+    }
+    return snapshot.stage(writes) if writes else snapshot
+
+
 def rewrite_without_lines(snapshot: Snapshot, remaining: Shop, affected: Mapping[str, DataFrame]) -> dict[str, Replace]:
     """Whole new copies of the derived tables, once some lines are gone. `affected` has their keys by column.
 

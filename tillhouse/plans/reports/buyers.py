@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lists import Entries, join_pieces, prepare_lists
+from tillhouse.operators.lists import Entries, describe_lists, join_pieces, prepare_lists
 from tillhouse.plans.reports.facts import purchases
 from tillhouse.sources.snapshots import Snapshot
 from tillhouse.sources.tables import Shop
@@ -30,17 +30,35 @@ def _labelled_buyers(shop: Shop) -> Entries:
 
 def buyers_view(shop: Shop) -> DataFrame:
     """Every product by id, with its buyers as one string such as `2 Ada Moss, 10 Bo Reyes`; empty if unsold."""
-    lists = prepare_lists(_labelled_buyers(shop)).of(shop.product.select(*_PRODUCT_COLUMNS), in_order=True)
+    lists = describe_lists(_labelled_buyers(shop)).of(shop.product.select(*_PRODUCT_COLUMNS), in_order=True)
     return lists.select(*_PRODUCT_COLUMNS, F.col("text").alias("customers"))
 
 
 def register_buyers_view(shop: Shop) -> DataFrame:
-    """Make the view available to SQL as `product_buyers`."""
+    """Make the view available to SQL as `product_buyers`. This reads and writes no data."""
     view = buyers_view(shop)
     view.createOrReplaceTempView(VIEW_NAME)
     return view.sparkSession.table(VIEW_NAME)
 
 
+def open_for_sql(spark: SparkSession, store: str) -> Snapshot:
+    """Expose a store's newest state to SQL: `shop_<table>`, `product_buyers`, and `mv_product_buyers` if stored."""
+    snapshot = Snapshot.latest(spark, store)
+    if not snapshot.version:
+        raise FileNotFoundError(f"nothing has been published in {store}")
+    Shop.of(snapshot).register_views()
+    register_buyers_view(Shop.of(snapshot))
+    spark.catalog.dropTempView(TABLE_NAME)
+    if TABLE_NAME in snapshot:
+        stored_buyers(snapshot).drop("n_buyers").createTempView(TABLE_NAME)
+    return snapshot
+
+
+def buyers_of(shop: Shop, product_ids: DataFrame) -> DataFrame:
+    """The view's rows, with `n_buyers`, for just the stored products that the column `product_id` names."""
+    return whole_lists(buyers_table(shop.only_products(product_ids)))
+
+
 def buyers_table(shop: Shop) -> DataFrame:
     """The view's rows as they are stored, with `n_buyers`.
 
@@ -52,9 +70,13 @@ def buyers_table(shop: Shop) -> DataFrame:
 
 def stored_buyers(snapshot: Snapshot) -> DataFrame:
     """The stored table with exactly one row per product."""
-    rows = snapshot.table(TABLE_NAME)
+    return whole_lists(snapshot.table(TABLE_NAME))
+
+
+def whole_lists(rows: DataFrame) -> DataFrame:
+    """Rows of `buyers_table`, with the parts of each long list joined again."""
     as_pieces = {"part_no": "position", "customers": "text", "n_buyers": "n_entries"}
     parts = rows.filter(F.col("n_parts") > 1).withColumnsRenamed(as_pieces)
-    joined = join_pieces(parts, _PRODUCT_COLUMNS, BUYER_SEPARATOR)
+    joined = join_pieces(parts, rows.drop("n_parts", *as_pieces).columns, BUYER_SEPARATOR)
     rejoined = joined.withColumnsRenamed({piece: column for column, piece in as_pieces.items()})
     return rows.filter(F.col("n_parts") == 1).drop("n_parts").unionByName(rejoined).drop("part_no")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse import schema
 from tillhouse.operators.keyed import matching
 from tillhouse.schema import Table
-from tillhouse.sources.snapshots import Snapshot
-from tillhouse.workspace import output_folder
+from tillhouse.sources.snapshots import Replace, Snapshot
+from tillhouse.workspace import materialize, output_folder
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -68,14 +68,29 @@ class Shop:
         return Shop(lambda table: tables[table.name] if table.name in tables else self.table(table))
 
     def only_products(self, keys: DataFrame) -> Shop:
-        """The same shop with just the products in `keys`, and just their lines."""
-        key = schema.PRODUCT.key
-        return self.using(product=matching(self.product, keys, key), orderline=matching(self.orderline, keys, key))
+        """The same shop with just the products in `keys`, just their lines, and just the orders of those."""
+        return self._narrowed(schema.PRODUCT, keys)
 
     def only_orders(self, keys: DataFrame) -> Shop:
         """The same shop with just the orders in `keys`, and just their lines."""
-        key = schema.ORDER.key
-        return self.using(order=matching(self.order, keys, key), orderline=matching(self.orderline, keys, key))
+        return self._narrowed(schema.ORDER, keys)
+
+    def _narrowed(self, parent: Table, keys: DataFrame) -> Shop:
+        """Lines and orders are written down as they are picked out.
+
+        Spark then knows how few they are, and broadcasts them past the large tables instead of shuffling those.
+        """
+
+        def open_table(table: Table) -> DataFrame:
+            rows = self.table(table)
+            if table in (parent, schema.ORDERLINE):
+                rows = matching(rows, keys, parent.key)
+            elif table == schema.ORDER:
+                rows = matching(rows, narrowed.orderline, table.key)
+            return materialize(rows) if table in (schema.ORDER, schema.ORDERLINE) else rows
+
+        narrowed = Shop(open_table)
+        return narrowed
 
     @property
     def city(self) -> DataFrame:
@@ -130,6 +145,12 @@ class Delivery:
         return self.table(schema.RAW_ORDERLINES)
 
 
+def copy_into_store(spark: SparkSession, data_dir: str, store: str | None = None) -> Snapshot:
+    """Stage the six tables of a data folder as files of the `store`'s own, in place of all that it holds."""
+    shop, emptied = Shop.read(spark, data_dir), Snapshot.latest(spark, output_folder(spark, store)).emptied()
+    return emptied.stage({table.name: Replace(shop.table(table), sort_by=table.key) for table in schema.SHOP_TABLES})
+
+
 def open_store(spark: SparkSession, data_dir: str, store: str | None = None) -> Snapshot:
     """The latest snapshot in the folder `store`, by default a new one in the shared folder.
 
