@@ -15,13 +15,8 @@ from tillhouse.plans.reports import facts
 from tillhouse.sources.tables import Shop
 from tillhouse.workspace import materialize
 
-# Orders with more lines than this are rare, and form one size class.
-LARGEST_SIZE_CLASS = 12
-
-# Lead times above this quantile are learned as if they lay on it, so that stragglers do not bend the fit.
-STRAGGLER_QUANTILE = 0.98
-
-_TRAITS = ("destination", "weekday", "size_class")
+_TRAITS = ("destination", "weekday")
+_SIZES = ("n_lines", "log_lines")
 
 
 def predict_lead_times(shop: Shop, cutoff: date) -> DataFrame:
@@ -29,11 +24,7 @@ def predict_lead_times(shop: Shop, cutoff: date) -> DataFrame:
     orders = materialize(_describe_orders(shop))
     training = orders.filter(F.col("date_placed") < cutoff).dropna(subset="actual_days")
     scored = orders.filter(F.col("date_placed") >= cutoff)
-    ceiling = training.approxQuantile("actual_days", [STRAGGLER_QUANTILE], 0.001)
-    if ceiling:
-        scored = _fit(training.withColumn("label", F.least("actual_days", F.lit(ceiling[0])))).transform(scored)
-    else:
-        scored = scored.withColumn("prediction", F.lit(0.0))
+    scored = scored.withColumn("prediction", F.lit(0.0)) if training.isEmpty() else _fit(training).transform(scored)
     return scored.select("order_id", "actual_days", F.greatest("prediction", F.lit(0.0)).alias("predicted_days"))
 
 
@@ -51,18 +42,19 @@ def _describe_orders(shop: Shop) -> DataFrame:
             F.when(days >= 0, days).alias("actual_days"),
             F.concat_ws(":", F.lit("state"), "state_code").alias("destination"),
             F.dayofweek("date_placed").alias("weekday"),
-            F.least(or_zero("count"), F.lit(LARGEST_SIZE_CLASS)).alias("size_class"),
+            or_zero("count").alias("n_lines"),
+            F.log1p(or_zero("count")).alias("log_lines"),
         )
     )
 
 
 def _fit(training: DataFrame) -> PipelineModel:
-    """A ridge regression that adds up one effect per trait."""
+    """One effect per trait, and a curve in the size. The Huber loss keeps stragglers from bending the fit."""
     indexes, vectors = [f"{trait}_index" for trait in _TRAITS], [f"{trait}_vector" for trait in _TRAITS]
     stages = [
         StringIndexer(inputCols=list(_TRAITS), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
-        VectorAssembler(inputCols=vectors, outputCol="features"),
-        LinearRegression(regParam=0.01),
+        VectorAssembler(inputCols=[*vectors, *_SIZES], outputCol="features"),
+        LinearRegression(labelCol="actual_days", loss="huber", regParam=0.001, tol=1e-5),
     ]
     return Pipeline(stages=stages).fit(training)
