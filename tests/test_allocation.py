@@ -3,13 +3,9 @@
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
-from tests.support import rows, run_sql, write_data_folder
-from tillhouse.plans.analytics.allocation import fill_oldest_first
+from tests.support import rows, run_sql, watching_writers, write_data_folder, writes_noted
 from tillhouse.plans.analytics.queries import fill_orders_oldest_first
 from tillhouse.schema import ORDER, ORDERLINE, PRODUCT
-from tillhouse.sources.tables import Shop
 
 
 def walk_whole_queue(data_dir):
@@ -33,16 +29,21 @@ def test_sample_and_empty_shops(spark, samples, empty_dir):
         assert rows(fill_orders_oldest_first(spark, data_dir)) == walk_whole_queue(data_dir)
 
 
-@pytest.mark.parametrize("walk_lines", [0, 25])
-def test_awkward_shop_with_little_or_no_walking(huge_spark, awkward_dir, walk_lines):
-    assert rows(fill_oldest_first(Shop.read(huge_spark, awkward_dir), walk_lines)) == walk_whole_queue(awkward_dir)
-
-
-def test_a_chain_in_which_every_order_hinges_on_the_one_before(spark, tmp_path):
-    tables = {
-        PRODUCT: [(n, "last one", Decimal(1), 1) for n in range(61)],
-        ORDER: [(n, date(2024, 1, 1), None, 1) for n in range(60)],
-        ORDERLINE: [(n, product_id, 1) for n in range(60) for product_id in (n, n + 1)],
-    }
-    shop = Shop.read(spark, write_data_folder(tmp_path, tables))
-    assert rows(fill_oldest_first(shop, walk_lines=51)) == [(n, 2, n % 2 == 0) for n in range(60)]
+def test_awkward_shop(huge_spark, awkward_dir):
+    assert rows(fill_orders_oldest_first(huge_spark, awkward_dir)) == walk_whole_queue(awkward_dir)
+
+
+def test_chains_in_which_every_order_hinges_on_the_one_before_take_as_many_passes_as_one(spark, tmp_path):
+    n_steps = []
+    for n_chains in (1, 600):
+        ids = [100 * chain + n for chain in range(n_chains) for n in range(60)]
+        tables = {
+            PRODUCT: [(n, "last one", Decimal(1), 1) for n in range(100 * n_chains)],
+            ORDER: [(n, date(2024, 1, 1), None, 1) for n in ids],
+            ORDERLINE: [(n, product_id, 1) for n in ids for product_id in (n, n + 1)],
+        }
+        with watching_writers(), writes_noted() as written:
+            decided = fill_orders_oldest_first(spark, write_data_folder(tmp_path / str(n_chains), tables))
+        assert rows(decided) == [(n, 2, n % 2 == 0) for n in ids]
+        n_steps.append(len(written))
+    assert n_steps[0] == n_steps[1]

@@ -3,34 +3,36 @@
 Every decision depends on the earlier ones, yet most can be made in parallel. An order is certain to
 be filled if the stock suffices even when all open orders before it are filled too, and certain to
 fail if one of its lines exceeds the stock. Each pass settles those orders, which tightens both
-bounds for the rest. The last few orders are walked through one by one, and so is a stretch of fixed
-length at the head of the queue whenever a pass stalls on orders that each hinge on the one before.
+bounds for the rest, and forgets the products whose stock covers all that is still asked of them.
+
+Passes go on while they halve the open lines. What is left hinges order on order. It falls into groups
+that share no product, and these are walked through side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
+from tillhouse.operators.graph import connected_components
 from tillhouse.operators.keyed import union_all
-from tillhouse.operators.running import number_rows, running_totals
+from tillhouse.operators.running import running_totals
 from tillhouse.operators.skew import skew_join
 from tillhouse.plans.reports import facts
 from tillhouse.sources.tables import Shop
 from tillhouse.workspace import materialize
 
-# The most order lines that one task ever walks through.
-WALK_LINES = 20_000
-
 _QUEUE_ORDER = ["date_placed", "order_id"]
+_ORDERS_PER_BATCH = 10_000
 
 
-def fill_oldest_first(shop: Shop, walk_lines: int = WALK_LINES) -> DataFrame:
+def fill_oldest_first(shop: Shop) -> DataFrame:
     """Every unshipped order with the `units` it asks for, and whether it is `filled`."""
     orders = facts.unshipped_orders(shop)
     lines = shop.orderline.filter(F.col("quantity") > 0).join(orders, "order_id").join(shop.product, "product_id")
@@ -38,15 +40,14 @@ def fill_oldest_first(shop: Shop, walk_lines: int = WALK_LINES) -> DataFrame:
     lines = materialize(lines.select(*_QUEUE_ORDER, "product_id", "quantity", stock))
 
     decisions = [orders.select("order_id", F.lit(True).alias("filled")).limit(0)]
-    open_lines, n_open, walk = lines, lines.count(), False
+    open_lines, n_open = lines, lines.count()
     while n_open:
-        settled = _walk_head(open_lines, n_open, walk_lines) if walk else _certain_decisions(open_lines)
-        decisions.append(materialize(settled))
-        if walk and n_open <= walk_lines:
-            break
-        open_lines = materialize(_still_open(open_lines, decisions[-1]))
+        decisions.append(materialize(_certain_decisions(open_lines)))
+        open_lines = materialize(_contested(_still_open(open_lines, decisions[-1])))
         n_before, n_open = n_open, open_lines.count()
-        walk = n_open <= walk_lines or (not walk and n_before - n_open < walk_lines)
+        if 2 * n_open > n_before:
+            decisions.append(_walk_groups(open_lines))
+            break
 
     units = lines.groupBy("order_id").agg(F.sum("quantity").alias("units"))
     decided = orders.join(units, "order_id", "left").join(union_all(decisions), "order_id", "left")
@@ -73,25 +74,36 @@ def _still_open(open_lines: DataFrame, decisions: DataFrame) -> DataFrame:
     return undecided.withColumn("stock", F.col("stock") - or_zero("taken")).drop("taken")
 
 
-def _walk_head(open_lines: DataFrame, n_open: int, walk_lines: int) -> DataFrame:
-    """Decide, one after another, the orders that lie within the oldest `walk_lines` open lines."""
-    head = open_lines
-    if n_open > walk_lines:
-        numbered = number_rows(open_lines, [*_QUEUE_ORDER, "product_id"], "place")
-        oldest = materialize(numbered.filter(F.col("place") <= walk_lines + 1))
-        cut_order = oldest.filter(F.col("place") > walk_lines).select("order_id")
-        head = oldest.join(cut_order, "order_id", "left_anti")
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        left, decisions = {}, []
-        queue = (line for batch in batches for line in batch.itertuples())
-        for order_id, lines in groupby(queue, key=lambda line: line.order_id):
-            afterwards = {line.product_id: left.get(line.product_id, line.stock) - line.quantity for line in lines}
-            filled = min(afterwards.values()) >= 0
-            if filled:
-                left.update(afterwards)
-            decisions.append((order_id, filled))
-        yield pd.DataFrame(decisions, columns=["order_id", "filled"])
-
-    queue = head.repartition(1).sortWithinPartitions(*_QUEUE_ORDER).drop("date_placed")
-    return queue.mapInPandas(walk, "order_id bigint, filled boolean")
+def _contested(open_lines: DataFrame) -> DataFrame:
+    """The lines of products that cannot serve everyone. An order without such a line is filled."""
+    short = open_lines.groupBy("product_id").agg((F.sum("quantity") > F.min("stock")).alias("short"))
+    return skew_join(open_lines, short.filter("short"), "product_id", "left_semi")
+
+
+def _walk_groups(open_lines: DataFrame) -> DataFrame:
+    """The orders that fail, found by walking the queue of each group of products that orders tie together."""
+    firsts = open_lines.groupBy("order_id").agg(F.min("product_id").alias("first_id"))
+    groups = connected_components(skew_join(open_lines, firsts, "order_id"), ("product_id", "first_id"))
+    grouped = skew_join(open_lines, groups.toDF("product_id", "group_id"), "product_id", "left")
+    queues = grouped.withColumn("group_id", F.coalesce("group_id", "product_id")).repartition("group_id")
+    queues = queues.sortWithinPartitions("group_id", *_QUEUE_ORDER)
+    lines = queues.select("group_id", "order_id", "product_id", "quantity", "stock")
+
+    def failing(batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
+        """Lines stream through, so a task remembers only the stock of one group's products."""
+        queue = (line for batch in batches for line in zip(*batch.to_pydict().values()))
+        for _, group in groupby(queue, itemgetter(0)):
+            left = {}
+            for order_id, needs in groupby(group, itemgetter(1)):
+                afterwards = {product: left.get(product, stock) - quantity for *_, product, quantity, stock in needs}
+                if min(afterwards.values()) >= 0:
+                    left.update(afterwards)
+                else:
+                    yield order_id
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order_ids = failing(batches)
+        while some := list(islice(order_ids, _ORDERS_PER_BATCH)):
+            yield pa.record_batch({"order_id": some})
+
+    return lines.mapInArrow(walk, "order_id bigint").withColumn("filled", F.lit(False))
