@@ -71,6 +71,11 @@ def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.lead_times(Shop.read(spark, data_dir))
 
 
+def order_backlog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's backlog through time: the orders and units that were waiting, and since when."""
+    return warehouse.backlog_history(Shop.read(spark, data_dir))
+
+
 def fill_orders_oldest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which unshipped orders can ship complete from stock on hand, serving the oldest first."""
     return allocation.fill_oldest_first(Shop.read(spark, data_dir))

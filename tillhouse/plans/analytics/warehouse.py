@@ -9,6 +9,9 @@ from tillhouse.functions.values import month_of, or_zero
 from tillhouse.plans.reports import facts
 from tillhouse.sources.tables import Shop
 
+# A day number after all real ones.
+_NEVER = 2**31 - 1
+
 
 def pick_lists(shop: Shop) -> DataFrame:
     """Per state and product, what all unshipped orders need, and since when."""
@@ -55,6 +58,43 @@ def restock_shortfall(shop: Shop, recent_days: int = 90) -> DataFrame:
     )
 
 
+def backlog_history(shop: Shop) -> DataFrame:
+    """Per state and day on which an order was placed or shipped: the orders open that evening, and the oldest.
+
+    Orders are first summed up by day, so the windows see one row per state and calendar day.
+    """
+    plausible = F.col("date_shipped").isNull() | (F.col("date_shipped") >= F.col("date_placed"))
+    units = shop.orderline.groupBy("order_id").agg(F.sum("quantity").alias("units"))
+    orders = facts.orders_in_states(shop.using(order=facts.dated_orders(shop).filter(plausible)))
+    moments = F.posexplode(F.array("date_placed", "date_shipped")).alias("leaves", "backlog_date")
+    events = orders.join(units, "order_id", "left").select("*", moments).dropna(subset="backlog_date")
+    placed = F.col("leaves") == 0
+    days = events.groupBy("state_code", "backlog_date").agg(
+        F.count_if(placed).alias("n_placed"),
+        F.count_if(~placed).alias("n_shipped"),
+        or_zero(F.sum(F.when(placed, F.col("units")).otherwise(-F.col("units")))).alias("more_units"),
+        F.max(F.when(placed, F.coalesce(F.unix_date("date_shipped"), F.lit(_NEVER)))).alias("cleared"),
+    )
+
+    # A day's orders become the oldest once those of all earlier days have been shipped.
+    so_far = Window.partitionBy("state_code").orderBy("backlog_date")
+    earlier_cleared = F.max("cleared").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    turns = days.filter(F.col("n_placed") > 0).select(
+        "state_code", "backlog_date", F.greatest(F.unix_date("backlog_date"), earlier_cleared).alias("turn")
+    )
+    from_day = F.date_from_unix_date("turn").alias("day")
+    oldest = turns.filter(F.col("turn") < _NEVER).groupBy("state_code", from_day).agg(F.max("backlog_date"))
+    key, n_open = ["state_code", "backlog_date"], F.sum(F.col("n_placed") - F.col("n_shipped")).over(so_far)
+    return days.join(oldest.toDF(*key, "oldest"), key, "left").select(
+        *key,
+        "n_placed",
+        "n_shipped",
+        n_open.alias("open_orders"),
+        F.sum("more_units").over(so_far).alias("open_units"),
+        F.when(n_open > 0, F.max("oldest").over(so_far)).alias("oldest_open_date"),
+    )
+
+
 def lead_times(shop: Shop) -> DataFrame:
     """Per state and month: how many orders wait or shipped too early, and the others' days until shipping.
 
