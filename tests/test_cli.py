@@ -34,6 +34,17 @@ def test_changes_reach_the_buyers_table_and_the_exports(spark, small_store, tmp_
     assert json.loads(export_text(tmp_path / "exports" / "prod.json").splitlines()[-1])["currentPrice"] == 25
 
 
+def test_a_store_can_be_asked_and_lists_what_retiring_frees(spark, small_store, tmp_path, capsys):
+    store = small_store.store
+    main(["buyers", store, "2", "2", "99", "--save", str(tmp_path / "buyers")], spark)
+    assert rows(spark.read.parquet(str(tmp_path / "buyers"))) == [(2, '48" Shelf', 1, "10 Bo Reyes")]
+    main(["sql", store, "SELECT customers FROM mv_product_buyers JOIN shop_product USING (product_id)"], spark)
+    assert "2 Ada Moss, 10 Bo Reyes" in capsys.readouterr().out
+    main(["dedupe", store], spark)
+    main(["retire", store], spark)
+    assert f"{store}/manifests/0000000001.json" in capsys.readouterr().out.splitlines()
+
+
 def test_a_refused_delivery_ends_with_an_error(spark, small_store, tmp_path):
     csv_dir = write_small_delivery(tmp_path / "csv", orderlines="999,1\n")
     with pytest.raises(SystemExit, match="refused"):

@@ -5,12 +5,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows, run_sql
-from tillhouse.plans.integrity import checks, deletes, queries, rekeying
+from tests.support import contents, frame, rows, run_sql
+from tillhouse.plans.integrity import checks, deletes, key_changes, queries, rekeying
 from tillhouse.plans.maintenance.batches import apply_changes
-from tillhouse.plans.maintenance.derived import DERIVED_TABLES, store_derived
-from tillhouse.schema import CUSTOMER, KEY_CHANGES, ORDERLINE, PARENT_TABLES, PRICE_UPDATES, PRODUCT
-from tillhouse.sources.snapshots import Append
+from tillhouse.plans.maintenance.derived import BUYERS, DERIVED_TABLES, store_derived
+from tillhouse.schema import CUSTOMER, KEY_CHANGES, ORDERLINE, PARENT_TABLES, PRICE_HISTORY, PRICE_UPDATES, PRODUCT
+from tillhouse.sources.snapshots import Append, Snapshot
 from tillhouse.sources.tables import Shop
 
 
@@ -59,6 +59,13 @@ def test_the_awkward_shop_breaks_only_its_links(spark, awkward_dir):
     assert rows(queries.check_stored_tables(spark, awkward_dir).filter("n_violations > 0")) == expected
 
 
+def test_a_store_is_audited_with_its_price_history(spark, small_store):
+    orphan = frame(spark, PRICE_HISTORY, [(1, Decimal(1), Decimal(2), None, 99)])
+    small_store.stage({PRICE_HISTORY.name: Append(orphan)}).publish()
+    found = rows(queries.check_stored_tables(spark, small_store.store).filter("n_violations > 0"))
+    assert found == [("price_history", "product_id", "foreign_key", 1), ("price_history", "ts", "not_null", 1)]
+
+
 def test_deletes_cascade_or_are_refused(spark, small_store):
     asked = [{"zip": 501, "customer_id": 2}, {"customer_id": 12}, {"order_id": 100, "product_id": 2}, {"product_id": 3}]
     after = deletes.delete_rows(repriced(small_store, 1, 3), deletes.delete_requests(requests(spark, "D", *asked)))
@@ -110,6 +117,43 @@ def test_new_keys_reach_all_children(spark, small_store):
     assert rows(refused) == [(2, "key_taken"), (3, "key_contested"), (4, "unknown_key")]
 
 
+def test_refused_requests_stay_refused_when_their_feed_is_sent_again(spark, small_store):
+    # Once order 103 is gone its customer could go too, and once customer 12 has moved its id would be free.
+    to_delete = requests(spark, "D", {"order_id": 103}, {"customer_id": 11})
+    to_move = requests(spark, "U", *({"customer_id": old, "new_customer_id": new} for old, new in ((12, 13), (2, 12))))
+
+    def handle(snapshot):
+        rekeying.rekey(deletes.carry_out_deletes(snapshot, to_delete), to_move, [CUSTOMER]).publish()
+        return Snapshot.latest(spark, snapshot.store)
+
+    once = handle(small_store)
+    assert rows(Shop.of(once).customer.select("customer_id")) == [(2,), (10,), (11,), (13,)]
+    assert contents(handle(once)) == contents(once)
+
+
+def test_deletes_and_renumberings_reach_all_derived_tables_once(spark, small_store):
+    moves = [{"product_id": 2, "new_product_id": 3}, {"order_id": 103, "new_order_id": 7}]
+    feed = requests(spark, "D", {}, {}, {"product_id": 3}).union(requests(spark, "U", *moves))
+    after = key_changes.apply_key_changes(store_derived(small_store, *DERIVED_TABLES), feed)
+    assert rows(Shop.of(after).product.select("product_id", "product_name")) == [(1, "Oak Table"), (3, '48" Shelf')]
+    assert rows(after.last_written(BUYERS.name).select("product_id").distinct()) == [(2,), (3,)]
+    for table in DERIVED_TABLES:
+        assert rows(after.table(table.name)) == rows(table.build(Shop.of(after)))
+    assert key_changes.apply_key_changes(after, feed) == after
+
+
+def test_repeated_sign_ups_are_merged_once_and_placeholders_link_nobody(spark, small_store):
+    emails = {1: " ADA@example.com", 5: "none@till", 6: "none@till"}
+    sign_ups = [(n, "A", "M", email, f"{n} Bay Rd", None, None, None, 501) for n, email in emails.items()]
+    before = small_store.stage({CUSTOMER.name: Append(frame(spark, CUSTOMER, sign_ups))})
+    after = key_changes.merge_duplicate_customers(before, ["None@Till"])
+    assert rows(after.table(key_changes.MERGED_IDS)) == [(2, 1)]
+    assert rows(Shop.of(after).order.select("order_id", "customer_id")) == [(100, 10), (101, 1), (102, 1), (103, 11)]
+    assert rows(after.table(BUYERS.name)) == rows(BUYERS.build(Shop.of(after)))
+    assert rows(after.last_written(BUYERS.name).select("product_id").distinct()) == [(1,)]
+    assert key_changes.merge_duplicate_customers(after, ["None@Till"]) == after
+
+
 def test_renumbering_stops_at_a_table_whose_keys_are_not_unique(spark, small_store):
     twin = Shop.of(small_store).customer.filter(F.col("customer_id") == 12)
     with pytest.raises(rekeying.DuplicateKeyError, match="customer holds the key 12"):

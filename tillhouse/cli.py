@@ -8,13 +8,17 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.plans.exports.reading import reconcile
 from tillhouse.plans.exports.writing import export_reports
-from tillhouse.plans.integrity import deletes, rekeying
+from tillhouse.plans.integrity import deletes, key_changes, rekeying, retiring
+from tillhouse.plans.integrity.queries import PLACEHOLDER_EMAILS
+from tillhouse.plans.integrity.requests import claim
 from tillhouse.plans.loading import merging, nightly, refresh
 from tillhouse.plans.maintenance import derived
 from tillhouse.plans.maintenance.batches import apply_changes
+from tillhouse.plans.reports import buyers
 from tillhouse.schema import CUSTOMER, KEY_CHANGES, LINE_CHANGES, PARENT_TABLES, PRICE_UPDATES, Table
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import read_delivery
@@ -88,14 +92,14 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out the delete requests of a key change feed, refusing those that would leave orphans."""
-    requests = deletes.delete_requests(_feed(spark, args.requests, KEY_CHANGES))
-    derived.repair_all(deletes.delete_rows(_published(spark, args.store), requests)).publish()
+    requests = _feed(spark, args.requests, KEY_CHANGES)
+    derived.repair_all(deletes.carry_out_deletes(_published(spark, args.store), requests)).publish()
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Erase the customers that a key change feed asks to delete, with their orders."""
-    requests = deletes.delete_requests(_feed(spark, args.requests, KEY_CHANGES))
-    deletes.erase_customers(_published(spark, args.store), requests[CUSTOMER]).publish()
+    logged, fresh = claim(_published(spark, args.store), _feed(spark, args.requests, KEY_CHANGES), "erase", [CUSTOMER])
+    deletes.erase_customers(logged, fresh.select("customer_id")).publish()
 
 
 def _rekey(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,6 +108,34 @@ def _rekey(spark: SparkSession, args: argparse.Namespace) -> None:
     derived.repair_all(rekeying.rekey(_published(spark, args.store), requests, PARENT_TABLES)).publish()
 
 
+def _keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry out the deletes and then the renumberings of a key change feed, and publish them together."""
+    key_changes.apply_key_changes(_published(spark, args.store), _feed(spark, args.requests, KEY_CHANGES)).publish()
+
+
+def _dedupe(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold each person's repeated sign-ups into one customer, who takes over their orders."""
+    key_changes.merge_duplicate_customers(_published(spark, args.store), args.placeholders).publish()
+
+
+def _retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the newest states out of all files that hold retired rows, and list the paths that can now be deleted."""
+    for path in retiring.retire(spark, _published(spark, args.store).store, args.keep):
+        print(path)
+
+
+def _buyers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Look up the current buyers of some products."""
+    asked = spark.range(1).select(F.explode(F.lit(args.product_ids)).alias("product_id"))
+    _show_or_save(buyers.buyers_of(Shop.of(_published(spark, args.store)), asked), args.save)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL on a store's tables, the buyers view and its stored copy."""
+    buyers.open_for_sql(spark, _published(spark, args.store).store)
+    _show_or_save(spark.sql(args.statement), args.save)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the four reports from a store, and check them against it."""
     shop = Shop.of(_published(spark, args.store))
@@ -114,9 +146,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one named job on a data folder."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.save:
-        result.write.parquet(args.save)
+    _show_or_save(named_queries()[args.name](spark, args.data_dir), args.save)
+
+
+def _show_or_save(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
     else:
         result.show(truncate=60)
 
@@ -156,13 +191,18 @@ def _parser() -> argparse.ArgumentParser:
         reads_feeds.add_argument("--lines", metavar="PATH", help="Parquet files of order line changes")
         reads_feeds.add_argument("--prices", metavar="PATH", help="Parquet files of price updates")
     follow.add_argument("--interval", help='keep running, with a batch this often, such as "1 minute"')
-    for action in (_delete, _erase, _rekey):
+    for action in (_delete, _erase, _rekey, _keys):
         command(action, "store", "requests")
+    dedupe, retire, lookup = command(_dedupe, "store"), command(_retire, "store"), command(_buyers, "store")
+    dedupe.add_argument("--placeholders", nargs="*", default=PLACEHOLDER_EMAILS, help="emails that link nobody")
+    retire.add_argument("--keep", type=int, default=1, help="the number of states that stay readable")
+    lookup.add_argument("product_ids", nargs="+", type=int)
     command(_export, "store", "out_dir")
     query = command(_query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its first rows")
+    for answers in (query, lookup, command(_sql, "store", "statement")):
+        answers.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
     return parser
 
 

@@ -5,13 +5,14 @@ Functions that take a snapshot return a staged one for the caller to publish.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_id
 from tillhouse.operators.keyed import union_all
+from tillhouse.plans.integrity.requests import claim
 from tillhouse.plans.loading.refresh import LOAD_WARNINGS
 from tillhouse.plans.maintenance.derived import rewrite_without_lines
 from tillhouse.schema import DELETE, ID, ORDERLINE, PARENT_TABLES, RAW_CUSTOMERS, Table, links_to
@@ -46,6 +47,14 @@ def blocked_deletes(shop: Shop, requests: Requests) -> DataFrame:
     return union_all(rows.toDF("table_name", "key_value", "child_table", "child_rows") for rows in blocked)
 
 
+def carry_out_deletes(snapshot: Snapshot, key_changes: DataFrame, tables: Sequence[Table] = PARENT_TABLES) -> Snapshot:
+    """`delete_rows` for those of a feed's requests that the store has not handled before, refused or not."""
+    logged, fresh = claim(snapshot, key_changes, "delete", tables)
+    if REFUSED_DELETES in snapshot and fresh.isEmpty():
+        return snapshot
+    return delete_rows(logged, delete_requests(fresh, tables))
+
+
 def delete_rows(snapshot: Snapshot, requests: Requests) -> Snapshot:
     """Delete the requested rows: an order with its lines, and a product with its price history.
 

@@ -6,30 +6,38 @@ return what they read back from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
-from tillhouse.plans.integrity import checks, deletes, rekeying
+from tillhouse.plans.integrity import checks, deletes, key_changes, rekeying, retiring
 from tillhouse.plans.loading.cleaning import clean_delivery
+from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, store_derived
 from tillhouse.plans.maintenance.prices import FIXED_RUN_TIME, backfill_history
-from tillhouse.plans.reports.buyers import stored_buyers
+from tillhouse.plans.reports.buyers import VIEW_NAME, stored_buyers
 from tillhouse.schema import (
     CITY,
     CUSTOMER,
     FOREIGN_KEYS,
     KEY_CHANGES,
+    LINE_CHANGES,
     ORDER,
     ORDERLINE,
     PRICE_HISTORY,
     PRICE_UPDATES,
     PRODUCT,
     SHOP_TABLES,
+    Table,
     links_from,
 )
 from tillhouse.sources.snapshots import Snapshot
-from tillhouse.sources.tables import Delivery, Shop, open_store, read_table
+from tillhouse.sources.tables import Delivery, Shop, copy_into_store, open_store, read_table
+
+# What the till enters for a customer who gives no email.
+PLACEHOLDER_EMAILS = ("none@till.example",)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +56,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored rows break each declared constraint: keys, links, required values, widths and signs."""
-    return checks.constraint_report(Shop.read(spark, data_dir))
+    """How many stored rows break each declared constraint: keys, links, required values, widths and signs.
+
+    `data_dir` may also be a store, whose newest state is then audited with its price history.
+    """
+    snapshot = Snapshot.latest(spark, data_dir)
+    return checks.constraint_report(Shop.of(snapshot if snapshot.version else _with_price_history(spark, data_dir)))
 
 
 def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +72,10 @@ def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Carry out the delete requests, with their cascades. Returns the key of every remaining row."""
-    requests = deletes.delete_requests(read_table(spark, data_dir, KEY_CHANGES))
-    shop = Shop.of(deletes.delete_rows(_with_price_history(spark, data_dir, out_dir), requests).publish())
-    return union_all(
-        shop.table(table).select(
-            F.lit(table.name).alias("table_name"),
-            F.concat_ws(":", *(F.col(column).cast("string") for column in table.key)).alias("row_key"),
-        )
-        for table in SHOP_TABLES
-    )
+    before = _with_price_history(spark, data_dir, out_dir)
+    shop = Shop.of(deletes.carry_out_deletes(before, read_table(spark, data_dir, KEY_CHANGES)).publish())
+    listings = (shop.table(table).select(F.lit(table.name), _key_text(table)) for table in SHOP_TABLES)
+    return union_all(listing.toDF("table_name", "row_key") for listing in listings)
 
 
 def erase_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,8 +89,8 @@ def erase_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def rekey_zips_and_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Change zips and customer ids. Returns each customer's keys, city and number of orders afterwards."""
-    key_changes = read_table(spark, data_dir, KEY_CHANGES)
-    after = rekeying.rekey(open_store(spark, data_dir, out_dir), key_changes, [CITY, CUSTOMER]).publish()
+    requests = read_table(spark, data_dir, KEY_CHANGES)
+    after = rekeying.rekey(open_store(spark, data_dir, out_dir), requests, [CITY, CUSTOMER]).publish()
     shop = Shop.of(after)
     orders = shop.order.groupBy("customer_id").agg(F.count("*").alias("n_orders"))
     customers = after.table(CUSTOMER.name).join(shop.city, "zip", "left").join(orders, "customer_id", "left")
@@ -92,8 +99,8 @@ def rekey_zips_and_customers(spark: SparkSession, data_dir: str, out_dir: str |
 
 def rekey_orders_and_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Change order and product ids, also in lines and price history. Returns each line's old and new key."""
-    key_changes = read_table(spark, data_dir, KEY_CHANGES)
-    after = rekeying.rekey(_with_price_history(spark, data_dir, out_dir), key_changes, [ORDER, PRODUCT]).publish()
+    requests = read_table(spark, data_dir, KEY_CHANGES)
+    after = rekeying.rekey(_with_price_history(spark, data_dir, out_dir), requests, [ORDER, PRODUCT]).publish()
     return after.table(ORDERLINE.name).select("old_order_id", "old_product_id", *ORDERLINE.columns)
 
 
@@ -102,7 +109,55 @@ def resolve_customer_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return rekeying.final_customer_ids(Shop.read(spark, data_dir).customer, read_table(spark, data_dir, KEY_CHANGES))
 
 
-def _with_price_history(spark: SparkSession, data_dir: str, out_dir: str | None) -> Snapshot:
+def apply_key_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry out all deletes and renumberings once. Returns the key and one `detail` of every row afterwards."""
+    before = _with_buyers(_with_price_history(spark, data_dir, out_dir))
+    after = key_changes.apply_key_changes(before, read_table(spark, data_dir, KEY_CHANGES)).publish()
+    details = "city_name", "zip", "product_name", "customer_id", "quantity", "product_id"
+    listings = [
+        after.table(table.name).select(F.lit(table.name), _key_text(table), F.col(detail).cast("string"))
+        for table, detail in zip(SHOP_TABLES, details)
+    ]
+    listings.append(stored_buyers(after).select(F.lit(VIEW_NAME), _key_text(PRODUCT), "customers"))
+    return union_all(listing.toDF("table_name", "row_key", "detail") for listing in listings)
+
+
+def merge_duplicate_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, placeholders: Sequence[str] = PLACEHOLDER_EMAILS
+) -> DataFrame:
+    """Fold repeated sign-ups into one customer. Returns each customer's ids, order's customer and product's buyers."""
+    before = _with_buyers(open_store(spark, data_dir, out_dir))
+    after = key_changes.merge_duplicate_customers(before, placeholders).publish()
+    listings = (
+        key_changes.ids_by_customer(after).select(F.lit(CUSTOMER.name), "customer_id", "ids"),
+        after.table(ORDER.name).select(F.lit(ORDER.name), "order_id", F.col("customer_id").cast("string")),
+        stored_buyers(after).select(F.lit(VIEW_NAME), "product_id", "customers"),
+    )
+    return union_all(listing.toDF("table_name", "row_id", "detail") for listing in listings)
+
+
+def retire_old_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep: int = 1) -> DataFrame:
+    """Build a store, apply both feeds, erase the customers asked for, and retire all but the newest `keep` states.
+
+    Returns per table the rows visible, the rows retired, and how many of those any file still holds.
+    """
+    loaded = store_derived(copy_into_store(spark, data_dir, out_dir), BUYERS).publish()
+    feeds = read_table(spark, data_dir, LINE_CHANGES), read_table(spark, data_dir, PRICE_UPDATES)
+    changed = apply_changes(loaded, *feeds, FIXED_RUN_TIME).publish()
+    requests = deletes.delete_requests(read_table(spark, data_dir, KEY_CHANGES), [CUSTOMER])
+    erased = deletes.erase_customers(changed, requests[CUSTOMER]).publish()
+    return retiring.retire_and_verify(spark, erased.store, keep)
+
+
+def _key_text(table: Table) -> Column:
+    return F.concat_ws(":", *(F.col(column).cast("string") for column in table.key))
+
+
+def _with_buyers(snapshot: Snapshot) -> Snapshot:
+    return snapshot if BUYERS.name in snapshot else store_derived(snapshot, BUYERS).publish()
+
+
+def _with_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Snapshot:
     """A data folder holds no history table, so a new store gets the history that its price feed describes."""
     snapshot = open_store(spark, data_dir, out_dir)
     if PRICE_HISTORY.name in snapshot:

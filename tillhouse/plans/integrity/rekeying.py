@@ -11,6 +11,7 @@ from tillhouse.functions.values import first_match, or_zero
 from tillhouse.operators.graph import chain_ends
 from tillhouse.operators.keyed import duplicate_keys, flag_duplicates, flag_matches, latest_per_key, matching, union_all
 from tillhouse.operators.running import with_previous
+from tillhouse.plans.integrity.requests import claim
 from tillhouse.schema import CUSTOMER, ID, SHOP_TABLES, UPDATE_KEY, Table
 from tillhouse.sources.snapshots import REASON, Replace, Snapshot
 from tillhouse.sources.tables import Shop
@@ -21,6 +22,10 @@ class DuplicateKeyError(ValueError):
     """A table would be published with a key that several rows hold."""
 
 
+def moves_of(table: Table) -> str:
+    return f"rekeyed_{table.name}"
+
+
 def key_moves(key_changes: DataFrame, table: Table) -> DataFrame:
     """The requests in a feed to change a key of `table`, as `seq`, `old_key` and `new_key`."""
     column = table.key[0]
@@ -42,20 +47,24 @@ def rekey(snapshot: Snapshot, key_changes: DataFrame, parents: Sequence[Table])
 
     Returns a staged snapshot for the caller to publish. Rewritten rows keep each earlier value in
     `old_<column>`. Requests end up in `rekeyed_<table>` or, with a reason, in `refused_rekeys_<table>`.
+    Those that the store has handled before, refused or not, are skipped.
     """
+    logged, key_changes = claim(snapshot, key_changes, "rekey", parents)
+    if all(moves_of(parent) in snapshot for parent in parents) and key_changes.isEmpty():
+        return snapshot
     shop = Shop.of(snapshot)
     decisions = {
-        f"rekeyed_{parent.name}": Replace(
+        moves_of(parent): Replace(
             screen_moves(key_moves(key_changes, parent), shop.table(parent).select(*parent.key)),
             quarantine=f"refused_rekeys_{parent.name}",
         )
         for parent in parents
     }
-    snapshot = snapshot.stage(decisions)
+    snapshot = logged.stage(decisions)
 
     rewritten: dict[Table, DataFrame] = {}
     for parent in parents:
-        column, moves = parent.key[0], snapshot.table(f"rekeyed_{parent.name}")
+        column, moves = parent.key[0], snapshot.table(moves_of(parent))
         for table in (table for table in SHOP_TABLES if column in table.columns):
             rewritten[table] = _moved(rewritten.get(table, shop.table(table)), column, moves)
     snapshot = snapshot.stage({table.name: Replace(rows) for table, rows in rewritten.items()})

@@ -1,20 +1,11 @@
 -- The key changes that may be made: the last per stored old key, to a free key that no other wants.
-WITH asked AS (
-  SELECT seq, unnest(['zip', 'customer', 'order', 'product']) AS kind,
-         unnest([zip::BIGINT, customer_id, order_id, product_id]) AS old_key,
-         unnest([new_zip::BIGINT, new_customer_id, new_order_id, new_product_id]) AS new_key
-  FROM key_changes WHERE op = 'U'
-), counting AS (
-  SELECT kind, old_key, arg_max(new_key, seq) AS new_key
-  FROM asked WHERE old_key IS NOT NULL AND new_key IS NOT NULL GROUP BY kind, old_key
-), uncontested AS (
-  SELECT * FROM counting QUALIFY count(*) OVER (PARTITION BY kind, new_key) = 1
-), held (kind, held_key) AS (
+-- uses: uncontested_key_moves
+WITH held (kind, held_key) AS (
   SELECT 'zip', zip::BIGINT FROM shop_city
   UNION ALL SELECT 'customer', customer_id FROM shop_customer
   UNION ALL SELECT 'order', order_id FROM shop_order
   UNION ALL SELECT 'product', product_id FROM shop_product
 )
-SELECT * FROM uncontested u
+SELECT * FROM uncontested_key_moves u
 WHERE EXISTS (FROM held h WHERE h.kind = u.kind AND held_key = old_key)
   AND NOT EXISTS (FROM held h WHERE h.kind = u.kind AND held_key = new_key)
