@@ -125,7 +125,7 @@ def frequent_sets(members: DataFrame, min_support: int, narrow_group: int = NARR
         starts = occurrences.select("group", "items", F.slice("items", 2, overlap).alias("shared"))
         ends = occurrences.select("group", F.slice("items", 1, overlap), F.element_at("items", -1))
         grown = starts.join(ends.toDF("group", "shared", "last"), ["group", "shared"])
-        grown = grown.select("group", F.array_append("items", F.col("last")).alias("items"))
+        grown = materialize(grown.select("group", F.array_append("items", F.col("last")).alias("items")))
         counted = grown.groupBy("items").agg(F.count("*").alias("n_groups"))
         frequent = materialize(counted.filter(F.col("n_groups") >= min_support))
         if frequent.isEmpty():
