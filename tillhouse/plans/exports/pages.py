@@ -12,7 +12,7 @@ from tillhouse.functions.printing import JSON_LIST_END, json_head
 from tillhouse.operators.lists import Entries, print_pages
 from tillhouse.plans.exports.documents import catalog_buyers, customer_orders, order_history
 from tillhouse.plans.exports.writing import leading_number
-from tillhouse.schema import CUSTOMER, PRODUCT, Table
+from tillhouse.plans.reports.facts import customers_in_cities
 from tillhouse.sources.json_lines import read_lines, write_lines
 from tillhouse.sources.tables import Shop
 from tillhouse.workspace import Files, scratch_scope
@@ -22,22 +22,23 @@ PAGE_SIZE = 250
 
 @dataclass(frozen=True)
 class PagedList:
-    """A list that each row of `owner` has, and the JSON keys of the owner's id and of the list."""
+    """A list that each `key` of `owners` has, and the JSON keys of the owner's id and of the list."""
 
-    owner: Table
+    owners: Callable[[Shop], DataFrame]
+    key: str
     entries: Callable[[Shop], Entries]
     id_key: str
     list_key: str
 
 
-ORDER_HISTORY = PagedList(PRODUCT, order_history, "ProductID", "order_history")
-PRODUCT_BUYERS = PagedList(PRODUCT, catalog_buyers, "ProductID", "customers")
-CUSTOMER_ORDERS = PagedList(CUSTOMER, customer_orders, "CustomerID", "orders")
+ORDER_HISTORY = PagedList(lambda shop: shop.product, "product_id", order_history, "ProductID", "order_history")
+PRODUCT_BUYERS = PagedList(lambda shop: shop.product, "product_id", catalog_buyers, "ProductID", "customers")
+CUSTOMER_ORDERS = PagedList(customers_in_cities, "customer_id", customer_orders, "CustomerID", "orders")
 
 
 def export_pages(shop: Shop, paged: PagedList, target: str, page_size: int = PAGE_SIZE) -> None:
     """Write one line per owner and page, in that order. An owner without entries gets one empty page."""
-    owners, key = shop.table(paged.owner), paged.owner.key[0]
+    owners, key = paged.owners(shop), paged.key
     Files(owners.sparkSession).require_absent(target)
     head = json_head({paged.id_key: key, "page_no": "page_no", "n_entries": "n_entries"}, paged.list_key)
     with scratch_scope(owners.sparkSession):
@@ -49,7 +50,7 @@ def read_pages(spark: SparkSession, paged: PagedList, export: str) -> DataFrame:
     """A paged export as the owner's id, `page_no`, `n_entries` and the page's JSON array."""
     start = F.instr("line", "[")
     return read_lines(spark, export).select(
-        leading_number(1).alias(paged.owner.key[0]),
+        leading_number(1).alias(paged.key),
         leading_number(2).cast("int").alias("page_no"),
         leading_number(3).cast("int").alias("n_entries"),
         F.col("line").substr(start, F.length("line") - start).alias(paged.list_key),

@@ -69,7 +69,7 @@ def buyer_list_pages(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def customer_order_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each customer's orders, with their items, in pages of 250 orders."""
+    """Write the orders that `cust.json` lists, with their items, in pages of 250 orders."""
     return _export_pages(spark, data_dir, out_dir, pages.CUSTOMER_ORDERS)
 
 
