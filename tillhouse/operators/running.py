@@ -61,6 +61,13 @@ def running_totals(
     return _accumulate(_SUM, rows, order, totals, per, sized_by)
 
 
+def sliced_running_totals(
+    rows: DataFrame, order: Sequence[str], totals: Mapping[str, Column], per: Sequence[str]
+) -> DataFrame:
+    """`running_totals` for groups that may all be large, so that they are sliced without being counted first."""
+    return _in_slices(_SUM, rows, order, totals, per)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, per: Sequence[str] = ()) -> DataFrame:
     """Add the bigint column `name`: the row's position from 1, in the table or in groups that are all large."""
     return _in_slices(_SUM, rows, order, {name: F.lit(1)}, per)
