@@ -39,7 +39,7 @@ def test_unseen_texts_are_recognised_with_fitting_confidence(spark, classifier):
 
 def test_odd_rows(spark, classifier):
     long_text = prose(Random(3), 50, "aa") + " " + prose(Random(3), 300_000, "cc")
-    cases = [(None, "und"), ("", "und"), ("12 😀 \u0301", "und"), ("SCHÖBER", "bb"), ("SCHÖBER", "bb"), (long_text, "cc")]
+    cases = [(None, "und"), ("", "und"), ("12 😀 \u0301", "und"), *[("SCHÖBER", "bb")] * 2, (long_text, "cc")]
     predicted = classifier.predict(with_clashing_columns(table(spark, cases, LABELLED)))
     assert predicted.columns == ["text", "lang", *(name for name in CLASHING if name != "score"), "lang_pred", "score"]
     assert len(results := rows(predicted)) == len(cases)
@@ -56,7 +56,8 @@ def test_order_and_partitions_do_not_change_the_model(huge_spark, training, clas
 
 def test_weights_of_several_learners_are_averaged(spark, training, monkeypatch):
     monkeypatch.setattr(language, "_EXAMPLES_PER_LEARNER", 50)
-    predicted = fit_language_classifier(table(spark, training, LABELLED)).predict(table(spark, examples(4, 50, 3), LABELLED))
+    averaged = fit_language_classifier(table(spark, training, LABELLED))
+    predicted = averaged.predict(table(spark, examples(4, 50, 3), LABELLED))
     assert predicted.filter(F.col("lang") != F.col("lang_pred")).isEmpty()
 
 

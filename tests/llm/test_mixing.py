@@ -25,7 +25,8 @@ def records():
 
 def planned(session, records):
     docs = with_clashing_columns(table(session, records, SOURCED))
-    return docs, plan_mix(docs, table(session, WEIGHTS, "source string, weight double"), block_words=16, shard_blocks=32)
+    weights = table(session, WEIGHTS, "source string, weight double")
+    return docs, plan_mix(docs, weights, block_words=16, shard_blocks=32)
 
 
 @pytest.fixture(scope="module")

@@ -17,6 +17,9 @@ from tests.support import in_order, rows
 from tillhouse.llm import pieces
 from tillhouse.llm.queries import TOKENIZER_FILE
 
+# The special ids, bytes that can begin or continue a character, and pieces that start with a space.
+TRICKY_IDS = [0, 1, 2, 35, 100, 132, 153, 172, 198, 229, 240, 259, 264, 28705]
+
 
 @pytest.fixture(scope="module")
 def library(tokenizer_dir):
@@ -48,12 +51,12 @@ def test_any_text(codec, library, texts):
 def test_every_piece_pieces_glued_together_and_long_runs(codec, library):
     dice, known = Random(1), list(codec.ids)
     glued = ["".join(dice.choices(known, k=6)) for _ in range(3000)]
-    runs = [unit * n + end for unit in (" ", "=", "-", "a", "ab", "* ") for n in (*range(70), 3001) for end in ("", "x")]
+    runs = [unit * n + end for unit in (*" =-a", "ab", "* ") for n in (*range(70), 3001) for end in ("", "x")]
     assert_as_library(codec, library, known + glued + runs)
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 2, 35, 100, 132, 153, 172, 198, 229, 240, 259, 264, 28705])), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(TRICKY_IDS)), min_size=1))
 def test_any_ids_decode_as_in_the_library(codec, library, sequences):
     decoded = codec.decode(pa.array(map(packed, sequences), pa.binary()))
     assert decoded.to_pylist() == [library.decode(ids) for ids in sequences]

@@ -36,7 +36,7 @@ def records():
     """Groups that are tight, loose and around the threshold, a chain along a circle, and odd rows."""
     random = np.random.default_rng(3)
     groups = ((70, 0.05), (40, 0.16), (60, 0.28), (60, 5))
-    vectors = [row.tolist() for size, noise in groups for row in random.normal(random.normal(size=48), noise, (size, 48))]
+    vectors = np.vstack([random.normal(random.normal(size=48), noise, (size, 48)) for size, noise in groups]).tolist()
     vectors += [[math.cos(step / 3), math.sin(step / 3)] for step in range(12)]
     vectors += [vectors[0]] * 5 + [[x * scale for x in vectors[80]] for scale in (1e200, 1e-200, -1)]
     vectors += [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2

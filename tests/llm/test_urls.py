@@ -35,13 +35,14 @@ def test_colliding_hash_prefixes_change_nothing(huge_spark):
     dice = Random(1)
 
     def address():
-        return ".".join(dice.choices("abc", k=dice.randint(1, 4))), "/" + "".join(dice.choices("x/", k=dice.randrange(5)))
+        host = ".".join(dice.choices("abc", k=dice.randint(1, 4)))
+        return host, "/" + "".join(dice.choices("x/", k=dice.randrange(5)))
 
     rules = [(dice.choice(("allow", "block")), *address()) for _ in range(150)]
     addresses, expected = [address() for _ in range(400)], []
     for host, path in addresses:
-        fits = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        *_, verdict, rule = max(fits, default=("allow", None))
+        fits = [(v, h, p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        *_, verdict, rule = max(((len(h + p), len(h), v, h + p) for v, h, p in fits), default=("allow", None))
         expected.append((f"s://{host}{path}", host, path, rule, verdict))
     pages = table(huge_spark, [row[:1] for row in expected], "url string")
     assert rows(judge_urls(pages, table(huge_spark, rules, RULES), prefix_bytes=1)) == in_order(expected)

@@ -30,6 +30,7 @@ _SPACE_MARK = "▁"
 _REPLACEMENT = "�"
 _BUNDLE_BYTES = 2**22
 _REMEMBERED_CHUNKS = 2**18
+_LONGEST_REMEMBERED = 64
 _REMEMBERED_PAIRS = 2**18
 # Blanks, case and compatibility characters, which a model that normalises its input would change.
 _PROBE = "  Unbelievably ﬁne Ｔｅｘｔ,\ttokenised\n 2024 times: Straße, déjà, 東京 \U00010348 "
@@ -208,13 +209,13 @@ class PieceCodec:
         def as_bytes(character: str) -> bytes:
             return _packed(*(self.byte_ids[byte] for byte in character.encode()))
 
-        @functools.lru_cache(_REMEMBERED_CHUNKS)
         def encode_chunk(chunk: bytes) -> bytes:
             text = chunk.decode(errors="surrogateescape")
             pieces = split(text if text.isprintable() else text.translate(stray_bytes))
             return b"".join([known.get(piece) or as_bytes(piece) for piece in pieces])
 
-        return encode_chunk
+        remembered = functools.lru_cache(_REMEMBERED_CHUNKS)(encode_chunk)
+        return lambda chunk: remembered(chunk) if len(chunk) <= _LONGEST_REMEMBERED else encode_chunk(chunk)
 
     @functools.cached_property
     def _decoding(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:

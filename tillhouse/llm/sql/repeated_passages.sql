@@ -4,8 +4,8 @@ WITH split AS (
 ), placed AS (
   SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n_words FROM split
 ), runs AS (
-  SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
-  FROM placed
+  SELECT *, string_agg(word, ' ') OVER onwards AS run
+  FROM placed WINDOW onwards AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), repeats AS (
   SELECT *, place + 20 <= n_words AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeated
   FROM runs
