@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Mapping
-from functools import partial, reduce
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,26 +37,27 @@ from tillhouse.llm.arrays import (
     scatter,
     scramble,
     spread,
-    tally,
 )
 from tillhouse.llm.documents import boxed, document_key, unboxed
 from tillhouse.llm.suffix_automaton import SuffixAutomaton
 from tillhouse.llm.tasks import Columns, map_cogroups, map_groups, map_texts, settle, with_computed
 from tillhouse.llm.words import Words, run_hashes
+from tillhouse.operators.running import number_rows
 from tillhouse.operators.skew import Limit, skew_join
 
-# An automaton takes about 400 bytes per word in a task's memory.
+# What an automaton takes in a task's memory. Words that are longer still count as several.
+_BYTES_PER_WORD = 400
 SHARD_WORDS = Limit("spark.tillhouse.maxAutomatonWords", 100_000)
 BROADCAST_WORDS = Limit("spark.tillhouse.maxBroadcastWords", 400_000)
 
-_PLACE = ("doc_id", "tag", "start")
 _SEGMENT_WINDOWS = 256
+# A segment's place is its document's rank times this, plus its own number. No text has more segments.
+_SEGMENTS_PER_TEXT = 2**23
 _STREAMED_PER_REFERENCE_WORD = 16
 _BUNDLE_BYTES = 2**22
 _TEXT_BYTES_PER_SHARD = 6 * 2**20
 
-_PLACE_TYPE = "struct<doc_id: bigint, tag: bigint, start: bigint>"
-_SPANS = "doc_id bigint, tag bigint, start bigint, end bigint"
+_SPANS = "rank bigint, start bigint, end bigint"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -70,9 +71,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     cost others any. Repeated rows are one document, and all get its result. Different texts under one id
     are ordered by their hashes. Other columns are kept, unless they have the name of an added one.
     """
-    boxes = boxed(docs, document_key())
-    spans = repeated_spans(docs, window).groupBy(F.struct("doc_id", "tag").alias("key"))
-    marked = skew_join(boxes, spans.agg(F.collect_set(F.struct("start", "end")).alias("removed")), "key", "left")
+    marked = skew_join(boxed(docs, document_key()), _repeated_spans(docs, window), "key", "left")
     # The text travels beside its row, and not a second time inside it.
     marked = marked.select("row.text", "removed", F.col("row").withField("text", F.lit("")).alias("row"))
     schema = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
@@ -80,15 +79,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     return unboxed(cut, {name: F.col(name) for name in ("text", "n_words", "n_removed", "removed")})
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """Spans of words, from `start` to before `end`, that together cover what each (`doc_id`, `tag`) repeats."""
-    whole = document_key().withField("start", F.lit(0).cast("bigint"))
-    texts = docs.dropna(subset=["doc_id", "text"]).select(whole.alias("place"), "text")
-    echoes = _routes(texts, window, anchor_words=(window + 1) // 2)
-    suspects = settle(echoes.select(F.explode(F.array("place", "earlier")).alias("place")).distinct())
-    suspected = texts.dropDuplicates(["place"]).join(suspects, "place")
-    segments = settle(map_texts(suspected, partial(_segment, window), f"place {_PLACE_TYPE}, text binary"))
-    return settle(_match(segments, settle(_routes(segments, window, anchor_words=window)), window))
+def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
+    """The `key` of each document that repeats something, and possibly overlapping spans of words to be `removed`."""
+    texts = docs.dropna(subset=["doc_id", "text"]).select(document_key().alias("key"), "text")
+    echoes = _routes(texts.select(F.col("key.doc_id").alias("place"), "text"), window, anchor_words=(window + 1) // 2)
+    echoing = echoes.select(F.explode(F.array("place", "earlier")).alias("doc_id")).distinct()
+    suspects = settle(texts.select("key", "key.doc_id").join(echoing, "doc_id").select("key").distinct())
+    ranks = settle(number_rows(suspects, ["key"], "rank"))
+
+    suspected = texts.dropDuplicates(["key"]).join(ranks, "key")
+    segments = settle(map_texts(suspected, partial(_segment, window), "place bigint, text binary"))
+    spans = _match(segments, settle(_routes(segments, window, anchor_words=window).distinct()), window)
+    per_text = spans.groupBy("rank").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
+    return settle(ranks.join(per_text, "rank").drop("rank"))
 
 
 def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
@@ -98,27 +101,24 @@ def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
     n_shards = math.ceil(n_bytes * anchors_per_word / _TEXT_BYTES_PER_SHARD)
 
     def send(bundle: pa.RecordBatch) -> Columns:
-        bundle = bundle.sort_by("place")
-        places = {name: bundle["place"].field(name).to_numpy() for name in _PLACE}
-        names = reduce(lambda name, part: scramble(name * GOLDEN + part.view(np.uint64)), places.values(), 1)
         anchors, rows = _anchors(Words.between_blanks(bundle["text"]), window, anchor_words)
-        later, first = _repeats(anchors, [rows])
+        places = bundle["place"].to_numpy()[rows]
+        later, first = _repeats(anchors, places)
         # A repeat within the bundle is routed at once, as a key that only these two passages have.
         # So even a passage that most documents share sends each anchor only once per bundle.
-        one, other = np.divmod(tally(rows[later] * len(bundle) + rows[first])[0], len(bundle))
-        private, at = np.unique(scramble(names[one] * GOLDEN + names[other]), return_index=True)
+        pairs = scramble(scramble(places[later].view(np.uint64) + GOLDEN) + places[first].view(np.uint64))
+        private, at = np.unique(pairs, return_index=True)
         keys = np.concatenate([np.delete(anchors, later), private, private])
-        rows = np.concatenate([np.delete(rows, later), one[at], other[at]])
-        return scatter(keys, n_shards, {name: part[rows] for name, part in places.items()})
+        senders = np.concatenate([np.delete(places, later), places[later[at]], places[first[at]]])
+        return scatter(keys, n_shards, {"places": senders})
 
     def pair_up(sent: pa.Table) -> Columns:
-        places = [flat(sent[name]) for name in _PLACE]
-        ends = zip(("place", "earlier"), _repeats(flat(sent["keys"]), places))
-        return {end: pa.StructArray.from_arrays([part[at] for part in places], _PLACE) for end, at in ends}
+        places = flat(sent["places"])
+        later, first = _repeats(flat(sent["keys"]), places)
+        return {"place": places[later], "earlier": places[first]}
 
-    lists = ", ".join(f"{name} array<bigint>" for name in ("keys", *_PLACE))
-    sent = map_texts(passages, send, f"shard int, {lists}", _BUNDLE_BYTES)
-    return map_groups(sent, "shard", pair_up, f"place {_PLACE_TYPE}, earlier {_PLACE_TYPE}").distinct()
+    sent = map_texts(passages, send, "shard int, keys array<bigint>, places array<bigint>", _BUNDLE_BYTES)
+    return map_groups(sent, "shard", pair_up, "place bigint, earlier bigint")
 
 
 def _anchors(words: Words, window: int, anchor_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,14 +135,14 @@ def _anchors(words: Words, window: int, anchor_words: int) -> tuple[np.ndarray,
     return hashes[hashes == highest_least], text[hashes == highest_least]
 
 
-def _repeats(keys: np.ndarray, order: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The entries that are not the first of their key by the columns `order`, and for each that first entry."""
+def _repeats(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries that are not the first of their key in the order of `places`, and for each that first entry."""
     by_key = np.argsort(keys)
     opens = changes(keys[by_key])
     shared = ~(opens & np.append(opens[1:], True)[: len(opens)])
     entries, opens = by_key[shared], opens[shared]
     groups = np.cumsum(opens) - 1
-    entries = entries[np.lexsort([*(column[entries] for column in reversed(order)), groups])]
+    entries = entries[np.lexsort([places[entries], groups])]
     return entries[~opens], entries[opens][groups[~opens]]
 
 
@@ -152,9 +152,8 @@ def _segment(window: int, bundle: pa.RecordBatch) -> Columns:
     text, nth = spread(np.maximum((words.counts - window) // _SEGMENT_WINDOWS + 1, 0))
     first = words.offsets[text] + nth * _SEGMENT_WINDOWS
     last = np.minimum(first + _SEGMENT_WINDOWS + window - 1, words.offsets[text + 1]) - 1
-    doc_ids, tags, _ = bundle["place"].take(text).flatten()
     return {
-        "place": pa.StructArray.from_arrays([doc_ids, tags, nth * _SEGMENT_WINDOWS], _PLACE),
+        "place": bundle["rank"].to_numpy()[text] * _SEGMENTS_PER_TEXT + nth,
         "text": [words.symbols[start:end].tobytes() for start, end in zip(words.starts[first], words.ends[last])],
     }
 
@@ -162,14 +161,15 @@ def _segment(window: int, bundle: pa.RecordBatch) -> Columns:
 def _match(segments: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     """Stream each segment through the automata of the shards that its `routes` lead to."""
     spark, segment_words = segments.sparkSession, _SEGMENT_WINDOWS + window - 1
-    wanted = settle(routes.select(F.col("earlier").alias("place")).distinct())
-    n_words = wanted.count() * segment_words
+    wanted = settle(segments.join(routes.select(F.col("earlier").alias("place")).distinct(), "place"))
+    size = F.greatest(F.lit(segment_words), F.octet_length("text") / _BYTES_PER_WORD)
+    n_words = wanted.agg(F.sum(size)).first()[0] or 0
     n_shards = max(1, math.ceil(n_words / SHARD_WORDS.of(spark)))
 
     def shard_of(place: str) -> Column:
         return F.pmod(F.xxhash64(place), F.lit(n_shards)).alias("shard")
 
-    reference = segments.join(wanted, "place").select(shard_of("place"), "place", "text")
+    reference = wanted.select(shard_of("place"), "place", "text")
     visits = settle(routes.select(shard_of("earlier"), "place").distinct())
     if n_words <= BROADCAST_WORDS.of(spark):
         built = map_groups(reference, "shard", _pickled_automaton, "shard bigint, automaton binary").collect()
@@ -187,9 +187,8 @@ def _match(segments: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     return map_cogroups(copies, queued.join(segments, "place"), ["shard", "lane"], build_and_stream, _SPANS)
 
 
-def _passages(segments: pa.Table | pa.RecordBatch):
-    for place, text in zip(segments["place"].to_pylist(), segments["text"].to_pylist()):
-        yield tuple(place.values()), text.split()
+def _passages(segments: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+    return zip(segments["place"].to_pylist(), map(bytes.split, segments["text"].to_pylist()))
 
 
 def _pickled_automaton(shard: pa.Table) -> Columns:
@@ -197,12 +196,12 @@ def _pickled_automaton(shard: pa.Table) -> Columns:
 
 
 def _stream(automata: Mapping[int, SuffixAutomaton], visitors: pa.Table | pa.RecordBatch, window: int) -> Columns:
-    spans = [
-        (doc_id, tag, offset + start, offset + end)
-        for shard, ((doc_id, tag, offset), words) in zip(visitors["shard"].to_pylist(), _passages(visitors))
-        for start, end in automata[shard].repeated_spans((doc_id, tag, offset), words, window)
-    ]
-    return dict(zip(("doc_id", "tag", "start", "end"), np.array(spans, np.int64).reshape(-1, 4).T))
+    spans = []
+    for shard, (place, words) in zip(visitors["shard"].to_pylist(), _passages(visitors)):
+        rank, nth = divmod(place, _SEGMENTS_PER_TEXT)
+        found = automata[shard].repeated_spans(place, words, window)
+        spans += [(rank, nth * _SEGMENT_WINDOWS + start, nth * _SEGMENT_WINDOWS + end) for start, end in found]
+    return dict(zip(("rank", "start", "end"), np.array(spans, np.int64).reshape(-1, 3).T))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> Columns:

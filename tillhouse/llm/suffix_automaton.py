@@ -5,8 +5,6 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 
-Place = tuple[int, ...]
-
 
 class SuffixAutomaton:
     """Accepts every run of words within one of its passages, and knows where each run first ends.
@@ -14,7 +12,7 @@ class SuffixAutomaton:
     Each passage has a place in the corpus, and smaller places are earlier.
     """
 
-    def __init__(self, passages: Iterable[tuple[Place, Sequence[bytes]]]) -> None:
+    def __init__(self, passages: Iterable[tuple[int, Sequence[bytes]]]) -> None:
         self._places, self._starts, words = [], [0], []
         for place, passage in sorted(passages):
             words += [*passage, None]
@@ -48,7 +46,7 @@ class SuffixAutomaton:
                 state = links[state]
         self._states = moves, links, longest, first_ends
 
-    def repeated_spans(self, place: Place, words: Sequence[bytes], min_words: int) -> list[tuple[int, int]]:
+    def repeated_spans(self, place: int, words: Sequence[bytes], min_words: int) -> list[tuple[int, int]]:
         """The (start, end) of each maximal run of at least `min_words` that the automaton also holds earlier.
 
         The words are streamed once, keeping their matching statistic: the length of the longest such run that
