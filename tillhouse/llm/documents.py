@@ -12,8 +12,9 @@ def document_key(*more: str) -> Column:
     """A struct of `doc_id` and `tag`, a hash of the text and `more` columns that parts rows with the same id.
 
     Structs are equal even where their fields are null, so rows without an id also find each other in a join.
+    The type is exactly that of a key read back from Parquet, or a join to one would shuffle the texts once more.
     """
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text", *more).alias("tag"))
+    return F.struct("doc_id", F.xxhash64("text", *more)).cast("struct<doc_id: bigint, tag: bigint>")
 
 
 def boxed(rows: DataFrame, key: Column) -> DataFrame:
