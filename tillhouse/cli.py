@@ -23,7 +23,7 @@ from tillhouse.schema import CUSTOMER, KEY_CHANGES, LINE_CHANGES, PARENT_TABLES,
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import read_delivery
 from tillhouse.sources.snapshots import Snapshot
-from tillhouse.sources.tables import Shop
+from tillhouse.sources.tables import Shop, copy_into_store
 from tillhouse.streaming import changes
 from tillhouse.streaming.publishing import StoreSink, read_feed_stream
 
@@ -58,6 +58,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"the delivery was refused; the offending rows are in {args.strict}")
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a store's tables by copies of those in a data folder."""
+    copy_into_store(spark, args.data_dir, args.store).publish()
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge four CSV files into a store's tables."""
     with refresh.staged(read_delivery(spark, args.csv_dir, args.line_end)) as delivery:
@@ -184,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_run, "csv_dir", "out_dir")
     load = command(_load, "csv_dir", "store")
     load.add_argument("--strict", metavar="REPORT_DIR", help="refuse the delivery if a key is broken, and report here")
+    command(_adopt, "data_dir", "store")
     command(_merge, "csv_dir", "store")
     command(_derive, "store").add_argument("table", choices=[table.name for table in derived.DERIVED_TABLES])
     apply, follow = command(_apply, "store"), command(_follow, "store", "checkpoint")

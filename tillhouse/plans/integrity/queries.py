@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
-from tillhouse.plans.integrity import checks, deletes, key_changes, rekeying, retiring
+from tillhouse.plans.integrity import checks, deletes, key_changes, rekeying
 from tillhouse.plans.loading.cleaning import clean_delivery
-from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, store_derived
 from tillhouse.plans.maintenance.prices import FIXED_RUN_TIME, backfill_history
 from tillhouse.plans.reports.buyers import VIEW_NAME, stored_buyers
@@ -23,7 +22,6 @@ from tillhouse.schema import (
     CUSTOMER,
     FOREIGN_KEYS,
     KEY_CHANGES,
-    LINE_CHANGES,
     ORDER,
     ORDERLINE,
     PRICE_HISTORY,
@@ -34,7 +32,7 @@ from tillhouse.schema import (
     links_from,
 )
 from tillhouse.sources.snapshots import Snapshot
-from tillhouse.sources.tables import Delivery, Shop, copy_into_store, open_store, read_table
+from tillhouse.sources.tables import Delivery, Shop, open_store, read_table
 
 # What the till enters for a customer who gives no email.
 PLACEHOLDER_EMAILS = ("none@till.example",)
@@ -136,19 +134,6 @@ def merge_duplicate_customers(
     return union_all(listing.toDF("table_name", "row_id", "detail") for listing in listings)
 
 
-def retire_old_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep: int = 1) -> DataFrame:
-    """Build a store, apply both feeds, erase the customers asked for, and retire all but the newest `keep` states.
-
-    Returns per table the rows visible, the rows retired, and how many of those any file still holds.
-    """
-    loaded = store_derived(copy_into_store(spark, data_dir, out_dir), BUYERS).publish()
-    feeds = read_table(spark, data_dir, LINE_CHANGES), read_table(spark, data_dir, PRICE_UPDATES)
-    changed = apply_changes(loaded, *feeds, FIXED_RUN_TIME).publish()
-    requests = deletes.delete_requests(read_table(spark, data_dir, KEY_CHANGES), [CUSTOMER])
-    erased = deletes.erase_customers(changed, requests[CUSTOMER]).publish()
-    return retiring.retire_and_verify(spark, erased.store, keep)
-
-
 def _key_text(table: Table) -> Column:
     return F.concat_ws(":", *(F.col(column).cast("string") for column in table.key))
 

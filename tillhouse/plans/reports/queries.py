@@ -8,20 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, store_derived
 from tillhouse.plans.reports import buyers, facts
-from tillhouse.schema import KEY_CHANGES, LINE_CHANGES
+from tillhouse.schema import KEY_CHANGES
 from tillhouse.sources.snapshots import Replace
-from tillhouse.sources.tables import Shop, copy_into_store, open_store, read_table
-
-_VIEW_BESIDE_COPY = """
-    SELECT product_id, live.product_name, coalesce(n_lines, 0) AS n_lines,
-           live.customers AS view_customers, stored.customers AS copy_customers
-    FROM product_buyers live
-    JOIN mv_product_buyers stored USING (product_id)
-    LEFT JOIN (SELECT product_id, count(*) AS n_lines FROM shop_orderline GROUP BY product_id) USING (product_id)
-"""
+from tillhouse.sources.tables import Shop, open_store, read_table
 
 
 def product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +32,6 @@ def buyers_for_products(spark: SparkSession, data_dir: str, product_ids: DataFra
     return buyers.buyers_of(Shop.read(spark, data_dir), asked)
 
 
-def reopen_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build a store, change its lines but not its buyers table, and compare view and copy by SQL in a new session."""
-    loaded = store_derived(copy_into_store(spark, data_dir, out_dir), BUYERS).publish()
-    apply_changes(loaded, read_table(spark, data_dir, LINE_CHANGES), refresh_derived=False).publish()
-    later = spark.newSession()
-    buyers.open_for_sql(later, loaded.store)
-    return later.sql(_VIEW_BESIDE_COPY)
-
-
 def product_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers view in flat form: one row per product and buyer, with their purchases summed up."""
     return facts.product_customers(Shop.read(spark, data_dir))
