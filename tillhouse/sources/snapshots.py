@@ -302,9 +302,9 @@ class Snapshot:
 
         gone, files = {*folders.dropped, *touched}, Files(self.spark)
         contents = {folder: files.sizes(self._path(folder)).keys() for folder in folders.base}
-        staying = {folder: names for folder, names in contents.items() if names - gone}
-        dropped = sorted(file_name for names in staying.values() for file_name in names & gone)
-        return _Folders(folders.columns, [*staying, written], dropped=dropped)
+        staying = [folder for folder, names in contents.items() if names - gone]
+        dropped = gone.difference(*(names for folder, names in contents.items() if folder not in staying))
+        return _Folders(folders.columns, [*staying, written], dropped=sorted(dropped))
 
     def _save_merged(self, name: str, rows: DataFrame, key: Sequence[str]) -> str:
         """Write `rows` in files that each cover a range of `key`, so that later changes touch few of them."""
@@ -320,7 +320,7 @@ class Snapshot:
     def _split_off_small(self, folders: _Folders, names: Sequence[str]) -> tuple[Sequence[str], Sequence[str]]:
         """The older folders, and the latest ones back to one that outweighs them all.
 
-        A row is thus rewritten only when its folder about doubles.
+        A large folder is thus left alone until about as much has been written after it.
         """
         sizes, cut = self._bytes(folders, names), max(len(names) - 3, 0)
         while cut and sizes[cut - 1] <= sum(sizes[cut:]):
