@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32",
     # A streaming batch generates more classes than the default cache holds, and would compile all anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal stages of different plans then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Spark prints the plan again after every stage, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
