@@ -50,7 +50,7 @@ def test_colliding_hash_prefixes_change_nothing(huge_spark):
 
 def test_missing_rules_and_pages(spark):
     pages = table(spark, [("http://a.net",)], "url string")
-    odd_rules = [("block", None, "/"), (None, "a.net", ""), ("block", "NET", None)]
+    odd_rules = [("block", None, "/"), (None, "a.net", ""), ("allow", "a.n", "et"), ("block", "NET", None)]
     assert rows(judge_urls(pages, table(spark, odd_rules, RULES)).select("rule", "verdict")) == [("net", "block")]
     assert rows(judge_urls(pages, table(spark, [], RULES)).select("rule", "verdict")) == [(None, "allow")]
     assert rows(judge_urls(pages.limit(0), table(spark, URL_RULES, RULES))) == []

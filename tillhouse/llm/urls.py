@@ -38,7 +38,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW, prefi
     ).first()
     rule = F.concat("host", "path")
     precedence = F.struct(F.length(rule), F.length("host"), F.col("verdict") == BLOCK, "verdict", rule.alias("rule"))
-    listed = _with_digest(rules.select(rule.alias("expression"), precedence.alias("decision")), "listed", prefix_bytes)
+    listed = rules.select(_expression(F.col("host"), F.col("path")), precedence.alias("decision"))
+    listed = _with_digest(listed, "listed", prefix_bytes)
 
     boxes = boxed(pages, _address(F.col("url")))
     expanded = _with_digest(_expressions(boxes.select("key").distinct(), depths, path_lengths), "asked", prefix_bytes)
@@ -66,7 +67,12 @@ def _expressions(addresses: DataFrame, depths: list[int], path_lengths: list[int
     lengths = F.filter(F.lit(path_lengths).cast("array<int>"), lambda length: length <= F.length("key.path"))
     by_host = addresses.select("key", F.explode(F.array_distinct(suffixes)).alias("suffix"))
     by_path = by_host.select("key", "suffix", F.explode(lengths).alias("length"))
-    return by_path.select("key", F.concat("suffix", F.left("key.path", "length")).alias("expression"))
+    return by_path.select("key", _expression(F.col("suffix"), F.left("key.path", "length")))
+
+
+def _expression(host: Column, path: Column) -> Column:
+    """Joined by a character that neither part of a URL can hold, so that no rule fits by straddling the two."""
+    return F.concat(host, F.lit("#"), path).alias("expression")
 
 
 def _with_digest(rows: DataFrame, name: str, prefix_bytes: int) -> DataFrame:
