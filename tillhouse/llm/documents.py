@@ -22,6 +22,11 @@ def boxed(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select(key.alias("key"), F.struct("*").alias("row"))
 
 
+def beside_text() -> Column:
+    """Each `row` as `boxed` gives it but with its text left out, for when that travels as a column of its own."""
+    return F.struct("*").withField("text", F.lit("")).alias("row")
+
+
 def unboxed(boxes: DataFrame, columns: Mapping[str, Column] | None = None) -> DataFrame:
     """The rows that were `boxed`, with `columns` added or put in place of those of the same name."""
     row = F.col("row")
