@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import language, minhash, mixing, pieces, queries, substrings
-from tillhouse.llm.documents import unboxed
+from tillhouse.llm.documents import beside_text, unboxed
 from tillhouse.llm.tasks import settle
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     classifier = language.fit_language_classifier(docs)
     if not classifier.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    rated = classifier.predict(docs.select("text", _row_without_text()))
+    rated = classifier.predict(docs.select("text", beside_text()))
     return unboxed(rated.filter(F.col("score") >= MIN_LANGUAGE_SCORE), {"text": F.col("text")})
 
 
@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every run of 20 words that occurs earlier. A document that loses all its words goes."""
-    cut = substrings.remove_repeated_passages(docs.select("doc_id", "text", _row_without_text()), window=20)
+    cut = substrings.remove_repeated_passages(docs.select("doc_id", "text", beside_text()), window=20)
     left = cut.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return _recounted(unboxed(left, {"text": F.col("text")}))
 
@@ -70,9 +70,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _row_without_text():
-    return F.struct("*").withField("text", F.lit("")).alias("row")
-
-
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
