@@ -92,13 +92,15 @@ def losses(docs: list[str | None], target: list[str], order: int, prior: float)
         padded = [" start"] * (order - 1) + tokens
         return [[tuple(padded[at + order - n : at + order]) for n in range(1, order + 1)] for at in range(len(tokens))]
 
-    def model(texts: list[str | None]):
-        grams = [gram for text in texts for event in events(text) for gram in event]
-        seen, contexts = Counter(grams), Counter(gram[:-1] for gram in grams)
-        scale = sum(len(events(text)) for text in target) / contexts[()]
+    def model(texts: list[str | None], leave_out: bool):
+        grams = Counter(gram for text in texts for event in events(text) for gram in event)
+        scale = sum(len(events(text)) for text in target) / sum(len(events(text)) for text in texts)
 
         def loss(text: str | None) -> float:
-            bits = []
+            seen = grams - Counter(gram for event in events(text) for gram in event if leave_out)
+            contexts, bits = Counter(), []
+            for gram, count in seen.items():
+                contexts[gram[:-1]] += count
             for event in events(text):
                 chance = 1 / (len(vocabulary) + 2)
                 for gram in event:
@@ -108,4 +110,4 @@ def losses(docs: list[str | None], target: list[str], order: int, prior: float)
 
         return loss
 
-    return list(zip(map(model(target), docs), map(model(docs), docs)))
+    return list(zip(map(model(target, leave_out=False), docs), map(model(docs, leave_out=True), docs)))

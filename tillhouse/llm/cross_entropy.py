@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, flat, lengths_of, offsets_of, row_sums, scatter, shard_order, tally
+from tillhouse.llm.arrays import as_lists, flat, lengths_of, offsets_of, row_sums, scatter, shard_order, spread, tally
 from tillhouse.llm.tasks import Columns, map_batches, map_cogroups, map_groups, map_texts, settle
 from tillhouse.llm.words import Words
 from tillhouse.operators.skew import Limit
@@ -51,7 +51,7 @@ def cross_entropy_difference(
     The two models are matched. They have the same `order` (1 to 3) and the same vocabulary: the
     `vocabulary_size` most frequent words that the target has `min_count` times, and one token for all
     others. Both lean on the next lower order as if it had been seen `prior_weight` times. The background
-    counts cover all of `docs`, and are scaled to the size of the target.
+    counts cover all of `docs` but the row being scored, and are scaled to the size of the target.
 
     Tokens are words with A to Z in lower case, and an end mark, so a null or empty text has one token.
     Repeated rows and rows without an id are counted and scored like any other, and no other column is
@@ -103,9 +103,17 @@ class _MatchedModels:
         answer_of = pd.Index(asked[shard_order(asked, self.n_shards)[0]])
         places = [answer_of.get_indexer(grams) for grams in keys]
         offsets = np.append(0, np.flatnonzero(tokens == _END) + 1)
-        target = self._loss(flat(totals["target"]).astype(float), places, offsets)
-        scaled = flat(totals["background"]).astype(float) * (self.n_target / self.n_background)
-        background = self._loss(scaled, places, offsets)
+        in_target, in_corpus = (flat(totals[name]).astype(float) for name in ("target", "background"))
+        target = self._loss([in_target[grams] for grams in places], self.n_target, offsets)
+
+        text, scale = spread(np.diff(offsets))[0], self.n_target / self.n_background
+
+        def in_other_texts(grams: np.ndarray) -> np.ndarray:
+            codes = pd.factorize(text * len(asked) + grams)[0]
+            return scale * (in_corpus[grams] - np.bincount(codes)[codes])
+
+        n_others = scale * (self.n_background - np.diff(offsets)[text])
+        background = self._loss([in_other_texts(grams) for grams in places], n_others, offsets)
         return {
             "doc_id": bundle["doc_ids"][0].values,
             "n_tokens": np.diff(offsets),
@@ -114,11 +122,11 @@ class _MatchedModels:
             "score": target - background,
         }
 
-    def _loss(self, counts: np.ndarray, places: list[np.ndarray], offsets: np.ndarray) -> np.ndarray:
-        n_texts = counts[places[0][-1]]
-        chances, contexts = 1 / self.n_types, self.n_target
-        for grams in places:
-            seen = counts[grams]
+    def _loss(self, counts: list[np.ndarray], n_seen: np.ndarray | int, offsets: np.ndarray) -> np.ndarray:
+        """Bits per token of each text, from each token's n-gram `counts` by order, among `n_seen` tokens."""
+        n_texts = counts[0][offsets[1:] - 1]
+        chances, contexts = 1 / self.n_types, n_seen
+        for seen in counts:
             chances = (seen + self.prior_weight * chances) / (contexts + self.prior_weight)
             contexts = np.roll(seen, 1)
             contexts[offsets[:-1]] = n_texts
