@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -94,17 +92,35 @@ def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return as_binary(data, offsets).view(pa.large_string())
 
 
-def shard_order(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that groups 64-bit `keys` by the shard they hash to, and their shards in that order."""
-    shards = (scramble(keys.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    return order, shards[order]
+def pack_numbers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each row of non-negative integers as bytes, seven bits at a time, so that small ones take a single byte."""
+    starts = offsets_of(1 + np.searchsorted(128 ** np.arange(1, 9), values, side="right"))
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        goes_on = values > 127
+        data[places] = values.astype(np.uint8) | goes_on * np.uint8(128)
+        values, places = values[goes_on] >> 7, places[goes_on] + 1
+    return as_binary(data, starts[offsets])
+
 
+def unpack_numbers(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that `pack_numbers` was given."""
+    data, offsets = bytes_of(packed)
+    starts = np.append(0, np.flatnonzero(data < 128) + 1)
+    values, unfinished = (data[starts[:-1]] & 127).astype(np.int64), np.flatnonzero(np.diff(starts) > 1)
+    for step in range(1, 9):
+        following = data[starts[unfinished] + step]
+        values[unfinished] |= (following & 127).astype(np.int64) << 7 * step
+        unfinished = unfinished[following > 127]
+    return values, np.searchsorted(starts, offsets)
 
-def scatter(keys: np.ndarray, n_shards: int, values: Mapping[str, np.ndarray]) -> dict[str, np.ndarray | pa.Array]:
-    """One row per `shard`, with lists of its `keys` and their `values`. Lists shuffle far cheaper than rows."""
-    order, shards = shard_order(keys, n_shards)
-    starts = np.flatnonzero(changes(shards))
-    offsets = np.append(starts, len(keys))
-    columns = {"keys": keys.view(np.int64), **values}
-    return {"shard": shards[starts], **{name: as_lists(column[order], offsets) for name, column in columns.items()}}
+
+def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that groups 64-bit `keys` by the shard they hash to, the shards that get any, and their offsets.
+
+    One row per shard with a list of keys shuffles far more cheaply than one row per key.
+    """
+    shards = (scramble(keys.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shards, kind="stable")
+    starts = np.flatnonzero(changes(shards[order]))
+    return order, shards[order[starts]], np.append(starts, len(keys))

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, flat, lengths_of, offsets_of, row_sums, scatter, shard_order, spread, tally
+from tillhouse.llm.arrays import as_lists, by_shard, offsets_of, pack_numbers, row_sums, spread, tally, unpack_numbers
 from tillhouse.llm.tasks import Columns, map_batches, map_cogroups, map_groups, map_texts, settle
 from tillhouse.llm.words import Words
 from tillhouse.operators.skew import Limit
@@ -31,7 +31,7 @@ _BUNDLE_BYTES = 2**23
 
 SHARD_TOKENS = Limit("spark.tillhouse.maxShardTokens", 2_000_000)
 
-_TOTALS = "bundle bigint, shard int, target array<float>, background array<float>"
+_TOTALS = "bundle bigint, shard int, target binary, background binary"
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
 
 
@@ -59,16 +59,17 @@ def cross_entropy_difference(
     """
     if not 1 <= order <= _MAX_ORDER or vocabulary_size + _FIRST_WORD > 2**_ID_BITS:
         raise ValueError(f"the order must be 1 to {_MAX_ORDER}, and the vocabulary below {2**_ID_BITS - 1} words")
+    target = settle(target.select(F.lit(None).cast("bigint").alias("doc_id"), "text"))
     vocabulary = _frequent_words(target, vocabulary_size, min_count)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     corpus = settle(_tokenise(docs, shared).withColumn("bundle", F.monotonically_increasing_id()))
-    examples = settle(_tokenise(target.select(F.lit(None).alias("doc_id"), "text"), shared))
+    examples = settle(_tokenise(target, shared))
     n_background, n_target = (table.agg(F.sum("n_tokens")).first()[0] or 0 for table in (corpus, examples))
     n_shards = 1 + (n_target + n_background) * max(order - 1, 1) // SHARD_TOKENS.of(docs.sparkSession)
     models = _MatchedModels(order, len(vocabulary) + _FIRST_WORD, prior_weight, n_target, n_background, n_shards)
 
     both = corpus.unionByName(examples, allowMissingColumns=True).drop("doc_ids")
-    sent = map_batches(both, models.count, "shard int, bundle bigint, keys array<bigint>, counts array<int>")
+    sent = map_batches(both, models.count, "shard int, bundle bigint, gaps binary, counts binary")
     return map_cogroups(corpus, map_groups(sent, "shard", _add_up, _TOTALS), ["bundle"], models.score, _SCORES)
 
 
@@ -89,21 +90,28 @@ class _MatchedModels:
         return np.stack([gram | lower_orders << _ID_BITS * _MAX_ORDER for lower_orders, gram in enumerate(grams)])
 
     def count(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """Each bundle's n-gram counts by shard. Bundles of the target have no number."""
+        """Each bundle's n-grams by shard, as gaps between keys, and their counts. The target's bundles have no id."""
         for row in range(len(batch)):
             keys, counts = tally(self.keys(_unpack(batch, row)).ravel())
-            parcels = scatter(keys, self.n_shards, {"counts": counts.astype(np.int32)})
-            yield {**parcels, "bundle": pa.repeat(batch["bundle"][row], len(parcels["shard"]))}
+            order, shards, offsets = by_shard(keys, self.n_shards)
+            gaps = np.diff(keys[order], prepend=0)
+            gaps[offsets[:-1]] = keys[order[offsets[:-1]]]
+            yield {
+                "shard": shards,
+                "bundle": pa.repeat(batch["bundle"][row], len(shards)),
+                "gaps": pack_numbers(gaps, offsets),
+                "counts": pack_numbers(counts[order], offsets),
+            }
 
     def score(self, bundle: pa.Table, totals: pa.Table) -> Columns:
         tokens, totals = _unpack(bundle, 0), totals.sort_by("shard")
         keys = self.keys(tokens)
         # Answers come without keys, in the order in which the bundle asked.
         asked = tally(keys.ravel())[0]
-        answer_of = pd.Index(asked[shard_order(asked, self.n_shards)[0]])
+        answer_of = pd.Index(asked[by_shard(asked, self.n_shards)[0]])
         places = [answer_of.get_indexer(grams) for grams in keys]
         offsets = np.append(0, np.flatnonzero(tokens == _END) + 1)
-        in_target, in_corpus = (flat(totals[name]).astype(float) for name in ("target", "background"))
+        in_target, in_corpus = (unpack_numbers(totals[name])[0] for name in ("target", "background"))
         target = self._loss([in_target[grams] for grams in places], self.n_target, offsets)
 
         text, scale = spread(np.diff(offsets))[0], self.n_target / self.n_background
@@ -135,13 +143,14 @@ class _MatchedModels:
 
 def _add_up(sent: pa.Table) -> Columns:
     """Answer each bundle of the corpus with both models' counts of the n-grams that it sent to this shard."""
-    codes, distinct = pd.factorize(flat(sent["keys"]))
-    asks, lengths = sent["bundle"].is_valid().to_numpy(), lengths_of(sent["keys"])
-    in_corpus, counts = np.repeat(asks, lengths), flat(sent["counts"])
+    gaps, offsets = unpack_numbers(sent["gaps"])
+    asks, lengths, reached = sent["bundle"].is_valid().to_numpy(), np.diff(offsets), offsets_of(gaps)
+    codes, distinct = pd.factorize(reached[1:] - np.repeat(reached[offsets[:-1]], lengths))
+    in_corpus, counts = np.repeat(asks, lengths), unpack_numbers(sent["counts"])[0]
     answers = {name: sent[name].filter(asks) for name in ("bundle", "shard")}
     for name, counted in (("target", ~in_corpus), ("background", in_corpus)):
-        totals = np.bincount(codes, counts * counted, len(distinct)).astype(np.float32)
-        answers[name] = as_lists(totals[codes[in_corpus]], offsets_of(lengths[asks]))
+        totals = np.bincount(codes, counts * counted, len(distinct)).astype(np.int64)
+        answers[name] = pack_numbers(totals[codes[in_corpus]], offsets_of(lengths[asks]))
     return answers
 
 

@@ -22,10 +22,13 @@ from tillhouse.llm import (
     urls,
 )
 from tillhouse.llm.words import BLANK
+from tillhouse.operators.skew import Limit
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_FROM = 0.7
+# Up to this many ids go to the texts. Beyond that, the texts are shuffled to the ids.
+BROADCAST_IDS = Limit("spark.tillhouse.maxBroadcastIds", 1_000_000)
 # Verdict, host and path of the rules that pages are judged by.
 URL_RULES = (
     (urls.ALLOW, "org", "/"),
@@ -89,7 +92,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The good documents are those labelled with quality 1 that are not held out.
     """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    good = read(spark, data_dir, "labels").filter((F.col("quality") == 1) & ~held_out())
+    good = read(spark, data_dir, "labels").filter((F.col("quality") == 1) & ~held_out()).select("doc_id")
+    if good.count() <= BROADCAST_IDS.of(spark):
+        good = F.broadcast(good)
     return cross_entropy.cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi")).select("*", held_out())
 
 

@@ -28,13 +28,13 @@ from tillhouse.llm.arrays import (
     GOLDEN,
     as_lists,
     as_texts,
+    by_shard,
     bytes_of,
     changes,
     flat,
     lengths_of,
     offsets_of,
     row_sums,
-    scatter,
     scramble,
     spread,
 )
@@ -108,9 +108,10 @@ def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
         # So even a passage that most documents share sends each anchor only once per bundle.
         pairs = scramble(scramble(places[later].view(np.uint64) + GOLDEN) + places[first].view(np.uint64))
         private, at = np.unique(pairs, return_index=True)
-        keys = np.concatenate([np.delete(anchors, later), private, private])
+        keys = np.concatenate([np.delete(anchors, later), private, private]).view(np.int64)
         senders = np.concatenate([np.delete(places, later), places[later[at]], places[first[at]]])
-        return scatter(keys, n_shards, {"places": senders})
+        order, shards, offsets = by_shard(keys, n_shards)
+        return {"shard": shards, "keys": as_lists(keys[order], offsets), "places": as_lists(senders[order], offsets)}
 
     def pair_up(sent: pa.Table) -> Columns:
         places = flat(sent["places"])
