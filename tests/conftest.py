@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import functools
 import shutil
 from pathlib import Path
 
@@ -16,6 +17,12 @@ from tillhouse.sources.snapshots import Snapshot
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    return _first_session(tmp_path_factory)
+
+
+@functools.cache
+def _first_session(tmp_path_factory) -> SparkSession:
+    """Looked up once, because a session with other settings may later be the active one."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
