@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import or_zero
 from tillhouse.llm.documents import boxed, document_key, one_per_key, unboxed
 from tillhouse.llm.words import BLANK, WORD, word_count
-from tillhouse.operators.running import number_rows, running_totals
+from tillhouse.operators.running import number_rows, running_totals, sliced_running_totals
 from tillhouse.operators.skew import skew_join
 from tillhouse.workspace import materialize
 
 _SWAPS = 48
 _TICKETS_PER_ROW = 50_000
+_SLOTS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -144,7 +145,7 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
 def _pack(documents: DataFrame, block_words: int) -> DataFrame:
     """One row per document and `block` that it reaches into, with its `start` and `end` among the source's words."""
     filled = documents.filter(F.col("size") > 0).drop("source")
-    laid = running_totals(filled, ["key", "document"], {"end": F.col("size")}, per=["stream"])
+    laid = sliced_running_totals(filled, ["key", "document"], {"end": F.col("size")}, per=["stream"])
     laid = laid.withColumn("start", F.col("end") - F.col("size"))
     blocks = F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")
     return laid.withColumn("block", F.explode(blocks))
@@ -155,28 +156,32 @@ def _assign_blocks(sources: DataFrame, block_words: int, shard_blocks: int, seed
     wanted = sources.select("stream", "source_size", F.round("target").cast("bigint").alias("wanted"))
     giving = wanted.filter(F.col("wanted") > 0).withColumn("n_blocks", F.ceil(F.col("source_size") / block_words))
     quota = F.expr(f"wanted div source_size * n_blocks + ceil(wanted % source_size / {block_words})")
-    turns = _draw_sources(giving.select("stream", quota.alias("quota")), shard_blocks, seed)
-    slots = skew_join(turns, giving, "stream").withColumns(
-        {"epoch": F.expr("turn div n_blocks"), "index": F.col("turn") % F.col("n_blocks")}
-    )
+    quotas = giving.select("stream", quota.alias("quota"))
+    n_slots = quotas.agg(F.sum("quota")).first()[0] or 1
+    turns = skew_join(_draw_sources(quotas, n_slots, shard_blocks, seed), giving, "stream")
+    slots = _shared_out(turns, n_slots, "shard", "slot").withColumn("epoch", F.expr("turn div n_blocks"))
+    slots = slots.withColumn("shuffle", F.xxhash64(F.lit(seed), "stream", "epoch"))
     # A source's short last block stays last in each epoch, so the words given before any turn are known.
-    index, n_full = F.col("index"), F.expr(f"source_size div {block_words}")
-    block = F.when(index < n_full, permuted(index, n_full, F.xxhash64(F.lit(seed), "stream", "epoch"))).otherwise(index)
+    index, n_full = F.col("turn") % F.col("n_blocks"), F.expr(f"source_size div {block_words}")
+    block = or_zero(F.when(index < n_full, permuted(index, n_full, F.col("shuffle"))).otherwise(index))
     still_wanted = F.col("wanted") - F.col("epoch") * F.col("source_size") - index * block_words
     length = F.least(F.lit(block_words), still_wanted)
     return slots.select("shard", "slot", "stream", "epoch", block.alias("block"), length.alias("length"))
 
 
-def _draw_sources(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+def _shared_out(rows: DataFrame, n_slots: int, *by: str) -> DataFrame:
+    """Slots are tiny but slow to permute, so the number of tasks follows their count and not their bytes."""
+    return rows.repartition(n_slots // _SLOTS_PER_TASK + rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
+def _draw_sources(quotas: DataFrame, n_slots: int, shard_blocks: int, seed: int) -> DataFrame:
     """Draw a `stream` for every `slot` of every `shard`, and number each stream's slots from 0 as their `turn`.
 
     An urn holds `quota` tickets of each source, and a permutation deals the tickets to the slots.
     """
-    n_slots = quotas.agg(F.sum("quota")).first()[0] or 1
     urn = running_totals(quotas, ["stream"], {"end": F.col("quota")})
     starts = F.sequence(F.col("end") - F.col("quota"), F.col("end") - 1, F.lit(_TICKETS_PER_ROW))
-    n_tasks = n_slots // (10 * _TICKETS_PER_ROW) + quotas.sparkSession.sparkContext.defaultParallelism
-    rolls = urn.select("stream", "end", F.explode(starts).alias("start")).repartition(n_tasks, "start")
+    rolls = _shared_out(urn.select("stream", "end", F.explode(starts).alias("start")), n_slots, "start")
     tickets = F.sequence("start", F.least(F.col("start") + _TICKETS_PER_ROW, "end") - 1)
     dealt = rolls.select("stream", F.explode(tickets).alias("ticket")).select(
         "stream", permuted(F.col("ticket"), F.lit(n_slots), F.lit(seed)).alias("place")
@@ -184,6 +189,6 @@ def _draw_sources(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     counts = dealt.groupBy("stream", F.expr(f"place div {shard_blocks}").alias("shard")).agg(
         F.count("*").alias("count"), F.sort_array(F.collect_list(F.col("place") % shard_blocks)).alias("slots")
     )
-    so_far = running_totals(materialize(counts), ["shard"], {"so_far": F.col("count")}, per=["stream"])
+    so_far = sliced_running_totals(materialize(counts), ["shard"], {"so_far": F.col("count")}, per=["stream"])
     slots = so_far.select("*", F.posexplode("slots").alias("nth", "slot"))
     return slots.select("shard", "slot", "stream", (F.col("so_far") - F.col("count") + F.col("nth")).alias("turn"))
