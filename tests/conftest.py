@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import functools
 import shutil
 from pathlib import Path
 
@@ -14,15 +13,18 @@ from tillhouse.plans.loading.nightly import load_and_report
 from tillhouse.session import build_session
 from tillhouse.sources.snapshots import Snapshot
 
+_PLAIN_SESSION = pytest.StashKey[SparkSession]()
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
-    return _first_session(tmp_path_factory)
+def spark(pytestconfig, tmp_path_factory) -> SparkSession:
+    """Looked up once for all test folders, because a session with other settings may later be the active one."""
+    if _PLAIN_SESSION not in pytestconfig.stash:
+        pytestconfig.stash[_PLAIN_SESSION] = _plain_session(tmp_path_factory)
+    return pytestconfig.stash[_PLAIN_SESSION]
 
 
-@functools.cache
-def _first_session(tmp_path_factory) -> SparkSession:
-    """Looked up once, because a session with other settings may later be the active one."""
+def _plain_session(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
