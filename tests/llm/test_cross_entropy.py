@@ -26,8 +26,10 @@ def test_many_bundles_and_shards_give_the_losses_of_plain_counting(huge_spark, m
     assert [row[:2] for row in scored] == [row[:2] for row in expected]
     assert np.array([row[2:] for row in scored]) == pytest.approx(np.array([row[2:] for row in expected]))
     scores = {doc_id: score for doc_id, *_, score in scored}
-    # Document 0 is like the target too, but the background has learned it from its copy.
-    assert max(scores[n] for n in range(2, 40, 2)) < min(scores[n] for n in (0, *range(1, 40, 2)))
+    worst_like_target = max(scores[n] for n in range(2, 40, 2))
+    assert worst_like_target < min(scores[n] for n in range(1, 40, 2))
+    # Document 0 is like the target too, but a background of more than single words has learned it from its copy.
+    assert (scores[0] > worst_like_target) == (order > 1)
 
 
 def test_empty_tables(spark):
