@@ -32,6 +32,39 @@ def test_many_bundles_and_shards_give_the_losses_of_plain_counting(huge_spark, m
     assert (scores[0] > worst_like_target) == (order > 1)
 
 
+def assert_plain_losses(spark, texts, target, order):
+    docs, examples = table(spark, enumerate(texts), TEXTS), table(spark, zip(target), "text string")
+    scored = cross_entropy_difference(docs, examples, order, prior_weight=5)
+    found = np.array(rows(scored.select("doc_id", "target_loss", "background_loss")))[:, 1:]
+    assert found == pytest.approx(np.array(losses(texts, target, order, prior=5)))
+
+
+@pytest.mark.parametrize("order, head_words", [(1, 0), (2, 10), (3, 10)])
+def test_words_beyond_the_broadcast_head_count_like_any_other(spark, monkeypatch, order, head_words):
+    monkeypatch.setattr(cross_entropy, "_BUNDLE_BYTES", 3000)
+    session, dice = spark.newSession(), Random(order)
+    session.conf.set(cross_entropy.SHARD_TOKENS.setting, 200)
+    session.conf.set(cross_entropy.HEAD_WORDS.setting, head_words)
+    target = [prose(dice, 40).title() for _ in range(30)] + [None]
+    texts = [prose(dice, 50, lang) for lang in ("aa", "bb") * 20] + [*ODD_TEXTS, "ka lo " * 600, " " * 4000, ""]
+    assert_plain_losses(session, texts, target, order)
+
+
+def test_a_vocabulary_of_more_than_a_quarter_of_a_million_words_is_kept_whole(spark):
+    words = [f"w{n}" for n in range(270_000)]
+    target = [" ".join(words[start : start + 1000]) for start in range(0, len(words), 1000)] * 2
+    assert_plain_losses(spark, [target[0], " ".join(words[::200]) + " unseen"], target, order=2)
+
+
+@pytest.mark.parametrize("n_ids", [2**20, 2**22, 2**40])
+def test_ngrams_of_large_ids_keep_keys_of_their_own(n_ids):
+    tokens = [*Random(0).choices([1, 2, n_ids // 2 + 1, n_ids // 2 + 2, n_ids - 1], k=2000), 0]
+    keys = cross_entropy._MatchedModels(3, n_ids, n_ids, 1.0, 0, 0, 1).keys(np.array(tokens)).ravel()
+    padded = [0, 0, *tokens]
+    grams = [tuple(padded[at + 3 - n : at + 3]) for n in (1, 2, 3) for at in range(len(tokens))]
+    assert keys.min() >= 0 and len(set(keys)) == len(set(grams)) == len(set(zip(keys, grams)))
+
+
 def test_empty_tables(spark):
     docs = table(spark, [(1, "ka lo ka"), (2, None)], TEXTS)
     assert rows(cross_entropy_difference(docs, docs.limit(0)).select("doc_id", "score")) == [(1, 0), (2, 0)]

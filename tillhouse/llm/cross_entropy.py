@@ -4,6 +4,9 @@ The corpus is tokenised once, in bundles of a few megabytes. Each bundle sends i
 counts to the shards that they hash to. A shard adds up what all bundles sent, and answers each with the totals,
 from which the bundle scores its documents. No model is ever gathered or pruned, and even the most frequent
 n-gram travels only once per bundle.
+
+The vocabulary has no bound either. Its most frequent words, the head, are broadcast. A bundle learns the ids
+of all others from shards, in the same way.
 """
 
 from __future__ import annotations
@@ -18,19 +21,33 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, by_shard, offsets_of, pack_numbers, row_sums, spread, tally, unpack_numbers
+from tillhouse.llm.arrays import (
+    as_lists,
+    by_shard,
+    flat,
+    lengths_of,
+    offsets_of,
+    pack_numbers,
+    row_sums,
+    scramble,
+    spread,
+    tally,
+    unpack_numbers,
+)
 from tillhouse.llm.tasks import Columns, map_batches, map_cogroups, map_groups, map_texts, settle
 from tillhouse.llm.words import Words
 from tillhouse.operators.skew import Limit
 
 _END, _UNKNOWN, _FIRST_WORD = range(3)
-# An n-gram's key holds its order and up to three token ids.
-_ID_BITS = 20
+# An n-gram's key holds its tokens in this many bits, and its order above them.
+_GRAM_BITS = 61
 _MAX_ORDER = 3
 _BUNDLE_BYTES = 2**22
 
 SHARD_TOKENS = Limit("spark.tillhouse.maxShardTokens", 2_000_000)
+HEAD_WORDS = Limit("spark.tillhouse.maxBroadcastWords", 2**18)
 
+_BUNDLES = "in_target boolean, doc_ids array<bigint>, n_tokens bigint, n_ids bigint, tokens binary"
 _TOTALS = "bundle bigint, shard int, target binary, background binary"
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
 
@@ -39,7 +56,7 @@ def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
     order: int = 2,
-    vocabulary_size: int = 2**18,
+    *,
     min_count: int = 2,
     prior_weight: float = 1000.0,
 ) -> DataFrame:
@@ -48,8 +65,8 @@ def cross_entropy_difference(
     Returns per row: `doc_id`, `n_tokens`, the mean `target_loss` and `background_loss` in bits per token,
     and their difference `score`. The lower the score, the closer the document is to the target.
 
-    The two models are matched. They have the same `order` (1 to 3) and the same vocabulary: the
-    `vocabulary_size` most frequent words that the target has `min_count` times, and one token for all
+    The two models are matched. They have the same `order` (1 to 3) and the same vocabulary: every
+    word that the target has at least `min_count` times, however many those are, and one token for all
     others. Both lean on the next lower order as if it had been seen `prior_weight` times. The background
     counts cover all of `docs` but the row being scored, and are scaled to the size of the target.
 
@@ -57,18 +74,27 @@ def cross_entropy_difference(
     Repeated rows and rows without an id are counted and scored like any other, and no other column is
     read. With an empty target all scores are 0.
     """
-    if not 1 <= order <= _MAX_ORDER or vocabulary_size + _FIRST_WORD > 2**_ID_BITS:
-        raise ValueError(f"the order must be 1 to {_MAX_ORDER}, and the vocabulary below {2**_ID_BITS - 1} words")
+    if not 1 <= order <= _MAX_ORDER:
+        raise ValueError(f"the order must be 1 to {_MAX_ORDER}")
+    spark = docs.sparkSession
     target = settle(target.select(F.lit(None).cast("bigint").alias("doc_id"), "text"))
-    vocabulary = _frequent_words(target, vocabulary_size, min_count)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    corpus = settle(_tokenise(docs, shared).withColumn("bundle", F.monotonically_increasing_id()))
-    examples = settle(_tokenise(target, shared))
-    n_background, n_target = (table.agg(F.sum("n_tokens")).first()[0] or 0 for table in (corpus, examples))
-    n_shards = 1 + (n_target + n_background) * max(order - 1, 1) // SHARD_TOKENS.of(docs.sparkSession)
-    models = _MatchedModels(order, len(vocabulary) + _FIRST_WORD, prior_weight, n_target, n_background, n_shards)
-
-    both = corpus.unionByName(examples, allowMissingColumns=True).drop("doc_ids")
+    vocabulary = settle(_frequent_words(target, min_count))
+    n_words = vocabulary.count()
+    head = vocabulary.orderBy(F.desc("count"), "word").limit(HEAD_WORDS.of(spark)).toArrow()["word"].to_numpy()
+    shared, has_tail = spark.sparkContext.broadcast(pd.Index(head)), len(head) < n_words
+    bundles = _tokenise(docs, shared, has_tail, in_target=False)
+    bundles = bundles.unionByName(_tokenise(target, shared, has_tail, in_target=True))
+    bundles = settle(bundles.withColumn("bundle", F.monotonically_increasing_id()))
+    bundles = settle(_resolve(bundles, vocabulary, n_words)) if has_tail else bundles.drop("open_words")
+
+    in_target = F.col("in_target")
+    sizes = (F.sum(F.when(side, F.col("n_tokens"))) for side in (in_target, ~in_target))
+    n_target, n_background, n_ids = (value or 0 for value in bundles.agg(*sizes, F.max("n_ids")).first())
+    n_shards = 1 + (n_target + n_background) * max(order - 1, 1) // SHARD_TOKENS.of(spark)
+    models = _MatchedModels(order, n_words + _FIRST_WORD, n_ids, prior_weight, n_target, n_background, n_shards)
+
+    corpus = bundles.filter(~in_target)
+    both = bundles.select(F.when(~in_target, F.col("bundle")).alias("bundle"), "n_tokens", "tokens")
     sent = map_batches(both, models.count, "shard int, bundle bigint, gaps binary, counts binary")
     return map_cogroups(corpus, map_groups(sent, "shard", _add_up, _TOTALS), ["bundle"], models.score, _SCORES)
 
@@ -77,17 +103,27 @@ def cross_entropy_difference(
 class _MatchedModels:
     order: int
     n_types: int
+    n_ids: int
     prior_weight: float
     n_target: int
     n_background: int
     n_shards: int
 
     def keys(self, tokens: np.ndarray) -> np.ndarray:
-        """For each order and token, the key of the n-gram that ends there. None reaches into the text before."""
+        """For each order and token, the key of the n-gram that ends there. None reaches into the text before.
+
+        A key spells out the ids if they fit, as pairs do up to 1.5 billion ids and triples up to 1.3 million.
+        Otherwise it is their hash.
+        """
         opens_text, grams = np.roll(tokens, 1) == _END, [tokens]
         while len(grams) < self.order:
-            grams.append(np.where(opens_text, _END, np.roll(grams[-1], 1)) << _ID_BITS | tokens)
-        return np.stack([gram | lower_orders << _ID_BITS * _MAX_ORDER for lower_orders, gram in enumerate(grams)])
+            context = np.where(opens_text, _END, np.roll(grams[-1], 1))
+            if self.n_ids ** (len(grams) + 1) <= 2**_GRAM_BITS:
+                grams.append(context * self.n_ids + tokens)
+            else:
+                hashes = scramble(scramble(context.view(np.uint64)) + tokens.view(np.uint64))
+                grams.append((hashes >> 64 - _GRAM_BITS).view(np.int64))
+        return np.stack([gram | lower_orders << _GRAM_BITS for lower_orders, gram in enumerate(grams)])
 
     def count(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """Each bundle's n-grams by shard, as gaps between keys, and their counts. The target's bundles have no id."""
@@ -154,34 +190,87 @@ def _add_up(sent: pa.Table) -> Columns:
     return answers
 
 
-def _frequent_words(target: DataFrame, how_many: int, min_count: int) -> pd.Index:
+def _frequent_words(target: DataFrame, min_count: int) -> DataFrame:
     def count(bundle: pa.RecordBatch) -> Columns:
         words, counts = tally(Words.between_blanks(bundle["text"], lower=True).hashes().view(np.int64))
         return {"word": words, "count": counts}
 
     partial = map_texts(target.select("text"), count, "word bigint, count bigint", _BUNDLE_BYTES)
-    counts = partial.groupBy("word").agg(F.sum("count").alias("count")).filter(F.col("count") >= min_count)
-    return pd.Index(counts.orderBy(F.desc("count"), "word").limit(how_many).toArrow()["word"].to_numpy())
+    return partial.groupBy("word").agg(F.sum("count").alias("count")).filter(F.col("count") >= min_count)
 
 
-def _tokenise(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """One row per bundle. Its token ids are stored byte plane by byte plane, which compresses best."""
+def _tokenise(docs: DataFrame, head: Broadcast, has_tail: bool, in_target: bool) -> DataFrame:
+    """One row per bundle.
+
+    If the vocabulary goes on beyond its `head`, a bundle lists its other words as `open_words`. Until `_resolve`
+    has looked them up, their tokens are their places in that list, counted down from -1.
+    """
 
     def tokenise(bundle: pa.RecordBatch) -> Columns:
         words = Words.between_blanks(bundle["text"], lower=True)
-        places = vocabulary.value.get_indexer(words.hashes().view(np.int64))
-        tokens = np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), words.offsets[1:], _END)
-        planes = tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+        hashes = words.hashes().view(np.int64)
+        places = head.value.get_indexer(hashes)
+        tokens, is_open = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), (places < 0) & has_tail
+        codes, open_words = pd.factorize(hashes[is_open])
+        tokens[is_open] = ~codes
         return {
+            "in_target": [in_target],
             "doc_ids": as_lists(bundle["doc_id"], [0, len(bundle)]),
-            "n_tokens": [len(tokens)],
-            "tokens": [pa.compress(planes, "zstd", asbytes=True)],
+            **_pack(np.insert(tokens, words.offsets[1:], _END)),
+            "open_words": as_lists(open_words, [0, len(open_words)]),
         }
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return map_texts(texts, tokenise, "doc_ids array<bigint>, n_tokens bigint, tokens binary", _BUNDLE_BYTES)
+    return map_texts(texts, tokenise, f"{_BUNDLES}, open_words array<bigint>", _BUNDLE_BYTES)
+
+
+def _resolve(bundles: DataFrame, vocabulary: DataFrame, n_words: int) -> DataFrame:
+    """The `bundles` with an id for each open word that `vocabulary` has, and the unknown token for the others."""
+    spark = bundles.sparkSession
+    n_open = bundles.agg(F.sum(F.size("open_words"))).first()[0]
+    n_shards, first_id = 1 + (n_words + n_open) // SHARD_TOKENS.of(spark), _FIRST_WORD + HEAD_WORDS.of(spark)
+
+    def dealt(words: np.ndarray, bundle: pa.Scalar) -> Columns:
+        order, shards, offsets = by_shard(words, n_shards)
+        return {"shard": shards, "bundle": pa.repeat(bundle, len(shards)), "words": as_lists(words[order], offsets)}
+
+    def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for words, bundle in zip(batch["open_words"], batch["bundle"]):
+            yield dealt(words.values.to_numpy(), bundle)
+
+    def offer(batch: pa.RecordBatch) -> Iterator[Columns]:
+        yield dealt(batch["word"].to_numpy(), pa.scalar(None, pa.int64()))
+
+    def look_up(sent: pa.Table) -> Columns:
+        """The shards take turns at the ids, so each can number its words without knowing the others'."""
+        asks, offers = sent.filter(sent["bundle"].is_valid()), sent.filter(sent["bundle"].is_null())
+        places = pd.Index(np.sort(flat(offers["words"]))).get_indexer(flat(asks["words"]))
+        ids = np.where(places < 0, _UNKNOWN, first_id + places * n_shards + sent["shard"][0].as_py())
+        offsets = offsets_of(lengths_of(asks["words"]))
+        return {"bundle": asks["bundle"], "shard": asks["shard"], "ids": pack_numbers(ids, offsets)}
+
+    def fill_in(bundle: pa.Table, answers: pa.Table) -> Columns:
+        tokens, words = _unpack(bundle, 0), flat(bundle["open_words"])
+        ids, is_open = np.empty_like(words), tokens < 0
+        ids[by_shard(words, n_shards)[0]] = unpack_numbers(answers.sort_by("shard")["ids"])[0]
+        tokens[is_open] = ids[~tokens[is_open]]
+        return {**{name: bundle[name] for name in ("in_target", "doc_ids", "bundle")}, **_pack(tokens)}
+
+    layout = "shard int, bundle bigint, words array<bigint>"
+    asked = map_batches(bundles.select("bundle", "open_words"), ask, layout)
+    sent = asked.unionByName(map_batches(vocabulary.select("word"), offer, layout))
+    answers = map_groups(sent, "shard", look_up, "bundle bigint, shard int, ids binary")
+    return map_cogroups(bundles, answers, ["bundle"], fill_in, f"{_BUNDLES}, bundle bigint")
+
+
+def _pack(tokens: np.ndarray) -> Columns:
+    """Tokens are stored with the sign as their lowest bit, byte plane by byte plane, which compresses best."""
+    planes = (tokens << 1 ^ tokens >> 63).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    packed = pa.compress(planes, "zstd", asbytes=True)
+    return {"n_tokens": [len(tokens)], "n_ids": [tokens.max() + 1], "tokens": [packed]}
 
 
 def _unpack(bundles: pa.RecordBatch | pa.Table, row: int) -> np.ndarray:
-    planes = pa.decompress(bundles["tokens"][row].as_buffer(), 4 * bundles["n_tokens"][row].as_py(), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<u4").astype(np.int64)
+    planes = pa.decompress(bundles["tokens"][row].as_buffer(), 8 * bundles["n_tokens"][row].as_py(), "zstd")
+    stored = np.frombuffer(planes, np.uint8).reshape(8, -1).T.ravel().view("<i8")
+    return stored >> 1 ^ -(stored & 1)
