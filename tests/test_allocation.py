@@ -4,6 +4,8 @@ from datetime import date
 from decimal import Decimal
 
 from tests.support import rows, run_sql, watching_writers, write_data_folder, writes_noted
+from tillhouse.operators.skew import GROUP_ROWS
+from tillhouse.plans.analytics import allocation
 from tillhouse.plans.analytics.queries import fill_orders_oldest_first
 from tillhouse.schema import ORDER, ORDERLINE, PRODUCT
 
@@ -47,3 +49,30 @@ def test_chains_in_which_every_order_hinges_on_the_one_before_take_as_many_passe
         assert rows(decided) == [(n, 2, n % 2 == 0) for n in ids]
         n_steps.append(len(written))
     assert n_steps[0] == n_steps[1]
+
+
+def lines_walked(spark, monkeypatch, folder, stock, baskets):
+    """Check the allocation where groups above 20 lines are large, and count the lines that were left to the walk."""
+    session, walk, walked = spark.newSession(), allocation._walk_groups, []
+    session.conf.set(GROUP_ROWS.setting, 20)
+    monkeypatch.setattr(allocation, "_walk_groups", lambda lines: walked.append(lines.count()) or walk(lines))
+    tables = {
+        PRODUCT: [(product_id, "scarce", Decimal(1), units) for product_id, units in stock.items()],
+        ORDER: [(n, date(2024, 1, 1), None, 1) for n in range(len(baskets))],
+        ORDERLINE: [(n, product_id, 1) for n, basket in enumerate(baskets) for product_id in basket],
+    }
+    data_dir = write_data_folder(folder, tables)
+    assert rows(fill_orders_oldest_first(session, data_dir)) == walk_whole_queue(data_dir)
+    return sum(walked)
+
+
+def test_the_group_of_a_scarce_best_seller_is_not_left_to_one_task(spark, monkeypatch, tmp_path):
+    stock = dict.fromkeys(range(31), 1) | {99: 3}
+    baskets = [(99, n // 2) for n in range(60)] + [(30,)] * 5
+    assert lines_walked(spark, monkeypatch, tmp_path, stock, baskets) == 4
+
+
+def test_a_large_chain_is_walked_once_passes_stall(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(allocation, "_MAX_SLOW_PASSES", 2)
+    baskets = [(n, n + 1) for n in range(60)]
+    assert 100 < lines_walked(spark, monkeypatch, tmp_path, dict.fromkeys(range(61), 1), baskets) < 117

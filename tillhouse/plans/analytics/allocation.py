@@ -5,8 +5,9 @@ be filled if the stock suffices even when all open orders before it are filled t
 fail if one of its lines exceeds the stock. Each pass settles those orders, which tightens both
 bounds for the rest, and forgets the products whose stock covers all that is still asked of them.
 
-Passes go on while they halve the open lines. What is left hinges order on order. It falls into groups
-that share no product, and these are walked through side by side.
+Once a pass fails to halve the open lines, they are split into groups that share no product. Small groups
+are walked through side by side. Large ones get further passes, and are split anew as products sell out.
+Only where order hinges on order, so that pass after pass settles next to nothing, is a large group walked.
 """
 
 from __future__ import annotations
@@ -23,13 +24,17 @@ from tillhouse.functions.values import or_zero
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.running import running_totals
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import GROUP_ROWS, find_hot_keys, skew_join
 from tillhouse.plans.reports import facts
 from tillhouse.sources.tables import Shop
 from tillhouse.workspace import materialize
 
 _QUEUE_ORDER = ["date_placed", "order_id"]
 _ORDERS_PER_BATCH = 10_000
+# Large groups are split anew when they have lost this share of their lines, and walked if so many passes
+# fall short of that. Every pass settles some order, but a chain would need a pass for every other one.
+_PROGRESS = 1 / 8
+_MAX_SLOW_PASSES = 8
 
 
 def fill_oldest_first(shop: Shop) -> DataFrame:
@@ -41,13 +46,23 @@ def fill_oldest_first(shop: Shop) -> DataFrame:
 
     decisions = [orders.select("order_id", F.lit(True).alias("filled")).limit(0)]
     open_lines, n_open = lines, lines.count()
+    n_to_reach, slow_passes = n_open, 0
     while n_open:
         decisions.append(materialize(_certain_decisions(open_lines)))
         open_lines = materialize(_contested(_still_open(open_lines, decisions[-1])))
         n_before, n_open = n_open, open_lines.count()
-        if 2 * n_open > n_before:
-            decisions.append(_walk_groups(open_lines))
+        if 2 * n_open <= n_before:
+            continue
+        slow_passes = slow_passes + 1 if n_open > n_to_reach else 0
+        if n_open <= GROUP_ROWS.of(lines.sparkSession) or slow_passes == _MAX_SLOW_PASSES:
+            decisions.append(_walk_groups(_in_groups(open_lines)))
             break
+        if not slow_passes:
+            small, large = _small_and_large_groups(open_lines)
+            decisions.append(_walk_groups(small))
+            open_lines = materialize(large.drop("group_id"))
+            n_open = open_lines.count()
+            n_to_reach = (1 - _PROGRESS) * n_open
 
     units = lines.groupBy("order_id").agg(F.sum("quantity").alias("units"))
     decided = orders.join(units, "order_id", "left").join(union_all(decisions), "order_id", "left")
@@ -80,13 +95,23 @@ def _contested(open_lines: DataFrame) -> DataFrame:
     return skew_join(open_lines, short.filter("short"), "product_id", "left_semi")
 
 
-def _walk_groups(open_lines: DataFrame) -> DataFrame:
-    """The orders that fail, found by walking the queue of each group of products that orders tie together."""
+def _in_groups(open_lines: DataFrame) -> DataFrame:
+    """Add `group_id`, which is the same for all products that orders tie together."""
     firsts = open_lines.groupBy("order_id").agg(F.min("product_id").alias("first_id"))
     groups = connected_components(skew_join(open_lines, firsts, "order_id"), ("product_id", "first_id"))
     grouped = skew_join(open_lines, groups.toDF("product_id", "group_id"), "product_id", "left")
-    queues = grouped.withColumn("group_id", F.coalesce("group_id", "product_id")).repartition("group_id")
-    queues = queues.sortWithinPartitions("group_id", *_QUEUE_ORDER)
+    return grouped.withColumn("group_id", F.coalesce("group_id", "product_id"))
+
+
+def _small_and_large_groups(open_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    grouped = materialize(_in_groups(open_lines))
+    hot = find_hot_keys(grouped, ["group_id"])
+    return hot.partition(grouped) if hot else (grouped, grouped.limit(0))
+
+
+def _walk_groups(grouped: DataFrame) -> DataFrame:
+    """The orders that fail, found by walking the queue of each group."""
+    queues = grouped.repartition("group_id").sortWithinPartitions("group_id", *_QUEUE_ORDER)
     lines = queues.select("group_id", "order_id", "product_id", "quantity", "stock")
 
     def failing(batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
