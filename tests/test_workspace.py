@@ -34,6 +34,27 @@ def test_staging_removes_only_its_own_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["keep"]
 
 
+def test_files_are_joined_by_one_task_each(spark, tmp_path):
+    files, context, folder = Files(spark), spark.sparkContext, tmp_path / "é 100%"
+    contents = {"one": ["c,", "", "é," * 100_000, "a\n"], "two": ["z,", "y\n"]}
+    with files.staging_beside(str(folder / "one")) as staging:
+        parts_of = {str(folder / name): [] for name in contents}
+        for name, texts in contents.items():
+            for number, text in enumerate(texts):
+                files.write_text(path := f"{staging}/{name}-{9 - number}", text)
+                parts_of[str(folder / name)].append(path)
+        context.setLocalProperty("spark.jobGroup.id", "joining")
+        try:
+            files.concatenate_all(parts_of)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    joined = {path.name: files.read_text(str(path)) for path in folder.iterdir()}
+    assert joined == {name: "".join(texts) for name, texts in contents.items()}
+    tracker = context.statusTracker()
+    [job] = tracker.getJobIdsForGroup("joining")
+    assert [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds] == [2]
+
+
 def test_parallel_actions_inherit_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")

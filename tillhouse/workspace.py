@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -34,6 +35,7 @@ class Files:
     """The few file operations that jobs need, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._context = spark.sparkContext
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -103,18 +105,47 @@ class Files:
         with ThreadPoolExecutor(1 + min(len(targets) // 100, 31)) as pool:
             list(pool.map(self.move, targets, targets.values()))
 
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Put files of one staging folder end to end as the new file `target`. The parts may be used up.
+    def concatenate_all(self, parts_of: Mapping[str, Sequence[str]]) -> None:
+        """Make each new file by putting its parts, which lie in a staging folder, end to end. They may be used up.
 
-        HDFS only relinks their blocks. Elsewhere the bytes are streamed through a small buffer.
+        HDFS only relinks their blocks. On a mounted file system, one task per new file streams them together.
+        Any other is out of a Python task's reach, so there the bytes pass through a small buffer in this process.
         """
+        mounted = {}
+        for target, parts in parts_of.items():
+            system, first = self._locate(parts[0])
+            if system.hasPathCapability(first, "fs.capability.paths.concat"):
+                self._relink(parts, target)
+            elif system.resolvePath(first).toUri().getScheme() == "file":
+                mounted[target] = [system.resolvePath(self._path(part)).toUri().getPath() for part in parts]
+            else:
+                self._stream(parts, target)
+        suffixes = self._join_in_tasks(list(mounted.values())) if mounted else []
+        self.move_all({parts_of[target][0] + suffix: target for target, suffix in zip(mounted, suffixes)})
+
+    def _join_in_tasks(self, part_lists: Sequence[Sequence[str]]) -> list[str]:
+        """Join each list into a file named as its first part plus a suffix, and return the suffixes."""
+
+        def join(parts: Sequence[str]) -> str:
+            """Every attempt writes a file of its own, so a task may be retried or run twice at once."""
+            suffix = f".joined-{uuid.uuid4().hex}"
+            with open(parts[0] + suffix, "xb") as joined:
+                for part in parts:
+                    with open(part, "rb") as source:
+                        shutil.copyfileobj(source, joined)
+            return suffix
+
+        return self._context.parallelize(part_lists, len(part_lists)).map(join).collect()
+
+    def _relink(self, parts: Sequence[str], target: str) -> None:
         system, first = self._locate(parts[0])
-        if system.hasPathCapability(first, "fs.capability.paths.concat"):
-            as_paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
-            for part in parts[1:]:
-                system.concat(first, as_paths(system.listStatus(self._path(part))))
-            self.move(parts[0], target)
-            return
+        as_paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        for part in parts[1:]:
+            system.concat(first, as_paths(system.listStatus(self._path(part))))
+        self.move(parts[0], target)
+
+    def _stream(self, parts: Sequence[str], target: str) -> None:
+        system = self._locate(target)[0]
         with closing(system.create(self._path(target), False)) as joined:
             for part in parts:
                 with closing(system.open(self._path(part))) as source:
