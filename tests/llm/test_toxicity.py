@@ -1,5 +1,6 @@
 """Toxicity scores. The insults are made-up words."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -58,4 +59,17 @@ def test_kneser_ney_worked_out_by_hand():
     counts, types = np.array([[[[3, 1], [2, 0]], [[0, 0], [4, 0]]], [[[2, 1], [1, 0]], [[0, 0], [4, 0]]]])
     # The continuation counts are 3, 1 and 4, 0. With one shared use each, the classes back off to 2/3 and 5/6.
     expected = [[[3 / 4, 1 / 4], [11 / 12, 1 / 12]], [[5 / 6, 1 / 6], [11 / 12, 1 / 12]]]
-    assert kneser_ney(counts, types, discount=0.5, shared_uses=2) == pytest.approx(np.array(expected))
+    seen = np.flatnonzero(counts)
+    bigrams = kneser_ney(seen, counts.flat[seen], types.flat[seen], n_tokens=2, discount=0.5, shared_uses=2)
+    assert bigrams.chances(*np.indices(counts.shape).reshape(3, -1)) == pytest.approx(np.ravel(expected))
+
+
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    dice, insults = Random(5), ["zorg" + "".join(letters) for letters in product("abcdef", repeat=4)]
+    used = [word for _ in range(10) for word in dice.sample(insults, len(insults))]
+    toxic = [" ".join([prose(dice, 30), *used[start : start + 16]]) for start in range(0, len(used), 16)]
+    texts = toxic + [prose(dice, 50) for _ in range(2000)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model = fit_toxicity_model(table(spark, enumerate(texts), TEXTS), table(spark, labels, LABELS))
+    assert len(model.vocabulary) >= len(insults)
+    assert all(ratio > 0 for (ratio,) in rows(model.score(table(spark, enumerate(insults), TEXTS)).select("log_ratio")))

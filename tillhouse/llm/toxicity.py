@@ -27,12 +27,32 @@ _COUNTING_BYTES = 2**22
 _SIGNIFICANT = 10.83
 
 
+@dataclass(frozen=True)
+class Bigrams:
+    """Both classes' models, which store only the `cells` (class, token, next token) that were seen.
+
+    A cell has `kept` a share of its context. What a context has `left_over` is dealt out by the `backoff`.
+    """
+
+    cells: pd.Index
+    kept: np.ndarray
+    left_over: np.ndarray
+    backoff: np.ndarray
+
+    def chances(self, toxic: np.ndarray | int, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        n_tokens = self.backoff.shape[1]
+        places = self.cells.get_indexer((toxic * n_tokens + previous) * n_tokens + tokens)
+        chances, seen = self.left_over[toxic, previous] * self.backoff[toxic, tokens], places >= 0
+        chances[seen] += self.kept[places[seen]]
+        return chances
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed words, `log_chances[class, token, next token]`, and the logistic curve that turns ratios into scores."""
+    """Hashed words, the chances of their tokens, and the logistic curve that turns ratios into scores."""
 
     vocabulary: pd.Index
-    log_chances: np.ndarray
+    bigrams: Bigrams
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -48,7 +68,8 @@ class ToxicityModel:
     def _rate(self, texts: pa.Array) -> Columns:
         _, tokens, lengths = _tokens(texts, self.vocabulary)
         previous, offsets, has_words = np.roll(tokens, 1), offsets_of(lengths), lengths > 1
-        ordinary, toxic = (row_sums(table[previous, tokens], offsets, float) / lengths for table in self.log_chances)
+        by_class = (self.bigrams.chances(label, previous, tokens) for label in (0, 1))
+        ordinary, toxic = (row_sums(np.log(chances), offsets) / lengths for chances in by_class)
         ratio = np.where(has_words, toxic - ordinary, 0.0)
         return {"log_ratio": ratio, "score": _logistic(self.slope * _damped(ratio) + self.intercept) * has_words}
 
@@ -57,15 +78,15 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 500_000,
-    vocabulary_size: int = 1000,
+    *,
     min_lift: float = 5.0,
     discount: float = 0.75,
     shared_uses: float = 5.0,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` that `labels` (`doc_id`, `toxic`) marks as 1 or 0.
 
-    At most `max_examples` labelled ids are used, picked by hash. The vocabulary holds the `vocabulary_size`
-    most significant of the words that toxic texts use at least `min_lift` times as often. Every backoff count
+    At most `max_examples` labelled ids are used, picked by hash. The vocabulary holds all words that toxic
+    texts use at least `min_lift` times as often, unless chance can explain it (G below 10.83). Every backoff count
     gets `shared_uses` more, divided between the classes by their size, so that a rare word proves little.
 
     Null ids, labels and texts teach nothing, and an id with both labels counts as toxic. Copies of a text
@@ -76,24 +97,31 @@ def fit_toxicity_model(
     labelled = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(chosen, "doc_id")
     examples = settle(_without_near_copies(labelled))
 
-    vocabulary = _telling_words(examples, vocabulary_size, min_lift)
-    chances = kneser_ney(*_count_bigrams(examples, vocabulary), discount, shared_uses)
-    model = ToxicityModel(vocabulary, np.log(chances, dtype=np.float32))
+    vocabulary = _telling_words(examples, min_lift)
+    bigrams = kneser_ney(*_count_bigrams(examples, vocabulary), len(vocabulary) + _FIRST_WORD, discount, shared_uses)
+    model = ToxicityModel(vocabulary, bigrams)
     rated = model.score(examples).select("log_ratio", "toxic").toArrow().sort_by("log_ratio")
     slope, intercept = _fit_curve(_damped(rated["log_ratio"].to_numpy()), rated["toxic"].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
 
 
-def kneser_ney(counts: np.ndarray, types: np.ndarray, discount: float, shared_uses: float) -> np.ndarray:
-    """Interpolated probabilities by class, token and next token.
+def kneser_ney(
+    cells: np.ndarray, counts: np.ndarray, types: np.ndarray, n_tokens: int, discount: float, shared_uses: float
+) -> Bigrams:
+    """Interpolated probabilities from the seen `cells`, which are flat places by class, token and next token.
 
     Each cell has the `counts` of the word pairs that it stands for, and their number of distinct `types`.
     """
-    continuations = types.sum(axis=1, keepdims=True)
-    own_rates = continuations / np.maximum(continuations.sum(axis=2, keepdims=True), 1)
+    toxic, previous, following = np.unravel_index(cells, (2, n_tokens, n_tokens))
+
+    def sums(values: np.ndarray, by: np.ndarray) -> np.ndarray:
+        return np.bincount(toxic * n_tokens + by, values, 2 * n_tokens).reshape(2, n_tokens)
+
+    continuations = sums(types, following)
+    own_rates = continuations / np.maximum(continuations.sum(axis=1, keepdims=True), 1)
     backoff = own_rates + shared_uses / max(types.sum(), 1)
-    kept = (counts - discount * types) / np.maximum(counts.sum(axis=2, keepdims=True), 1)
-    return kept + (1 - kept.sum(axis=2, keepdims=True)) * backoff / backoff.sum(axis=2, keepdims=True)
+    kept = (counts - discount * types) / sums(counts, previous)[toxic, previous]
+    return Bigrams(pd.Index(cells), kept, 1 - sums(kept, previous), backoff / backoff.sum(axis=1, keepdims=True))
 
 
 def _without_near_copies(labelled: DataFrame) -> DataFrame:
@@ -116,7 +144,7 @@ def _tokens(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarr
     return np.insert(hashes, ends, 0), np.insert(tokens, ends, _BOUNDARY), words.counts + 1
 
 
-def _telling_words(examples: DataFrame, how_many: int, min_lift: float) -> pd.Index:
+def _telling_words(examples: DataFrame, min_lift: float) -> pd.Index:
     def count_texts(bundle: pa.RecordBatch) -> Columns:
         words = Words.of_letters(bundle["text"])
         codes, distinct = pd.factorize(words.hashes().view(np.int64))
@@ -137,11 +165,11 @@ def _telling_words(examples: DataFrame, how_many: int, min_lift: float) -> pd.In
 
     lifted = uses.filter(F.col("toxic") / totals.toxic >= min_lift * F.col("ordinary") / totals.ordinary)
     telling = lifted.withColumn("g", surprise("ordinary") + surprise("toxic")).filter(F.col("g") >= _SIGNIFICANT)
-    return pd.Index(telling.orderBy(F.desc("g"), "word").limit(how_many).toArrow()["word"].to_numpy())
+    return pd.Index(np.sort(telling.select("word").toArrow()["word"].to_numpy()))
 
 
-def _count_bigrams(examples: DataFrame, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The counts and types for `kneser_ney`. Types are counted with a sketch, so that no word pair is shuffled."""
+def _count_bigrams(examples: DataFrame, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells, counts and types for `kneser_ney`. A sketch counts the types, so that no word pair is shuffled."""
     shape = 2, len(vocabulary) + _FIRST_WORD, len(vocabulary) + _FIRST_WORD
 
     def pair_up(bundle: pa.RecordBatch) -> Columns:
@@ -152,10 +180,8 @@ def _count_bigrams(examples: DataFrame, vocabulary: pd.Index) -> tuple[np.ndarra
 
     per_cell = map_texts(examples, pair_up, "cell bigint, pair bigint").groupBy("cell")
     counted = per_cell.agg(F.count("*").alias("count"), F.approx_count_distinct("pair").alias("types")).toArrow()
-    counts, types = np.zeros((2, *shape))
-    for table, name in ((counts, "count"), (types, "types")):
-        table.flat[counted["cell"].to_numpy()] = counted[name].to_numpy()
-    return counts, np.minimum(types, counts)
+    cells, counts, types = (column.to_numpy() for column in counted.sort_by("cell").columns)
+    return cells, counts, np.minimum(types, counts)
 
 
 def _damped(ratios: np.ndarray) -> np.ndarray:
