@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.brute_force import text_groups
 from tests.llm.made_up import CLASHING, ODD_TEXTS, TEXTS, edited, prose, table, with_clashing_columns
-from tests.support import in_order, rows
+from tests.support import broadcast_columns, in_order, rows, watching_writers, writes_noted
 from tillhouse.llm.arrays import bytes_of
 from tillhouse.llm.meetings import TILE_WEIGHT
 from tillhouse.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
@@ -47,6 +47,12 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert rows(kept) == in_order((*row, *CLASHING) for row in stay)
 
 
+def test_no_table_of_bands_signatures_or_texts_is_gathered_for_a_broadcast(spark, texts):
+    with watching_writers(), writes_noted() as written:
+        groups = near_duplicate_groups(table(spark, texts.items(), TEXTS))
+    assert not broadcast_columns([*written, groups]) & {"bucket", "signature", "digest", "text", "key"}
+
+
 def test_an_empty_table(spark):
     assert rows(near_duplicate_groups(table(spark, [], TEXTS))) == []
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -85,6 +86,17 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def broadcast_columns(steps: Iterable[DataFrame]) -> set[str]:
+    """The names of all columns that the plans of `steps` broadcast."""
+    return {name for step in steps for columns in inputs_of("BroadcastExchange", step) for name in columns}
+
+
+def inputs_of(operator: str, step: DataFrame) -> list[list[str]]:
+    """The names of the columns that go into each such `operator` in the plan of `step`."""
+    listed = re.findall(rf"\) {operator}\nInput \[\d+\]: (.*)", plan_of(step))
+    return [re.findall(r"(\w+)#", columns) for columns in listed]
+
+
 @contextmanager
 def watching_writers() -> Iterator[None]:
     """Let `writes_noted` work, in any thread, for as long as this block lasts."""

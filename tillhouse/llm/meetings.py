@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.printing import record
 from tillhouse.llm.tasks import settle
-from tillhouse.operators.skew import Limit, skew_join
+from tillhouse.operators.skew import Limit, never_broadcast, skew_join
 
 # A node weighs 1 or more, by the size of what it brings to a meeting.
 TILE_WEIGHT = Limit("spark.tillhouse.maxTileWeight", 1000)
@@ -27,7 +27,7 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     """
     crowd = record({"size": F.count("*"), "bucket": "bucket", "weight": F.sum("weight"), "leader": F.min("node")})
     crowds = entries.groupBy("bucket").agg(crowd.alias("crowd")).filter(F.col("crowd.size") > 1)
-    return settle(skew_join(entries.drop("weight"), crowds, "bucket"))
+    return settle(skew_join(entries.drop("weight"), never_broadcast(crowds), "bucket"))
 
 
 def homes(members: DataFrame) -> DataFrame:
@@ -49,10 +49,11 @@ def seats_for_strangers(members: DataFrame, nodes: DataFrame) -> DataFrame:
     A bucket joins the club of the largest home among its nodes. Each seat lists its node's `earlier_clubs`,
     so two seats can tell whether they also meet elsewhere.
     """
-    present = settle(members.select("bucket", "node").join(nodes.select("node", "home", "weight", "circle"), "node"))
+    known = never_broadcast(nodes.select("node", "home", "weight", "circle"))
+    present = settle(members.select("bucket", "node").join(known, "node"))
     club = F.when(F.min("circle") != F.max("circle"), F.max("home")["bucket"])
     clubs = present.groupBy("bucket").agg(club.alias("club")).dropna()
-    joined = skew_join(present, clubs, "bucket").groupBy("node", "weight", "circle")
+    joined = skew_join(present, never_broadcast(clubs), "bucket").groupBy("node", "weight", "circle")
     guests = settle(joined.agg(F.collect_set("club").alias("clubs")).withColumn("club", F.explode("clubs")))
     earlier_clubs = F.filter("clubs", lambda other: other < F.col("club")).alias("earlier_clubs")
     return _tiled(guests).select("meeting", "side", "node", earlier_clubs)
@@ -71,7 +72,8 @@ def _tiled(guests: DataFrame) -> DataFrame:
 
     party = F.when(F.map_contains_key("tiles", F.col("circle")), F.col("circle")).otherwise(F.col("club"))
     own = F.array(party, _tile(F.col("tiles")[party])).alias("own")
-    paired = skew_join(guests, plans, "club").select(*guests.columns, own, F.explode("tiles").alias("other", "n_tiles"))
+    planned = skew_join(guests, never_broadcast(plans), "club")
+    paired = planned.select(*guests.columns, own, F.explode("tiles").alias("other", "n_tiles"))
     paired = paired.filter((F.col("other") != F.col("circle")) | (F.col("other") == F.col("club")))
     paired = paired.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
     own, facing = F.col("own"), F.array("other", "other_tile")

@@ -27,7 +27,7 @@ from tillhouse.llm.documents import boxed, document_key, one_per_key, unboxed
 from tillhouse.llm.tasks import Columns, map_groups, map_texts, settle
 from tillhouse.llm.words import Words, run_hashes
 from tillhouse.operators.graph import chain_ends, connected_components
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import never_broadcast, skew_join
 
 # A signature keeps one byte of each minimum, so different minima agree by chance once in 256 times.
 _CHANCE_AGREEMENT = 1 / 256
@@ -141,10 +141,12 @@ def _group(docs: DataFrame, method: MinHash) -> DataFrame:
     weight = 1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT
     sets = settle(sets.withColumns({"node": F.monotonically_increasing_id(), "weight": F.round(weight).cast("bigint")}))
 
-    linked = sets.select("node", "digest", "key").join(_components(sets, texts, method), "node", "left")
+    components = never_broadcast(_components(sets, texts, method))
+    linked = sets.select("node", "digest", "key").join(components, "node", "left")
     linked = settle(linked.select("digest", "key", F.coalesce("component", "node").alias("component")))
-    firsts = skew_join(linked, linked.groupBy("component").agg(first_key.alias("first")), "component")
-    rows = skew_join(sketches, firsts.select("digest", "first"), "digest", "left")
+    firsts = linked.groupBy("component").agg(first_key.alias("first"))
+    named = skew_join(linked, never_broadcast(firsts), "component").select("digest", "first")
+    rows = skew_join(sketches, never_broadcast(named), "digest", "left")
     return rows.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
 
 
@@ -154,26 +156,28 @@ def _components(sets: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame
     starts = F.explode(F.sequence(F.lit(1), F.lit(method.n_hashes - width + 1), F.lit(width)))
     band = F.xxhash64("start", F.col("signature").substr(F.col("start"), F.lit(width)))
     members = meetings.shared_buckets(sets.withColumn("start", starts).select(band.alias("bucket"), "node", "weight"))
-    candidates = sets.join(meetings.homes(members), "node").join(texts.dropDuplicates(["key"]), "key")
+    housed = sets.join(never_broadcast(meetings.homes(members)), "node")
+    candidates = housed.join(never_broadcast(texts.dropDuplicates(["key"])), "key")
     candidates = settle(candidates.select("node", "weight", "home", "signature", "text"))
 
     def confirm(seats: DataFrame) -> DataFrame:
-        attended = skew_join(seats, candidates.select("node", "signature", "text"), "node")
+        attended = skew_join(seats, never_broadcast(candidates.select("node", "signature", "text")), "node")
         return map_groups(attended, "meeting", functools.partial(_verify, method), "node bigint, next bigint")
 
     # A leader is the smallest node of its meetings, so every node gets at most one link here, to a smaller one.
     led = confirm(meetings.seats_with_leaders(candidates).withColumn("circle", F.col("node")))
-    ends = chain_ends(candidates.select("node").join(led, "node", "left")).select("node", F.col("last").alias("circle"))
-    circles = settle(candidates.drop("text").join(ends, "node"))
+    chains = candidates.select("node").join(never_broadcast(led), "node", "left")
+    ends = chain_ends(chains).select("node", F.col("last").alias("circle"))
+    circles = settle(candidates.drop("text").join(never_broadcast(ends), "node"))
 
     # Strangers meet with signatures alone first, so texts travel only for those that survive.
     seats = meetings.seats_for_strangers(members, circles).drop("earlier_clubs")
-    signed = skew_join(seats, circles.select("node", "circle", "signature"), "node")
+    signed = skew_join(seats, never_broadcast(circles.select("node", "circle", "signature")), "node")
     schema = "meeting array<bigint>, side int, node bigint, circle bigint"
     hopeful = settle(map_groups(signed, "meeting", functools.partial(_prune, method), schema))
     merged = connected_components(settle(confirm(hopeful)), ("node", "next")).toDF("circle", "merged")
     component = F.coalesce("merged", "circle").alias("component")
-    return skew_join(circles, merged, "circle", "left").select("node", component)
+    return skew_join(circles, never_broadcast(merged), "circle", "left").select("node", component)
 
 
 class _Meeting:

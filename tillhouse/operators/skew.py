@@ -78,6 +78,15 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how:
     return unpartitioned(rows.join(unpartitioned(lookup), key if isinstance(key, str) else list(key), how))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of `rows` shuffle both of its sides.
+
+    Spark guesses a table's size from its compressed files and allows nothing for exploded rows, so it
+    may gather on the driver a side that is a hundred times larger than it seemed.
+    """
+    return rows.hint("merge")
+
+
 def unpartitioned(rows: DataFrame) -> DataFrame:
     """Make Spark forget how `rows` are partitioned. Coalescing to more partitions than exist moves no row."""
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
