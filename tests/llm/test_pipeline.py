@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.brute_force import words_of
 from tests.llm.made_up import CLASHING, SYLLABLES, edited, prose, table, with_clashing_columns
-from tests.support import rows
+from tests.support import broadcast_columns, rows, watching_writers, writes_noted
 from tillhouse.workspace import materialize
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -42,6 +42,14 @@ def test_each_stage_acts_on_what_is_planted_for_it_and_on_nothing_else(spark):
     assert docs.filter("not lossless or length(token_ids) != 4 * n_tokens").isEmpty()
 
 
+def test_dropping_near_copies_broadcasts_no_table_of_bands_or_documents(spark):
+    dice = Random(2)
+    docs = materialize(table(spark, [(n, prose(dice, 30), None, "web", None) for n in range(5)], DOCUMENTS))
+    with watching_writers(), writes_noted() as written:
+        kept = corpus_pipeline.drop_near_copies(spark, docs, "unused")
+    assert not broadcast_columns([*written, kept]) & {"bucket", "digest", "key", "row"}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []

@@ -127,7 +127,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """Exactly one whole row, that with the smallest id, of each of the `near_duplicate_groups`."""
     firsts = _group(docs, method).filter(F.col("key") == F.col("first")).select("key").distinct()
-    return unboxed(one_per_key(boxed(docs, document_key())).join(firsts, "key"))
+    return unboxed(one_per_key(boxed(docs, document_key())).join(never_broadcast(firsts), "key"))
 
 
 def _group(docs: DataFrame, method: MinHash) -> DataFrame:
