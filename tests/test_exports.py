@@ -6,13 +6,13 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, export_text, rows, run_sql
+from tests.support import AS_IF_HUGE, export_text, inputs_of, plan_of, rows, run_sql
 from tillhouse.operators import lists
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.analytics.queries import regional_pick_lists
 from tillhouse.plans.exports import pages, reading, writing
 from tillhouse.plans.exports.documents import CUSTOMER_HISTORIES, REPORTS
-from tillhouse.sources.json_lines import read_numbered_lines, write_lines
+from tillhouse.sources.json_lines import Documents, read_lines, read_numbered_lines, write_documents, write_lines
 from tillhouse.sources.tables import Shop
 
 # The reports for the made-up small delivery, worked out by hand.
@@ -121,6 +121,23 @@ def test_lines_are_numbered_across_files_and_blocks(spark, tmp_path):
     assert rows(read_numbered_lines(session, str(tmp_path / "export"))) == [(n, str(n)) for n in range(1, 3001)]
 
 
+def test_a_long_line_is_read_in_pieces_and_joined_in_the_last_step(spark, tmp_path):
+    entries = ",".join(json.dumps({"n": n, "text": "é,,{,{{" * (n % 3)}, ensure_ascii=False) for n in range(150))
+    lines = ['{"ID":1,"list":[]}', f'{{"ID":2,"list":[{entries}]}}', '{"ID":5,"list":[{}]}', '{"ID":7,"list":[{},{}]}']
+    for name, line in zip(("part-0.txt", "part-1.json", "part-2.json", "part-3.txt"), lines):
+        (tmp_path / name).write_bytes(f"{line}\n".encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 101)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    numbered = read_numbered_lines(session, str(tmp_path), writing.leading_number().alias("id"), name="doc")
+    assert numbered.columns == ["id", "line_no", "doc"]
+    assert rows(numbered) == list(zip((1, 2, 5, 7), (1, 2, 3, 4), lines))
+    plain = read_lines(spark, str(tmp_path))
+    assert rows(plain) == list(zip(lines)) and "FlatMapGroupsInArrow" in plan_of(plain)
+    assert not [columns for columns in inputs_of("Exchange", plain) if "line" in columns]
+
+
 def test_pages_are_written_by_product_and_page(small_store, tmp_path):
     pages.export_pages(Shop.of(small_store), pages.PRODUCT_BUYERS, str(tmp_path / "pages"), page_size=1)
     assert export_text(tmp_path / "pages").splitlines() == [
