@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
-from tillhouse.operators.running import running_totals
+from tillhouse.operators.running import running_totals, sliced_running_totals
 from tillhouse.operators.skew import GROUP_ROWS, Limit, find_hot_keys, hot_key_counts, split_by_keys
-from tillhouse.workspace import materialize
+from tillhouse.workspace import materialize, share_shuffles
 
 # At about 150 bytes per entry, this keeps a printed list well below Spark's 2 GB limit for one value.
 VALUE_ENTRIES = Limit("spark.tillhouse.maxValueEntries", 2_000_000)
@@ -37,6 +37,7 @@ class Entries:
     `sized_by` is a table that is cheap to scan and has at least as many rows per key, each of which
     counts `weight` times if that column is named. The columns in `sums` are totalled per list.
     `sort_first` names columns that depend on the key alone and come before it in the lists' own order.
+    `costly` says that `rows` come from large joins, which hot and short lists should not each run anew.
     """
 
     rows: DataFrame
@@ -49,6 +50,7 @@ class Entries:
     weight: str | None = None
     sums: Sequence[str] = ()
     sort_first: Sequence[str] = ()
+    costly: bool = False
 
     @property
     def list_order(self) -> list[str]:
@@ -101,19 +103,28 @@ def prepare_lists(entries: Entries, may_split: bool = False) -> Lists:
     if hot is None:
         return Lists(entries, entries.rows)
 
-    short, long = hot.partition(entries.rows)
-    if entries.repeats:
-        long = long.distinct()
-    value_entries = VALUE_ENTRIES.of(long.sparkSession)
+    value_entries = VALUE_ENTRIES.of(entries.rows.sparkSession)
     if hot.total <= value_entries:
         # Even if all these runs met in one task it could hold them, so they travel with the short lists.
-        return Lists(entries, short.unionByName(_print_runs(entries, long), allowMissingColumns=True))
+        short, long = hot.partition(entries.rows)
+        runs = _print_runs(entries, _in_runs(entries, long))
+        return Lists(entries, short.unionByName(runs, allowMissingColumns=True))
 
+    short, long = hot.partition(_for_several_jobs(entries, entries.rows))
+    long = _in_runs(entries, long)
     if may_split and hot.largest > value_entries:
-        long, too_long = hot.partition(long, above=value_entries)
+        long, too_long = hot.partition(materialize(long), above=value_entries)
         parts = _print_whole(entries, long).unionByName(_print_in_parts(entries, too_long))
     else:
         parts = _print_whole(entries, long)
+    return _printed_apart(entries, short, parts)
+
+
+def _for_several_jobs(entries: Entries, rows: DataFrame) -> DataFrame:
+    return share_shuffles(rows) if entries.costly else rows
+
+
+def _printed_apart(entries: Entries, short: DataFrame, parts: DataFrame) -> Lists:
     parts = materialize(parts.drop("position"))
     return Lists(entries, short, materialize(parts.groupBy(entries.key).agg(F.max("part_no").alias("n_parts"))), parts)
 
@@ -122,7 +133,7 @@ def describe_lists(entries: Entries) -> Lists:
     """Lists of one part each, as a plan alone: nothing is counted or written until someone reads them."""
     hot = hot_key_counts(entries.sized_by, [entries.key], entries.weight)
     short, long = split_by_keys(entries.rows, hot.drop("count"))
-    runs = _print_runs(entries, long.distinct() if entries.repeats else long)
+    runs = _print_runs(entries, _in_runs(entries, long))
     return Lists(entries, short.unionByName(runs, allowMissingColumns=True))
 
 
@@ -131,12 +142,16 @@ def _piece_length(rows: DataFrame) -> int:
     return max(GROUP_ROWS.of(rows.sparkSession) // 10, 8)
 
 
-def _print_runs(entries: Entries, rows: DataFrame) -> DataFrame:
+def _in_runs(entries: Entries, rows: DataFrame) -> DataFrame:
     """Entries are sorted across the cluster and cut by their rank, so gaps between positions do not matter."""
-    order, by = [entries.key, entries.position], [*entries.list_order, "run"]
-    run = F.expr(f"monotonically_increasing_id() div {_piece_length(rows)}")
-    ranked = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("run", run)
-    return _print(entries, ranked.repartition(*by), by).drop("run")
+    order = [entries.key, entries.position]
+    ranged, run = rows.repartitionByRange(*order), F.expr(f"monotonically_increasing_id() div {_piece_length(rows)}")
+    return (ranged.distinct() if entries.repeats else ranged).sortWithinPartitions(*order).withColumn("run", run)
+
+
+def _print_runs(entries: Entries, rows: DataFrame) -> DataFrame:
+    by = [*entries.list_order, "run"]
+    return _print(entries, rows.repartition(*by), by).drop("run")
 
 
 def _print_whole(entries: Entries, rows: DataFrame) -> DataFrame:
@@ -147,7 +162,7 @@ def _print_whole(entries: Entries, rows: DataFrame) -> DataFrame:
 def _print_in_parts(entries: Entries, rows: DataFrame) -> DataFrame:
     """An entry belongs to the part in which it starts, so heavy entries leave gaps in the parts' numbers."""
     weight, by = F.col(entries.weight) if entries.weight else F.lit(1), [entries.key, "part_no"]
-    summed = running_totals(rows, [entries.position], {"so_far": weight}, [entries.key], entries.sized_by)
+    summed = sliced_running_totals(rows, [entries.position], {"so_far": weight}, [entries.key])
     numbered = summed.withColumn("entry_no", F.col("so_far") - weight + 1)
     return _print(entries, numbered.withColumn("part_no", _page_of_entry(_piece_length(rows))).repartition(*by), by)
 

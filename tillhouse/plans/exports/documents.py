@@ -112,7 +112,8 @@ def sales_report(shop: Shop) -> Documents:
 
 def order_history(shop: Shop) -> Entries:
     """Each product's purchases, by order id."""
-    return Entries(facts.purchases(shop), "product_id", "order_id", json_object(HISTORY_ENTRY), shop.orderline)
+    text = json_object(HISTORY_ENTRY)
+    return Entries(facts.purchases(shop), "product_id", "order_id", text, shop.orderline, costly=True)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ _PRODUCT_COLUMNS = ["product_id", "product_name"]
 def buyer_entries(shop: Shop, label: Column, separator: str) -> Entries:
     """Each product's distinct buyers by numeric id. `label` prints `customer_id` and `customer_name`."""
     buyers = purchases(shop).select("product_id", "customer_id", "customer_name")
-    return Entries(buyers, "product_id", "customer_id", label, shop.orderline, separator, repeats=True)
+    return Entries(buyers, "product_id", "customer_id", label, shop.orderline, separator, repeats=True, costly=True)
 
 
 def _labelled_buyers(shop: Shop) -> Entries:

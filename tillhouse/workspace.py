@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -222,11 +223,15 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _application_scratch[place]
 
 
+def is_narrow(rows: DataFrame) -> bool:
+    """Whether all columns have a fixed width, so that no row can be long."""
+    return all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema)
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a new folder. Nobody learns of it before it is complete, so it needs no marker file."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    narrow = all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema)
-    return writer if narrow else writer.options(**_FOR_LONG_VALUES)
+    return writer if is_narrow(rows) else writer.options(**_FOR_LONG_VALUES)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -243,3 +248,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     `scratch_scope` ends, or else the application.
     """
     return write_table(rows, f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
+
+
+def share_shuffles(rows: DataFrame) -> DataFrame:
+    """Run the shuffles behind `rows` now, and let all later jobs that read the result start from their files.
+
+    Nothing else is written. The rows pass through the JVM's RDD, dates as days and strings as bytes, since
+    Java's own types would alter some of them.
+    """
+    dates, texts = ([name for name, sql_type in rows.dtypes if sql_type == kind] for kind in ("date", "string"))
+    plain = {name: F.unix_date(name) for name in dates} | {name: F.col(name).cast("binary") for name in texts}
+    typed = {name: F.date_from_unix_date(name) for name in dates} | {name: F.col(name).cast("string") for name in texts}
+    spark, plan = rows.sparkSession, rows.withColumns(plain)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), spark).withColumns(typed)
