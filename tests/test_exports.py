@@ -138,6 +138,18 @@ def test_a_long_line_is_read_in_pieces_and_joined_in_the_last_step(spark, tmp_pa
     assert not [columns for columns in inputs_of("Exchange", plain) if "line" in columns]
 
 
+def test_every_hot_document_gets_a_file_of_its_own_even_if_one_value_could_hold_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(lists.GROUP_ROWS.setting, 8)
+    listed = session.range(32).withColumn("key", (F.col("id") > 1).cast("bigint"))
+    heads = session.range(2).select(F.col("id").alias("key"), F.lit('{"list":[').alias("head"))
+    entries = lists.Entries(listed, "key", "id", F.col("id").cast("string"), listed)
+    write_documents(Documents(heads, entries), str(tmp_path / "export"))
+    (hot,) = (tmp_path / "export").glob("*.json")
+    assert json.loads(hot.read_text()) == {"list": list(range(2, 32))}
+    assert export_text(tmp_path / "export") == '{"list":[0,1]}\n' + hot.read_text()
+
+
 def test_pages_are_written_by_product_and_page(small_store, tmp_path):
     pages.export_pages(Shop.of(small_store), pages.PRODUCT_BUYERS, str(tmp_path / "pages"), page_size=1)
     assert export_text(tmp_path / "pages").splitlines() == [
