@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_match
+from tillhouse.operators.sieve import sift, worth_sifting
 from tillhouse.operators.skew import skew_join
+from tillhouse.workspace import is_narrow
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,10 +22,38 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
     """The `rows` whose key occurs in `others`. Either side may repeat a key any number of times.
 
     Use it to narrow a large table before a batch is outer-joined to it. An outer join cannot
-    broadcast the side it preserves, so it would shuffle the whole table; this only scans it, as
-    long as the batch is small.
+    broadcast the side it preserves, so it would shuffle the whole table; this only scans it, and
+    shuffles at most the rows that are likely to match.
     """
-    return skew_join(rows, others.select(*key).distinct(), key, "left_semi").select(*rows.columns)
+    keys = _keys_of(others, key)
+    return _joined(sift(rows, keys)[1] if worth_sifting(rows, keys) else rows, keys, "left_semi")
+
+
+def roughly_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `matching` rows, and perhaps all rows of a few more keys. In return, no large table is shuffled."""
+    keys = _keys_of(others, key)
+    return sift(rows, keys)[1] if worth_sifting(rows, keys) else _joined(rows, keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key does not occur in `others`. Most of them are only scanned, however many keys there are."""
+    keys = _keys_of(others, key)
+    if not worth_sifting(rows, keys):
+        return _joined(rows, keys, "left_anti")
+    cleared, suspected = sift(rows, keys)
+    if is_narrow(rows):
+        return cleared.unionByName(_joined(suspected, keys, "left_anti"))
+    # Keys are compared on their own first, so that long rows are not shuffled just to be dropped.
+    mistaken = _joined(suspected.select(*key), keys, "left_anti").distinct()
+    return cleared.unionByName(_joined(sift(suspected, mistaken)[1], mistaken, "left_semi"))
+
+
+def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return reduce(DataFrame.filter, map(F.isnotnull, key), rows.select(*key)).distinct()
+
+
+def _joined(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return skew_join(rows, keys, keys.columns, how).select(*rows.columns)
 
 
 def in_span_of(batch: DataFrame, column: str) -> Column:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_match
-from tillhouse.operators.keyed import flag_matches, latest_per_key, matching
+from tillhouse.operators.keyed import flag_matches, latest_per_key, matching, not_matching, roughly_matching
 from tillhouse.operators.running import with_previous
 from tillhouse.schema import DELETE, INSERT, ORDERLINE
 from tillhouse.sources.snapshots import REASON
 from tillhouse.sources.tables import Shop
+from tillhouse.workspace import materialize
 
 LINE_KEY = list(ORDERLINE.key)
 
@@ -44,7 +45,7 @@ def deciding_changes(changes: DataFrame, shop: Shop) -> DataFrame:
 def after_changes(lines: DataFrame, deciding: DataFrame) -> DataFrame:
     """The order lines once the `deciding` changes have been made."""
     inserted = deciding.filter(F.col("op") == INSERT).select(*ORDERLINE.columns)
-    return lines.join(deciding, LINE_KEY, "left_anti").unionByName(inserted)
+    return not_matching(lines, deciding, LINE_KEY).unionByName(inserted)
 
 
 def buyers_gained_and_lost(shop: Shop, deciding: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.operators.skew import skew_join
-from tillhouse.workspace import Files, parquet_writer
+from tillhouse.operators.keyed import matching, not_matching
+from tillhouse.workspace import Files, is_narrow, parquet_writer
 
 REASON = "reason"
 DELETED = "_deleted"
@@ -237,7 +237,7 @@ class Snapshot:
         """The rows of `patches` that no later one overrides, deletions included, and all of their keys."""
         rows = self._read({**folders.columns, DELETED: "boolean", _PATCH_NO: "int"}, patches)
         newest = rows.groupBy(*folders.key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
-        return skew_join(rows, newest, newest.columns, "left_semi") if len(patches) > 1 else rows, newest
+        return matching(rows, newest, newest.columns) if len(patches) > 1 else rows, newest
 
     def _patched(self, folders: _Folders, base: DataFrame) -> DataFrame:
         if not folders.patches:
@@ -246,7 +246,7 @@ class Snapshot:
         current = patches.filter(~F.col(DELETED).eqNullSafe(True)).select(*folders.columns)
         if not folders.base:
             return current
-        return skew_join(base, keys, folders.key, "left_anti").select(*folders.columns).unionByName(current)
+        return not_matching(base.select(*folders.columns), keys, folders.key).unionByName(current)
 
     def _write(self, name: str, write: Write) -> dict[str, _Folders]:
         """Write one new folder, and return the manifest entries of the tables that it belongs to."""
@@ -272,7 +272,8 @@ class Snapshot:
 
     def _save(self, rows: DataFrame, folder: str, split_by: Sequence[str], sort_by: Sequence[str]) -> None:
         in_order = rows.sortWithinPartitions(*split_by, *sort_by) if sort_by else rows
-        parquet_writer(in_order).partitionBy(*split_by).parquet(self._path(folder))
+        codec = None if is_narrow(rows) else "zstd"
+        parquet_writer(in_order).partitionBy(*split_by).parquet(self._path(folder), compression=codec)
         Files(self.spark).note_as_own(self._path(folder))
 
     def _to_build_on(self, name: str, write: Write) -> _Folders:
@@ -295,7 +296,7 @@ class Snapshot:
         """The table without patches. Files that hold none of their keys stay as they are."""
         folders = self.tables[name]
         base = self._base(folders).withColumn(_FILE, F.col("_metadata.file_name"))
-        hit = skew_join(base, self._read_patches(folders, folders.patches)[1], folders.key, "left_semi")
+        hit = matching(base, self._read_patches(folders, folders.patches)[1], folders.key)
         # At most one name per file, all of which Spark has already listed here.
         touched = [row[_FILE] for row in hit.select(_FILE).distinct().collect()]
         written = self._save_merged(name, self._patched(folders, base.filter(F.col(_FILE).isin(touched))), folders.key)
