@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import contents, frame, rows
+from tests.support import contents, frame, inputs_of, rows, watching_writers, writes_noted
 from tillhouse.plans.integrity.deletes import erase_customers
 from tillhouse.plans.integrity.retiring import retire, retire_and_verify
 from tillhouse.schema import PRODUCT
@@ -81,3 +81,14 @@ def test_input_files_that_a_store_points_to_are_left_alone(spark, awkward_dir, t
     products = rows(renamed(open_store(spark, awkward_dir, str(tmp_path)), 7, "Renamed").table(PRODUCT.name))
     assert retire(spark, str(tmp_path)) == [] and files_in(awkward_dir) == inputs
     assert rows(Snapshot.latest(spark, str(tmp_path)).table(PRODUCT.name)) == products
+
+
+def test_order_lines_are_compared_as_they_are_and_only_retired_ones_get_a_digest(spark, small_store):
+    line = small_store.table("orderline").filter("order_id = 101")
+    small_store.stage({"orderline": Patch.deleting(line, ["order_id", "product_id"])}).publish()
+    with watching_writers(), writes_noted() as written:
+        counts = retire_and_verify(spark, small_store.store)
+    assert ["order_id", "product_id", "quantity", "kept"] in inputs_of("Exchange", written[0])
+    assert written[0].columns == ["table_name", "digest"]
+    # The store is a copy, so its old files are not this run's to remove.
+    assert ("orderline", 3, 1, 1) in rows(counts)

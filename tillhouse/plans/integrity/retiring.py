@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import union_all
+from tillhouse.operators.keyed import matching, union_all
 from tillhouse.plans.reports import buyers
 from tillhouse.schema import SHOP_TABLES
 from tillhouse.sources.snapshots import Snapshot, unused_paths
 from tillhouse.sources.tables import stored_table
-from tillhouse.workspace import Files, materialize
+from tillhouse.workspace import Files, is_narrow, materialize
 
 
 def retire(spark: SparkSession, store: str, keep: int = 1) -> list[str]:
@@ -30,8 +30,8 @@ def retire(spark: SparkSession, store: str, keep: int = 1) -> list[str]:
 
 def retire_and_verify(spark: SparkSession, store: str, keep: int = 1) -> DataFrame:
     """`retire`, and count per table: `n_visible`, the rows retired, and how many of those are left in any file."""
-    states = [_digests(_visible(state)) for state in Snapshot.newest(spark, store)]
-    retired = materialize(union_all([states[0].limit(0), *states[:-keep]]).subtract(union_all(states[-keep:])))
+    states = [_visible(state) for state in Snapshot.newest(spark, store)]
+    retired = materialize(union_all(_retired(name, states, keep) for name in sorted(set().union(*states))))
     retire(spark, store, keep)
 
     latest = Snapshot.latest(spark, store)
@@ -39,7 +39,8 @@ def retire_and_verify(spark: SparkSession, store: str, keep: int = 1) -> DataFra
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_visible"))
         for name, rows in _visible(latest).items()
     )
-    left = retired.join(_digests(_in_any_file(latest)), retired.columns, "left_semi")
+    in_files = union_all(_digests(name, rows) for name, rows in _in_any_file(latest).items())
+    left = matching(in_files, retired, retired.columns).distinct()
     for name, rows in (("n_retired", retired), ("n_left", left)):
         counts = counts.join(rows.groupBy("table_name").agg(F.count("*").alias(name)), "table_name", "left")
     return counts.fillna(0)
@@ -61,7 +62,23 @@ def _in_any_file(snapshot: Snapshot) -> dict[str, DataFrame]:
     return tables
 
 
-def _digests(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows are compared by a digest, so that the comparison keeps no copy of what is to be erased."""
-    digest = F.sha2(F.to_json(F.struct("*")), 256).alias("digest")
-    return union_all(rows.select(F.lit(name).alias("table_name"), digest) for name, rows in tables.items())
+def _retired(name: str, states: list[dict[str, DataFrame]], keep: int) -> DataFrame:
+    """The digests of a table's distinct rows that none of the last `keep` states holds.
+
+    A row of a few numbers is far shorter than its digest, so it gets one only once it is known to be retired.
+    """
+    by_age = {age: state[name] for age, state in enumerate(reversed(states)) if name in state}
+    narrow = all(map(is_narrow, by_age.values()))
+    sightings = union_all(
+        (rows if narrow else _digests(name, rows)).withColumn("kept", F.lit(age < keep)) for age, rows in by_age.items()
+    )
+    compared = sightings.drop("kept").columns
+    verdicts = sightings.repartition(*compared).groupBy(*compared).agg(F.bool_or("kept").alias("kept"))
+    retired = verdicts.filter(~F.col("kept")).drop("kept")
+    return _digests(name, retired) if narrow else retired
+
+
+def _digests(name: str, rows: DataFrame) -> DataFrame:
+    """Retired rows are remembered by a digest, so that no table keeps a copy of what is to be erased."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    return rows.select(F.lit(name).alias("table_name"), digest.alias("digest"))
