@@ -24,3 +24,11 @@ def test_sharing_shuffles_alters_no_value(spark):
     shared = share_shuffles(odd)
     assert shared.dtypes == odd.dtypes
     assert rows(shared.withColumn("text", F.hex("text"))) == [("41FF", date(1582, 10, 10), None)]
+
+
+def test_entries_of_short_lists_are_shuffled_once_on_their_way_to_pages(spark):
+    listed = spark.range(5).withColumn("key", F.col("id") % 2)
+    entries = Entries(listed, "key", "id", F.col("id").cast("string"), listed)
+    pages = print_pages(entries, spark.range(3).toDF("key"), 2)
+    assert len(inputs_of("Exchange", pages)) == 1
+    assert list(map(tuple, pages.collect())) == [(0, 1, 2, "0,2"), (0, 2, 1, "4"), (1, 1, 2, "1,3"), (2, 1, 0, "")]

@@ -16,11 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
-from tillhouse.operators.running import running_totals, sliced_running_totals
+from tillhouse.operators.running import sliced_running_totals
 from tillhouse.operators.skew import GROUP_ROWS, Limit, find_hot_keys, hot_key_counts, split_by_keys
 from tillhouse.workspace import materialize, share_shuffles
 
@@ -183,17 +183,27 @@ def _page_of_entry(page_size: int) -> Column:
 def print_pages(entries: Entries, owners: DataFrame, page_size: int) -> DataFrame:
     """Each owner's list in pages of `page_size`, sorted: the key, `page_no`, `n_entries` and `text`.
 
-    An owner without entries gets one empty page.
+    An owner without entries gets one empty page. Only the entries of hot lists learn their page beforehand.
+    All others are numbered where they are printed, and so are shuffled once.
     """
     key, position = entries.key, entries.position
-    rows = entries.rows.distinct() if entries.repeats else entries.rows
+    rows, hot = entries.rows.distinct() if entries.repeats else entries.rows, find_hot_keys(entries.sized_by, [key])
+    rows = rows if hot is None else _for_several_jobs(entries, rows)
     rows = rows.unionByName(owners.select(key), allowMissingColumns=True)
     # An owner's row has no position, so it comes first and tells all its entries that they are owned.
     counts = {"entry_no": F.col(position).isNotNull().cast("int"), "owned": F.col(position).isNull().cast("int")}
-    numbered = running_totals(rows, [position], counts, per=[key], sized_by=entries.sized_by)
-    paged = numbered.filter(F.col("owned") > 0).withColumn("page_no", _page_of_entry(page_size))
-    by = [key, "page_no"]
-    return _print(entries, paged.repartitionByRange(*by), by).select(*by, "n_entries", "text").orderBy(*by)
+    together, page_no = [key], F.when(F.col("owned") > 0, _page_of_entry(page_size))
+    if hot is not None:
+        short, long = hot.partition(rows)
+        long = sliced_running_totals(long, [position], counts, [key]).select(*rows.columns, page_no.alias("hot_page"))
+        rows = short.unionByName(long.dropna(subset="hot_page"), allowMissingColumns=True)
+        together, page_no = [key, "hot_page"], F.coalesce("hot_page", page_no)
+
+    so_far = Window.partitionBy(*together).orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbers = {name: F.sum(count).over(so_far) for name, count in counts.items()}
+    paged = rows.repartitionByRange(*together).withColumns(numbers).withColumn("page_no", page_no)
+    by = [*together, "page_no"]
+    return _print(entries, paged.dropna(subset="page_no"), by).orderBy(*by).select(key, "page_no", "n_entries", "text")
 
 
 def join_pieces(
