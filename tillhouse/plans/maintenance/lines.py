@@ -50,10 +50,14 @@ def after_changes(lines: DataFrame, deciding: DataFrame) -> DataFrame:
 
 def buyers_gained_and_lost(shop: Shop, deciding: DataFrame) -> DataFrame:
     """Each product and customer for whom the `deciding` changes start or end the state of being a buyer."""
-    stored = shop.only_products(deciding).orderline.select(*LINE_KEY, F.lit(True).alias("before"))
+    pair, orders = ["product_id", "customer_id"], shop.order.select("order_id", "customer_id")
     decided = deciding.select(*LINE_KEY, (F.col("op") == INSERT).alias("after"))
-    lines = stored.join(decided, LINE_KEY, "full").fillna({"before": False, "after": True})
-    buyers = lines.join(shop.order, "order_id").groupBy("product_id", "customer_id")
+    decided = materialize(decided.join(roughly_matching(orders, deciding, ["order_id"]), "order_id"))
+    stored = shop.only_products(deciding).orderline.select(*LINE_KEY, F.lit(True).alias("before"))
+    # Only a customer with a changed line of a product can start or stop being its buyer.
+    concerned = roughly_matching(stored.join(orders, "order_id"), decided, pair)
+    lines = concerned.join(decided, ["order_id", *pair], "full").fillna({"before": False, "after": True})
+    buyers = lines.groupBy(*pair)
     states = buyers.agg(F.bool_or("before").alias("before"), F.bool_or("after").alias("after"))
     return (
         states.filter(F.col("before") != F.col("after"))
