@@ -41,7 +41,7 @@ def test_keys_of_another_type_still_match(sifting):
     assert rows(matching(sifting.range(9), sifting.range(2).select(F.col("id").cast("int")), ["id"])) == [(0,), (1,)]
 
 
-@pytest.mark.parametrize("query", [apply_change_feeds, buyer_changes])
+@pytest.mark.parametrize("query", [apply_change_feeds, buyer_changes, erase_customers])
 def test_rows_that_pass_the_sieve_by_chance_change_no_result(sifting, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(sieve, "_CELLS", 1)
     assert_equals_sql(query(sifting, awkward_dir), awkward_dir, plain_sql(query.__name__))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_id
-from tillhouse.operators.keyed import union_all
+from tillhouse.operators.keyed import matching, not_matching, union_all
 from tillhouse.plans.integrity.requests import claim
 from tillhouse.plans.loading.refresh import LOAD_WARNINGS
 from tillhouse.plans.maintenance.derived import rewrite_without_lines
@@ -85,7 +85,7 @@ def delete_rows(snapshot: Snapshot, requests: Requests) -> Snapshot:
 
 
 def _deleting(shop: Shop, table: Table, keys: DataFrame, column: str) -> Patch:
-    return Patch.deleting(shop.table(table).join(keys, column, "left_semi"), table.key)
+    return Patch.deleting(matching(shop.table(table), keys, [column]), table.key)
 
 
 def erase_customers(snapshot: Snapshot, customer_ids: DataFrame) -> Snapshot:
@@ -97,20 +97,20 @@ def erase_customers(snapshot: Snapshot, customer_ids: DataFrame) -> Snapshot:
     """
     shop = Shop.of(snapshot)
     erased = materialize(shop.customer.join(customer_ids, "customer_id", "left_semi").select("customer_id"))
-    orders = materialize(shop.order.join(erased, "customer_id", "left_semi").select("order_id"))
-    lines = shop.orderline.join(orders, "order_id", "left_semi")
+    orders = materialize(matching(shop.order, erased, ["customer_id"]).select("order_id"))
+    lines = matching(shop.orderline, orders, ["order_id"])
     losses = lines.groupBy("product_id").agg(F.count("*").alias("lines_removed"))
     snapshot = snapshot.stage({ERASED_LINE_COUNTS: Replace(losses)})
 
     remaining = shop.using(
-        order=shop.order.join(orders, "order_id", "left_anti"),
-        orderline=shop.orderline.join(orders, "order_id", "left_anti"),
+        order=not_matching(shop.order, orders, ["order_id"]),
+        orderline=not_matching(shop.orderline, orders, ["order_id"]),
     )
     affected = {"order_id": orders, "product_id": snapshot.table(ERASED_LINE_COUNTS)}
     writes = {ORDERLINE.name: Replace(remaining.orderline), **rewrite_without_lines(snapshot, remaining, affected)}
     for name in snapshot.tables_with("customer_id"):
         rows = snapshot.table(name)
-        writes[name] = Replace(rows.join(erased, "customer_id", "left_anti").select(*rows.columns))
+        writes[name] = Replace(not_matching(rows, erased, ["customer_id"]))
     if LOAD_WARNINGS in snapshot:
         quoted_customer = F.when(F.col("source_table") == RAW_CUSTOMERS.name, parse_id("raw_id"))
         others = snapshot.table(LOAD_WARNINGS).join(erased, quoted_customer == F.col("customer_id"), "left_anti")

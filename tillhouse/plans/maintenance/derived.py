@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero, worth
-from tillhouse.operators.keyed import union_all
+from tillhouse.operators.keyed import not_matching, union_all
 from tillhouse.operators.lists import prepare_lists
 from tillhouse.plans.exports.documents import pull_list_items
 from tillhouse.plans.maintenance.lines import after_changes
@@ -127,7 +127,7 @@ def rewrite_without_lines(snapshot: Snapshot, remaining: Shop, affected: Mapping
     writes = {}
     for table in derived_in(snapshot):
         keys = affected[table.key]
-        untouched = snapshot.table(table.name).join(keys, table.key, "left_anti")
+        untouched = not_matching(snapshot.table(table.name), keys, [table.key])
         writes[table.name] = Replace(untouched.unionByName(table.rows_for(remaining, keys)), sort_by=[table.key])
     return writes
 
