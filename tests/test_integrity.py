@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import contents, frame, rows, run_sql
+from tests.support import contents, frame, inputs_of, rows, run_sql
 from tillhouse.plans.integrity import checks, deletes, key_changes, queries, rekeying
 from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, DERIVED_TABLES, store_derived
@@ -158,3 +158,8 @@ def test_renumbering_stops_at_a_table_whose_keys_are_not_unique(spark, small_sto
     twin = Shop.of(small_store).customer.filter(F.col("customer_id") == 12)
     with pytest.raises(rekeying.DuplicateKeyError, match="customer holds the key 12"):
         rekeying.rekey(small_store.stage({CUSTOMER.name: Append(twin)}), requests(spark, "U"), [CUSTOMER])
+
+
+def test_line_keys_are_dealt_out_before_any_task_counts_them(small_store):
+    shuffled = inputs_of("Exchange", checks.constraint_report(Shop.of(small_store)))
+    assert [columns for columns in shuffled if set(ORDERLINE.key) <= set(columns)] == [list(ORDERLINE.key)]

@@ -28,6 +28,7 @@ class Limit:
 
 
 GROUP_ROWS = Limit("spark.tillhouse.maxGroupRows", 100_000)
+TASK_ROWS = Limit("spark.tillhouse.maxTaskRows", 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,15 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how:
     return unpartitioned(rows.join(unpartitioned(lookup), key if isinstance(key, str) else list(key), how))
 
 
+def dealt_out(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """Shuffle `rows` by `key` to enough tasks for the `n_rows` that they are, or will become in the next step.
+
+    Spark sizes tasks by compressed bytes, which makes them too large for rows that are tiny or about to be exploded.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(max(n_rows // TASK_ROWS.of(spark) + 1, spark.sparkContext.defaultParallelism), *key)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join of `rows` shuffle both of its sides.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.printing import record
 from tillhouse.functions.values import or_zero
 from tillhouse.operators.keyed import duplicate_keys, missing_parents, union_all
+from tillhouse.operators.skew import dealt_out
 from tillhouse.schema import FOREIGN_KEYS, ID, PARENT_TABLES, SHOP_TABLES, ZIP, ForeignKey, Table
 from tillhouse.sources.tables import Shop
 
@@ -42,7 +43,9 @@ def constraint_report(shop: Shop) -> DataFrame:
     findings = []
     for table in SHOP_TABLES:
         rows = shop.table(table)
-        repeated = duplicate_keys(rows.select(*table.key), table.key)
+        # Nearly all keys differ, so counting them before the shuffle would only hold each file's keys in memory.
+        keys = dealt_out(rows.select(*table.key), rows.count(), *table.key)
+        repeated = duplicate_keys(keys, table.key)
         findings += [_column_violations(rows, table), _total(repeated, table, ",".join(table.key), "primary_key")]
     for link in FOREIGN_KEYS:
         findings.append(_total(dangling_links(shop, [link]), link.child, link.column, "foreign_key"))
