@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_equals_sql, rows, run_sql
+from tests.support import assert_equals_sql, inputs_of, rows, run_sql
+from tillhouse.operators.skew import GROUP_ROWS
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.models import demand, queries, recommendations, shipping
 from tillhouse.plans.models.queries import TRAINING_CUTOFF
@@ -131,3 +132,16 @@ def test_segments_describe_every_customer_with_a_dated_order(spark, awkward_dir)
             FROM ({plain_sql("order_totals")}) SEMI JOIN shop_customer USING (customer_id)
             WHERE date_placed IS NOT NULL GROUP BY customer_id""",
     )
+
+
+@pytest.mark.parametrize("group_rows", [2, 100], ids=["with_a_hot_customer", "ordinary"])
+def test_only_a_hot_customers_candidates_are_shuffled_one_by_one(spark, group_rows):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS.setting, group_rows)
+    bought = [(order_id, 1, product_id) for order_id in range(4) for product_id in (1, 2, 3)]
+    bought += [(4, 2, 1), *((order_id, 3, 9) for order_id in range(5, 11))]
+    lines = session.createDataFrame(bought, "order_id bigint, customer_id bigint, product_id bigint")
+    ranked = recommendations.rank_new_products(lines, 2)
+    by_pair = [columns for columns in inputs_of("Exchange", ranked) if columns[:2] == ["customer_id", "companion"]]
+    assert len(by_pair) == (group_rows == 2)
+    assert rows(ranked) == [(1, 1, 9), (2, 1, 2), (2, 2, 3), (3, 1, 1), (3, 2, 2)]

@@ -12,10 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.printing import record
 from tillhouse.operators.keyed import flag_matches, union_all
 from tillhouse.operators.overlaps import overlapping_pairs
 from tillhouse.operators.running import number_rows
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import dealt_out, find_hot_keys, skew_join
 from tillhouse.plans.analytics.baskets import as_baskets
 from tillhouse.plans.reports import facts
 from tillhouse.sources.tables import Shop
@@ -32,56 +33,76 @@ MIN_CONFIDENCE = 0.05
 DOUBT_ORDERS = 5
 
 _RANKS_PER_ROW = 1000
+# How many candidates to expect per product that a customer owns when tasks are sized.
+_CANDIDATES = 10
 _PAIR = ["customer_id", "product_id"]
+_LINK = ["companion", "n_shared", "n_companion"]
 
 
 def recommend(shop: Shop, cutoff: date, how_many: int = 5) -> DataFrame:
     """Recommendations learned from purchases before `cutoff`, and whether each was a `hit` afterwards."""
     purchases = facts.purchases(shop).join(shop.product, "product_id", "left_semi")
-    training = materialize(purchases.filter(F.col("date_placed") < cutoff).select("order_id", *_PAIR))
-    later = purchases.filter(F.col("date_placed") >= cutoff).select(*_PAIR).distinct()
+    dated = materialize(purchases.select("order_id", *_PAIR, (F.col("date_placed") < cutoff).alias("early")))
+    training, later = dated.filter("early").drop("early"), dated.filter(~F.col("early")).select(*_PAIR).distinct()
     return flag_matches(rank_new_products(training, how_many), later, _PAIR, "hit")
 
 
 def rank_new_products(lines: DataFrame, how_many: int) -> DataFrame:
     """For each customer in `lines`, the best products that only others have bought, with `rank_no` from 1."""
     owned = materialize(lines.groupBy(*_PAIR).agg(F.count("*").alias("times")))
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("n_owned"), F.sum("times").alias("n_lines"))
-    popularity = materialize(_popularity(lines))
-
-    taste = skew_join(owned, customers, "customer_id").join(materialize(_companions(lines)), "product_id")
-    affinity = F.col("times") / F.col("n_lines") * F.col("confidence")
-    linked = taste.select("customer_id", F.col("companion").alias("product_id"), affinity.alias("affinity"))
-    popular = _leading_products(customers, popularity, how_many).withColumn("affinity", F.lit(0.0))
-    candidates = linked.unionByName(popular).groupBy(*_PAIR).agg(F.sum("affinity").alias("affinity"))
+    per_customer = F.count("*").alias("n_owned"), F.sum("times").alias("n_lines")
+    customers = materialize(owned.groupBy("customer_id").agg(*per_customer))
+    all_orders = lines.agg(F.count_distinct("order_id")).first()[0]
+
+    # Companions travel as one list per product, and become rows only where their customer is ranked.
+    taste = skew_join(owned, materialize(_companions(lines)), "product_id", "left")
+    popular = _leading_products(customers, materialize(_popularity(lines)), how_many).withColumn("times", F.lit(0))
+    leads = taste.unionByName(popular, allowMissingColumns=True)
+    # The candidates of a customer who owns very many products stay spread over all tasks.
+    hot = find_hot_keys(owned, ["customer_id"])
+    ordinary, *spread = [leads] if hot is None else hot.partition(leads)
+    shares = [dealt_out(ordinary, owned.count() * _CANDIDATES, "customer_id"), *spread]
+    return union_all(_best(share.join(customers, "customer_id"), all_orders, how_many) for share in shares)
+
+
+def _best(leads: DataFrame, all_orders: int, how_many: int) -> DataFrame:
+    """Rank the products of `leads` and their companions, apart from those that the customer has bought some `times`."""
+    itself = record(dict(zip(_LINK, ("product_id", F.lit(0).cast("bigint"), "n_orders"))))
+    links = F.coalesce(F.array_append(F.arrays_zip(*_LINK), itself), F.array(itself))
+    linked = leads.select(*_PAIR, "times", "n_lines", "n_orders", F.inline(links))
+    confidence = F.col("n_shared") / (F.col("n_orders") + DOUBT_ORDERS)
+    candidates = linked.groupBy("customer_id", "companion").agg(
+        F.sum(F.col("times") / F.col("n_lines") * confidence).alias("affinity"),
+        (F.max("n_companion") / all_orders).alias("share"),
+        F.bool_or((F.col("companion") == F.col("product_id")) & (F.col("times") > 0)).alias("owned"),
+    )
 
     # Rounding hides the order in which the doubles were added, so that reruns rank alike.
     score = F.round(F.col("affinity") * PERSONAL_WEIGHT + F.col("share") * (1 - PERSONAL_WEIGHT), 12)
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(score.desc(), "product_id"))
-    scored = candidates.join(owned, _PAIR, "left_anti").join(popularity, "product_id")
+    scored = candidates.filter(~F.col("owned")).withColumnRenamed("companion", "product_id")
     return scored.select("customer_id", rank.alias("rank_no"), "product_id").filter(F.col("rank_no") <= how_many)
 
 
 def _popularity(lines: DataFrame) -> DataFrame:
-    """Each product's `share` of all orders, and its `place` from 1 by that share."""
-    share = F.col("count") / lines.agg(F.count_distinct("order_id")).scalar()
+    """Each product's `n_orders`, and its `place` from 1 by that number."""
     counted = lines.groupBy("product_id").count().withColumn("descending", -F.col("count"))
     placed = number_rows(counted, ["descending", "product_id"], "place")
-    return placed.select("product_id", "place", share.alias("share"))
+    return placed.select("product_id", "place", F.col("count").alias("n_orders"))
 
 
 def _companions(lines: DataFrame) -> DataFrame:
-    """Each product's `companion` products, with the `confidence` that an order of the first holds the second."""
+    """Each product's `n_orders`, and lists of its `companion` products, the orders shared with each, and their own."""
     pairs = overlapping_pairs(as_baskets(lines), min_shared=MIN_SHARED_ORDERS)
-    directed = union_all(
-        pairs.select(
-            F.col(f"item_{own}").alias("product_id"),
-            F.col(f"item_{other}").alias("companion"),
-            (F.col("n_shared") / (F.col(f"n_{own}") + DOUBT_ORDERS)).alias("confidence"),
-        )
+    names = ["product_id", "n_orders", *_LINK]
+    both_ways = (
+        record(dict(zip(names, (f"item_{own}", f"n_{own}", f"item_{other}", "n_shared", f"n_{other}"))))
         for own, other in ("ab", "ba")
     )
-    return directed.filter(F.col("confidence") >= MIN_CONFIDENCE)
+    directed = pairs.select(F.inline(F.array(*both_ways)))
+    confident = directed.filter(F.col("n_shared") / (F.col("n_orders") + DOUBT_ORDERS) >= MIN_CONFIDENCE)
+    listed = confident.groupBy("product_id", "n_orders").agg(F.collect_list(F.struct(*_LINK)).alias("links"))
+    return listed.select("product_id", "n_orders", *(F.col("links")[name].alias(name) for name in _LINK))
 
 
 def _leading_products(customers: DataFrame, popularity: DataFrame, how_many: int) -> DataFrame:
@@ -93,4 +114,4 @@ def _leading_products(customers: DataFrame, popularity: DataFrame, how_many: int
     stretches = customers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
     places = F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, depth)))
     wanted = stretches.repartition("customer_id", "start").select("customer_id", places.alias("place"))
-    return wanted.join(popularity, "place").select(*_PAIR)
+    return wanted.join(popularity, "place").select(*_PAIR, "n_orders")
