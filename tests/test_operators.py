@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import in_order, plan_of, rows
+from tests.support import in_order, inputs_of, plan_of, rows, watching_writers, writes_noted
 from tillhouse.operators import lists as list_operators
 from tillhouse.operators import skew
 from tillhouse.operators.graph import chain_ends, connected_components
@@ -162,6 +162,16 @@ def test_overlapping_pairs_are_exact_although_wide_groups_are_set_aside(baskets,
     assert rows(overlapping_pairs(members, min_shared, min_jaccard, min_groups, narrow_group=5)) == expected
 
 
+def test_only_hot_items_send_their_pairs_one_by_one(spark):
+    session = spark.newSession()
+    session.conf.set(skew.GROUP_ROWS.setting, 3)
+    held = [(group, item) for item, n_groups in enumerate((5, 2, 4, 2)) for group in range(n_groups)]
+    with watching_writers(), writes_noted() as written:
+        pairs = overlapping_pairs(session.createDataFrame(held, "group bigint, item bigint"))
+    assert rows(pairs) == [(a, b, m, n, min(m, n)) for (a, m), (b, n) in combinations(enumerate((5, 2, 4, 2)), 2)]
+    assert ["item_a", "n_a", "n_aside_a", "item_b", "n_b", "n_aside_b"] in inputs_of("Exchange", written[-1])
+
+
 def test_frequent_sets_of_every_size(baskets):
     members, holders = baskets
     expected, level = [], {(item,): groups for item, groups in holders.items()}

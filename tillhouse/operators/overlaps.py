@@ -11,6 +11,7 @@ catalog costs one lookup per candidate and not the square of its purchases.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import or_zero
 from tillhouse.operators.keyed import union_all
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import GROUP_ROWS, dealt_out, skew_join
 from tillhouse.workspace import materialize
 
 # Groups with more items than this are wide: they are set aside where possible, and tiled otherwise.
@@ -27,6 +28,9 @@ NARROW_GROUP = 64
 # An item sets aside at most this many groups. Its other groups produce candidates as usual.
 MAX_SET_ASIDE = 1000
 
+# How many meetings to expect per member when tasks are sized.
+_PARTNERS = 8
+
 
 def overlapping_pairs(
     members: DataFrame,
@@ -40,8 +44,8 @@ def overlapping_pairs(
     `n_a` and `n_b` count each item's groups, and `n_shared` those that hold both.
     """
 
-    def qualifies(shared: Column) -> Column:
-        either = F.col("n_a") + F.col("n_b") - shared
+    def qualifies(shared: Column, n_b: Column = F.col("n_b")) -> Column:
+        either = F.col("n_a") + n_b - shared
         return (shared >= min_shared) & (shared * min_jaccard.denominator >= either * min_jaccard.numerator)
 
     items = members.groupBy("item").agg(F.count("*").alias("n"))
@@ -49,11 +53,7 @@ def overlapping_pairs(
     share = F.expr(f"(n * {min_jaccard.numerator} + {min_jaccard.denominator - 1}) div {min_jaccard.denominator}")
     marked = materialize(_set_aside_widest(eligible, F.greatest(share, F.lit(min_shared)), narrow_group))
 
-    meetings = _meetings(marked.filter(~F.col("aside"))).filter(qualifies(F.least("n_a", "n_b")))
-    # Both items set groups aside in the same order, so the shared groups that the count below
-    # misses were all set aside by one of the two.
-    unseen = F.greatest("n_aside_a", "n_aside_b").alias("unseen")
-    counted = meetings.groupBy("item_a", "item_b", "n_a", "n_b", unseen).agg(F.count("*").alias("seen"))
+    counted = _count_meetings(marked.filter(~F.col("aside")), lambda n_b: qualifies(F.col("n_a"), n_b))
     candidates = materialize(counted.filter(qualifies(F.col("seen") + F.col("unseen"))))
 
     probed = _count_shared_aside(candidates.filter(F.col("unseen") > 0), marked)
@@ -85,18 +85,56 @@ def _set_aside_widest(members: DataFrame, must_share: Column, narrow_group: int)
     )
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """One row for each time two items meet. A wide group is cut into tiles that are joined one by one."""
-    own_tile = F.pmod(F.xxhash64("item"), F.col("n_tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+def _count_meetings(members: DataFrame, within_reach: Callable[[Column], Column]) -> DataFrame:
+    """The groups in which two items are `seen` together, and how many more they may share `unseen`.
+
+    Pairs do not travel one by one. Each member takes along one list of the more frequent items of its group
+    whose count is `within_reach`, and these are counted where all lists of its item meet.
+    """
+
+    def is_partner(other: Column) -> Column:
+        follows = (other["n"] > F.col("n_a")) | ((other["n"] == F.col("n_a")) & (other["item"] > F.col("item_a")))
+        return follows & within_reach(other["n"])
+
+    facing = _tile_pairs(members).select(F.inline("members_a").alias("item_a", "n_a", "n_aside_a"), "members_b")
+    # Made by a generator, a list is filtered once and not again for each use.
+    facing = facing.withColumn("partners", F.explode(F.array(F.filter("members_b", is_partner))))
+    partners = (F.col("partners")[name].alias(f"{name}_b") for name in ("item", "n", "n_aside"))
+    lists = facing.filter(F.size("partners") > 0).select("item_a", "n_a", "n_aside_a", *partners)
+
+    def count(lists: DataFrame) -> DataFrame:
+        meetings = lists.select("item_a", "n_a", "n_aside_a", F.inline(F.arrays_zip("item_b", "n_b", "n_aside_b")))
+        # Both items set groups aside in the same order, so the shared groups that the count below
+        # misses were all set aside by one of the two.
+        unseen = F.greatest("n_aside_a", "n_aside_b").alias("unseen")
+        return meetings.groupBy("item_a", "item_b", "n_a", "n_b", unseen).agg(F.count("*").alias("seen"))
+
+    # The lists of a hot item are too many for one task, so its pairs are counted where they arise.
+    is_hot = F.col("n_a") > GROUP_ROWS.of(members.sparkSession)
+    gathered = dealt_out(lists.filter(~is_hot), members.count() * _PARTNERS, "item_a")
+    in_order = F.col("item_a") < F.col("item_b")
+    sides = {
+        f"{name}_{own}": F.when(in_order, F.col(f"{name}_{own}")).otherwise(F.col(f"{name}_{other}"))
+        for name in ("item", "n")
+        for own, other in ("ab", "ba")
+    }
+    return count(gathered).unionByName(count(lists.filter(is_hot))).withColumns(sides)
+
+
+def _tile_pairs(members: DataFrame) -> DataFrame:
+    """`members_a` and `members_b` for any two tiles of a group, in both orders. A narrow group is a single tile."""
+    tiled = members.dropna(subset="group").withColumn("tile", F.pmod(F.xxhash64("item"), F.col("n_tiles")))
+    gathered = tiled.repartition("group", "tile").groupBy("group", "tile", "n_tiles")
+    tiles = gathered.agg(F.collect_list(F.struct("item", "n", "n_aside")).alias("members"))
+    is_wide, every_tile = F.col("n_tiles") > 1, F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
 
     def side(own: str, other: str) -> DataFrame:
-        facts = (F.col(name).alias(f"{name}_{own}") for name in ("item", "n", "n_aside"))
-        return members.select("group", own_tile.alias(f"tile_{own}"), every_tile.alias(f"tile_{other}"), *facts)
+        facts = (F.col(name).alias(f"{name}_{own}") for name in ("tile", "members"))
+        return tiles.filter(is_wide).select("group", every_tile.alias(f"tile_{other}"), *facts)
 
     # A shuffle join spreads the output, which is larger than the input, even where a side is small.
-    tiles = side("a", "b").join(side("b", "a").hint("merge"), ["group", "tile_a", "tile_b"])
-    return tiles.filter(F.col("item_a") < F.col("item_b"))
+    wide = side("a", "b").join(side("b", "a").hint("merge"), ["group", "tile_a", "tile_b"])
+    return wide.select("members_a", "members_b").union(tiles.filter(~is_wide).select("members", "members"))
 
 
 def _count_shared_aside(pairs: DataFrame, members: DataFrame) -> DataFrame:
