@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.brute_force import losses, words_of
 from tests.llm.made_up import ODD_TEXTS, TEXTS, prose, table, with_clashing_columns
-from tests.support import in_order, rows
+from tests.support import in_order, inputs_of, plan_of, rows, watching_writers, writes_noted
 from tillhouse.llm import cross_entropy
 from tillhouse.llm.cross_entropy import cross_entropy_difference
 
@@ -50,6 +50,19 @@ def test_words_beyond_the_broadcast_head_count_like_any_other(spark, monkeypatch
     assert_plain_losses(session, texts, target, order)
 
 
+def test_a_vocabulary_beyond_the_head_costs_no_second_shuffle_of_the_tokens(spark):
+    session = spark.newSession()
+    session.conf.set(cross_entropy.HEAD_WORDS.setting, 10)
+    known, unseen = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("w", 100), ("x", 5000)))
+    docs, target = table(session, [(1, f"{known} {unseen}")], TEXTS), table(session, [(known,)] * 2, "text string")
+    with watching_writers(), writes_noted() as written:
+        scored = cross_entropy_difference(docs, target)
+    assert not [columns for step in written for columns in inputs_of("Exchange", step) if "tokens" in columns]
+    assert len(scored.collect()) == 1 and "ReusedExchange" in plan_of(scored)
+    (bundles,) = (step for step in written if "open_words" in step.columns)
+    assert all(90 <= len(words) < 500 for (words,) in rows(bundles.select("open_words")))
+
+
 def test_a_vocabulary_of_more_than_a_quarter_of_a_million_words_is_kept_whole(spark):
     words = [f"w{n}" for n in range(270_000)]
     target = [" ".join(words[start : start + 1000]) for start in range(0, len(words), 1000)] * 2
