@@ -3,15 +3,17 @@
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_equals_sql, contents, frame, plan_of, rows, watching_writers, writes_noted
+from tillhouse.operators.lists import VALUE_ENTRIES
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, DERIVED_TABLES, repair, store_derived
 from tillhouse.plans.reports.buyers import open_for_sql, stored_buyers
-from tillhouse.schema import LINE_CHANGES, PRICE_UPDATES, PRODUCT
-from tillhouse.sources.snapshots import Replace
+from tillhouse.schema import CUSTOMER, LINE_CHANGES, ORDER, ORDERLINE, PRICE_UPDATES, PRODUCT
+from tillhouse.sources.snapshots import Patch, Replace, Snapshot
 from tillhouse.sources.tables import Shop, open_store, read_table
 
 NOON = datetime(2025, 1, 1, 12)
@@ -67,6 +69,52 @@ def test_a_buyer_stays_while_another_order_holds_the_product(small_store):
     assert buyers(after) == {1: "2 Ada Moss, 10 Bo Reyes", 2: "", 3: ""}
 
 
+def store_of(spark, folder, names, buyers_by_product):
+    """A store with the buyers table, in which each made-up customer has one order, under their own id."""
+    tables = {
+        CUSTOMER: [(n, "A", name, "", "", None, None, None, Decimal(1)) for n, name in names.items()],
+        PRODUCT: [(product_id, "Stool", Decimal(1), 0) for product_id in buyers_by_product],
+        ORDER: [(n, None, None, n) for n in names],
+        ORDERLINE: [(n, product_id, 1) for product_id, ids in buyers_by_product.items() for n in ids],
+    }
+    writes = {table.name: Replace(frame(spark, table, records)) for table, records in tables.items()}
+    store_derived(Snapshot(spark, str(folder)).stage(writes), BUYERS).publish()
+    return Snapshot.latest(spark, str(folder))
+
+
+def listed(names, ids):
+    return ", ".join(f"{n} A {names[n]}" for n in sorted(ids) if names[n] is not None)
+
+
+def test_batches_edit_whole_lists_and_parts_without_building_them_again(huge_spark, tmp_path, monkeypatch):
+    names = {n: "Möss, Jr." for n in range(-3, 70)}
+    store = store_of(huge_spark, tmp_path, names, {1: range(0, 60, 2), 2: [2, 10], 3: [], 4: [5]})
+    monkeypatch.setattr(Shop, "only_products", lambda *_: pytest.fail("the lists were built again"))
+    inserts = [("I", n, 1) for n in (-3, 15, 17, 20, 69)] + [("I", 9, 2), ("I", 7, 3)]
+    changes = [*inserts, ("D", 0, 1), ("D", 16, 1), ("D", 58, 1), ("D", 5, 4)]
+    store = change_lines(store, *((seq, *change, 1) for seq, change in enumerate(changes)))
+    store = change_lines(store, (20, "I", 16, 1, 1), (21, "D", 2, 2, None))
+    expected = {1: {-3, 15, 17, 69, *range(2, 58, 2)}, 2: [9, 10], 3: [7], 4: []}
+    found = rows(stored_buyers(store).select("product_id", "n_buyers", "customers"))
+    assert found == [(product_id, len(ids), listed(names, ids)) for product_id, ids in expected.items()]
+
+
+def test_lists_that_cannot_be_edited_are_built_again(huge_spark, tmp_path):
+    names = {n: "Moss" for n in range(50)} | {40: "Moss, 45 A Tan", 41: None}
+    store = store_of(huge_spark, tmp_path, names, {1: [40, 45], 2: [1], 3: range(30), 4: [0]})
+    changes = [("D", 45, 1), ("I", 41, 2), *(("D", n, 3) for n in range(8, 16)), *(("I", n, 4) for n in range(30))]
+    store = change_lines(store, *((seq, *change, 1) for seq, change in enumerate(changes)))
+    expected = {1: [40], 2: [1, 41], 3: [*range(8), *range(16, 30)], 4: range(30)}
+    assert buyers(store) == {product_id: listed(names, ids) for product_id, ids in expected.items()}
+    assert max(rows(store.table(BUYERS.name).select("n_buyers"))) <= (VALUE_ENTRIES.of(huge_spark),)
+
+
+def test_a_batch_renews_a_stale_list_that_it_touches(spark, small_store):
+    bypassing = Patch.deleting(frame(spark, ORDERLINE, [(100, 1, 1)]), ORDERLINE.key)
+    stale = change_lines(small_store.stage({ORDERLINE.name: bypassing}), (1, "I", 103, 3, 1))
+    assert buyers(change_lines(stale, (2, "I", 103, 1, 1)))[1] == "2 Ada Moss, 11 Cy Tan"
+
+
 def test_a_late_insert_does_not_undo_the_delete_that_overtook_it(small_store):
     after = change_lines(change_lines(small_store, (2, "D", 103, 3, None)), (1, "I", 103, 3, 1))
     assert rows(Shop.of(after).orderline) == rows(Shop.of(small_store).orderline)

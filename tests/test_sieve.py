@@ -9,6 +9,7 @@ from tillhouse.operators.keyed import matching, not_matching, roughly_matching
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.integrity.queries import erase_customers
 from tillhouse.plans.maintenance.queries import apply_change_feeds, buyer_changes
+from tillhouse.sources.snapshots import Patch, Snapshot
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +46,13 @@ def test_keys_of_another_type_still_match(sifting):
 def test_rows_that_pass_the_sieve_by_chance_change_no_result(sifting, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(sieve, "_CELLS", 1)
     assert_equals_sql(query(sifting, awkward_dir), awkward_dir, plain_sql(query.__name__))
+
+
+@pytest.mark.parametrize("n_cells", [1, 2**20])
+def test_the_newest_patch_of_long_rows_wins(sifting, tmp_path, monkeypatch, n_cells):
+    monkeypatch.setattr(sieve, "_CELLS", n_cells)
+    store = Snapshot(sifting, str(tmp_path))
+    for step in (1, 2, 3):
+        patch = sifting.range(0, 60, step).withColumn("text", F.lit(str(step)))
+        store = store.stage({"lists": Patch(patch, ["id"], long_rows=True)})
+    assert rows(store.table("lists")) == [(n, max(str(step) for step in (1, 2, 3) if n % step == 0)) for n in range(60)]

@@ -16,7 +16,7 @@ from tillhouse.functions.values import first_match
 from tillhouse.operators.keyed import in_span_of, latest_per_key, matching, union_all
 from tillhouse.operators.skew import skew_join
 from tillhouse.plans.maintenance import lines, prices
-from tillhouse.plans.maintenance.derived import Batch, Derived, derived_in
+from tillhouse.plans.maintenance.derived import Batch, Derived, current_in, derived_in, noted_as_current
 from tillhouse.plans.maintenance.lines import LINE_KEY
 from tillhouse.schema import INSERT, LINE_CHANGES, ORDERLINE, PRICE_HISTORY, PRICE_UPDATES, PRODUCT
 from tillhouse.sources.snapshots import DELETED, REASON, Append, Patch, Snapshot
@@ -69,7 +69,7 @@ def apply_changes(
     for table in derived_in(snapshot):
         if refresh_derived and (line_changes is not None or table.shows_prices):
             writes[table.name] = partial(_refresh, table, snapshot, Batch(changed_lines, applied))
-    staged = logged.stage(writes)
+    staged = noted_as_current(logged.stage(writes), current_in(snapshot) if refresh_derived else [])
     return staged if price_updates is None else prices.retire_history_ids(staged)
 
 
@@ -85,7 +85,7 @@ def _log_prices(applied: DataFrame, snapshot: Snapshot, run_time: datetime | Non
 
 
 def _refresh(table: Derived, snapshot: Snapshot, batch: Batch) -> Patch:
-    return Patch(table.changed_rows(snapshot, batch), [table.key])
+    return table.patch(table.changed_rows(snapshot, batch))
 
 
 def _screen_line_changes(snapshot: Snapshot, changes: DataFrame) -> DataFrame:

@@ -17,12 +17,16 @@ from tillhouse.functions.values import or_zero, worth
 from tillhouse.operators.keyed import not_matching, union_all
 from tillhouse.operators.lists import prepare_lists
 from tillhouse.plans.exports.documents import pull_list_items
+from tillhouse.plans.maintenance.buyer_lists import edit_lists, edits_for_lines
 from tillhouse.plans.maintenance.lines import after_changes
 from tillhouse.plans.reports import buyers, facts
+from tillhouse.schema import CUSTOMER, ORDER, ORDERLINE, PRODUCT
 from tillhouse.sources.snapshots import DELETED, Patch, Replace, Snapshot
 from tillhouse.sources.tables import Shop
 from tillhouse.workspace import materialize
 
+SOURCES = [table.name for table in (CUSTOMER, PRODUCT, ORDER, ORDERLINE)]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -35,6 +39,9 @@ class Batch:
     lines: DataFrame
     price_updates: DataFrame
 
+    def with_its_lines(self, shop: Shop) -> Shop:
+        return shop.using(orderline=after_changes(shop.orderline, self.lines))
+
 
 @dataclass(frozen=True)
 class Derived:
@@ -44,19 +51,32 @@ class Derived:
     key: str
     build: Callable[[Shop], DataFrame]
     shows_prices: bool = False
+    long_rows: bool = False
+
+    def patch(self, rows: DataFrame) -> Patch:
+        return Patch(rows, [self.key], self.long_rows)
 
     def rows_for(self, shop: Shop, keys: DataFrame) -> DataFrame:
         """Just the rows for `keys`."""
         return self.build(shop.only_products(keys) if self.key == "product_id" else shop.only_orders(keys))
 
     def changed_rows(self, before: Snapshot, batch: Batch) -> DataFrame:
-        """The new rows of the keys that a batch affects.
+        """The new rows of the keys that a batch affects."""
+        return self.rows_for(batch.with_its_lines(Shop.of(before)), batch.lines)
 
-        They are computed afresh: a deleted line cannot simply be taken out of a list of buyers,
-        because another order of the same customer may still hold the product.
-        """
+
+class _Buyers(Derived):
+    def changed_rows(self, before: Snapshot, batch: Batch) -> DataFrame:
+        """The stored lists are edited, unless some write has bypassed them, so that they may be stale."""
+        if not before.is_in_step(self.name, SOURCES):
+            return super().changed_rows(before, batch)
         shop = Shop.of(before)
-        return self.rows_for(shop.using(orderline=after_changes(shop.orderline, batch.lines)), batch.lines)
+        return self.edited_rows(before, batch.with_its_lines(shop), batch.lines, edits_for_lines(shop, batch.lines))
+
+    def edited_rows(self, before: Snapshot, after: Shop, keys: DataFrame, edits: DataFrame) -> DataFrame:
+        """The rows for `keys`, given the `edits` by which the stored lists differ from those of `after`."""
+        edited, left_out = edit_lists(before.table(self.name), keys, edits)
+        return edited if left_out.isEmpty() else edited.unionByName(self.rows_for(after, left_out))
 
 
 class _SalesSummary(Derived):
@@ -87,7 +107,7 @@ def _sales_summary_table(shop: Shop) -> DataFrame:
     return facts.product_sales(shop).drop("product_name", "available_quantity")
 
 
-BUYERS = Derived(buyers.TABLE_NAME, "product_id", buyers.buyers_table)
+BUYERS = _Buyers(buyers.TABLE_NAME, "product_id", buyers.buyers_table, long_rows=True)
 PULL_LISTS = Derived("pull_lists", "order_id", _pull_list_table)
 SALES_SUMMARY = _SalesSummary("sales_summary", "product_id", _sales_summary_table, shows_prices=True)
 DERIVED_TABLES = (BUYERS, PULL_LISTS, SALES_SUMMARY)
@@ -100,7 +120,17 @@ def derived_in(snapshot: Snapshot) -> list[Derived]:
 def store_derived(snapshot: Snapshot, *tables: Derived) -> Snapshot:
     """Build derived tables in full. Returns a staged snapshot for the caller to publish."""
     shop = Shop.of(snapshot)
-    return snapshot.stage({table.name: Replace(table.build(shop), sort_by=[table.key]) for table in tables})
+    built = snapshot.stage({table.name: Replace(table.build(shop), sort_by=[table.key]) for table in tables})
+    return noted_as_current(built, tables)
+
+
+def current_in(snapshot: Snapshot) -> list[Derived]:
+    """The derived tables that are known to equal a rebuild."""
+    return [table for table in DERIVED_TABLES if snapshot.is_in_step(table.name, SOURCES)]
+
+
+def noted_as_current(snapshot: Snapshot, tables: Sequence[Derived]) -> Snapshot:
+    return reduce(lambda noted, table: noted.in_step(table.name, SOURCES), tables, snapshot)
 
 
 def refresh_keys(snapshot: Snapshot, affected: Sequence[DataFrame]) -> Snapshot:
@@ -109,7 +139,7 @@ def refresh_keys(snapshot: Snapshot, affected: Sequence[DataFrame]) -> Snapshot:
     def patch(table: Derived, mentions: list[DataFrame]) -> Patch:
         keys = materialize(union_all(mentions).distinct())
         rows, removals = table.rows_for(Shop.of(snapshot), keys), keys.withColumn(DELETED, F.lit(True))
-        return Patch(rows.unionByName(removals, allowMissingColumns=True), [table.key])
+        return table.patch(rows.unionByName(removals, allowMissingColumns=True))
 
     writes = {
         table.name: partial(patch, table, mentions)
@@ -145,7 +175,7 @@ def repair(snapshot: Snapshot, table: Derived) -> Snapshot:
     stale = materialize(sightings.filter(F.col("count") == 1).select(table.key).distinct())
     gone = stale.join(live, table.key, "left_anti").withColumn(DELETED, F.lit(True))
     fixes = live.join(stale, table.key, "left_semi").unionByName(gone, allowMissingColumns=True)
-    return snapshot.stage({table.name: Patch(fixes, [table.key])})
+    return noted_as_current(snapshot.stage({table.name: table.patch(fixes)}), [table])
 
 
 def repair_all(snapshot: Snapshot) -> Snapshot:

@@ -23,9 +23,13 @@ def buyer_entries(shop: Shop, label: Column, separator: str) -> Entries:
     return Entries(buyers, "product_id", "customer_id", label, shop.orderline, separator, repeats=True, costly=True)
 
 
+def buyer_label() -> Column:
+    """`2 Ada Moss`, from `customer_id` and `customer_name`."""
+    return F.concat(F.col("customer_id").cast("string"), F.lit(" "), "customer_name")
+
+
 def _labelled_buyers(shop: Shop) -> Entries:
-    label = F.concat(F.col("customer_id").cast("string"), F.lit(" "), "customer_name")
-    return buyer_entries(shop, label, BUYER_SEPARATOR)
+    return buyer_entries(shop, buyer_label(), BUYER_SEPARATOR)
 
 
 def buyers_view(shop: Shop) -> DataFrame:

@@ -56,10 +56,13 @@ def pending_orders(shop: Shop) -> DataFrame:
     return labelled.select("order_id", "date_placed", waited, "customer_id", "customer_name", "line_1", "line_2")
 
 
+def customer_names(shop: Shop) -> DataFrame:
+    return shop.customer.select("customer_id", customer_name().alias("customer_name"))
+
+
 def purchases(shop: Shop) -> DataFrame:
     """Order lines with their order's dates and their buyer's id and `customer_name`."""
-    names = shop.customer.select("customer_id", customer_name().alias("customer_name"))
-    return shop.orderline.join(shop.order.join(names, "customer_id"), "order_id")
+    return shop.orderline.join(shop.order.join(customer_names(shop), "customer_id"), "order_id")
 
 
 def priced_lines(shop: Shop) -> DataFrame:

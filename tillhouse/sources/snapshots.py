@@ -13,6 +13,7 @@ amount to a share of it, and then only the files that hold a changed key are wri
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -62,11 +63,13 @@ class Append:
 class Patch:
     """Let `rows` take the place of all rows with the same `key`, and write nothing else.
 
-    A row whose optional `_deleted` column is true removes its key.
+    A row whose optional `_deleted` column is true removes its key. `long_rows` tells readers that it
+    pays to compare the keys on their own, rather than to shuffle the rows.
     """
 
     rows: DataFrame
     key: Sequence[str]
+    long_rows: bool = False
 
     @classmethod
     def deleting(cls, rows: DataFrame, key: Sequence[str]) -> Patch:
@@ -81,7 +84,8 @@ class _Folders:
     """A table's entry in the manifest. Later patches override earlier ones, and all override `base`.
 
     The store's own folders are named relative to it, so that a store can be moved. `dropped` names
-    the files of `base` that no longer count, because their rows were written anew.
+    the files of `base` that no longer count, because their rows were written anew. `sources` is a digest
+    of the entries of other tables, as they were when this one was last known to agree with them.
     """
 
     columns: Mapping[str, str]
@@ -89,13 +93,15 @@ class _Folders:
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
     dropped: Sequence[str] = ()
+    sources: str = ""
+    long_rows: bool = False
 
     def adding(self, folder: str, rows: DataFrame, patch_key: Sequence[str] = ()) -> _Folders:
         """The table once `folder` with `rows` is part of it. Columns that some of its files lack are null there."""
         columns = {**self.columns, **dict(rows.dtypes)}
         if patch_key:
-            return replace(self, columns=columns, patches=[*self.patches, folder], key=list(patch_key))
-        return replace(self, columns=columns, base=[*self.base, folder])
+            return replace(self, columns=columns, patches=[*self.patches, folder], key=list(patch_key), sources="")
+        return replace(self, columns=columns, base=[*self.base, folder], sources="")
 
 
 @dataclass(frozen=True)
@@ -165,6 +171,17 @@ class Snapshot:
     def having_reached(self, counter: str, value: int) -> Snapshot:
         return replace(self, progress={**self.progress, counter: value})
 
+    def in_step(self, name: str, sources: Sequence[str]) -> Snapshot:
+        """Note that a table agrees with the tables `sources`. Any later write to it or to them voids the note."""
+        return replace(self, tables={**self.tables, name: replace(self.tables[name], sources=self._digest(sources))})
+
+    def is_in_step(self, name: str, sources: Sequence[str]) -> bool:
+        return name in self and self.tables[name].sources == self._digest(sources)
+
+    def _digest(self, names: Sequence[str]) -> str:
+        entries = {name: asdict(self.tables[name]) for name in names if name in self}
+        return hashlib.sha256(json.dumps(entries, sort_keys=True).encode()).hexdigest()
+
     def stage(self, writes: Mapping[str, Write | Callable[[], Write]]) -> Snapshot:
         """Carry out `writes` side by side. Only the returned snapshot sees them until it is published.
 
@@ -237,7 +254,13 @@ class Snapshot:
         """The rows of `patches` that no later one overrides, deletions included, and all of their keys."""
         rows = self._read({**folders.columns, DELETED: "boolean", _PATCH_NO: "int"}, patches)
         newest = rows.groupBy(*folders.key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
-        return matching(rows, newest, newest.columns) if len(patches) > 1 else rows, newest
+        if len(patches) < 2:
+            return rows, newest
+        if not folders.long_rows:
+            return matching(rows, newest, newest.columns), newest
+        numbers = rows.groupBy(*folders.key).agg(F.collect_set(_PATCH_NO).alias(_PATCH_NO))
+        overridden = numbers.withColumn(_PATCH_NO, F.explode(F.array_remove(_PATCH_NO, F.array_max(_PATCH_NO))))
+        return not_matching(rows.dropna(subset=list(folders.key)), overridden, newest.columns), newest
 
     def _patched(self, folders: _Folders, base: DataFrame) -> DataFrame:
         if not folders.patches:
@@ -251,6 +274,8 @@ class Snapshot:
     def _write(self, name: str, write: Write) -> dict[str, _Folders]:
         """Write one new folder, and return the manifest entries of the tables that it belongs to."""
         old, rows = self._to_build_on(name, write), write.rows
+        if isinstance(write, Patch):
+            old = replace(old, long_rows=old.long_rows or write.long_rows)
         folder = self._new_folder(name)
         # Rows appended after a patch must not be overridden by it, so they count as a patch themselves.
         key = write.key if isinstance(write, Patch) else old.key
