@@ -114,3 +114,8 @@ def test_rows_with_a_reason_go_to_the_quarantine(first, pairs):
         "t": [(1, "a"), (2, "b"), (3, "c")],
         "bad": [(-1, "x", "negative")],
     }
+
+
+def test_a_table_of_rising_ids_takes_less_than_a_bit_per_row(spark, tmp_path):
+    Snapshot(spark, str(tmp_path)).stage({"ids": Replace(spark.range(0, 200_000, 1, 1))})
+    assert 0 < sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 200_000 / 8

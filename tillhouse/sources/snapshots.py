@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.operators.keyed import matching, not_matching
-from tillhouse.workspace import Files, is_narrow, parquet_writer
+from tillhouse.workspace import Files, parquet_writer
 
 REASON = "reason"
 DELETED = "_deleted"
@@ -297,8 +297,7 @@ class Snapshot:
 
     def _save(self, rows: DataFrame, folder: str, split_by: Sequence[str], sort_by: Sequence[str]) -> None:
         in_order = rows.sortWithinPartitions(*split_by, *sort_by) if sort_by else rows
-        codec = None if is_narrow(rows) else "zstd"
-        parquet_writer(in_order).partitionBy(*split_by).parquet(self._path(folder), compression=codec)
+        parquet_writer(in_order).partitionBy(*split_by).parquet(self._path(folder), compression="zstd")
         Files(self.spark).note_as_own(self._path(folder))
 
     def _to_build_on(self, name: str, write: Write) -> _Folders:

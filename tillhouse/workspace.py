@@ -25,6 +25,8 @@ _FOR_LONG_VALUES = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "32",
 }
+# The second version of Parquet's encodings stores whole numbers as bit-packed differences.
+_FOR_NUMBERS = {"parquet.writer.version": "v2"}
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
 
 _made_in_this_run: set[str] = set()
@@ -231,7 +233,7 @@ def is_narrow(rows: DataFrame) -> bool:
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a new folder. Nobody learns of it before it is complete, so it needs no marker file."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    return writer if is_narrow(rows) else writer.options(**_FOR_LONG_VALUES)
+    return writer.options(**(_FOR_NUMBERS if is_narrow(rows) else _FOR_LONG_VALUES))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
