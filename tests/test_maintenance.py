@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_equals_sql, contents, frame, plan_of, rows, watching_writers, writes_noted
+from tests.support import assert_equals_sql, contents, frame, inputs_of, plan_of, rows, watching_writers, writes_noted
 from tillhouse.operators.lists import VALUE_ENTRIES
 from tillhouse.plain_sql import plain_sql
+from tillhouse.plans.maintenance.audits import corrected_buyer_lists
 from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, DERIVED_TABLES, repair, store_derived
 from tillhouse.plans.reports.buyers import open_for_sql, stored_buyers
@@ -153,3 +154,11 @@ def test_a_repair_adds_removes_and_corrects_rows_so_that_a_second_finds_none(spa
     assert rows(stored_buyers(repaired).select("product_id", "product_name")) == [row[:2] for row in catalog]
     assert rows(repaired.last_written(BUYERS.name).select("product_id")) == [(2,), (3,), (4,)]
     assert repair(repaired, BUYERS).last_written(BUYERS.name).isEmpty()
+
+
+def test_an_audit_shuffles_only_the_lists_that_it_returns(huge_spark, tmp_path):
+    store = store_of(huge_spark, tmp_path, {2: "Moss", 10: "Tan"}, {1: [2, 10], 2: [2]})
+    stale = store.stage({ORDERLINE.name: Patch.deleting(frame(huge_spark, ORDERLINE, [(2, 1, 1)]), ORDERLINE.key)})
+    corrected = corrected_buyer_lists(stale, repair(stale, BUYERS))
+    shuffled = [name for columns in inputs_of("Exchange", corrected) for name in columns if name.endswith("customers")]
+    assert len(shuffled) == 1 and rows(corrected) == [(1, 2, 1, "10 A Tan")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.skew import skew_join
 from tillhouse.plans.maintenance.derived import BUYERS
-from tillhouse.plans.reports.buyers import stored_buyers
+from tillhouse.plans.reports.buyers import stored_buyers, whole_lists
 from tillhouse.sources.snapshots import Snapshot
 from tillhouse.workspace import materialize
 
@@ -42,12 +42,9 @@ def audit_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def corrected_buyer_lists(before: Snapshot, repaired: Snapshot) -> DataFrame:
     """The buyer lists that a repair of the buyers table changed, with their lengths before and after."""
-    keys = repaired.last_written(BUYERS.name).select("product_id")
-
-    def lists_in(snapshot: Snapshot, state: str) -> DataFrame:
-        lists = stored_buyers(snapshot).join(keys, "product_id", "left_semi")
-        return lists.withColumnsRenamed({"n_buyers": f"{state}_buyers", "customers": f"{state}_customers"})
-
-    both = lists_in(before, "stored").join(lists_in(repaired, "live"), "product_id")
-    differing = both.filter(F.col("stored_customers") != F.col("live_customers"))
-    return differing.select("product_id", "stored_buyers", "live_buyers", "live_customers")
+    # The earlier lists are only compared, so a digest travels in their place.
+    digest = F.unhex(F.sha2("customers", 256))
+    stored = stored_buyers(before).select("product_id", F.col("n_buyers").alias("stored_buyers"), digest.alias("old"))
+    both = whole_lists(repaired.last_written(BUYERS.name)).join(stored, "product_id")
+    live = F.col("n_buyers").alias("live_buyers"), F.col("customers").alias("live_customers")
+    return both.filter(digest != F.col("old")).select("product_id", "stored_buyers", *live)

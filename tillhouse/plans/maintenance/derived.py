@@ -174,7 +174,9 @@ def repair(snapshot: Snapshot, table: Derived) -> Snapshot:
     sightings = stored.unionByName(live).groupBy(table.key, digest).count()
     stale = materialize(sightings.filter(F.col("count") == 1).select(table.key).distinct())
     gone = stale.join(live, table.key, "left_anti").withColumn(DELETED, F.lit(True))
-    fixes = live.join(stale, table.key, "left_semi").unionByName(gone, allowMissingColumns=True)
+    # Dropping the sound rows takes only a scan, where picking the stale ones would shuffle them.
+    sound = materialize(live.select(table.key).join(stale, table.key, "left_anti"))
+    fixes = not_matching(live.dropna(subset=table.key), sound, [table.key]).unionByName(gone, allowMissingColumns=True)
     return noted_as_current(snapshot.stage({table.name: table.patch(fixes)}), [table])
 
 
