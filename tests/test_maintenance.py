@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_equals_sql, contents, frame, inputs_of, plan_of, rows, watching_writers, writes_noted
 from tillhouse.operators.lists import VALUE_ENTRIES
 from tillhouse.plain_sql import plain_sql
+from tillhouse.plans.integrity.key_changes import merge_duplicate_customers
 from tillhouse.plans.maintenance.audits import corrected_buyer_lists
 from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, DERIVED_TABLES, repair, store_derived
@@ -73,7 +74,7 @@ def test_a_buyer_stays_while_another_order_holds_the_product(small_store):
 def store_of(spark, folder, names, buyers_by_product):
     """A store with the buyers table, in which each made-up customer has one order, under their own id."""
     tables = {
-        CUSTOMER: [(n, "A", name, "", "", None, None, None, Decimal(1)) for n, name in names.items()],
+        CUSTOMER: [(n, "A", name, f"{name}@till.example", "", *[None] * 3, Decimal(n)) for n, name in names.items()],
         PRODUCT: [(product_id, "Stool", Decimal(1), 0) for product_id in buyers_by_product],
         ORDER: [(n, None, None, n) for n in names],
         ORDERLINE: [(n, product_id, 1) for product_id, ids in buyers_by_product.items() for n in ids],
@@ -162,3 +163,11 @@ def test_an_audit_shuffles_only_the_lists_that_it_returns(huge_spark, tmp_path):
     corrected = corrected_buyer_lists(stale, repair(stale, BUYERS))
     shuffled = [name for columns in inputs_of("Exchange", corrected) for name in columns if name.endswith("customers")]
     assert len(shuffled) == 1 and rows(corrected) == [(1, 2, 1, "10 A Tan")]
+
+
+def test_a_merge_edits_the_lists_without_building_them_again(spark, tmp_path, monkeypatch):
+    store = store_of(spark, tmp_path, {2: "Moss", 5: "Tan", 10: "Moss"}, {1: [2, 10], 2: [5, 10], 3: [5]})
+    monkeypatch.setattr(Shop, "only_products", lambda *_: pytest.fail("the lists were built again"))
+    merged = merge_duplicate_customers(store, ["none@till.example"])
+    assert buyers(merged) == {1: "2 A Moss", 2: "2 A Moss, 5 A Tan", 3: "5 A Tan"}
+    assert rows(merged.last_written(BUYERS.name).select("product_id").distinct()) == [(1,), (2,)]

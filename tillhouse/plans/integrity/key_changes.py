@@ -10,14 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import matching, union_all
+from tillhouse.operators.keyed import matching, roughly_matching, union_all
 from tillhouse.operators.lists import Entries, prepare_lists
 from tillhouse.plans.integrity import deletes, rekeying
-from tillhouse.plans.maintenance.derived import refresh_keys
+from tillhouse.plans.maintenance.buyer_lists import edits_for_heirs
+from tillhouse.plans.maintenance.derived import BUYERS, current_in, noted_as_current, refresh_keys
 from tillhouse.plans.models.identity import duplicate_groups
 from tillhouse.schema import CUSTOMER, ORDER, ORDERLINE, PARENT_TABLES, PRODUCT, Table
 from tillhouse.sources.snapshots import Append, Patch, Snapshot
 from tillhouse.sources.tables import Shop
+from tillhouse.workspace import materialize
 
 MERGED_IDS = "merged_customer_ids"
 
@@ -62,15 +64,18 @@ def merge_duplicate_customers(snapshot: Snapshot, placeholder_emails: Sequence[s
     if MERGED_IDS in snapshot and leaving.isEmpty():
         return snapshot
 
-    handed_over = shop.order.join(leaving, "customer_id").withColumn("customer_id", F.col("heir_id"))
+    orders = materialize(roughly_matching(shop.order, leaving, CUSTOMER.key).join(leaving, "customer_id"))
+    handed_over = orders.withColumn("customer_id", F.col("heir_id"))
     merged = logged.stage(
         {
             CUSTOMER.name: Patch.deleting(leaving, CUSTOMER.key),
             ORDER.name: Patch(handed_over.select(*ORDER.columns), ORDER.key),
         }
     )
-    lines = matching(shop.orderline, merged.last_written(ORDER.name), ORDER.key)
-    return refresh_keys(merged, [lines.select(*PRODUCT.key)])
+    lines = roughly_matching(shop.orderline, orders, ORDER.key).join(orders, "order_id")
+    lines = materialize(lines.select("product_id", "customer_id", "heir_id"))
+    edits = edits_for_heirs(shop, lines) if BUYERS in current_in(snapshot) else None
+    return noted_as_current(refresh_keys(merged, [lines.select(*PRODUCT.key)], edits), current_in(snapshot))
 
 
 def ids_by_customer(snapshot: Snapshot) -> DataFrame:

@@ -72,6 +72,12 @@ def edits_for_lines(shop: Shop, changes: DataFrame) -> DataFrame:
     return _labelled(shop, per_line.groupBy(*_PAIR).agg(gained, stays).filter(~F.col("stays")))
 
 
+def edits_for_heirs(shop: Shop, lines: DataFrame) -> DataFrame:
+    """The edits for passing `lines`, which are all that their `customer_id` has, to the customer `heir_id`."""
+    lost = lines.select(*_PAIR, F.lit(False).alias("gained"))
+    return _labelled(shop, lost.union(lines.select("product_id", "heir_id", F.lit(True))).distinct())
+
+
 def _labelled(shop: Shop, buyers: DataFrame) -> DataFrame:
     """Edits: the buyers that products lose, and with their `label` those `gained`, who may be listed already."""
     buyers = materialize(buyers)

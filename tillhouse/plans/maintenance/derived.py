@@ -133,12 +133,17 @@ def noted_as_current(snapshot: Snapshot, tables: Sequence[Derived]) -> Snapshot:
     return reduce(lambda noted, table: noted.in_step(table.name, SOURCES), tables, snapshot)
 
 
-def refresh_keys(snapshot: Snapshot, affected: Sequence[DataFrame]) -> Snapshot:
-    """Recompute the derived rows of the keys that any of `affected` has a column for. Rows without an owner go."""
+def refresh_keys(snapshot: Snapshot, affected: Sequence[DataFrame], buyer_edits: DataFrame | None = None) -> Snapshot:
+    """Recompute the derived rows of the keys that any of `affected` has a column for. Rows without an owner go.
+
+    With `buyer_edits`, which must be all that the stored buyer lists lack, those lists are edited instead.
+    """
 
     def patch(table: Derived, mentions: list[DataFrame]) -> Patch:
         keys = materialize(union_all(mentions).distinct())
-        rows, removals = table.rows_for(Shop.of(snapshot), keys), keys.withColumn(DELETED, F.lit(True))
+        shop, removals = Shop.of(snapshot), keys.withColumn(DELETED, F.lit(True))
+        editing = table is BUYERS and buyer_edits is not None
+        rows = BUYERS.edited_rows(snapshot, shop, keys, buyer_edits) if editing else table.rows_for(shop, keys)
         return table.patch(rows.unionByName(removals, allowMissingColumns=True))
 
     writes = {
