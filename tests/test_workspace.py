@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.workspace import Files, materialize, scratch_scope, shared_folder
@@ -65,3 +66,9 @@ def test_parallel_actions_inherit_the_callers_job_properties(spark):
         ]
     finally:
         context.setLocalProperty("owner", None)
+
+
+def test_scratch_tables_store_text_in_little_more_than_its_information(spark):
+    digits = materialize(spark.range(0, 20_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("text")))
+    (path,) = digits.inputFiles()
+    assert sum(Files(spark).sizes(path).values()) < 20_000 * 64 * 0.6

@@ -233,7 +233,7 @@ def is_narrow(rows: DataFrame) -> bool:
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for a new folder. Nobody learns of it before it is complete, so it needs no marker file."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    return writer.options(**(_FOR_NUMBERS if is_narrow(rows) else _FOR_LONG_VALUES))
+    return writer.options(compression="zstd", **(_FOR_NUMBERS if is_narrow(rows) else _FOR_LONG_VALUES))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
