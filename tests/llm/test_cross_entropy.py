@@ -1,6 +1,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.brute_force import losses, words_of
@@ -82,3 +83,28 @@ def test_empty_tables(spark):
     docs = table(spark, [(1, "ka lo ka"), (2, None)], TEXTS)
     assert rows(cross_entropy_difference(docs, docs.limit(0)).select("doc_id", "score")) == [(1, 0), (2, 0)]
     assert rows(cross_entropy_difference(docs.limit(0), docs)) == []
+
+
+def test_what_a_bundle_sends_does_not_grow_with_the_number_of_shards():
+    tokens = np.append(np.random.default_rng(0).integers(1, 50_000, 200_000), 0)
+    bundle = pa.table({"in_target": [False], "bundle": [0], "open_words": [[]], **cross_entropy._pack(tokens)})
+    models = (cross_entropy._MatchedModels(2, 50_000, 50_000, 1.0, 0, 0, n_shards) for n_shards in (1, 500))
+    to_one, to_many = (model.count(bundle) for model in models)
+    assert len(to_many["shard"]) == 500 and to_many["gaps"].nbytes < 1.05 * to_one["gaps"].nbytes
+
+
+def test_open_words_do_not_travel_with_the_tokens(spark):
+    session = spark.newSession()
+    session.conf.set(cross_entropy.HEAD_WORDS.setting, 1)
+    docs = table(session, [(1, "ka lo ka lo")], TEXTS)
+    shuffled = inputs_of("Exchange", cross_entropy_difference(docs, docs))
+    assert shuffled and not [columns for columns in shuffled if "open_words" in columns]
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_open_words_count_once_wherever_they_stand_in_the_target(spark, monkeypatch, order):
+    monkeypatch.setattr(cross_entropy, "_BUNDLE_BYTES", 1)
+    session = spark.newSession()
+    session.conf.set(cross_entropy.HEAD_WORDS.setting, 2)
+    target = ["ka lo " * 20, "mi ka lo ka lo ka lo ran mi lo ka ka lo lo ka ran", "ka ka lo lo mi ka lo ka ka"]
+    assert_plain_losses(session, [*target, "lo mi ka ran"], target, order)
