@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, export_text, inputs_of, plan_of, rows, run_sql
+from tests.support import AS_IF_HUGE, export_text, inputs_of, plan_of, rows, run_sql, watching_writers, writes_noted
 from tillhouse.operators import lists
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.analytics.queries import regional_pick_lists
@@ -179,3 +179,11 @@ def test_a_malformed_line_fails_the_import(spark, exports):
 def test_pick_lists_get_one_folder_per_state(spark, awkward_dir, tmp_path):
     states = regional_pick_lists(spark, awkward_dir, str(tmp_path)).select("state_code").distinct()
     assert len(list((tmp_path / "pick_lists").glob("state=*"))) == states.count() > 1
+
+
+def test_control_totals_join_the_lines_once_to_buyers_and_once_to_products(small_store, exports):
+    with watching_writers(), writes_noted() as written:
+        totals = reading.reconcile(Shop.of(small_store), str(exports))
+    scans = [line for step in (*written, totals) for line in plan_of(step).splitlines() if "ReadSchema" in line]
+    assert sum("order_id" in scan and "product_id" in scan for scan in scans) == 2
+    assert rows(totals.select("agrees")) == [(True,)] * 4
