@@ -13,6 +13,7 @@ from tillhouse.plans.integrity.key_changes import merge_duplicate_customers
 from tillhouse.plans.maintenance.audits import corrected_buyer_lists
 from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, DERIVED_TABLES, repair, store_derived
+from tillhouse.plans.maintenance.queries import mv_refresh_delete
 from tillhouse.plans.reports.buyers import open_for_sql, stored_buyers
 from tillhouse.schema import CUSTOMER, LINE_CHANGES, ORDER, ORDERLINE, PRICE_UPDATES, PRODUCT
 from tillhouse.sources.snapshots import Patch, Replace, Snapshot
@@ -171,3 +172,24 @@ def test_a_merge_edits_the_lists_without_building_them_again(spark, tmp_path, mo
     merged = merge_duplicate_customers(store, ["none@till.example"])
     assert buyers(merged) == {1: "2 A Moss", 2: "2 A Moss, 5 A Tan", 3: "5 A Tan"}
     assert rows(merged.last_written(BUYERS.name).select("product_id").distinct()) == [(1,), (2,)]
+
+
+def test_refreshed_lists_are_flagged_without_being_joined_to_their_keys(huge_spark, awkward_dir):
+    refreshed = mv_refresh_delete(huge_spark, awkward_dir)
+    assert "LeftOuter" not in plan_of(refreshed)
+    assert_equals_sql(refreshed, awkward_dir, plain_sql("mv_refresh_delete"))
+
+
+def test_only_the_rows_of_the_latest_patch_are_flagged(spark, tmp_path):
+    def lines(*records):
+        return frame(spark, ORDERLINE, records)
+
+    def flagged(snapshot):
+        return rows(snapshot.flagging_last_patch("lines", "latest").drop("product_id"))
+
+    stored = Snapshot(spark, str(tmp_path)).stage({"lines": Replace(lines((1, 1, 1), (2, 1, 1)))})
+    assert flagged(stored) == [(1, 1, False), (2, 1, False)]
+    for line in ((1, 1, 5), (2, 1, 6)):
+        stored = stored.stage({"lines": Patch(lines(line), ORDERLINE.key)})
+    assert flagged(stored) == [(1, 5, False), (2, 6, True)]
+    assert flagged(stored.stage({"lines": Patch.deleting(lines((1, 1, 5)), ORDERLINE.key)})) == [(2, 6, False)]

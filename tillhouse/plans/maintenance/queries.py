@@ -11,13 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import flag_matches
 from tillhouse.plans.integrity.deletes import delete_requests, delete_rows
 from tillhouse.plans.maintenance import audits, lines
 from tillhouse.plans.maintenance.batches import apply_changes
 from tillhouse.plans.maintenance.derived import BUYERS, repair, store_derived
 from tillhouse.plans.maintenance.prices import FIXED_RUN_TIME
-from tillhouse.plans.reports.buyers import stored_buyers
+from tillhouse.plans.reports.buyers import stored_buyers, whole_lists
 from tillhouse.schema import (
     DELETE,
     INSERT,
@@ -53,8 +52,7 @@ def mv_refresh_delete(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _refresh_buyers(spark: SparkSession, data_dir: str, out_dir: str | None, op: str) -> DataFrame:
     before = store_derived(open_store(spark, data_dir, out_dir), BUYERS).publish()
     after = apply_changes(before, read_table(spark, data_dir, LINE_CHANGES).filter(F.col("op") == op)).publish()
-    refreshed = after.last_written(BUYERS.name).select("product_id").distinct()
-    return flag_matches(stored_buyers(after).drop("n_buyers"), refreshed, ["product_id"], "refreshed")
+    return whole_lists(after.flagging_last_patch(BUYERS.name, "refreshed")).drop("n_buyers")
 
 
 def buyer_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,6 +160,17 @@ class Snapshot:
         folders = self.tables[name]
         return self._read(folders.columns, [*folders.base, *folders.patches][-1:])
 
+    def flagging_last_patch(self, name: str, flag: str) -> DataFrame:
+        """A table with the boolean column `flag`: whether the row is read from the files of its latest patch."""
+        folders = self.tables[name]
+        earlier = self._patched(replace(folders, patches=folders.patches[:-1]), self._base(folders))
+        earlier = earlier.withColumn(flag, F.lit(False))
+        if not folders.patches:
+            return earlier
+        patch, keys = self._read_patches(folders, folders.patches[-1:])
+        latest = patch.filter(~F.col(DELETED).eqNullSafe(True)).select(*folders.columns, F.lit(True).alias(flag))
+        return not_matching(earlier, keys, folders.key).unionByName(latest)
+
     def pointing_to(self, name: str, path: str, columns: Mapping[str, str]) -> Snapshot:
         """Take existing Parquet files as a table, without copying them."""
         return replace(self, tables={**self.tables, name: _Folders(columns, [Files(self.spark).absolute(path)])})
