@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.support import inputs_of, plan_of, rows, watching_writers, writes_noted
-from tillhouse.operators.lists import Entries, print_pages
+from tillhouse.operators.lists import Entries, describe_lists, print_pages
 from tillhouse.plans.reports.buyers import buyers_table
 from tillhouse.sources.tables import Shop
 from tillhouse.workspace import share_shuffles
@@ -32,3 +32,11 @@ def test_entries_of_short_lists_are_shuffled_once_on_their_way_to_pages(spark):
     pages = print_pages(entries, spark.range(3).toDF("key"), 2)
     assert len(inputs_of("Exchange", pages)) == 1
     assert list(map(tuple, pages.collect())) == [(0, 1, 2, "0,2"), (0, 2, 1, "4"), (1, 1, 2, "1,3"), (2, 1, 0, "")]
+
+
+def test_a_view_tells_hot_entries_from_the_others_without_shuffling_them(huge_spark):
+    listed = huge_spark.range(12).withColumn("key", (F.col("id") >= 10).cast("bigint"))
+    lists = describe_lists(Entries(listed, "key", "id", F.col("id").cast("string"), listed))
+    view = lists.of(huge_spark.range(3).toDF("key")).select("key", "text")
+    assert "SortMergeJoin" not in plan_of(view)
+    assert rows(view) == [(0, "0,1,2,3,4,5,6,7,8,9"), (1, "10,11"), (2, "")]

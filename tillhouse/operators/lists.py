@@ -141,7 +141,8 @@ def _printed_apart(entries: Entries, short: DataFrame, parts: DataFrame) -> List
 def describe_lists(entries: Entries) -> Lists:
     """Lists of one part each, as a plan alone: nothing is counted or written until someone reads them."""
     hot = hot_key_counts(entries.sized_by, [entries.key], entries.weight)
-    short, long = split_by_keys(entries.rows, hot.drop("count"))
+    # At most one key in `GROUP_ROWS` rows is hot. Spark would shuffle all rows by key before it found that out.
+    short, long = split_by_keys(entries.rows, F.broadcast(hot.drop("count")))
     runs = _print_runs(entries, _in_runs(entries, long))
     return Lists(entries, short.unionByName(runs, allowMissingColumns=True))
 
