@@ -22,15 +22,17 @@ LINE_KEY = list(ORDERLINE.key)
 
 def screen_changes(changes: DataFrame, shop: Shop) -> DataFrame:
     """Add `reason`: why a change does not count, or null if it does."""
-    checked = changes
+    checked, inserts = changes, F.col("op") == INSERT
     for parents, column in ((shop.order, "order_id"), (shop.product, "product_id")):
-        known = matching(parents.select(column), changes, [column])
-        checked = flag_matches(checked, known, [column], f"has_{column}")
-    inserts = F.col("op") == INSERT
+        # Unknown keys are usually few enough to be broadcast, so that only keys are shuffled and no change is.
+        wanted = changes.filter(inserts & F.isnotnull(column)).select(column).distinct()
+        known = roughly_matching(parents.select(column), wanted, [column])
+        unknown = materialize(wanted.join(known, column, "left_anti"))
+        checked = flag_matches(checked, unknown, [column], f"unknown_{column}")
     faults = {
         "bad_op": ~F.col("op").isin(INSERT, DELETE),
-        "unknown_order": inserts & ~F.col("has_order_id"),
-        "unknown_product": inserts & ~F.col("has_product_id"),
+        "unknown_order": inserts & (F.col("unknown_order_id") | F.isnull("order_id")),
+        "unknown_product": inserts & (F.col("unknown_product_id") | F.isnull("product_id")),
         "no_quantity": inserts & F.col("quantity").isNull(),
     }
     return checked.select(*changes.columns, first_match(faults).alias(REASON))
