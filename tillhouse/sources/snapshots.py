@@ -349,9 +349,17 @@ class Snapshot:
         return folder
 
     def _bytes(self, folders: _Folders, names: Sequence[str]) -> list[int]:
+        """Each folder's size. A value counts at least four bytes, since rising ids are stored in almost none."""
+        if not names:
+            return []
         files, dropped = Files(self.spark), set(folders.dropped)
+        n_rows = dict(self._read(folders.columns, names).groupBy("_metadata.file_name").count().collect())
+
+        def weight(file_name: str, size: int) -> int:
+            return 0 if file_name in dropped else max(size, 4 * len(folders.columns) * n_rows.get(file_name, 0))
+
         contents = (files.sizes(self._path(folder)) for folder in names)
-        return [sum(size for file_name, size in sizes.items() if file_name not in dropped) for sizes in contents]
+        return [sum(map(weight, sizes, sizes.values())) for sizes in contents]
 
     def _split_off_small(self, folders: _Folders, names: Sequence[str]) -> tuple[Sequence[str], Sequence[str]]:
         """The older folders, and the latest ones back to one that outweighs them all.
