@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import first_match
 from tillhouse.operators.keyed import flag_matches, latest_per_key, matching, not_matching, roughly_matching
 from tillhouse.operators.running import with_previous
+from tillhouse.operators.sieve import estimated_bytes
 from tillhouse.schema import DELETE, INSERT, ORDERLINE
 from tillhouse.sources.snapshots import REASON
 from tillhouse.sources.tables import Shop
@@ -23,12 +24,13 @@ LINE_KEY = list(ORDERLINE.key)
 def screen_changes(changes: DataFrame, shop: Shop) -> DataFrame:
     """Add `reason`: why a change does not count, or null if it does."""
     checked, inserts = changes, F.col("op") == INSERT
+    large = estimated_bytes(changes) > changes.sparkSession._jconf.autoBroadcastJoinThreshold()
     for parents, column in ((shop.order, "order_id"), (shop.product, "product_id")):
         # Unknown keys are usually few enough to be broadcast, so that only keys are shuffled and no change is.
         wanted = changes.filter(inserts & F.isnotnull(column)).select(column).distinct()
         known = roughly_matching(parents.select(column), wanted, [column])
-        unknown = materialize(wanted.join(known, column, "left_anti"))
-        checked = flag_matches(checked, unknown, [column], f"unknown_{column}")
+        unknown = wanted.join(known, column, "left_anti")
+        checked = flag_matches(checked, materialize(unknown) if large else unknown, [column], f"unknown_{column}")
     faults = {
         "bad_op": ~F.col("op").isin(INSERT, DELETE),
         "unknown_order": inserts & (F.col("unknown_order_id") | F.isnull("order_id")),
